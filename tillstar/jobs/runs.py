@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.cleansing import REJECT_COLUMNS, add_defaults
+from tillstar.operators.cleansing import add_defaults
 from tillstar.operators.ordering import assign_keys
 from tillstar.sources.scratch import scratch_scope
 from tillstar.sources.tables import COMPLETED, FAILED, REJECT_LOG, RUN_LOG, RUNNING
@@ -55,7 +55,7 @@ class Run:
     def log_rejects(self, rejects: DataFrame, **metrics: Column) -> dict[str, Any]:
         """Append to the reject log. Return the count ``rows`` and ``metrics``."""
         after = self.draft.last_key(REJECT_LOG)
-        numbered = assign_keys(rejects.select(*REJECT_COLUMNS), REJECT_LOG.key, after=after)
+        numbered = assign_keys(rejects, REJECT_LOG.key, after=after)
         return self.draft.append(REJECT_LOG, self.stamp(numbered, "rejected_at"), **metrics)
 
     def total(self, count: str) -> int:

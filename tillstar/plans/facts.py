@@ -41,7 +41,7 @@ DELIVERY_REASONS = {
 # Sales have no natural key. They are identical if they agree in these columns.
 SALE_IDENTITY = (*SALE_REASONS, "quantity", "unit_price")
 # The fact books no delivery cost, whatever the clean layer assumes.
-FACT_PARCEL_DEFAULTS = {**PARCEL_DEFAULTS, "delivery_cost": 0}
+FACT_PARCEL_DEFAULTS = {**PARCEL_DEFAULTS, "delivery_cost": 0, "notes": None}
 
 Link = Literal["source_seq", "sale_id"]
 
