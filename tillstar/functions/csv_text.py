@@ -5,8 +5,6 @@ doubled quotes; a quote anywhere else is an ordinary character, as in ``24" scre
 ``from_csv``, these expressions need no fixed width, so files with different headers share a scan.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,10 +27,6 @@ def header_names(record: Column) -> Column:
     return split_fields(F.regexp_replace(record, f"^{_BYTE_ORDER_MARK}", ""))
 
 
-def name_list(names: Iterable[str]) -> Column:
-    return F.array(*map(F.lit, names)).cast("array<string>")
-
-
 def join_fields(fields: Column) -> Column:
     """A record with every field quoted; the inverse of ``split_fields``."""
     quote = F.lit('"')

@@ -4,43 +4,57 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def date_key(day: Column | str) -> Column:
+def date_key(day: str) -> Column:
     """The integer ``yyyyMMdd``."""
-    return month_key(day) * 100 + F.dayofmonth(day)
+    return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
 
 
-def month_key(day: Column | str) -> Column:
+def month_key(day: str) -> Column:
     """The integer ``yyyyMM``. Group by this and print it afterwards with ``month_label``."""
-    return F.year(day) * 100 + F.month(day)
+    return F.expr(f"year({day}) * 100 + month({day})")
 
 
-def date_of_key(column: str) -> Column:
-    return F.expr(f"make_date({column} div 10000, {column} div 100 % 100, {column} % 100)")
+def date_of_key(key: str) -> Column:
+    """The day of a date key."""
+    return F.expr(f"make_date({key} div 10000, {key} div 100 % 100, {key} % 100)")
 
 
-def parent_key(column: str) -> Column:
-    """The month key of a date key, or the year of a month key."""
-    return F.expr(f"int({column} div 100)")
+def month_of_key(key: str) -> Column:
+    """The month key of a date key."""
+    return F.expr(f"int({key} div 100)")
+
+
+def year_of_month(key: str) -> Column:
+    """The year of a month key."""
+    return F.expr(f"int({key} div 100)")
+
+
+def months_apart(earlier: str, later: str) -> Column:
+    """The number of calendar months from one month key to another."""
+    return F.expr(f"int(({later} div 100 - {earlier} div 100) * 12 + {later} % 100 - {earlier} % 100)")
 
 
 def month_label(key: Column | str) -> Column:
     """A month key written ``yyyy-MM``."""
     digits = F.lpad(key, 6, "0")
-    return F.concat(digits.substr(1, 4), F.lit("-"), digits.substr(5, 2))
+    return F.concat(F.substring(digits, 1, 4), F.lit("-"), F.substring(digits, 5, 2))
 
 
-def working_days_between(start: Column | str, end: Column | str) -> Column:
+def working_days_between(start: str, end: str) -> Column:
     """The number of Mondays through Fridays after ``start``, up to and including ``end``."""
     return (_working_days_through(end) - _working_days_through(start)).cast("int")
 
 
 def seconds_crossed(start: str, end: str) -> Column:
     """The number of second boundaries between two timestamps without a zone."""
-    start, end = (f"({c} - make_dt_interval(0, 0, 0, date_part('s', {c}) % 1))" for c in (start, end))
-    return F.expr(f"bigint(cast({end} - {start} AS INTERVAL SECOND))")
+    return (_whole_second(end) - _whole_second(start)).cast("interval second").cast("bigint")
 
 
-def _working_days_through(day: Column | str) -> Column:
+def _working_days_through(day: str) -> Column:
     # 1970-01-01 was a Thursday, so adding three counts the days from a Monday.
-    whole_weeks = F.floor((F.unix_date(day) + 3) / 7)
-    return whole_weeks * 5 + F.least(F.weekday(day) + 1, F.lit(5))
+    return F.expr(f"floor((unix_date({day}) + 3) / 7) * 5 + least(weekday({day}) + 1, 5)")
+
+
+def _whole_second(moment: str) -> Column:
+    # date_trunc would place the moment in the session's zone, whose clock changes would count.
+    return F.expr(f"{moment} - make_dt_interval(0, 0, 0, date_part('second', {moment}) % 1)")

@@ -12,7 +12,7 @@ VAT_RATE = Decimal("0.21")
 
 def net_amount() -> Column:
     """A sale's quantity times its unit price; null if that is too large to be money."""
-    return (F.col("quantity") * F.col("unit_price")).try_cast(MONEY)
+    return F.expr(f"try_cast(quantity * unit_price AS {MONEY})")
 
 
 def vat_amount(net: Column, rate: Decimal = VAT_RATE) -> Column:
@@ -20,27 +20,26 @@ def vat_amount(net: Column, rate: Decimal = VAT_RATE) -> Column:
     return (net * F.lit(rate)).cast(MONEY)
 
 
-def total(amount: Column | str) -> Column:
-    """The sum of an amount over a group; zero if the group has none."""
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    return F.coalesce(F.sum(amount.cast(MONEY_TOTAL)), F.lit(0).cast(MONEY_TOTAL))
+def total(amount: str) -> Column:
+    """The sum of a column or SQL expression over a group; zero if the group has no amounts."""
+    return F.expr(f"coalesce(sum(CAST({amount} AS {MONEY_TOTAL})), 0)")
+
+
+def lines_and_net() -> list[Column]:
+    """The aggregates ``lines`` and ``net`` over sale lines."""
+    return [F.expr("count(*) AS lines"), total("net").alias("net")]
 
 
 def sales_totals() -> list[Column]:
     """The aggregates ``lines``, ``units``, ``net`` and ``vat`` over sale lines."""
     return [
-        F.count("*").alias("lines"),
-        F.sum("quantity").alias("units"),
+        F.expr("count(*) AS lines"),
+        F.expr("sum(quantity) AS units"),
         total("net").alias("net"),
         total("vat_amount").alias("vat"),
     ]
 
 
 def merged_sales_totals() -> list[Column]:
-    """The same aggregates over rows that already hold them."""
-    return [
-        F.sum("lines").alias("lines"),
-        F.sum("units").alias("units"),
-        total("net").alias("net"),
-        total("vat").alias("vat"),
-    ]
+    """The same four aggregates over rows that already hold them."""
+    return [F.expr(f"sum({name}) AS {name}") for name in ("lines", "units", "net", "vat")]

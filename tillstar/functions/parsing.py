@@ -1,7 +1,7 @@
 """Strict readers for the typed fields of a feed. Unreadable text gives null, never an error.
 
 Spark's own casts accept more than a feed may hold (``2024`` as a date, ``1e3`` as money, tabs as
-padding), so each reader checks the shape of the text first.
+padding), so each reader checks the shape of the text first. Outer spaces are allowed.
 """
 
 from collections.abc import Sequence
@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import MONEY
 
-_ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
-_INTEGER = r"^[+-]?\d+\z"
-_MONEY = r"^[+-]?(?:\d++[.,]?\d*|[.,]\d+)\z"
+_TIME = r"[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_DATE = rf"^ *+(?!0000)\d\d\d\d-\d\d-\d\d(?:\z|(?:{_TIME})? *+\z)"
+_INTEGER = r"^ *+[+-]?+\d++ *+\z"
+_MONEY = r"^ *+[+-]?+(?:\d++[.,]?+\d*+|[.,]\d++) *+\z"
 
 
 def parse_date(text: Column | str, other_formats: Sequence[str] = ()) -> Column:
     """Read ``yyyy-MM-dd`` with an optional time, or else the first fitting of ``other_formats``."""
-    trimmed = F.trim(text)
-    iso = F.when(trimmed.rlike(_ISO_DATE), F.try_to_date(trimmed.substr(1, 10)))
+    iso = _if_shaped(text, _DATE, F.try_to_date(text))
+    if not other_formats:
+        return iso
     return F.coalesce(iso, *(parse_formatted_date(text, pattern) for pattern in other_formats))
 
 
@@ -30,21 +32,15 @@ def parse_formatted_date(text: Column | str, pattern: str) -> Column:
     return F.when(F.year(day).between(1, 9999) & (F.date_format(day, pattern) == trimmed), day)
 
 
-def parse_int(text: Column | str) -> Column:
-    """Read an optional sign and digits within 32 bits: ``003`` and ``+2``, but not ``2.0``."""
-    return _parse_whole_number(text, "int")
-
-
-def parse_bigint(text: Column | str) -> Column:
-    return _parse_whole_number(text, "bigint")
+def parse_int(text: Column | str, sql_type: str = "int") -> Column:
+    """Read an optional sign and digits that fit the type: ``003`` and ``+2``, but not ``2.0``."""
+    return _if_shaped(text, _INTEGER, F.trim(text).try_cast(sql_type))
 
 
 def parse_money(text: Column | str) -> Column:
     """Read an amount rounded to cents. A comma is a decimal point, never a thousands separator."""
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(_MONEY), F.replace(trimmed, F.lit(","), F.lit(".")).try_cast(MONEY))
+    return _if_shaped(text, _MONEY, F.replace(text, F.lit(","), F.lit(".")).try_cast(MONEY))
 
 
-def _parse_whole_number(text: Column | str, sql_type: str) -> Column:
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(_INTEGER), trimmed.try_cast(sql_type))
+def _if_shaped(text: Column | str, shape: str, value: Column) -> Column:
+    return F.when(F.rlike(text, F.lit(shape)), value)

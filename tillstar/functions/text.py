@@ -1,21 +1,16 @@
 """Text normalization. Trimming removes outer spaces only; tabs and no-break spaces stay."""
 
-from collections.abc import Iterable
-from functools import reduce
-from operator import and_
+import json
+from collections.abc import Iterable, Mapping
 from string import Formatter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_filled(text: Column | str) -> Column:
-    """True if the text is neither null nor empty once trimmed. Never null."""
-    return F.isnotnull(text) & (F.trim(text) != "")
-
-
-def all_filled(columns: Iterable[str]) -> Column:
-    return reduce(and_, map(is_filled, columns))
+def is_filled(*columns: str) -> Column:
+    """True if none of the columns is null or empty once trimmed. Never null."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL AND trim({name}) != ''" for name in columns))
 
 
 def upper_trimmed(text: Column | str) -> Column:
@@ -29,6 +24,7 @@ def optional(text: Column | str) -> Column:
 
 
 def optional_lower(text: Column | str) -> Column:
+    """The trimmed, lower-cased text, or null if it is blank."""
     return F.lower(optional(text))
 
 
@@ -42,6 +38,12 @@ def render(template: str) -> Column:
     return F.concat(*pieces)
 
 
+def list_for(key: str, lists: Mapping[str, Iterable[str]]) -> Column:
+    """The list of texts that ``lists`` holds under the row's ``key``; null if it holds none."""
+    constant = F.lit(json.dumps({name: list(texts) for name, texts in lists.items()}))
+    return F.try_element_at(F.from_json(constant, "map<string, array<string>>"), key)
+
+
 def natural_order(text: Column | str) -> Column:
     """A sort key that compares runs of digits as numbers: ``part_2`` comes before ``part_10``.
 

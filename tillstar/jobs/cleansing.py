@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.jobs.runs import Counts, Run, record_run
 from tillstar.jobs.staging import staged_feeds
 from tillstar.operators.checks import ConstraintViolation
-from tillstar.operators.cleansing import add_defaults
 from tillstar.operators.grouping import distinct_rows, last_per_key, union_all, union_feeds
-from tillstar.operators.joins import new_rows
 from tillstar.plans.cleansers import (
     CARRIER,
     CLEANSERS,
@@ -31,6 +29,8 @@ logger = logging.getLogger(__name__)
 
 UNIQUE_RULE = "unique"
 
+Cleaned = Mapping[Cleanser, DataFrame]
+
 
 def clean_all(
     warehouse: Warehouse,
@@ -49,16 +49,13 @@ def clean_all(
     """
     with record_run(warehouse, CLEANSING, batch_no) as run:
         feeds = feeds or staged_feeds(warehouse)
-        cleaned = {cleanser: cleanser.clean(feeds[cleanser.feed]) for cleanser in CLEANSERS}
+        cleaned = cleanse(feeds)
         run.draft.create_if_absent(VIOLATIONS)
+        tasks = {"store": partial(store_clean, run, feeds, one_row_per_member(cleaned))}
         if strict:
-            _enforce_constraints(run, {cleanser: cleaned[cleanser] for cleanser in FEED_CLEANSERS})
-
-        members = {cleanser: cleaned[cleanser] for cleanser in MEMBER_CLEANSERS}
-        current = {c: last_per_key(rows, [c.code], FEED_ORDER) for c, rows in members.items()}
-        tasks = {"store": partial(_store, run, feeds, cleaned | current)}
-        if not strict:
-            tasks["conflicts"] = partial(_report_conflicts, run, members)
+            _enforce_constraints(run, cleaned)
+        else:
+            tasks["report"] = partial(_report_conflicts, run, cleaned)
         concurrently(warehouse.spark, tasks)
     return run
 
@@ -72,28 +69,35 @@ def clean_feeds(
     to the load. A carrier is named by the first batch that has it.
     """
     with record_run(warehouse, CLEANSING, batch_no) as run:
-        _store(run, feeds, {c: _batch_by_batch(c, feeds[c.feed]) for c in cleansers})
+        contents = {cleanser: _batch_by_batch(cleanser, feeds) for cleanser in cleansers}
+        store_clean(run, feeds, contents)
     return run
 
 
-def _batch_by_batch(cleanser: Cleanser, raw: DataFrame) -> DataFrame:
-    if cleanser is CARRIER:
-        return derive_carriers(raw, first_batch_wins=True)
-    rows = cleanser.clean(raw)
-    return distinct_rows(rows) if cleanser in MEMBER_CLEANSERS else rows
+def cleanse(feeds: Feeds, cleansers: Sequence[Cleanser] = CLEANSERS) -> Cleaned:
+    """The cleaned rows of each feed, repeats included. Nothing is stored."""
+    return {cleanser: cleanser.clean(feeds[cleanser.feed]) for cleanser in cleansers}
+
+
+def one_row_per_member(cleaned: Cleaned) -> Cleaned:
+    """The same tables, with each dimension code reduced to its last row in feed order."""
+    members = {c: last_per_key(cleaned[c], [c.code], FEED_ORDER) for c in MEMBER_CLEANSERS}
+    return {**cleaned, **members}
 
 
-def _store(run: Run, feeds: Feeds, contents: Mapping[Cleanser, DataFrame]) -> None:
+def store_clean(run: Run, feeds: Feeds, contents: Cleaned) -> None:
+    """Write clean tables under a run's stamp, and log the rows of their feeds that are invalid."""
+
     def write(cleanser: Cleanser) -> int:
         table, rows = cleanser.table, run.stamp(contents[cleanser], "processed_at")
         if cleanser is CARRIER:
-            unknown = new_rows(rows, run.draft.read(table), [cleanser.code])
+            unknown = rows.join(run.draft.read(table), cleanser.code, "left_anti")
             return run.draft.append(table, unknown)["rows"]
         return run.draft.replace(table, rows)["rows"]
 
     def log() -> dict[str, int]:
         rejects = {c.table.name: c.rejects(feeds[c.feed]) for c in contents}
-        counts = {name: F.count_if(F.col("table_name") == name) for name in rejects}
+        counts = {name: F.expr(f"count_if(table_name = '{name}')") for name in rejects}
         return run.log_rejects(union_feeds(rejects, "table_name"), **counts)
 
     tasks = {cleanser: partial(write, cleanser) for cleanser in contents}
@@ -103,28 +107,37 @@ def _store(run: Run, feeds: Feeds, contents: Mapping[Cleanser, DataFrame]) -> No
         run.steps[name] = Counts(inserted=results[cleanser], rejected=results["rejected"][name])
 
 
-def _report_conflicts(run: Run, members: Mapping[Cleanser, DataFrame]) -> None:
+def _batch_by_batch(cleanser: Cleanser, feeds: Feeds) -> DataFrame:
+    if cleanser is CARRIER:
+        return derive_carriers(feeds[cleanser.feed], first_batch_wins=True)
+    rows = cleanser.clean(feeds[cleanser.feed])
+    return distinct_rows(rows) if cleanser in MEMBER_CLEANSERS else rows
+
+
+def _report_conflicts(run: Run, cleaned: Cleaned) -> None:
+    members = {cleanser: cleaned[cleanser] for cleanser in MEMBER_CLEANSERS}
     if broken := _store_violations(run, _repeated_codes(members)):
         logger.warning("Rows conflict in %s; see run %d in %s", broken, run.run_id, VIOLATIONS)
 
 
-def _enforce_constraints(run: Run, cleaned: Mapping[Cleanser, DataFrame]) -> None:
-    bad_values = rule_violations(cleaned).withColumnRenamed("violations", "row_count")
-    if broken := _store_violations(run, union_all([_repeated_codes(cleaned), bad_values])):
+def _enforce_constraints(run: Run, cleaned: Cleaned) -> None:
+    checked = {cleanser: cleaned[cleanser] for cleanser in FEED_CLEANSERS}
+    bad_values = rule_violations(checked).withColumnRenamed("violations", "row_count")
+    if broken := _store_violations(run, union_all([_repeated_codes(checked), bad_values])):
         # The draft holds nothing but the violations, which must outlive the failed run.
         run.draft.publish()
         raise ConstraintViolation(f"The batch breaks {broken}")
 
 
-def _repeated_codes(cleaned: Mapping[Cleanser, DataFrame]) -> DataFrame:
-    keys = {cleanser.feed.extract: cleanser.code for cleanser in cleaned if cleanser.code}
-    key_of_feed = F.map_from_arrays(F.lit(list(keys)), F.lit(list(keys.values())))
-    rule = {"rule_name": UNIQUE_RULE, "column_name": key_of_feed[F.col("feed_name")]}
-    return add_defaults(key_violations(cleaned), rule)
+def _repeated_codes(cleaned: Cleaned) -> DataFrame:
+    columns = ", ".join(f"'{c.feed.extract}', '{c.code}'" for c in cleaned if c.code)
+    return key_violations(cleaned).selectExpr(
+        "*", f"'{UNIQUE_RULE}' AS rule_name", f"map({columns})[feed_name] AS column_name"
+    )
 
 
 def _store_violations(run: Run, violations: DataFrame) -> str:
     """Return the names of the broken constraints; empty if there are none."""
-    names = F.collect_set(F.expr("concat(rule_name, ' ', feed_name, '.', column_name)"))
+    names = F.expr("collect_set(rule_name || ' ' || feed_name || '.' || column_name)")
     rows = violations.withColumn("run_id", F.lit(run.run_id))
     return ", ".join(sorted(run.draft.append(VIOLATIONS, rows, names=names)["names"]))

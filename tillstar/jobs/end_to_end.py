@@ -1,19 +1,19 @@
-"""The two jobs that span layers: a full load from CSV files, and a rebuild of the star."""
+"""The jobs that span layers: a load from CSV files, a load from tables, and a rebuild."""
 
-import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.jobs.cleansing import clean_all
 from tillstar.jobs.loading import load_warehouse
 from tillstar.jobs.runs import Run
 from tillstar.jobs.setup import check_readiness, open_warehouse, reset_warehouse
 from tillstar.jobs.staging import stage_feeds
+from tillstar.plans.cleansers import CARRIER, Cleanser
+from tillstar.sources.feeds import Feeds
+from tillstar.sources.tables import DIM_CARRIER
 from tillstar.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
 
 def load_from_csv(
     spark: SparkSession,
@@ -36,9 +36,28 @@ def load_from_csv(
     return load_warehouse(warehouse, reprocess=reprocess)
 
 
+def load_feeds(warehouse: Warehouse, feeds: Feeds, *, reprocess: bool = False) -> Run:
+    """Cleanse feeds that are already tables and load them in one go, storing no layer in between.
+
+    The star comes out as it would through the clean layer, where a known carrier keeps its name.
+    Rows that cannot enter a fact are logged, but invalid ones are only left out.
+    """
+
+    def clean(cleanser: Cleanser) -> DataFrame:
+        rows = cleanser.clean(feeds[cleanser.feed])
+        if cleanser is not CARRIER:
+            return rows
+        known = warehouse.read(DIM_CARRIER).select(*rows.columns).dropna(subset=[cleanser.code])
+        return known.unionByName(rows.join(known, cleanser.code, "left_anti"))
+
+    return load_warehouse(warehouse, clean, reprocess=reprocess)
+
+
 def rebuild_warehouse(warehouse: Warehouse) -> Run:
-    """Empty the star and the logs, restart their keys, and load the clean layer again."""
+    """Empty the star and the logs, restart their keys, and load the clean layer again.
+
+    Empty input tables are warned of. The returned run sums up what each table received.
+    """
     reset_warehouse(warehouse)
-    for table in check_readiness(warehouse).collect():
-        logger.info("%s holds %d rows", table.table_name, table.row_count)
+    check_readiness(warehouse)
     return load_warehouse(warehouse)

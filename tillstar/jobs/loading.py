@@ -1,19 +1,20 @@
 """From the clean layer to the star. Each step works in a run's draft and notes its counts there."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
+from dataclasses import replace
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import parent_key
+from tillstar.functions.dates import month_of_key
 from tillstar.jobs.runs import Counts, Run, record_run
 from tillstar.operators.calendar import FIRST_DAY, LAST_DAY, missing_days
 from tillstar.operators.checks import ConstraintViolation
-from tillstar.operators.grouping import table_counts
-from tillstar.operators.joins import new_rows
+from tillstar.operators.joins import new_rows, rows_cited_by
 from tillstar.operators.ordering import assign_keys
 from tillstar.plans import dimensions, facts
 from tillstar.plans.cleansers import CLEANSERS, DELIVERY, SALE, Cleanser
@@ -30,6 +31,13 @@ logger = logging.getLogger(__name__)
 CleanRows = Callable[[Cleanser], DataFrame]
 
 
+class Touched(NamedTuple):
+    """The ``date_key`` of the days that a batch of sales touches, and the months of those days."""
+
+    dates: DataFrame
+    months: list[int]
+
+
 def cleaned_from(feeds: Feeds) -> CleanRows:
     """Clean rows derived from raw feeds on the fly, for a load that bypasses the clean tables."""
     return lambda cleanser: cleanser.clean(feeds[cleanser.feed])
@@ -51,7 +59,7 @@ def load_warehouse(
     With ``reprocess``, the batch replaces the stored sales of its days and all stored deliveries.
     ``on_step`` is told of each finished step, and may raise to call the run off.
     """
-    finished = on_step or (lambda step: logger.info("Loaded %s", step))
+    finished = on_step or partial(logger.info, "Loaded %s")
     with record_run(warehouse, LOADING) as run:
         clean = clean or _clean_tables(run.draft)
         load_dimensions(run, clean)
@@ -60,8 +68,8 @@ def load_warehouse(
         finished("sales")
         load_deliveries(run, clean(DELIVERY), reprocess=reprocess, link=link)
         finished("deliveries")
-        last_tasks = {"check": partial(check_star, run.draft), "size": partial(_size, run.draft)}
-        run.processed = concurrently(warehouse.spark, last_tasks)["size"]
+        closing = {"check": partial(check_star, run.draft), "size": partial(_fact_rows, run.draft)}
+        run.processed = concurrently(warehouse.spark, closing)["size"]
     return run
 
 
@@ -84,6 +92,7 @@ def load_dimensions(run: Run, clean: CleanRows, which: Iterable[Dimension] = DIM
 def upsert_dimension(
     run: Run, dimension: Dimension, cleaned: DataFrame, *, newer_only: bool = False
 ) -> None:
+    """Merge cleaned rows into a stored dimension, as ``plans.dimensions.upsert`` describes."""
     draft, table = run.draft, dimension.table
     rows = dimensions.upsert(
         dimension,
@@ -103,65 +112,67 @@ def upsert_dimension(
         inserted=F.count_if(action == dimensions.INSERTED),
         updated=F.count_if(action == dimensions.UPDATED),
     )
-    run.steps[table.name] = Counts(written["inserted"], written["updated"])
+    run.steps[table.name] = Counts(inserted=written["inserted"], updated=written["updated"])
 
 
 def load_sales(
     run: Run, sales: DataFrame, *, reprocess: bool = False, in_source_order: bool = False
 ) -> None:
-    """Append the sales that have all their parents, and log the others.
+    """Append the clean sales that have all their parents, and log the others.
 
     A sale identical to a stored one is skipped, but identical sales of one batch all load. With
-    ``reprocess``, every stored sale on a day of the batch is deleted first, so none is skipped.
-    Only the months that the batch touches are read or rewritten.
+    ``reprocess``, every stored sale on a day of the batch is deleted first, so none is skipped;
+    deliveries must then be reprocessed too. Only the months that the batch touches are read.
     """
     draft, deleted = run.draft, 0
-    rows = facts.lookup_keys(sales, draft)
+    rows = facts.sale_facts(sales, draft)
     if not draft.is_empty(FACT_SALES):
-        dates, months = touched_dates(draft, sales)
-        stored = draft.read(FACT_SALES, months)
+        touched = touched_days(facts.batch_dates(sales, draft.read(DIM_DATE)))
         if reprocess:
-            others = facts.rows_in_batch_dates(stored, dates, inside=False)
-            deleted = stored.count() - draft.replace_partitions(FACT_SALES, months, others)["rows"]
+            deleted = delete_sales(draft, touched)
         else:
-            rows = new_rows(rows, facts.rows_in_batch_dates(stored, dates), facts.SALE_IDENTITY)
-    inserted, rejected = append_sales(run, rows, in_source_order=in_source_order)
-    run.steps[FACT_SALES.name] = Counts(inserted=inserted, deleted=deleted, rejected=rejected)
+            rows = new_rows(rows, stored_sales(draft, touched), facts.SALE_IDENTITY)
+    numbered = number_sales(draft, rows, in_source_order)
+    counts = append_sales(run, numbered, facts.sales_rejects(numbered))
+    run.steps[FACT_SALES.name] = replace(counts, deleted=deleted)
 
 
-def touched_dates(draft: Draft, sales: DataFrame) -> tuple[DataFrame, list[int]]:
-    """The calendar days on which a batch has sales, and the months of those days."""
-    days = facts.batch_dates(sales, draft.read(DIM_DATE))
-    dates, measured = materialize_measured(days, months=F.collect_set(parent_key("date_key")))
-    return dates, measured["months"]
+def touched_days(dates: DataFrame) -> Touched:
+    """Fix a batch's distinct date keys, and find out which partitions of the fact hold them."""
+    dates, measured = materialize_measured(dates, months=F.collect_set(month_of_key("date_key")))
+    return Touched(dates, measured["months"])
 
 
-def append_sales(
-    run: Run,
-    looked_up: DataFrame,
-    *,
-    in_source_order: bool = False,
-    rejects_of: Callable[[DataFrame], DataFrame] = facts.sales_rejects,
-) -> tuple[int, int]:
-    """Append the resolved rows of ``looked_up`` and log the rest. Return both counts.
+def stored_sales(draft: Draft, touched: Touched) -> DataFrame:
+    """The stored sales of the touched days."""
+    return facts.rows_in_batch_dates(draft.read(FACT_SALES, touched.months), touched.dates)
 
-    Keys follow the date and then the source position, so that one sort both numbers the sales and
-    lays them out by month. Keys ``in_source_order`` alone take a second shuffle.
-    """
-    # Unresolved rows sort last: they take no keys from the others, and the lookups run only once.
-    order = [~facts.is_resolved(), *([] if in_source_order else ["date_key"]), "source_seq"]
-    numbered = assign_keys(looked_up, FACT_SALES.key, order, run.draft.last_key(FACT_SALES))
-    rows = numbered.where(facts.is_resolved()).withColumn("month_key", parent_key("date_key"))
-    if in_source_order:
-        rows = rows.hint("rebalance", "month_key")
-    results = concurrently(
-        run.draft.spark,
-        {
-            "stored": lambda: run.draft.append(FACT_SALES, run.stamp(rows, "loaded_at")),
-            "logged": lambda: run.log_rejects(rejects_of(numbered)),
-        },
-    )
-    return results["stored"]["rows"], results["logged"]["rows"]
+
+def delete_sales(draft: Draft, touched: Touched) -> int:
+    """Rewrite the touched months without the touched days. Return the number of sales deleted."""
+    stored = draft.read(FACT_SALES, touched.months)
+    others = facts.rows_in_batch_dates(stored, touched.dates, inside=False)
+    rewrite = partial(draft.replace_partitions, FACT_SALES, touched.months, others)
+    results = concurrently(draft.spark, {"before": stored.count, "after": rewrite})
+    return results["before"] - results["after"]["rows"]
+
+
+def number_sales(draft: Draft, rows: DataFrame, in_source_order: bool = False) -> DataFrame:
+    """Give the resolved rows the next sale ids. Orphans stay, so that the lookups run only once."""
+    order = ["source_seq"] if in_source_order else []
+    after = draft.last_key(FACT_SALES)
+    return assign_keys(rows, FACT_SALES.key, after, where=facts.is_resolved(), order_by=order)
+
+
+def append_sales(run: Run, numbered: DataFrame, rejects: DataFrame) -> Counts:
+    """Append the rows that ``number_sales`` gave an id, and log the rejects at the same time."""
+    rows = run.stamp(numbered.where(F.isnotnull(FACT_SALES.key)), "loaded_at")
+    writes = {
+        "inserted": partial(run.draft.append, FACT_SALES, rows),
+        "rejected": partial(run.log_rejects, rejects),
+    }
+    written = concurrently(run.draft.spark, writes)
+    return Counts(inserted=written["inserted"]["rows"], rejected=written["rejected"]["rows"])
 
 
 def load_deliveries(
@@ -172,42 +183,41 @@ def load_deliveries(
     Stored deliveries never change. With ``reprocess``, they are all deleted first.
     """
     draft = run.draft
-    stored = draft.read(FACT_DELIVERIES)
-    linked = materialize(facts.link_deliveries(deliveries, draft, link))
+    stored, sales = draft.read(FACT_DELIVERIES), draft.read(FACT_SALES).selectExpr(*facts.INHERITED)
+    linked = materialize(facts.link_deliveries(deliveries, sales, draft.read(DIM_DATE), link))
 
     def store() -> int:
-        rows = facts.delivery_facts(linked, draft)
+        reports = facts.first_reports(linked)
         if not reprocess:
-            rows = rows.join(stored, "delivery_code", "left_anti")
-        order = ["ship_date_key", "delivery_code"]
-        rows = assign_keys(rows, FACT_DELIVERIES.key, order, draft.last_key(FACT_DELIVERIES))
-        rows = run.stamp(rows.withColumn("month_key", parent_key("ship_date_key")), "loaded_at")
+            known = rows_cited_by(stored, linked, "delivery_code")
+            reports = reports.join(known, "delivery_code", "left_anti")
+        numbered = assign_keys(reports, FACT_DELIVERIES.key, draft.last_key(FACT_DELIVERIES))
+        rows = run.stamp(facts.delivery_facts(numbered, draft), "loaded_at")
         write = draft.replace if reprocess else draft.append
         return write(FACT_DELIVERIES, rows)["rows"]
 
-    tasks: dict[str, Callable[[], int]] = {
-        "inserted": store,
-        "rejected": lambda: run.log_rejects(facts.delivery_rejects(linked))["rows"],
-    }
-    if reprocess:
-        tasks["deleted"] = stored.count
+    def log() -> int:
+        return run.log_rejects(facts.delivery_rejects(linked))["rows"]
+
+    tasks = {"inserted": store, "rejected": log} | ({"deleted": stored.count} if reprocess else {})
     run.steps[FACT_DELIVERIES.name] = Counts(**concurrently(draft.spark, tasks))
 
 
 def check_star(draft: Draft) -> None:
     """Raise ``ConstraintViolation`` if the draft breaks a key, a reference or a measure's range."""
-    if broken := sorted(star_violations(draft).collect()):
+    written = (draft.read_written(table) for table in (FACT_SALES, FACT_DELIVERIES))
+    # At most one row per constraint is collected.
+    if broken := sorted(star_violations(draft, *written).collect()):
         details = ", ".join(f"{name} ({count})" for name, count in broken)
         raise ConstraintViolation(f"The load breaks {details}")
 
 
 def _clean_tables(draft: Draft) -> CleanRows:
-    contents: Mapping[Cleanser, DataFrame] = {c: draft.read(c.table) for c in CLEANSERS}
+    contents = {cleanser: draft.read(cleanser.table) for cleanser in CLEANSERS}
     if draft.is_empty(SALE.table) and draft.is_empty(DELIVERY.table):
         logger.warning("There are no clean sales or deliveries; has cleansing run?")
-    return contents.__getitem__
+    return lambda cleanser: contents[cleanser]
 
 
-def _size(draft: Draft) -> int:
-    counts = table_counts({t.name: draft.read(t) for t in (FACT_SALES, FACT_DELIVERIES)})
-    return sum(row.row_count for row in counts.collect())
+def _fact_rows(draft: Draft) -> int:
+    return draft.read(FACT_SALES).select().union(draft.read(FACT_DELIVERIES).select()).count()

@@ -3,25 +3,42 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.jobs.loading import append_sales, check_star, cleaned_from, load_dimensions
-from tillstar.jobs.runs import Counts, Run, record_run
+from tillstar.functions.dates import month_of_key
+from tillstar.jobs.loading import (
+    CleanRows,
+    append_sales,
+    check_star,
+    cleaned_from,
+    load_dimensions,
+    number_sales,
+)
+from tillstar.jobs.runs import Run, record_run
+from tillstar.operators.calendar import lookup_date_roles
 from tillstar.operators.cleansing import Rule, first_broken
 from tillstar.operators.grouping import union_all
 from tillstar.operators.joins import lookup
 from tillstar.plans.cleansers import SALE
-from tillstar.plans.dimensions import CUSTOMER, PRODUCT, SALE_DIMENSIONS, STORE, Dimension
-from tillstar.plans.facts import is_resolved, lookup_keys
+from tillstar.plans.dimensions import (
+    CUSTOMER,
+    INSERTED,
+    PRODUCT,
+    SALE_DIMENSIONS,
+    STORE,
+    Dimension,
+    action_of_run,
+)
+from tillstar.plans.facts import is_resolved, sales_rejects
 from tillstar.sources import tables
-from tillstar.sources.feeds import Feeds
-from tillstar.sources.scratch import materialize
-from tillstar.sources.warehouse import Snapshot, Table, Warehouse
+from tillstar.sources.feeds import SALES, Feeds
+from tillstar.sources.warehouse import Draft, Table, Warehouse
 
 # Every sale that ever had to wait. Those with no ``loaded_batch`` are waiting still.
 QUARANTINE = Table(
     "quality", "quarantine", tables.SALE | {"first_missing": "string", "loaded_batch": "int"}
 )
 
-_PARENTS = {"product": PRODUCT, "customer": CUSTOMER, "store": STORE}
+# In the order in which a missing one is named.
+_PARENTS = (PRODUCT.name, CUSTOMER.name, STORE.name)
 _BEFORE_ANY_BATCH = -(2**31)
 
 
@@ -31,37 +48,53 @@ def load_sales_with_quarantine(warehouse: Warehouse, feeds: Feeds) -> Run:
     Batches count as arriving in order, each with its dimensions first. A sale enters the fact once,
     with the batch that completes its parents, however often it is offered.
     """
-    before, clean = warehouse.snapshot(), cleaned_from(feeds)
+    clean = cleaned_from(feeds)
     with record_run(warehouse, tables.LOADING) as run:
         draft = run.draft
         draft.create_if_absent(QUARANTINE)
         load_dimensions(run, clean, SALE_DIMENSIONS)
 
         held = draft.read(QUARANTINE)
-        seen = union_all(t.select("source_seq") for t in (held, draft.read(tables.FACT_SALES)))
-        fresh = clean(SALE).join(seen, "source_seq", "left_anti").select(*tables.SALE)
-        sales = lookup_keys(union_all([held.where("loaded_batch IS NULL"), fresh]), draft)
-        for name, parent in _PARENTS.items():
-            arrivals = _arrivals(parent, before, clean(parent.cleanser)).toDF(parent.code, name)
-            sales = lookup(sales, arrivals, parent.code)
-        late = first_broken([Rule(F.col(name) <= F.col("batch_no"), name) for name in _PARENTS])
-        outcome = {
-            "first_missing": F.coalesce("first_missing", late),
-            "loaded_batch": F.when(is_resolved(), F.greatest("batch_no", *_PARENTS)),
-        }
-        sales = materialize(sales.withColumns(outcome))
-
+        offered = union_all([held.where("loaded_batch IS NULL"), _unseen_sales(draft, feeds)])
+        sales = number_sales(draft, _with_outcome(run, offered, clean))
         # No later batch can mend a date outside the calendar, so those sales are logged instead.
-        inserted, rejected = append_sales(run, sales.where(is_resolved() | F.isnull("date_key")))
+        rejects = sales_rejects(sales.where("date_key IS NULL"))
+        run.steps[tables.FACT_SALES.name] = append_sales(run, sales, rejects)
+
         delayed = sales.where("first_missing IS NOT NULL AND date_key IS NOT NULL")
         draft.replace(QUARANTINE, union_all([held.where("loaded_batch IS NOT NULL"), delayed]))
-        run.steps[tables.FACT_SALES.name] = Counts(inserted=inserted, rejected=rejected)
         check_star(draft)
     return run
 
 
-def _arrivals(dimension: Dimension, before: Snapshot, cleaned: DataFrame) -> DataFrame:
-    """The first batch that knows each code."""
-    stored = before.read(dimension.table).withColumn("batch_no", F.lit(_BEFORE_ANY_BATCH))
-    known = union_all(rows.select(dimension.code, "batch_no") for rows in (stored, cleaned))
-    return known.groupBy(dimension.code).agg(F.min("batch_no"))
+def _unseen_sales(draft: Draft, feeds: Feeds) -> DataFrame:
+    """The clean sales whose position is neither stored nor held. Older files aren't read."""
+    first_position = feeds[SALES].selectExpr("min(source_seq)").scalar()
+    seen = union_all(draft.read(t).select("source_seq") for t in (QUARANTINE, tables.FACT_SALES))
+    recent = seen.where(F.col("source_seq") >= first_position)
+    return SALE.clean(feeds[SALES]).join(recent, "source_seq", "left_anti").drop("net")
+
+
+def _with_outcome(run: Run, sales: DataFrame, clean: CleanRows) -> DataFrame:
+    """Add the sales' keys, the parent that was ``first_missing``, and their ``loaded_batch``."""
+    sales = lookup_date_roles(sales, run.draft.read(tables.DIM_DATE), {"sale_date": "date_key"})
+    for dimension in SALE_DIMENSIONS:
+        sales = lookup(sales, _arrivals(run, dimension, clean), dimension.code)
+    in_time = [Rule(F.expr(f"{parent} <= batch_no"), parent) for parent in _PARENTS]
+    return sales.withColumns(
+        {
+            "first_missing": F.coalesce("first_missing", first_broken(in_time)),
+            "loaded_batch": F.when(is_resolved(), F.greatest("batch_no", *_PARENTS)),
+            "month_key": month_of_key("date_key"),
+        }
+    ).drop(*_PARENTS)
+
+
+def _arrivals(run: Run, dimension: Dimension, clean: CleanRows) -> DataFrame:
+    """Each member's code and key, and under the dimension's name the first batch that knew it."""
+    code = dimension.code
+    brought = clean(dimension.cleanser).groupBy(code).agg(F.expr("min(batch_no) AS first_batch"))
+    is_new = action_of_run(run.run_id) == INSERTED
+    arrival = F.when(is_new, F.col("first_batch")).otherwise(_BEFORE_ANY_BATCH)
+    members = run.draft.read(dimension.table).join(brought, code, "left")
+    return members.select(code, dimension.key, arrival.alias(dimension.name))

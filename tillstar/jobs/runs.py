@@ -1,23 +1,26 @@
 """The run log and the reject log, which every cleansing and loading job writes."""
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.cleansing import add_defaults
-from tillstar.operators.ordering import assign_keys
 from tillstar.sources.scratch import scratch_scope
 from tillstar.sources.tables import COMPLETED, FAILED, REJECT_LOG, RUN_LOG, RUNNING
 from tillstar.sources.warehouse import Draft, Warehouse
 
 logger = logging.getLogger(__name__)
 
+# Each run adds a file to the run log. They are merged whenever there are this many.
+MAX_RUN_FILES = 32
+
 
 @dataclass(frozen=True)
 class Counts:
@@ -37,37 +40,52 @@ class Run:
     """
 
     run_id: int
-    process: str
     started_at: datetime
     draft: Draft
-    batch_no: int | None = None
     steps: dict[str, Counts] = field(default_factory=dict)
     processed: int | None = None
 
+    def __post_init__(self) -> None:
+        if self.run_id is None:
+            raise ValueError("Nothing is cleansed or loaded without a run id; use record_run")
+
     @property
     def now(self) -> Column:
         """The time stamped on everything the run writes, so that a retried task writes the same."""
         return as_timestamp(self.started_at)
 
     def stamp(self, rows: DataFrame, time_column: str) -> DataFrame:
+        """Add the ``run_id`` and the run's time."""
         return add_defaults(rows, {"run_id": self.run_id, time_column: self.now})
 
     def log_rejects(self, rejects: DataFrame, **metrics: Column) -> dict[str, Any]:
-        """Append to the reject log. Return the count ``rows`` and ``metrics``."""
-        after = self.draft.last_key(REJECT_LOG)
-        numbered = assign_keys(rejects, REJECT_LOG.key, after=after)
+        """Append to the reject log. Return the count ``rows`` and ``metrics``.
+
+        Reject ids are unique and rise from run to run, but have gaps: each task has its own range.
+        """
+        reject_id = F.monotonically_increasing_id() + (self.draft.last_key(REJECT_LOG) + 1)
+        # Every input file yields a few rejects, which would otherwise each become a tiny file.
+        numbered = rejects.hint("rebalance", "row_id").withColumn(REJECT_LOG.key, reject_id)
         return self.draft.append(REJECT_LOG, self.stamp(numbered, "rejected_at"), **metrics)
 
     def total(self, count: str) -> int:
+        """One of the ``Counts``, summed over all steps."""
         return sum(getattr(step, count) for step in self.steps.values())
 
+    def load_metrics(self) -> DataFrame:
+        """The ``Counts`` of all steps, with one row per ``table_name``."""
+        rows = [{"table_name": name, **asdict(step)} for name, step in self.steps.items()]
+        return self.draft.spark.createDataFrame(pa.Table.from_pylist(rows))
+
 
 def utc_now() -> datetime:
+    """The present moment as audit columns hold it: in UTC, without a zone."""
     return datetime.now(UTC).replace(tzinfo=None)
 
 
 def as_timestamp(moment: datetime) -> Column:
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    """A constant timestamp that doesn't depend on the session time zone."""
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 @contextmanager
@@ -78,39 +96,41 @@ def record_run(warehouse: Warehouse, process: str, batch_no: int | None = None)
     changes are published; the error is recorded and raised again.
     """
     draft = warehouse.draft()
-    run = Run(draft.last_key(RUN_LOG) + 1, process, utc_now(), draft, batch_no)
-    _publish_state(draft, run, {"run_state": RUNNING})
+    if len(draft.folders(RUN_LOG)) >= MAX_RUN_FILES:
+        draft.replace(RUN_LOG, draft.read(RUN_LOG).hint("rebalance"))
+    run = Run(draft.last_key(RUN_LOG) + 1, utc_now(), draft)
+    record = {
+        "run_id": run.run_id,
+        "process_name": process,
+        "batch_no": batch_no,
+        "started_at": run.started_at,
+        "run_user": warehouse.spark.sparkContext.sparkUser(),
+    }
+    opened = draft.put_record(RUN_LOG, record | {"run_state": RUNNING})
+    draft.publish()
+
+    def close(changes: Draft, outcome: dict[str, Any]) -> None:
+        changes.put_record(RUN_LOG, record | outcome | {"ended_at": utc_now()}, replacing=opened)
+        changes.publish()
+
     try:
         with scratch_scope(warehouse.spark):
             yield run
-        _publish_state(draft, run, _completion(run))
+        close(draft, _completion(run))
     except BaseException as error:
-        logger.error("Run %d (%s) failed: %s", run.run_id, process, error)
-        failure = {"run_state": FAILED, "error_message": f"{type(error).__name__}: {error}"}
-        _publish_state(warehouse.draft(), run, failure | {"ended_at": as_timestamp(utc_now())})
+        message = f"{type(error).__name__}: {error}"
+        logger.error("Run %d (%s) failed: %s", run.run_id, process, message)
+        close(warehouse.draft(), {"run_state": FAILED, "error_message": message})
         raise
     logger.info("Run %d (%s) completed: %s", run.run_id, process, run.steps)
 
 
 def _completion(run: Run) -> dict[str, Any]:
-    changed = run.total("inserted") + run.total("updated")
+    inserted, updated = run.total("inserted"), run.total("updated")
     return {
         "run_state": COMPLETED,
-        "ended_at": as_timestamp(utc_now()),
-        "rows_processed": changed if run.processed is None else run.processed,
-        **{f"rows_{count}": run.total(count) for count in ("inserted", "updated", "rejected")},
+        "rows_processed": inserted + updated if run.processed is None else run.processed,
+        "rows_inserted": inserted,
+        "rows_updated": updated,
+        "rows_rejected": run.total("rejected"),
     }
-
-
-def _publish_state(draft: Draft, run: Run, state: Mapping[str, Any]) -> None:
-    identity = {
-        "run_id": run.run_id,
-        "process_name": run.process,
-        "batch_no": run.batch_no,
-        "started_at": run.now,
-        "run_user": F.current_user(),
-    }
-    record = add_defaults(RUN_LOG.null_row(draft.spark), {**identity, **state})
-    others = draft.read(RUN_LOG).where(F.col("run_id") != run.run_id)
-    draft.replace(RUN_LOG, others.unionByName(record))
-    draft.publish()

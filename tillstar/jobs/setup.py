@@ -1,12 +1,15 @@
 """Creating, emptying and inspecting a warehouse."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.plans.constraints import readiness
 from tillstar.sources import tables
-from tillstar.sources.warehouse import Warehouse
+from tillstar.sources.scratch import materialize_measured
+from tillstar.sources.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -27,7 +30,8 @@ def init_tables(warehouse: Warehouse) -> None:
     """Set up all tables. Staging keeps what it holds; everything else starts anew and empty."""
     with warehouse.change() as draft:
         draft.create_if_absent(*tables.STAGING.values())
-        draft.create(*(table for table in (*draft.tables(), *tables.ALL) if table.layer != "staging"))
+        known = (*draft.tables(), *tables.ALL)
+        draft.create(*(table for table in known if table.layer != "staging"))
 
 
 def reset_warehouse(warehouse: Warehouse) -> None:
@@ -45,9 +49,16 @@ def import_logs(warehouse: Warehouse, runs: DataFrame, rejects: DataFrame | None
 
 
 def check_readiness(warehouse: Warehouse) -> DataFrame:
-    """Report the size and date range of the calendar and the clean tables. Warn of empty ones."""
+    """Report on the stored calendar and clean tables, which a load is about to read."""
     snapshot = warehouse.snapshot()
     inputs = (tables.DIM_DATE, *tables.CLEAN)
-    for table in filter(snapshot.is_empty, inputs):
-        logger.warning("%s is empty", table)
-    return readiness({table: snapshot.read(table) for table in inputs})
+    return report_readiness({table: snapshot.read(table) for table in inputs})
+
+
+def report_readiness(contents: Mapping[Table, DataFrame]) -> DataFrame:
+    """The size and date range of each table. An empty one causes a warning, but no error."""
+    empty = F.expr("collect_set(if(is_empty, table_name, NULL))")
+    report, measured = materialize_measured(readiness(contents), empty=empty)
+    for name in sorted(measured["empty"]):
+        logger.warning("Table %s is empty", name)
+    return report

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.jobs.runs import as_timestamp, utc_now
 from tillstar.operators.grouping import union_feeds
 from tillstar.session import concurrently
-from tillstar.sources.csv_feeds import find_feeds, read_feed, to_staging, write_feed
+from tillstar.sources.csv_feeds import find_feeds, read_feeds, to_staging, write_feed
 from tillstar.sources.feeds import BASE_BATCH, CSV_FEEDS, SALES, SALES_ADD, Feed, Feeds
 from tillstar.sources.scratch import scratch_scope
 from tillstar.sources.tables import STAGING
@@ -42,21 +42,23 @@ def stage_feeds(
             logger.warning("%s has no %s, which keeps its staged rows", drop, feed.file_name)
 
     with scratch_scope(spark), warehouse.change() as draft:
-        readers = {feed: partial(read_feed, spark, paths, feed) for feed, paths in entries.items()}
-        records = concurrently(spark, readers)
+        records = read_feeds(spark, entries)
         batch_no = _next_batch(draft) if batch_no is None else batch_no
 
-        def stage(feed: Feed) -> int:
-            offset = sales_offset if feed in (SALES, SALES_ADD) else 0
-            if feed is SALES_ADD and (SALES in records or offset is None):
-                offset = draft.mark(STAGING[SALES], "last_position")
+        def stage(feed: Feed, offset: int | None) -> int:
             rows = to_staging(records[feed], feed, batch_no, offset or 0, date_formats)
             return _replace(draft, feed, rows)
 
-        writes = {feed.name: partial(stage, feed) for feed in records if feed is not SALES_ADD}
+        writes = {
+            feed.name: partial(stage, feed, sales_offset if feed is SALES else 0)
+            for feed in records
+            if feed is not SALES_ADD
+        }
         counts = concurrently(spark, writes)
         if SALES_ADD in records:
-            counts[SALES_ADD.name] = stage(SALES_ADD)
+            if SALES in records or sales_offset is None:
+                sales_offset = draft.mark(STAGING[SALES], "last_position") or sales_offset
+            counts[SALES_ADD.name] = stage(SALES_ADD, sales_offset)
     return counts
 
 
@@ -72,7 +74,7 @@ def stage_extracts(warehouse: Warehouse, feeds: Feeds) -> dict[str, int]:
 
 
 def export_feeds(feeds: Feeds, drop: str) -> None:
-    """Write feeds as a new drop of CSV files, with each row's batch and position as extra fields."""
+    """Write feeds as a new drop of CSV files, with batch and position as extra fields."""
     writes = {
         feed: partial(write_feed, rows, feed, f"{drop}/{feed.file_name}")
         for feed, rows in _as_csv_feeds(feeds).items()

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import month_label, parent_key
+from tillstar.functions.dates import month_label, year_of_month
 from tillstar.plans.star import Star
 from tillstar.sources.scratch import materialize_measured
 
@@ -26,7 +26,7 @@ def forecast_demand(star: Star, year: int) -> DataFrame:
     history_months = max((year - first_year) * 12 - first_month + 1, 1)
     years = history_months // 12
 
-    age, month = year - parent_key("month_key"), F.col("month_key") % 100
+    age, month = year - year_of_month("month_key"), F.col("month_key") % 100
     learned = age.between(1, max(years, 1))
     categories = (
         monthly.groupBy("category")

@@ -26,12 +26,12 @@ def train(habits: DataFrame, path: str, segments: int = 5, seed: int = 1) -> Non
         model = KMeans(k=segments, seed=seed, maxIter=100, tol=2e-3).fit(points)
         centres = sorted(centre.tolist() for centre in model.clusterCenters())
     stored = {"habits": HABITS, "means": means, "spreads": spreads, "centres": centres}
-    files.write_new_text(habits.sparkSession, path, json.dumps(stored))
+    files.write_small_file(habits.sparkSession, path, json.dumps(stored).encode())
 
 
 def assign(habits: DataFrame, path: str) -> DataFrame:
     """Add the ``segment`` of the nearest stored centre. Segment 0 bought most recently."""
-    model = json.loads(files.read_text(habits.sparkSession, path))
+    model = json.loads(files.read_small_file(habits.sparkSession, path))
     point = _point(model["means"], model["spreads"])
     distances = F.array(
         *(sum((x - c) ** 2 for x, c in zip(point, centre)) for centre in model["centres"])

@@ -11,16 +11,20 @@ from tillstar.functions.dates import date_key, month_key, month_label
 FIRST_DAY = date(2020, 1, 1)
 LAST_DAY = date(2030, 12, 31)
 
+_DAYS_PER_TASK = 100_000
+
 
 def in_calendar(day: str) -> Column:
     """True if the day lies in the range that a warehouse's calendar covers by default."""
     return F.expr(f"{day} BETWEEN DATE '{FIRST_DAY}' AND DATE '{LAST_DAY}'")
 
 
-def date_spine(spark: SparkSession, start: date, end: date) -> DataFrame:
-    """One ``calendar_date`` per day, both ends included."""
-    offsets = spark.range(0, max((end - start).days + 1, 0), 1, 1)
-    return offsets.selectExpr(f"date_add(DATE '{start}', int(id)) AS calendar_date")
+def date_spine(spark: SparkSession, start: date = FIRST_DAY, end: date = LAST_DAY) -> DataFrame:
+    """One ``calendar_date`` and its ``date_key`` per day, both ends included."""
+    days = max((end - start).days + 1, 0)
+    offsets = spark.range(days, numPartitions=days // _DAYS_PER_TASK + 1)
+    dates = offsets.selectExpr(f"date_add(DATE '{start}', int(id)) AS calendar_date")
+    return dates.withColumn("date_key", date_key("calendar_date"))
 
 
 def build_calendar(spark: SparkSession, start: date = FIRST_DAY, end: date = LAST_DAY) -> DataFrame:
@@ -29,31 +33,28 @@ def build_calendar(spark: SparkSession, start: date = FIRST_DAY, end: date = LAS
     Next to the ISO 8601 week columns stand those that older reports use: ``legacy_week`` is 1 on
     1 January and rises every Monday, and ``legacy_weekday`` runs from 1 on Tuesday to 7 on Monday.
     """
-    day = F.col("calendar_date")
-    weekday = F.weekday(day)
-    return date_spine(spark, start, end).select(
-        date_key(day).alias("date_key"),
-        day,
-        F.year(day).alias("year_no"),
-        F.month(day).alias("month_no"),
-        F.dayofmonth(day).alias("day_no"),
-        F.date_format(day, "MMMM").alias("month_name"),
-        F.monthname(day).alias("month_short"),
-        month_label(month_key(day)).alias("year_month"),
-        F.extract(F.lit("YEAROFWEEK"), day).alias("iso_year"),
-        F.weekofyear(day).alias("iso_week"),
-        (weekday + 1).alias("iso_weekday"),
-        F.ceil((F.dayofyear(day) + F.weekday(F.trunc(day, "year"))) / 7)
-        .cast("int")
-        .alias("legacy_week"),
-        ((weekday + 6) % 7 + 1).alias("legacy_weekday"),
-        F.date_format(day, "EEEE").alias("day_name"),
-        (weekday >= 5).alias("is_weekend"),
-        (weekday < 5).alias("is_working_day"),
-        F.quarter(day).alias("quarter_no"),
-        F.concat(F.lit("Q"), F.quarter(day)).alias("quarter_name"),
-        F.ceil(F.month(day) / 6).cast("int").alias("semester_no"),
-        F.lit(False).alias("is_holiday"),
+    days = date_spine(spark, start, end).withColumnRenamed("calendar_date", "d")
+    return days.withColumn("year_month", month_label(month_key("d"))).selectExpr(
+        "date_key",
+        "d AS calendar_date",
+        "year(d) AS year_no",
+        "month(d) AS month_no",
+        "day(d) AS day_no",
+        "date_format(d, 'MMMM') AS month_name",
+        "monthname(d) AS month_short",
+        "year_month",
+        "extract(YEAROFWEEK FROM d) AS iso_year",
+        "weekofyear(d) AS iso_week",
+        "weekday(d) + 1 AS iso_weekday",
+        "int(ceil((dayofyear(d) + weekday(trunc(d, 'year'))) / 7)) AS legacy_week",
+        "(weekday(d) + 6) % 7 + 1 AS legacy_weekday",
+        "date_format(d, 'EEEE') AS day_name",
+        "weekday(d) >= 5 AS is_weekend",
+        "weekday(d) < 5 AS is_working_day",
+        "quarter(d) AS quarter_no",
+        "concat('Q', quarter(d)) AS quarter_name",
+        "int(ceil(month(d) / 6)) AS semester_no",
+        "false AS is_holiday",
     )
 
 
@@ -63,12 +64,10 @@ def missing_days(calendar: DataFrame, start: date, end: date) -> DataFrame:
     return wanted.join(calendar.select("date_key"), "date_key", "left_anti")
 
 
-def calendar_coverage(rows: DataFrame, day: Column | str = "calendar_date") -> DataFrame:
+def calendar_coverage(rows: DataFrame, day: str = "calendar_date") -> DataFrame:
     """One row: ``row_count``, ``first_date`` and ``last_date``."""
-    return rows.agg(
-        F.count("*").alias("row_count"),
-        F.min(day).alias("first_date"),
-        F.max(day).alias("last_date"),
+    return rows.selectExpr(
+        "count(*) AS row_count", f"min({day}) AS first_date", f"max({day}) AS last_date"
     )
 
 

@@ -3,92 +3,128 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.grouping import union_all, union_feeds
+from tillstar.operators.grouping import union_all
 
 
 class ConstraintViolation(ValueError):
     """Rows break a key, a reference or a row rule, so nothing was published."""
 
 
-class ForeignKey(NamedTuple):
-    """A value of the child rows, and a one-column frame of the values it may have."""
-
-    value: Column
-    parent: DataFrame
-
-
 class RowRule(NamedTuple):
-    """A condition on one column. Where it ``measures`` something, the worst case is reported."""
+    """A SQL condition that breaks a rule on one column, and a measure of how badly it does."""
 
     column_name: str
     rule_name: str
-    is_broken: Column
-    measures: Column | None = None
+    is_broken: str
+    measure: str = "NULL"
+
+
+class Reference(NamedTuple):
+    """SQL for the ``value`` that a row cites, and for whether a lookup ``found`` its parent."""
+
+    value: str
+    found: str
+
+
+class KeyColumns(NamedTuple):
+    """The integer keys that some rows define, and the columns by which they cite other keys."""
+
+    rows: DataFrame
+    defines: Sequence[str]
+    cites: Mapping[str, str] | None = None
 
 
 def not_null(column: str) -> RowRule:
-    return RowRule(column, "not_null", F.isnull(column))
+    """The rule that a column has a value."""
+    return RowRule(column, "not_null", f"{column} IS NULL")
 
 
 def max_width(column: str, width: int) -> RowRule:
-    return RowRule(column, "width", F.length(column) > width, F.length(column))
+    """The rule that a text has at most ``width`` code points."""
+    return RowRule(column, "width", f"length({column}) > {width}", f"length({column})")
+
+
+def satisfies(column: str, condition: str) -> RowRule:
+    """The rule that a SQL condition is true."""
+    return RowRule(column, "check", f"({condition}) IS NOT TRUE")
 
 
 def check_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that occur more than once, with their ``row_count``."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where("row_count > 1")
+    return rows.groupBy(*keys).agg(F.expr("count(*) AS row_count")).where("row_count > 1")
+
+
+def check_rows(rows: DataFrame, rules: Sequence[RowRule], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per row and broken rule: ``keep``, ``column_name``, ``rule_name`` and ``measure``."""
+    outcomes = ", ".join(
+        f"'{rule.column_name}', '{rule.rule_name}', int({rule.measure}), {rule.is_broken}"
+        for rule in rules
+    )
+    return (
+        rows.where(" OR ".join(rule.is_broken for rule in rules))
+        .selectExpr(*keep, f"stack({len(rules)}, {outcomes}) AS (column_name, rule_name, measure, hit)")
+        .where("hit")
+        .drop("hit")
+    )
 
 
-def check_references(child: DataFrame, foreign_keys: Mapping[str, ForeignKey]) -> DataFrame:
-    """Test all foreign keys of a table in one scan. The values of all keys must share a type.
+def check_references(rows: DataFrame, references: Mapping[str, Reference]) -> DataFrame:
+    """Sum up all lookups of a table's rows in one pass.
 
     One row per ``constraint_name``: the non-null references ``checked``, the ``violations`` among
-    them, and the number of distinct ``missing_values``. References and parents meet in an aggregate
-    and not in a join, so a much-cited value is reduced before it is shuffled.
+    them, and the number of distinct ``missing_values``.
     """
-    cited = F.array(
-        *(
-            F.struct(F.lit(name).alias("constraint_name"), key.value.alias("value"))
-            for name, key in foreign_keys.items()
-        )
+    # Rows are reduced to what they cite in vain, so all sound rows collapse before the shuffle.
+    outcomes = rows.selectExpr(
+        *(f"{value} IS NOT NULL AS has_{name}" for name, (value, _) in references.items()),
+        *(f"if({found}, NULL, {value}) AS {name}" for name, (value, found) in references.items()),
     )
-    references = child.select(F.inline(cited), F.lit(1).alias("uses")).where("value IS NOT NULL")
-    parents = {name: key.parent.toDF("value") for name, key in foreign_keys.items()}
-    defined = union_feeds(parents, "constraint_name").withColumn("known", F.lit(True))
-    names = F.explode(F.lit(list(foreign_keys))).alias("constraint_name")
-    values = (
-        union_all([references, defined, child.sparkSession.range(0, 1, 1, 1).select(names)])
-        .groupBy("constraint_name", "value")
-        .agg(F.count("uses").alias("uses"), (F.count("known") == 0).alias("missing"))
-    )
-    return values.groupBy("constraint_name").agg(
-        F.sum("uses").alias("checked"),
-        F.sum(F.when(F.col("missing"), F.col("uses")).otherwise(0)).alias("violations"),
-        F.count_if(F.col("missing") & (F.col("uses") > 0)).alias("missing_values"),
+    patterns = outcomes.groupBy(*outcomes.columns).count()
+    # A row that counts for nothing keeps every constraint in the report of an empty table.
+    patterns = union_all([patterns, rows.sparkSession.sql("SELECT 0L AS count")])
+    stacked = ", ".join(f"'{name}', has_{name}, string({name})" for name in references)
+    return (
+        patterns.selectExpr(
+            "count", f"stack({len(references)}, {stacked}) AS (constraint_name, cited, missing)"
+        )
+        .groupBy("constraint_name")
+        .agg(
+            F.expr("sum(if(cited, count, 0)) AS checked"),
+            F.expr("sum(nvl2(missing, count, 0)) AS violations"),
+            F.expr("count(DISTINCT missing) AS missing_values"),
+        )
     )
 
 
-def check_rows(rows: DataFrame, rules: Sequence[RowRule], by: Sequence[str] = ()) -> DataFrame:
-    """Per group and broken rule, its ``violations`` and the ``longest`` measure among them."""
-    broken = F.array(
-        *(
-            F.when(
-                rule.is_broken,
-                F.struct(
-                    F.lit(rule.column_name).alias("column_name"),
-                    F.lit(rule.rule_name).alias("rule_name"),
-                    F.lit(rule.measures).cast("int").alias("measure"),
-                ),
-            )
-            for rule in rules
+def check_keys(tables: Sequence[KeyColumns]) -> DataFrame:
+    """Test the integer primary and foreign keys of several tables, with one scan of each.
+
+    One row per ``key``: the definitions that are ``repeated``, and the values that are cited but
+    ``missing``. Values travel as bitmaps of 64 neighbours, which each task merges first. So dense
+    keys make a small shuffle, and a value that many rows cite costs no more than any other.
+    """
+    bit = "shiftleft(1L, int(value & 63))"
+    bitmaps = (
+        union_all(map(_key_values, tables))
+        .where("value IS NOT NULL")
+        .groupBy("key", F.shiftright("value", 6))
+        .agg(
+            F.expr("count_if(defines) AS definitions"),
+            F.expr(f"bit_or(if(defines, {bit}, 0)) AS defined"),
+            F.expr(f"bit_or(if(defines, 0, {bit})) AS cited"),
         )
     )
-    offenders = rows.where(F.greatest(F.lit(False), *(rule.is_broken for rule in rules)))
-    return (
-        offenders.select(*by, F.inline(F.array_compact(broken)))
-        .groupBy(*by, "column_name", "rule_name")
-        .agg(F.count("*").alias("violations"), F.max("measure").alias("longest"))
+    return bitmaps.groupBy("key").agg(
+        F.expr("sum(definitions - bit_count(defined)) AS repeated"),
+        F.expr("sum(bit_count(cited & ~defined)) AS missing"),
     )
+
+
+def _key_values(table: KeyColumns) -> DataFrame:
+    values = [f"'{key}', bigint({key}), true" for key in table.defines]
+    values += [f"'{key}', bigint({column}), false" for column, key in (table.cites or {}).items()]
+    stacked = f"stack({len(values)}, {', '.join(values)})"
+    return table.rows.selectExpr(f"{stacked} AS (key, value, defines)")

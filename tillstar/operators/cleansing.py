@@ -2,8 +2,6 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
-from functools import reduce
-from operator import or_
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import MONEY, VAT_RATE, net_amount, vat_amount
 from tillstar.functions.parsing import parse_date, parse_money
-from tillstar.functions.text import all_filled
+from tillstar.functions.text import is_filled
 
 ESTIMATE_DAYS = 5
 REJECT_COLUMNS = ("source_table", "row_id", "record_text", "reason")
@@ -47,13 +45,15 @@ class Rule(NamedTuple):
 
 
 class Split(NamedTuple):
+    """The rows that meet all rules, and the others."""
+
     accepted: DataFrame
     rejects: DataFrame
 
 
 def require_fields(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep the rows in which none of the columns is blank."""
-    return rows.where(all_filled(columns))
+    return rows.where(is_filled(*columns))
 
 
 def normalize_text(rows: DataFrame, rules: Mapping[str, ColumnRule]) -> DataFrame:
@@ -62,14 +62,14 @@ def normalize_text(rows: DataFrame, rules: Mapping[str, ColumnRule]) -> DataFram
 
 
 def cast_columns(rows: DataFrame, parsers: Mapping[str, ColumnRule]) -> DataFrame:
-    """Replace text columns by their parsed values, parsing each value once.
+    """Replace text columns by their parsed values. The text stays as ``raw_<column>``.
 
     The optimizer copies a projected expression into every later filter that uses it. Handing the
     values on through a one-row generator keeps those filters from parsing the text again.
     """
-    parsed = F.struct(*(parse(column).alias(column) for column, parse in parsers.items()))
-    others = [column for column in rows.columns if column not in parsers]
-    return rows.select(*others, F.inline(F.array(parsed))).selectExpr(*rows.columns)
+    parsed = F.struct(*(parse(f"raw_{name}").alias(name) for name, parse in parsers.items()))
+    renamed = rows.withColumnsRenamed({name: f"raw_{name}" for name in parsers})
+    return renamed.select("*", F.inline(F.array(parsed)))
 
 
 def coerce_dates(
@@ -87,31 +87,29 @@ def repair_prices(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def is_valid_sale() -> Column:
     """Over typed columns: a date, a quantity above zero, a price of at least zero and a net."""
-    return (
-        F.isnotnull("sale_date")
-        & (F.col("quantity") > 0)
-        & (F.col("unit_price") >= 0)
-        & net_amount().isNotNull()
-    )
+    plausible = F.expr("sale_date IS NOT NULL AND quantity > 0 AND unit_price >= 0")
+    return plausible & F.isnotnull(net_amount())
 
 
 def filter_valid_sales(sales: DataFrame) -> DataFrame:
+    """Keep the typed sales for which ``is_valid_sale`` holds."""
     return sales.where(is_valid_sale())
 
 
 def in_date_order(start: str, end: str) -> Column:
     """True if there is a start, and the end is missing or not before it."""
-    return F.isnotnull(start) & (F.isnull(end) | (F.col(end) >= F.col(start)))
+    return F.expr(f"{start} IS NOT NULL AND ({end} IS NULL OR {end} >= {start})")
 
 
 def filter_date_order(rows: DataFrame, start: str, end: str) -> DataFrame:
+    """Keep the rows whose dates are ``in_date_order``."""
     return rows.where(in_date_order(start, end))
 
 
 def mentions(text: str, keywords: Sequence[str]) -> Column:
     """True if the lower-cased text holds one of the keywords."""
-    lowered = F.lower(text)
-    return reduce(or_, (lowered.like(f"%{keyword}%") for keyword in keywords))
+    patterns = ", ".join(f"'%{keyword}%'" for keyword in keywords)
+    return F.expr(f"lower({text}) LIKE ANY ({patterns})")
 
 
 def classify_status(statuses: DataFrame, description: str = "description") -> DataFrame:
@@ -148,6 +146,7 @@ def add_vat(sales: DataFrame, rate: Decimal = VAT_RATE) -> DataFrame:
 
 
 def add_estimated_date(rows: DataFrame, start: str, days: int = ESTIMATE_DAYS) -> DataFrame:
+    """Add the ``estimated_date`` of delivery, some days after ``start``."""
     return rows.withColumn("estimated_date", F.date_add(start, days))
 
 

@@ -1,4 +1,4 @@
-"""Unions and one-row-per-key reductions.
+"""Unions, counts and one-row-per-key reductions.
 
 The reductions are aggregates, not windows: each task reduces its own rows before the shuffle, so a
 key that holds much of a table costs no more than any other.
@@ -41,14 +41,13 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, F.max)
 
 
-def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``table_name`` and ``row_count`` of every table, empty ones included."""
+def table_counts(tables: Mapping[str, DataFrame], count: str = "row_count") -> DataFrame:
+    """The ``table_name`` and number of rows of every table, empty ones included."""
     spark = next(iter(tables.values())).sparkSession
-    names = F.explode(F.lit(list(tables))).alias("table_name")
-    seeds = spark.range(0, 1, 1, 1).select(names, F.lit(0).alias("rows"))
-    ones = {name: rows.select(F.lit(1).alias("rows")) for name, rows in tables.items()}
-    counted = union_feeds(ones, "table_name").unionByName(seeds)
-    return counted.groupBy("table_name").agg(F.sum("rows").alias("row_count"))
+    names = ", ".join(f"'{name}'" for name in tables)
+    zeros = spark.sql(f"SELECT explode(array({names})) AS table_name, 0 AS rows")
+    ones = (rows.selectExpr(f"'{name}' AS table_name", "1 AS rows") for name, rows in tables.items())
+    return union_all([zeros, *ones]).groupBy("table_name").agg(F.sum("rows").alias(count))
 
 
 def batch_numbers(*frames: DataFrame) -> list[int]:
@@ -62,4 +61,4 @@ def _one_per_key(
 ) -> DataFrame:
     others = [column for column in rows.columns if column not in (*keys, *order)]
     picked = rows.groupBy(*keys).agg(pick(F.struct(*order, *others)).alias("_picked"))
-    return picked.select(*keys, "_picked.*")
+    return picked.selectExpr(*keys, "_picked.*")

@@ -5,8 +5,6 @@ shuffles both and splits the partitions of hot keys.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,35 +24,40 @@ def lookup(
     detached at both places.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return _detach(rows.join(_detach(members, keys), keys, how), keys)
+    # Each key is rewritten as itself, in a form that the planner doesn't see through.
+    detached = {key: F.expr(f"greatest({key}, {key})") for key in keys}
+    return rows.join(members.withColumns(detached), keys, how).withColumns(detached)
 
 
 def lookup_or_unknown(rows: DataFrame, members: DataFrame, on: str, key: str) -> DataFrame:
     """Add the members' columns to the rows. On a miss, ``key`` is that of the unknown member."""
-    return lookup(rows, members, on).withColumn(key, F.coalesce(key, F.lit(UNKNOWN_MEMBER)))
+    return lookup(rows, members, on).withColumn(key, F.expr(f"coalesce({key}, {UNKNOWN_MEMBER})"))
 
 
 def new_rows(batch: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``batch`` whose keys are not in ``existing``, repeats included."""
-    return lookup(batch, existing.select(*keys).distinct(), keys, "left_anti")
+    """The rows of ``batch`` whose keys are not in ``existing``. Keys may repeat on both sides."""
+    return lookup(batch, existing.selectExpr(*keys).distinct(), keys, "left_anti")
 
 
-def known_rows(batch: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``batch`` whose keys are in ``existing``, repeats included."""
-    return lookup(batch, existing.select(*keys).distinct(), keys, "left_semi")
+def rows_cited_by(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a table with a unique ``key`` that a batch has too.
+
+    Narrowing a large table this way first spares it a shuffle whenever the batch is small.
+    """
+    return stored.join(batch.select(key).distinct(), key, "left_semi")
 
 
 def changed_rows(old: DataFrame, new: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
-    """Members of both frames in which an attribute differs, as ``key`` and structs ``old``, ``new``."""
-    both = old.select(key, F.struct(*attributes).alias("old")).join(
-        new.select(key, F.struct(*attributes).alias("new")), key
-    )
-    return both.where(any_differs([(f"old.{name}", f"new.{name}") for name in attributes]))
+    """The members of both frames that differ, as ``key`` and the structs ``old`` and ``new``."""
+    before = old.select(key, F.struct(*attributes).alias("old"))
+    after = new.select(key, F.struct(*attributes).alias("new"))
+    return before.join(after, key).where(any_differs(attributes, "old.", "new."))
 
 
-def any_differs(pairs: Sequence[tuple[str, str]]) -> Column:
-    """True if the columns of some pair differ. Two nulls are equal; a null and a value differ."""
-    return reduce(or_, (~F.equal_null(left, right) for left, right in pairs))
+def any_differs(columns: Sequence[str], left_prefix: str, right_prefix: str = "") -> Column:
+    """True if a column differs between two sides. Nulls are equal, and differ from any value."""
+    tests = (f"{left_prefix}{name} IS DISTINCT FROM {right_prefix}{name}" for name in columns)
+    return F.expr(" OR ".join(tests))
 
 
 def sliced_join(left: DataFrame, right: DataFrame, on: Sequence[str], size: str) -> DataFrame:
@@ -64,15 +67,13 @@ def sliced_join(left: DataFrame, right: DataFrame, on: Sequence[str], size: str)
     sides carry the key's number of left rows in the column ``size``. Left rows are dealt into
     slices of a few hundred and right rows are copied to every slice, so many tasks share the key.
     """
-    slices = F.ceil(F.col(size) / _ROWS_PER_SLICE)
+    slices = F.expr(f"ceil({size} / {_ROWS_PER_SLICE})")
     dealt = left.withColumn("_slice", F.pmod(F.xxhash64(*left.columns), slices))
     copied = right.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1))).drop(size)
     keys = [*on, "_slice"]
-    # A fixed partition count keeps the slices from being merged again for their small input.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return dealt.repartition(partitions, *keys).join(copied, keys).drop("_slice")
+    return spread(dealt, *keys).join(copied, keys).drop("_slice")
 
 
-def _detach(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same rows, with keys that the planner no longer knows to be partitioned."""
-    return rows.withColumns({key: F.greatest(key, key) for key in keys})
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to multiply, so that they aren't merged for being few."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

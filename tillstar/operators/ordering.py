@@ -1,9 +1,8 @@
 """Dense keys, running totals, ranks and exact quantiles without a window over a whole table.
 
-Rows are sorted across the cluster and written once, together with the *block* (partition) and the
-place within it that each one got. From then on those places cannot change, whichever tasks are
-retried. Each block works on its own and adds what the blocks before it carry over, a table with at
-most one row per block.
+Rows are written once, together with the *block* (partition) and the place within it that each one
+got. From then on those places cannot change, whichever tasks are retried. Each block works on its
+own and adds what the blocks before it carry over, a table with at most one row per block.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,24 +16,30 @@ from tillstar.sources.scratch import materialize_measured
 
 MEDIAN = Fraction(1, 2)
 
-# monotonically_increasing_id() holds the partition above this many bits, and the row below them.
-_ROW_BITS = 33
+# monotonically_increasing_id() gives each partition this many consecutive values.
+_BLOCK_SPAN = 2**33
 
 
 def assign_keys(
-    rows: DataFrame, key: str, order_by: Sequence[Column | str] = (), after: int = 0
+    rows: DataFrame,
+    key: str,
+    after: int = 0,
+    *,
+    where: Column | None = None,
+    order_by: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Add the column ``key``, which numbers the rows from ``after + 1`` without gaps.
 
-    With ``order_by`` the keys follow that order and don't depend on the partitioning. Without it
-    they come in any order, and nothing is shuffled.
+    With ``where``, only the rows that meet it are numbered and the others get null. With
+    ``order_by``, the keys follow that order; otherwise they come in any order and nothing is
+    shuffled. The result is stored, so using it several times doesn't compute ``rows`` again.
     """
-    blocks, single = _in_blocks(rows, order_by)
-    place = F.col("_place").bitwiseAND(2**_ROW_BITS - 1) + (after + 1)
-    if single:
-        return blocks.select(*rows.columns, place.alias(key))
-    carried = _with_carry(blocks, [], {key: F.lit(1)})
-    return carried.select(*rows.columns, (place + _carry(key)).alias(key))
+    blocks, single = _in_blocks(rows, order_by, where)
+    number = F.expr(f"_place % {_BLOCK_SPAN} + {after + 1}")
+    if not single:
+        blocks = _with_carry(blocks, [], {key: F.expr("nvl2(_place, 1, 0)")})
+        number += _carry(key)
+    return blocks.withColumn(key, number).selectExpr(*rows.columns, key)
 
 
 def running_totals(
@@ -54,27 +59,27 @@ def running_totals(
     if not single:
         blocks = _with_carry(blocks, partition_by, totals)
         sums = {name: within + _carry(name) for name, within in sums.items()}
-    return blocks.select(*rows.columns, *(value.alias(name) for name, value in sums.items()))
+    return blocks.withColumns(sums).selectExpr(*rows.columns, *sums)
 
 
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, Fraction]
 ) -> DataFrame:
-    """Per key, its number of ``rows`` and the least values that given shares of them don't exceed."""
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
-    ranked = running_totals(counts, [value], {"_up_to": F.col("_rows")}, keys)
-    sizes = ranked.groupBy(*keys).agg(F.sum("_rows").alias("rows"))
+    """Per key, its number of ``rows`` and the least values that shares of them don't exceed."""
+    counts = rows.groupBy(*keys, value).count()
+    ranked = running_totals(counts, [value], {"up_to": F.col("count")}, keys)
+    sizes = ranked.groupBy(*keys).agg(F.sum("count").alias("rows"))
     picks = [
-        least_reaching(value, "_up_to", "rows", share).alias(name)
+        least_reaching(value, "up_to", "rows", share).alias(name)
         for name, share in quantiles.items()
     ]
     return lookup(ranked, sizes, keys, "inner").groupBy(*keys, "rows").agg(*picks)
 
 
 def least_reaching(value: str, up_to: str, size: str, share: Fraction) -> Column:
-    """The least ``value`` of a group whose cumulative count ``up_to`` reaches a share of ``size``."""
-    reached = F.col(up_to) * share.denominator >= F.col(size) * share.numerator
-    return F.min(F.when(reached, F.col(value)))
+    """A group's least ``value`` whose cumulative count ``up_to`` reaches a share of ``size``."""
+    reached = f"{up_to} * {share.denominator} >= {size} * {share.numerator}"
+    return F.expr(f"min({value}) FILTER (WHERE {reached})")
 
 
 def top_rows(rows: DataFrame, order_by: Sequence[Column | str], k: int) -> DataFrame:
@@ -91,36 +96,38 @@ def top_rows_per_key(
     For ``k`` below a thousand, Spark limits every key to ``k`` rows per task before it shuffles.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
-    return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= k)
+    return rows.withColumn("rank_no", rank).where(f"rank_no <= {k}")
 
 
-def _in_blocks(rows: DataFrame, order_by: Sequence[Column | str]) -> tuple[DataFrame, bool]:
+def _in_blocks(
+    rows: DataFrame, order_by: Sequence[Column | str], where: Column | None = None
+) -> tuple[DataFrame, bool]:
     """The stored rows with ``_place`` and ``_block``, and whether all are in the first block."""
     ordered = rows.orderBy(*order_by) if order_by else rows
-    placed = ordered.withColumn("_place", F.monotonically_increasing_id())
+    place = F.monotonically_increasing_id()
+    placed = ordered.withColumn("_place", place if where is None else F.when(where, place))
     stored, measured = materialize_measured(placed, last_place=F.max("_place"))
-    blocks = stored.withColumn("_block", F.shiftright("_place", _ROW_BITS))
-    return blocks, (measured["last_place"] or 0) < 2**_ROW_BITS
+    blocks = stored.selectExpr("*", f"_place div {_BLOCK_SPAN} AS _block")
+    return blocks, (measured["last_place"] or 0) < _BLOCK_SPAN
 
 
 def _with_carry(blocks: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
     """Add the struct ``_carry``: the totals of the row's group in all earlier blocks."""
-    grouped = blocks.withColumn("_group", F.struct(*keys) if keys else F.lit(0))
-    per_block = grouped.groupBy("_group", "_block").agg(
+    # The keys are wrapped in a struct so that null keys match in the join.
+    group = ["_group"] if keys else []
+    if keys:
+        blocks = blocks.withColumn("_group", F.struct(*keys))
+    per_block = blocks.groupBy(*group, "_block").agg(
         *(F.sum(value).alias(name) for name, value in totals.items())
     )
-    in_order = Window.partitionBy("_group").orderBy("_block")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.struct(*(F.sum(name).over(earlier).alias(name) for name in totals))
     carries = per_block.select(
-        "_group",
-        "_block",
-        F.struct(*(F.sum(name).over(earlier).alias(name) for name in totals)).alias("_carry"),
-        (F.row_number().over(in_order) > 1).alias("_continued"),
+        *group, "_block", F.when(F.count("_block").over(earlier) > 0, carry).alias("_carry")
     )
     # Sorted rows let only one group continue into a block: at most one row per block is broadcast.
-    continued = F.broadcast(carries.where("_continued").drop("_continued"))
-    return grouped.join(continued, ["_block", "_group"], "left")
+    return blocks.join(F.broadcast(carries.where("_carry IS NOT NULL")), ["_block", *group], "left")
 
 
 def _carry(name: str) -> Column:
-    return F.coalesce(F.col("_carry")[name], F.lit(0))
+    return F.expr(f"coalesce(_carry.{name}, 0)")

@@ -27,13 +27,7 @@ def fill_days(
     return spread.select(*keys, F.col("_day").alias(day), *measures)
 
 
-def under_each(levels: Mapping[str, Column], level: str, label: str) -> Column:
+def under_each(levels: Mapping[str, Column | str], level: str, label: str) -> Column:
     """A generator that repeats a row per level, with the level's name and the row's label in it."""
-    return F.inline(
-        F.array(
-            *(
-                F.struct(F.lit(name).alias(level), value.cast("string").alias(label))
-                for name, value in levels.items()
-            )
-        )
-    )
+    cells = (cell for name, value in levels.items() for cell in (F.lit(name), value))
+    return F.stack(F.lit(len(levels)), *cells).alias(level, label)

@@ -2,32 +2,42 @@
 
 Cut a text into segments. With at most ``k`` edits, at most ``k`` segments change; the others appear
 in the edited text as they were, each moved by the characters gained or lost before it. So a text is
-indexed by what is left of it after leaving out any ``k`` segments, and looks up what would be left
-of each text no longer than itself. Only texts that agree on most of their characters ever meet, and
-a text has the same number of signatures however long it is. This extends the partition filter of
-Li et al., "Pass-Join" (2011), from one matching segment to all that must match.
+listed under what is kept of it after leaving out any ``k`` segments, and asks for what would be
+kept of each text no longer than itself. This extends the partition filter of Li et al., "Pass-Join"
+(2011), from one matching segment to all that must match.
+
+Many texts may agree on what is kept, as the branches of a chain share most of their name. Such a
+crowded bucket is not paired. It is divided in the same way by the parts that were left out.
 """
 
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import lookup, sliced_join
-from tillstar.sources.scratch import materialize
+from tillstar.operators.grouping import union_all
+from tillstar.operators.joins import lookup, sliced_join, spread
+from tillstar.sources.scratch import materialize, materialize_measured
 
-_UNCHANGED_SEGMENTS = 4
+CROWD = 64
+_KEPT_SEGMENTS = 2
 
 # The segments that are left out, each with the number of characters by which it grew.
 Gaps = tuple[tuple[int, int], ...]
 
 
-def similar_pairs(rows: DataFrame, key: str, group: str, text: str, max_edits: int) -> DataFrame:
-    """``key_a < key_b``, ``group`` and ``distance`` of all rows within ``max_edits`` in a group."""
+def similar_pairs(
+    rows: DataFrame, key: str, group: str, text: str, max_edits: int, crowd: int = CROWD
+) -> DataFrame:
+    """``key_a < key_b``, ``group`` and ``distance`` of all rows within ``max_edits`` in a group.
+
+    A bucket of more than ``crowd`` texts is divided further. The result doesn't depend on that.
+    """
     holders = materialize(rows.selectExpr(f"{key} AS key", f"{group} AS grp", f"{text} AS text"))
     texts = holders.groupBy("grp", "text").agg(F.count("*").alias("holders"))
-    shared = texts.where("holders > 1").selectExpr("*", "text AS other", "0 AS distance")
-    matches = shared.unionByName(_near_texts(texts, max_edits))
+    matches = texts.where("holders > 1").selectExpr("*", "text AS other", "0 AS distance")
+    if max_edits:
+        matches = matches.unionByName(_near_texts(texts, max_edits, crowd))
 
     # Copies of a text were compared once. Only now does each match become its pairs of keys.
     others = holders.selectExpr("grp", "text AS other", "key AS other_key")
@@ -42,49 +52,68 @@ def similar_pairs(rows: DataFrame, key: str, group: str, text: str, max_edits: i
     )
 
 
-def _near_texts(texts: DataFrame, max_edits: int) -> DataFrame:
+def _near_texts(texts: DataFrame, max_edits: int, crowd: int) -> DataFrame:
     """Each pair of different texts once: ``text``, its ``holders``, ``other`` and ``distance``."""
-    segments = max_edits + _UNCHANGED_SEGMENTS
-    choices = list(combinations(range(segments), max_edits))
-    growths = [
-        growth
-        for growth in product(range(-max_edits, max_edits + 1), repeat=max_edits)
-        if sum(growth) >= 0 and sum(map(abs, growth)) <= max_edits
-    ]
-    unchanged = [tuple((segment, 0) for segment in choice) for choice in choices]
-    edited = [tuple(zip(choice, growth)) for choice in choices for growth in growths]
-
-    # A text makes over a hundred signatures, so texts are spread wider than their size suggests.
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = texts.repartition(partitions, "grp", "text")
-    index = _signatures(texts, unchanged, segments).selectExpr("signature", "grp", "text AS other")
-    candidates = _signatures(texts, edited, segments).join(index, ["signature", "grp"])
+    edited = _gap_patterns(max_edits)
+    unchanged = [gaps for gaps in edited if not any(growth for _, growth in gaps)]
+    listed = asking = texts.selectExpr("*", "xxhash64(grp) AS bucket", "text AS rest")
+    candidates = []
+    while True:
+        listed, asking = _divide(listed, unchanged), _divide(asking, edited)
+        # Where no more than max_edits characters are left to differ, the whole crowd does match.
+        sizes = listed.where(f"length(rest) > {max_edits}").groupBy("bucket").count()
+        crowded, measured = materialize_measured(sizes.where(f"count > {crowd}"))
+        others = lookup(listed, crowded, "bucket", "left_anti")
+        others = others.selectExpr("bucket", "grp", "text AS other")
+        candidates.append(asking.join(others, ["bucket", "grp"]))
+        if not measured["rows"]:
+            break
+        listed = materialize(lookup(listed, crowded, "bucket", "left_semi"))
+        asking = materialize(lookup(asking, crowded, "bucket", "left_semi").distinct())
     return (
-        candidates.where("length(text) > length(other) OR text > other")
-        .withColumn("distance", F.levenshtein("text", "other", max_edits))
+        union_all(candidates)
+        .where("length(text) > length(other) OR text > other")
+        .select(*texts.columns, "other", F.levenshtein("text", "other", max_edits).alias("distance"))
         .where("distance > 0")
-        .drop("signature")
         .distinct()
     )
 
 
-def _signatures(texts: DataFrame, patterns: list[Gaps], segments: int) -> DataFrame:
-    """Per text and pattern, a hash of the text it could have grown from, without the gaps."""
+def _gap_patterns(max_edits: int) -> list[Gaps]:
+    """The ways in which ``max_edits`` edits can change a text's segments without shortening it."""
+    patterns = []
+    for segments in combinations(range(max_edits + _KEPT_SEGMENTS), max_edits):
+        for growths in product(range(-max_edits, max_edits + 1), repeat=max_edits):
+            gaps = tuple(zip(segments, growths, strict=True))
+            # Adjacent gaps act as one, so their growth is booked on the last of them.
+            redundant = any(grew and a + 1 == b for (a, grew), (b, _) in pairwise(gaps))
+            if sum(growths) >= 0 and sum(map(abs, growths)) <= max_edits and not redundant:
+                patterns.append(gaps)
+    return patterns
+
+
+def _divide(rows: DataFrame, patterns: list[Gaps]) -> DataFrame:
+    """Per row and pattern, hash what is kept of ``rest`` into ``bucket``, and leave it the gaps."""
     gaps = range(len(patterns[0]))
-    structs = (
-        "struct(" + ", ".join(f"{s} AS gap{i}, {g} AS grew{i}" for i, (s, g) in enumerate(p)) + ")"
-        for p in patterns
+    segments = len(gaps) + _KEPT_SEGMENTS
+    numbers = (", ".join(f"{segment}, {growth}" for segment, growth in p) for p in patterns)
+    table = ", ".join(f"struct({row})" for row in numbers)
+    names = ", ".join(f"gap{i}, grew{i}" for i in gaps)
+    cut = (
+        spread(rows, "grp", "text")
+        .selectExpr("*", "length(rest) AS size")
+        .selectExpr("*", f"inline(array({table})) AS ({names})")
+        .selectExpr("*", f"size - {' - '.join(f'grew{i}' for i in gaps)} AS original")
     )
-    rows = texts.withColumn("size", F.length("text"))
-    rows = rows.selectExpr("*", f"inline(array({', '.join(structs)}))")
-    original = F.col("size") - sum(F.col(f"grew{i}") for i in gaps)
 
-    kept, start, shift = [], F.lit(0), F.lit(0)
+    kept, left_out, position, shift = [], [], "0", "0"
     for i in gaps:
-        gap = F.col(f"gap{i}")
-        gap_start = F.floor(original * gap / segments) + shift
-        kept += [gap, F.substr("text", (start + 1).cast("int"), (gap_start - start).cast("int"))]
-        shift = shift + F.col(f"grew{i}")
-        start = F.floor(original * (gap + 1) / segments) + shift
-    kept.append(F.substr("text", (start + 1).cast("int")))
-    return rows.select(*texts.columns, F.xxhash64(original, *kept).alias("signature"))
+        start = f"int(original * gap{i} div {segments} + {shift})"
+        shift += f" + grew{i}"
+        end = f"int(original * (gap{i} + 1) div {segments} + {shift})"
+        kept += [f"gap{i}", f"substr(rest, {position} + 1, {start} - {position})"]
+        left_out.append(f"substr(rest, {start} + 1, {end} - {start})")
+        position = end
+    bucket = f"xxhash64(bucket, original, {', '.join(kept)}, substr(rest, {position} + 1))"
+    rest = f"concat({', '.join(left_out)})"
+    return cut.withColumns({"bucket": F.expr(bucket), "rest": F.expr(rest)}).select(*rows.columns)

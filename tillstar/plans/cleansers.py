@@ -1,7 +1,7 @@
 """What cleansing means for each feed.
 
 Every feed has two plans over its raw rows: ``clean_*`` gives the valid rows, normalized and typed,
-and ``*_rejects`` gives all the others in the form of the reject log. Together they account for
+and ``invalid_*`` gives all the others in the form of the reject log. Together they account for
 every raw row, repeats included.
 """
 
@@ -12,17 +12,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.parsing import parse_bigint, parse_date, parse_int, parse_money
-from tillstar.functions.text import (
-    all_filled,
-    is_filled,
-    optional,
-    optional_lower,
-    render,
-    upper_trimmed,
-)
+from tillstar.functions.parsing import parse_date, parse_int, parse_money
+from tillstar.functions.text import is_filled, optional, optional_lower, render, upper_trimmed
 from tillstar.operators.cleansing import (
-    REJECT_COLUMNS,
     ColumnRule,
     Rule,
     add_defaults,
@@ -40,7 +32,7 @@ from tillstar.operators.cleansing import (
     split_location,
     split_rejects,
 )
-from tillstar.operators.grouping import first_per_key, max_per_key
+from tillstar.operators.grouping import max_per_key
 from tillstar.sources import tables
 from tillstar.sources.feeds import (
     CUSTOMERS,
@@ -63,6 +55,18 @@ BLANK_STATUS_CODE = "CodEstado nulo o vacío"
 BLANK_STATUS_DESCRIPTION = "Descripcion_Estado nulo o vacío"
 CARRIER_SOURCE = "STG_Entregas_Proveedor"
 
+# How the reject log shows a raw row of each feed.
+RECORD_TEXTS = {
+    STATUSES: "CodEstado: {status_code}, Descripcion: {description}",
+    WAREHOUSES: "CodAlmacen: {warehouse_code}, Nombre: {warehouse_name}",
+    CUSTOMERS: "CodCliente={customer_code}",
+    PRODUCTS: "CodigoProducto={product_code}",
+    STORES: "CodigoTienda={store_code}",
+    SALES: "Fecha={raw_sale_date} | Producto={product_code}",
+    DELIVERIES: "CodEntrega={delivery_code}",
+}
+CARRIER_RECORD = "CodProveedor={carrier_code}"
+
 # Values for the attributes and measures that no feed supplies.
 WAREHOUSE_DEFAULTS = {"warehouse_type": "Principal", "active": True}
 CARRIER_DEFAULTS = {"service_type": "Estándar", "active": True}
@@ -97,45 +101,48 @@ SALE_PARSERS = {"sale_date": parse_date, "quantity": parse_int, "unit_price": pa
 DELIVERY_PARSERS = {"ship_date": parse_date, "delivery_date": parse_date}
 
 
-def text_rules(columns: Sequence[str]) -> dict[str, ColumnRule]:
-    return {column: TEXT_RULES.get(column, F.trim) for column in columns}
-
-
 def clean_statuses(raw: DataFrame) -> DataFrame:
+    """The valid statuses, classified by type, lifecycle position and finality."""
     return classify_status(_normalized(raw, STATUSES, STATUSES.fields))
 
 
 def clean_warehouses(raw: DataFrame) -> DataFrame:
+    """The valid warehouses, with their location split into city and province."""
     located = split_location(_normalized(raw, WAREHOUSES, WAREHOUSES.fields))
-    return add_defaults(located, {"postal_code": F.lit(None).cast("string"), **WAREHOUSE_DEFAULTS})
+    return add_defaults(located, {"postal_code": F.expr("string(NULL)"), **WAREHOUSE_DEFAULTS})
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:
+    """The valid customers, with nulls for blank contact details."""
     return _normalized(raw, CUSTOMERS, CUSTOMERS.fields)
 
 
 def clean_products(raw: DataFrame) -> DataFrame:
+    """The valid products. A bad price doesn't cost a product its row; it becomes zero."""
     return repair_prices(_normalized(raw, PRODUCTS, PRODUCTS.required, PRICES), PRICES)
 
 
 def clean_stores(raw: DataFrame) -> DataFrame:
+    """The valid stores, with nulls for blank addresses and postal codes."""
     return _normalized(raw, STORES, STORES.fields)
 
 
 def clean_sales(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The valid sales, identical ones too, with ``net``, ``vat_amount`` and the columns ``keep``."""
+    """The valid sales, identical ones too, with ``net``, ``vat_amount`` and the raw ``keep``."""
     coded = _normalized(raw, SALES, SALES.required, [*SALE_PARSERS, *keep])
-    return add_vat(filter_valid_sales(cast_columns(coded, SALE_PARSERS)))
+    valid = filter_valid_sales(cast_columns(coded, SALE_PARSERS))
+    return add_vat(valid).selectExpr(*tables.SALE, "net", *keep)
 
 
 def clean_deliveries(raw: DataFrame) -> DataFrame:
     """The valid delivery reports. An unreadable delivery date or sale number becomes null."""
     if dict(raw.dtypes)["sale_ref"] == "string":
-        raw = raw.withColumn("sale_ref", parse_bigint("sale_ref"))
+        raw = raw.withColumn("sale_ref", parse_int("sale_ref", "bigint"))
     codes = [*DELIVERIES.required, "warehouse_code"]
     coded = _normalized(raw, DELIVERIES, codes, ["sale_ref", *DELIVERY_PARSERS])
     dated = filter_date_order(cast_columns(coded, DELIVERY_PARSERS), "ship_date", "delivery_date")
-    return add_defaults(add_estimated_date(dated, "ship_date"), PARCEL_DEFAULTS)
+    estimated = add_estimated_date(dated, "ship_date")
+    return add_defaults(estimated, PARCEL_DEFAULTS).selectExpr(*tables.DELIVERY)
 
 
 def derive_carriers(raw_deliveries: DataFrame, first_batch_wins: bool = False) -> DataFrame:
@@ -144,73 +151,77 @@ def derive_carriers(raw_deliveries: DataFrame, first_batch_wins: bool = False) -
     A carrier gets its greatest name; with ``first_batch_wins``, the greatest in the first batch
     that has it, as if each batch were loaded by itself. ``batch_no`` is that first batch.
     """
-    mentions = raw_deliveries.where(_names_carrier()).select(
-        parse_int("carrier_code").alias("carrier_no"),
-        upper_trimmed("carrier_name").alias("carrier_name"),
-        "batch_no",
-        "row_no",
-    )
-    # Grouping by the name first keeps the pass over all deliveries a hash aggregate.
-    names = max_per_key(mentions, ["carrier_no", "batch_no", "carrier_name"], "row_no")
-    if first_batch_wins:
-        per_batch = max_per_key(names, ["carrier_no", "batch_no"], "carrier_name", "row_no")
-        carriers = first_per_key(per_batch, ["carrier_no"], ["batch_no"])
-    else:
-        carriers = names.groupBy("carrier_no").agg(
-            F.max("carrier_name").alias("carrier_name"),
-            F.min("batch_no").alias("batch_no"),
-            F.min_by("row_no", F.struct("batch_no", "row_no")).alias("row_no"),
+    # Carriers are few, so the deliveries are reduced to their spellings before any text is read.
+    spellings = max_per_key(raw_deliveries, ["carrier_code", "carrier_name", "batch_no"], "row_no")
+    mentions = cast_columns(spellings, {"carrier_code": parse_int, "carrier_name": upper_trimmed})
+    name = "max_by(carrier_name, (~batch_no, carrier_name))" if first_batch_wins else "max(carrier_name)"
+    carriers = (
+        mentions.where("carrier_code IS NOT NULL AND carrier_name IS NOT NULL")
+        .groupBy(F.expr("carrier_code AS carrier_no"))
+        .agg(
+            F.expr(f"{name} AS carrier_name"),
+            F.expr("min(batch_no) AS batch_no"),
+            F.expr("min_by(row_no, (batch_no, row_no)) AS row_no"),
         )
+    )
     return add_defaults(carriers, CARRIER_DEFAULTS)
 
 
-def status_rejects(raw: DataFrame) -> DataFrame:
-    rules = [
+def invalid_statuses(raw: DataFrame) -> DataFrame:
+    """The statuses without a code or a description."""
+    return _rejects(
+        raw,
+        STATUSES,
         Rule(is_filled("status_code"), BLANK_STATUS_CODE),
         Rule(is_filled("description"), BLANK_STATUS_DESCRIPTION),
-    ]
-    described = _described(raw, STATUSES, "CodEstado: {status_code}, Descripcion: {description}")
-    return _rejects(described, rules)
+    )
 
 
-def warehouse_rejects(raw: DataFrame) -> DataFrame:
-    record = "CodAlmacen: {warehouse_code}, Nombre: {warehouse_name}"
-    return _blank_field_rejects(raw, WAREHOUSES, record, BLANK_FIELDS)
+def invalid_warehouses(raw: DataFrame) -> DataFrame:
+    """The warehouses without a code or a name."""
+    return _rejects(raw, WAREHOUSES, _is_complete(WAREHOUSES, BLANK_FIELDS))
 
 
-def customer_rejects(raw: DataFrame) -> DataFrame:
-    return _blank_field_rejects(raw, CUSTOMERS, "CodCliente={customer_code}", INVALID_DATA)
+def invalid_customers(raw: DataFrame) -> DataFrame:
+    """The customers without a code, a name, a locality or a province."""
+    return _rejects(raw, CUSTOMERS, _is_complete(CUSTOMERS))
 
 
-def product_rejects(raw: DataFrame) -> DataFrame:
-    return _blank_field_rejects(raw, PRODUCTS, "CodigoProducto={product_code}", INVALID_DATA)
+def invalid_products(raw: DataFrame) -> DataFrame:
+    """The products without a code, a description, a category or a brand."""
+    return _rejects(raw, PRODUCTS, _is_complete(PRODUCTS))
 
 
-def store_rejects(raw: DataFrame) -> DataFrame:
-    return _blank_field_rejects(raw, STORES, "CodigoTienda={store_code}", INVALID_DATA)
+def invalid_stores(raw: DataFrame) -> DataFrame:
+    """The stores without a code, a description, a locality, a province or a type."""
+    return _rejects(raw, STORES, _is_complete(STORES))
 
 
-def sale_rejects(raw: DataFrame) -> DataFrame:
-    """Rows from staging say which of the two sales feeds they are from; others go by their batch."""
+def invalid_sales(raw: DataFrame) -> DataFrame:
+    """The sales with a blank code or an unusable date, quantity or price.
+
+    Rows from staging say which of the two sales feeds they are from; others go by their batch.
+    """
     if "source_table" in raw.columns:
         source = F.col("source_table")
     else:
         source = F.when(is_base(), SALES.source_table).otherwise(SALES_ADD.source_table)
-    described = _described(raw, SALES, "Fecha={sale_date} | Producto={product_code}", source)
-    valid = all_filled(SALES.required) & is_valid_sale()
-    return _rejects(cast_columns(described, SALE_PARSERS), [Rule(valid, INVALID_DATA)])
+    rules = [_is_complete(SALES), Rule(is_valid_sale(), INVALID_DATA)]
+    return _rejects(cast_columns(raw, SALE_PARSERS), SALES, *rules, source=source)
 
 
-def delivery_rejects(raw: DataFrame) -> DataFrame:
-    described = _described(raw, DELIVERIES, "CodEntrega={delivery_code}")
-    valid = all_filled(DELIVERIES.required) & in_date_order("ship_date", "delivery_date")
-    return _rejects(cast_columns(described, DELIVERY_PARSERS), [Rule(valid, INVALID_DATA)])
+def invalid_deliveries(raw: DataFrame) -> DataFrame:
+    """The delivery reports with a blank code, no ship date or dates out of order."""
+    in_order = Rule(in_date_order("ship_date", "delivery_date"), INVALID_DATA)
+    typed = cast_columns(raw, DELIVERY_PARSERS)
+    return _rejects(typed, DELIVERIES, _is_complete(DELIVERIES), in_order)
 
 
-def carrier_rejects(raw_deliveries: DataFrame) -> DataFrame:
-    record = "CodProveedor={carrier_code}"
-    described = _described(raw_deliveries, DELIVERIES, record, F.lit(CARRIER_SOURCE))
-    return _rejects(described, [Rule(_names_carrier(), INVALID_DATA)])
+def invalid_carriers(raw_deliveries: DataFrame) -> DataFrame:
+    """The delivery reports that give no carrier, for want of an integer code or a name."""
+    usable = Rule(F.isnotnull("carrier_name") & F.isnotnull(parse_int("carrier_code")), INVALID_DATA)
+    source = F.lit(CARRIER_SOURCE)
+    return _rejects(raw_deliveries, DELIVERIES, usable, source=source, record=CARRIER_RECORD)
 
 
 @dataclass(frozen=True, eq=False)
@@ -224,21 +235,23 @@ class Cleanser:
     rejects: Callable[[DataFrame], DataFrame]
 
 
-STATUS = Cleanser(STATUSES, tables.CLEAN_STATUSES, "status_code", clean_statuses, status_rejects)
+STATUS = Cleanser(STATUSES, tables.CLEAN_STATUSES, "status_code", clean_statuses, invalid_statuses)
 WAREHOUSE = Cleanser(
-    WAREHOUSES, tables.CLEAN_WAREHOUSES, "warehouse_code", clean_warehouses, warehouse_rejects
+    WAREHOUSES, tables.CLEAN_WAREHOUSES, "warehouse_code", clean_warehouses, invalid_warehouses
 )
 CUSTOMER = Cleanser(
-    CUSTOMERS, tables.CLEAN_CUSTOMERS, "customer_code", clean_customers, customer_rejects
+    CUSTOMERS, tables.CLEAN_CUSTOMERS, "customer_code", clean_customers, invalid_customers
 )
-PRODUCT = Cleanser(PRODUCTS, tables.CLEAN_PRODUCTS, "product_code", clean_products, product_rejects)
-STORE = Cleanser(STORES, tables.CLEAN_STORES, "store_code", clean_stores, store_rejects)
+PRODUCT = Cleanser(
+    PRODUCTS, tables.CLEAN_PRODUCTS, "product_code", clean_products, invalid_products
+)
+STORE = Cleanser(STORES, tables.CLEAN_STORES, "store_code", clean_stores, invalid_stores)
 CARRIER = Cleanser(
-    DELIVERIES, tables.CLEAN_CARRIERS, "carrier_no", derive_carriers, carrier_rejects
+    DELIVERIES, tables.CLEAN_CARRIERS, "carrier_no", derive_carriers, invalid_carriers
 )
-SALE = Cleanser(SALES, tables.CLEAN_SALES, None, clean_sales, sale_rejects)
+SALE = Cleanser(SALES, tables.CLEAN_SALES, None, clean_sales, invalid_sales)
 DELIVERY = Cleanser(
-    DELIVERIES, tables.CLEAN_DELIVERIES, "delivery_code", clean_deliveries, delivery_rejects
+    DELIVERIES, tables.CLEAN_DELIVERIES, "delivery_code", clean_deliveries, invalid_deliveries
 )
 
 MEMBER_CLEANSERS = (STATUS, WAREHOUSE, CUSTOMER, PRODUCT, STORE)
@@ -251,26 +264,19 @@ def _normalized(
 ) -> DataFrame:
     complete = require_fields(raw, feed.required)
     kept = complete.selectExpr(feed.position, "batch_no", *text, *untouched)
-    return normalize_text(kept, text_rules(text))
+    return normalize_text(kept, {column: TEXT_RULES.get(column, F.trim) for column in text})
 
 
-def _names_carrier() -> Column:
-    return F.isnotnull("carrier_name") & parse_int("carrier_code").isNotNull()
+def _is_complete(feed: Feed, reason: str = INVALID_DATA) -> Rule:
+    return Rule(is_filled(*feed.required), reason)
 
 
-def _described(raw: DataFrame, feed: Feed, record: str, source: Column | None = None) -> DataFrame:
-    return raw.withColumns(
-        {
-            "source_table": F.lit(feed.source_table) if source is None else source,
-            "row_id": F.col(feed.position),
-            "record_text": render(record),
-        }
+def _rejects(
+    rows: DataFrame, feed: Feed, *rules: Rule, source: Column | None = None, record: str = ""
+) -> DataFrame:
+    return split_rejects(rows, rules).rejects.select(
+        (F.lit(feed.source_table) if source is None else source).alias("source_table"),
+        F.expr(f"{feed.position} AS row_id"),
+        render(record or RECORD_TEXTS[feed]).alias("record_text"),
+        "reason",
     )
-
-
-def _rejects(described: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    return split_rejects(described, rules).rejects.select(*REJECT_COLUMNS)
-
-
-def _blank_field_rejects(raw: DataFrame, feed: Feed, record: str, reason: str) -> DataFrame:
-    return _rejects(_described(raw, feed, record), [Rule(all_filled(feed.required), reason)])

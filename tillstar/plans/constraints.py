@@ -7,20 +7,20 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.calendar import calendar_coverage
 from tillstar.operators.checks import (
-    ForeignKey,
-    RowRule,
-    check_references,
+    KeyColumns,
+    check_keys,
     check_rows,
     check_unique,
     max_width,
     not_null,
+    satisfies,
 )
 from tillstar.operators.grouping import table_counts, union_all, union_feeds
 from tillstar.plans import cleansers
 from tillstar.plans.cleansers import Cleanser
-from tillstar.plans.dimensions import DIMENSIONS, PRODUCT, SALE_DIMENSIONS
-from tillstar.sources import tables
-from tillstar.sources.warehouse import Draft, Table
+from tillstar.plans.dimensions import DIMENSIONS
+from tillstar.sources.tables import CLEAN_DELIVERIES, CLEAN_SALES, DIM_DATE, FACT_SALES
+from tillstar.sources.warehouse import Snapshot, Table
 
 # The greatest length of each text field, in code points, as the systems downstream store it.
 WIDTHS = {
@@ -48,10 +48,26 @@ WIDTHS = {
 NARROWER_WIDTHS = {cleansers.STATUS: {"description": 100}}
 # Fields that cleansing lets through as null although the clean layer needs a value.
 NOT_NULL = {cleansers.WAREHOUSE: ("location_text",), cleansers.DELIVERY: ("warehouse_code",)}
+
+# The foreign keys of the facts: each column with the key that it cites.
+SALE_REFERENCES = {key: key for key in ("date_key", "product_id", "customer_id", "store_id")}
+DELIVERY_REFERENCES = {
+    "ship_date_key": "date_key",
+    "delivery_date_key": "date_key",
+    **{key: key for key in ("sale_id", "customer_id", "store_id")},
+    **{key: key for key in ("carrier_id", "warehouse_id", "status_id")},
+}
+SALE_RULES = (satisfies("quantity", "quantity > 0"), satisfies("unit_price", "unit_price >= 0"))
+DELIVERY_RULES = (
+    satisfies("item_count", "item_count > 0"),
+    satisfies("delivery_cost", "delivery_cost >= 0"),
+    satisfies("delivery_date_key", "coalesce(delivery_date_key >= ship_date_key, true)"),
+)
+
 COVERAGE_DATES = {
-    tables.DIM_DATE: "calendar_date",
-    tables.CLEAN_SALES: "sale_date",
-    tables.CLEAN_DELIVERIES: "ship_date",
+    DIM_DATE: "calendar_date",
+    CLEAN_SALES: "sale_date",
+    CLEAN_DELIVERIES: "ship_date",
 }
 
 
@@ -60,25 +76,28 @@ def key_violations(cleaned: Mapping[Cleanser, DataFrame]) -> DataFrame:
 
     Members that agree in every field count once, since they merge. Deliveries never merge.
     """
-    codes = {}
+    codes = []
     for cleanser, rows in cleaned.items():
         if cleanser.code:
             merged = rows if cleanser is cleansers.DELIVERY else rows.drop("row_no").distinct()
-            codes[cleanser.feed.extract] = merged.selectExpr("batch_no", f"{cleanser.code} AS code")
-    return check_unique(union_feeds(codes, "feed_name"), ["feed_name", "batch_no", "code"])
+            feed_name = f"'{cleanser.feed.extract}' AS feed_name"
+            codes.append(merged.selectExpr(feed_name, "batch_no", f"{cleanser.code} AS code"))
+    return check_unique(union_all(codes), ["feed_name", "batch_no", "code"])
 
 
 def rule_violations(cleaned: Mapping[Cleanser, DataFrame]) -> DataFrame:
-    """Per ``feed_name``, ``batch_no``, column and rule, the cleaned rows too wide or null."""
-    found = {}
+    """Per feed, batch, column and rule, the number of cleaned rows that are too wide or null."""
+    broken = {}
     for cleanser, rows in cleaned.items():
         widths = WIDTHS | NARROWER_WIDTHS.get(cleanser, {})
-        kept = [field for field in cleanser.feed.fields if field in cleanser.table.columns]
-        rules = [max_width(field, widths[field]) for field in kept if field in widths]
+        stored = [field for field in cleanser.feed.fields if field in cleanser.table.columns]
+        rules = [max_width(field, widths[field]) for field in stored if field in widths]
         rules += map(not_null, NOT_NULL.get(cleanser, ()))
-        found[cleanser.feed.extract] = check_rows(rows, rules, ["batch_no"])
-    return union_feeds(found, "feed_name").select(
-        "feed_name", "batch_no", "column_name", "rule_name", "violations", "longest"
+        broken[cleanser.feed.extract] = check_rows(rows, rules, keep=["batch_no"])
+    return (
+        union_feeds(broken, "feed_name")
+        .groupBy("feed_name", "batch_no", "column_name", "rule_name")
+        .agg(F.expr("count(*) AS violations"), F.expr("max(measure) AS longest"))
     )
 
 
@@ -91,88 +110,54 @@ def readiness(contents: Mapping[Table, DataFrame]) -> DataFrame:
     }
     undated = {table.name: rows for table, rows in contents.items() if table not in COVERAGE_DATES}
     report = union_all([table_counts(undated), union_feeds(dated, "table_name")])
-    return report.withColumn("is_empty", F.col("row_count") == 0)
+    return report.selectExpr("*", "row_count = 0 AS is_empty")
 
 
-def star_violations(draft: Draft) -> DataFrame:
-    """``constraint_name`` and ``violations`` of each constraint that a load would break.
+def star_violations(star: Snapshot, sales: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """``constraint_name`` and ``violations`` of each key, reference or rule that the star breaks.
 
-    Dimensions are checked whole. Of the facts, only the rows that the draft wrote are checked, and
-    against the part of the stored sales that their keys can reach, so the cost follows the batch.
+    Dimensions are checked whole. Of the facts, only the given ``sales`` and ``deliveries`` are,
+    against the part of the stored sales that their keys can reach. So a load that passes its own
+    rows pays for its batch and not for the history.
     """
-    sales = draft.read_written(tables.FACT_SALES)
-    deliveries = draft.read_written(tables.FACT_DELIVERIES)
-    checks = (_repeated_keys, _dangling_references, _impossible_measures)
-    found = (check(draft, sales, deliveries) for check in checks)
-    return union_all(found).where("violations > 0").select("constraint_name", "violations")
-
-
-def _repeated_keys(draft: Draft, sales: DataFrame, deliveries: DataFrame) -> DataFrame:
-    numbers = {
-        "dim_date.date_key": draft.read(tables.DIM_DATE).select("date_key"),
-        "fact_sales.sale_id": sales.select("sale_id"),
-        "fact_sales.source_seq": _stored_from(draft, sales, "source_seq"),
-        "fact_deliveries.delivery_id": deliveries.select("delivery_id"),
-    }
-    codes = {"fact_deliveries.delivery_code": deliveries.select("delivery_code")}
-    for dimension in DIMENSIONS:
-        name, members = dimension.table.name, draft.read(dimension.table)
-        numbers[f"{name}.{dimension.key}"] = members.select(dimension.key)
-        codes[f"{name}.{dimension.code}"] = members.selectExpr(f"string({dimension.code})")
-    keys = {f"unique {name}": rows.toDF("number") for name, rows in numbers.items()}
-    keys |= {f"unique {name}": rows.toDF("code") for name, rows in codes.items()}
-    repeated = check_unique(
-        union_feeds(keys, "constraint_name"), ["constraint_name", "number", "code"]
-    )
-    return repeated.groupBy("constraint_name").agg(F.count("*").alias("violations"))
-
-
-def _dangling_references(draft: Draft, sales: DataFrame, deliveries: DataFrame) -> DataFrame:
-    days = draft.read(tables.DIM_DATE).select("date_key")
-    members = {d.key: draft.read(d.table).select(d.key) for d in DIMENSIONS}
-    of_sales = {"date_key": days} | {d.key: members[d.key] for d in SALE_DIMENSIONS}
-    of_deliveries = {
-        "sale_id": _stored_from(draft, deliveries, "sale_id"),
-        "ship_date_key": days,
-        "delivery_date_key": days,
-        **{key: rows for key, rows in members.items() if key != PRODUCT.key},
-    }
-    facts = {"fact_sales": (sales, of_sales), "fact_deliveries": (deliveries, of_deliveries)}
-    return union_all(
-        check_references(
-            rows,
-            {
-                f"foreign key {name}.{key}": ForeignKey(F.col(key).cast("bigint"), parent)
-                for key, parent in parents.items()
-            },
-        )
-        for name, (rows, parents) in facts.items()
+    found = [
+        _broken_keys(star, sales, deliveries),
+        _repeated_codes(star, deliveries),
+        _impossible_measures(sales, deliveries),
+    ]
+    return union_all(found).where("violations > 0")
+
+
+def _broken_keys(star: Snapshot, sales: DataFrame, deliveries: DataFrame) -> DataFrame:
+    def stored_sales_from(rows: DataFrame, key: str) -> KeyColumns:
+        least = rows.selectExpr(f"min({key})").scalar()
+        return KeyColumns(star.read(FACT_SALES).where(F.col(key) >= least), [key])
+
+    tables = [
+        KeyColumns(star.read(DIM_DATE), ["date_key"]),
+        *(KeyColumns(star.read(dimension.table), [dimension.key]) for dimension in DIMENSIONS),
+        stored_sales_from(sales.select("sale_id").union(deliveries.select("sale_id")), "sale_id"),
+        stored_sales_from(sales, "source_seq"),
+        KeyColumns(sales, [], SALE_REFERENCES),
+        KeyColumns(deliveries, ["delivery_id"], DELIVERY_REFERENCES),
+    ]
+    return check_keys(tables).selectExpr(
+        "stack(2, 'unique ' || key, repeated, 'reference to ' || key, missing)"
+        " AS (constraint_name, violations)"
     )
 
 
-def _impossible_measures(_: Draft, sales: DataFrame, deliveries: DataFrame) -> DataFrame:
-    def broken(rows: DataFrame, **conditions: str) -> DataFrame:
-        rules = [
-            RowRule(column, "check", ~F.expr(condition).eqNullSafe(True))
-            for column, condition in conditions.items()
-        ]
-        return check_rows(rows, rules)
-
-    found = {
-        "fact_sales": broken(sales, quantity="quantity > 0", unit_price="unit_price >= 0"),
-        "fact_deliveries": broken(
-            deliveries,
-            item_count="item_count > 0",
-            delivery_cost="delivery_cost >= 0",
-            delivery_date_key="delivery_date_key IS NULL OR delivery_date_key >= ship_date_key",
-        ),
-    }
-    return union_feeds(found, "fact").selectExpr(
-        "concat(rule_name, ' ', fact, '.', column_name) AS constraint_name", "violations"
+def _repeated_codes(star: Snapshot, deliveries: DataFrame) -> DataFrame:
+    tables = {dimension.code: star.read(dimension.table) for dimension in DIMENSIONS}
+    codes = union_all(
+        rows.selectExpr(f"'unique {code}' AS constraint_name", f"string({code}) AS code")
+        for code, rows in (tables | {"delivery_code": deliveries}).items()
     )
+    repeated = check_unique(codes, ["constraint_name", "code"])
+    return repeated.groupBy("constraint_name").agg(F.expr("count(*) AS violations"))
 
 
-def _stored_from(draft: Draft, written: DataFrame, column: str) -> DataFrame:
-    """A column of the sales fact, from the least value that ``written`` has in it upwards."""
-    least = written.agg(F.min(column)).scalar()
-    return draft.read(tables.FACT_SALES).select(column).where(F.col(column) >= least)
+def _impossible_measures(sales: DataFrame, deliveries: DataFrame) -> DataFrame:
+    broken = check_rows(sales, SALE_RULES).union(check_rows(deliveries, DELIVERY_RULES))
+    name = F.expr("rule_name || ' ' || column_name AS constraint_name")
+    return broken.groupBy(name).agg(F.expr("count(*) AS violations"))

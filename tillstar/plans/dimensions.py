@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.parsing import parse_int
 from tillstar.operators.cleansing import add_defaults
-from tillstar.operators.grouping import last_per_key, union_all
+from tillstar.operators.grouping import last_per_key
 from tillstar.operators.joins import UNKNOWN_MEMBER, any_differs
 from tillstar.operators.ordering import assign_keys
 from tillstar.plans import cleansers
@@ -32,12 +32,19 @@ class Dimension:
     number: str | None = None
     skips_unchanged: bool = False
 
+    @property
+    def name(self) -> str:
+        """What a member is called, such as ``customer``."""
+        return self.table.name.removeprefix("dim_")
+
     @property
     def key(self) -> str:
+        """The column of the surrogate key."""
         return self.table.key
 
     @property
     def code(self) -> str:
+        """The column of the natural key."""
         return self.cleanser.code
 
     @property
@@ -66,16 +73,22 @@ def current_members(cleaned: DataFrame, code: str, *attributes: str) -> DataFram
     return last_per_key(cleaned.selectExpr(code, *FEED_ORDER, *attributes), [code], FEED_ORDER)
 
 
+def code_number(dimension: Dimension) -> Column:
+    """A member's code read as an integer; null if it is none."""
+    return parse_int(F.expr(f"string({dimension.code})"))
+
+
 def members_by_number(dimension: Dimension, members: DataFrame, *columns: str) -> DataFrame:
     """One member per code that is a non-negative integer; of several, the last in feed order."""
-    number = parse_int(F.col(dimension.code).cast("string")).alias(dimension.number)
-    numbered = members.select(number, *FEED_ORDER, *columns).where(f"{dimension.number} >= 0")
+    number = dimension.number
+    numbered = members.withColumn(number, code_number(dimension)).where(f"{number} >= 0")
     if not columns:
-        return numbered.select(dimension.number).distinct()
-    return last_per_key(numbered, [dimension.number], FEED_ORDER).drop(*FEED_ORDER)
+        return numbered.select(number).distinct()
+    return current_members(numbered, number, *columns).drop(*FEED_ORDER)
 
 
 def unknown_member(spark: SparkSession, dimension: Dimension, now: Column) -> DataFrame:
+    """The row, without code or attributes, that stands in for a member that cannot be found."""
     values = {dimension.key: UNKNOWN_MEMBER, "created_at": now, "updated_at": now}
     return add_defaults(dimension.table.null_row(spark), values)
 
@@ -93,36 +106,35 @@ def upsert(
     """The dimension's rows after a load of ``cleaned`` rows.
 
     A known code takes all attributes of its last row, nulls included, and keeps its key and
-    creation time. New codes get the keys after ``last_key``, in code order. Absent members stay.
+    creation time. New codes get the keys after ``last_key``. Absent members stay as they are.
     With ``newer_only``, a row that isn't later in feed order than the stored one is ignored.
     """
-    code, attributes = dimension.code, dimension.attributes
-    incoming = current_members(cleaned, code, *attributes)
-    additions = add_defaults(
-        assign_keys(incoming.join(stored, code, "left_anti"), dimension.key, [code], last_key),
-        {"run_id": run_id, "last_action": INSERTED, "created_at": now, "updated_at": now},
-    )
-
-    taken = [*FEED_ORDER, *attributes]
-    matched = F.isnotnull("new")
+    code, key = dimension.code, dimension.key
+    incoming = current_members(cleaned, code, *dimension.attributes)
+    matched = incoming.join(stored.selectExpr(code, "struct(*) AS old"), code, "left")
     if newer_only:
-        matched &= F.struct("new.batch_no", "new.row_no") > F.struct(*FEED_ORDER)
-    updated = matched
+        matched = matched.where("old IS NULL OR (batch_no, row_no) > (old.batch_no, old.row_no)")
+
+    action = F.when(F.isnull(f"old.{key}"), INSERTED)
     if dimension.skips_unchanged:
-        updated = matched & any_differs([(name, f"new.{name}") for name in attributes])
-    known = stored.join(incoming.select(code, F.struct(*taken).alias("new")), code, "left")
-    changes = {
-        **{name: (matched, F.col(f"new.{name}")) for name in taken},
-        "run_id": (matched, run_id),
-        "last_action": (matched, F.when(updated, UPDATED).otherwise(UNCHANGED)),
-        "updated_at": (updated, now),
-    }
-    overwritten = known.withColumns(
-        {name: F.when(*change).otherwise(F.col(name)) for name, change in changes.items()}
+        action = action.when(~any_differs(dimension.attributes, "old."), UNCHANGED)
+    overwritten = [*incoming.columns, "run_id", "last_action"]
+    kept = [f"old.{column}" for column in dimension.table.columns if column not in overwritten]
+    loaded = add_defaults(matched, {"run_id": run_id, "last_action": action.otherwise(UPDATED)})
+    loaded = loaded.selectExpr(*overwritten, *kept)
+
+    numbered = assign_keys(loaded, "new_key", last_key, where=F.isnull(key))
+    unchanged_since = F.expr(f"if(last_action = '{UNCHANGED}', updated_at, NULL)")
+    touched = numbered.withColumns(
+        {
+            key: F.coalesce(key, "new_key"),
+            "created_at": F.coalesce("created_at", now),
+            "updated_at": F.coalesce(unchanged_since, now),
+        }
     )
-    return union_all([overwritten.drop("new"), additions])
+    return stored.join(touched, code, "left_anti").unionByName(touched.drop("new_key"))
 
 
 def action_of_run(run_id: int) -> Column:
     """What the latest run did to a stored member."""
-    return F.when(F.col("run_id") == run_id, F.col("last_action")).otherwise(UNTOUCHED)
+    return F.expr(f"if(run_id = {run_id}, last_action, '{UNTOUCHED}')")

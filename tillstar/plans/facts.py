@@ -1,21 +1,22 @@
 """Turning clean sales and deliveries into fact rows, and naming those that cannot become one."""
 
+from collections.abc import Mapping
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import date_of_key
+from tillstar.functions.dates import date_of_key, month_of_key
 from tillstar.functions.parsing import parse_int
 from tillstar.functions.text import render
 from tillstar.operators.calendar import lookup_date_roles
-from tillstar.operators.cleansing import Rule, add_defaults, add_estimated_date, first_broken
+from tillstar.operators.cleansing import add_defaults, add_estimated_date
 from tillstar.operators.grouping import first_per_key
 from tillstar.operators.joins import lookup, lookup_or_unknown
 from tillstar.plans.cleansers import INVALID_DATA, PARCEL_DEFAULTS
 from tillstar.plans.dimensions import DELIVERY_DIMENSIONS, SALE_DIMENSIONS, members_by_number
 from tillstar.sources.feeds import FEED_ORDER
-from tillstar.sources.tables import DIM_DATE, FACT_SALES
+from tillstar.sources.tables import DIM_DATE
 from tillstar.sources.warehouse import Snapshot
 
 # Labels and reasons as the operators of the warehouse know them from the reject log. Reasons are
@@ -33,86 +34,88 @@ SALE_REASONS = {
 DELIVERIES_SOURCE = "INT_Entregas"
 DELIVERY_RECORD = "CodEntrega={delivery_code}"
 DELIVERY_REASONS = {
-    "sale_id": "Venta inexistente",
+    "source_seq": "Venta inexistente",
     "delivery_date_key": "Fecha de entrega inválida",
     "ship_date_key": INVALID_DATA,
 }
 
 # Sales have no natural key. They are identical if they agree in these columns.
-SALE_IDENTITY = (*SALE_REASONS, "quantity", "unit_price")
+SALE_IDENTITY = ("date_key", "product_id", "customer_id", "store_id", "quantity", "unit_price")
+# What a delivery takes over from its sale.
+INHERITED = ("sale_id", "source_seq", "date_key AS sale_date_key", "customer_id", "store_id")
 # The fact books no delivery cost, whatever the clean layer assumes.
 FACT_PARCEL_DEFAULTS = {**PARCEL_DEFAULTS, "delivery_cost": 0, "notes": None}
 
 Link = Literal["source_seq", "sale_id"]
 
 
-def lookup_keys(sales: DataFrame, star: Snapshot) -> DataFrame:
+def resolve_keys(sales: DataFrame, star: Snapshot) -> DataFrame:
     """Add each sale's date key and three surrogate keys; null where the parent is missing."""
     rows = lookup_date_roles(sales, star.read(DIM_DATE), {"sale_date": "date_key"})
     for dimension in SALE_DIMENSIONS:
-        keys = star.read(dimension.table).select(dimension.code, dimension.key)
+        keys = star.read(dimension.table).selectExpr(dimension.code, dimension.key)
         rows = lookup(rows, keys, dimension.code)
     return rows
 
 
 def is_resolved() -> Column:
-    return F.expr(" AND ".join(f"{key} IS NOT NULL" for key in SALE_REASONS))
-
-
-def resolve_keys(sales: DataFrame, star: Snapshot) -> DataFrame:
-    """The sales that have all four parents, with their keys."""
-    return lookup_keys(sales, star).where(is_resolved())
+    """True if ``resolve_keys`` found all four parents of a sale."""
+    return ~_lacks_any(SALE_REASONS)
 
 
 def find_orphans(sales: DataFrame, star: Snapshot) -> DataFrame:
     """The sales that lack a parent, with the keys that they do have."""
-    return lookup_keys(sales, star).where(~is_resolved())
+    return resolve_keys(sales, star).where(_lacks_any(SALE_REASONS))
 
 
-def sales_rejects(looked_up: DataFrame) -> DataFrame:
-    """One reject per unresolved sale, naming its first missing parent."""
-    return _rejects(looked_up, SALES_SOURCE, "source_seq", SALE_RECORD, SALE_REASONS)
+def sale_facts(sales: DataFrame, star: Snapshot) -> DataFrame:
+    """The fact's columns for every sale. Only orphans keep their date and codes, for the log."""
+    is_orphan = _lacks_any(SALE_REASONS)
+    natural_keys = ["sale_date", *(dimension.code for dimension in SALE_DIMENSIONS)]
+    columns = {column: F.when(is_orphan, F.col(column)) for column in natural_keys}
+    rows = resolve_keys(sales.drop("net", "run_id", "processed_at"), star)
+    return rows.withColumns(columns | {"month_key": month_of_key("date_key")})
+
+
+def sales_rejects(resolved: DataFrame) -> DataFrame:
+    """One reject per sale that lacks a parent, naming the first one missing."""
+    return _rejects(resolved, SALES_SOURCE, "source_seq", SALE_RECORD, SALE_REASONS)
 
 
 def batch_dates(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """The ``date_key`` of every calendar day on which the batch has a sale, resolvable or not."""
     days = lookup_date_roles(sales.select("sale_date"), calendar, {"sale_date": "date_key"})
-    return days.select("date_key").dropna().distinct()
+    return days.select("date_key").where("date_key IS NOT NULL").distinct()
 
 
 def rows_in_batch_dates(fact: DataFrame, dates: DataFrame, inside: bool = True) -> DataFrame:
     """The stored sales on the ``batch_dates``, or those on all other days."""
-    # At most one row per calendar day.
+    # At most one row per calendar day is broadcast.
     return fact.join(F.broadcast(dates), "date_key", "left_semi" if inside else "left_anti")
 
 
-def link_deliveries(deliveries: DataFrame, star: Snapshot, link: Link = "source_seq") -> DataFrame:
-    """Add each delivery's date keys, and the keys and date of its sale; null where there are none.
+def link_deliveries(
+    deliveries: DataFrame, sales: DataFrame, calendar: DataFrame, link: Link = "source_seq"
+) -> DataFrame:
+    """Add each clean delivery's date keys and the columns of its sale; null where there are none.
 
     A delivery cites its sale by position in the source. ``link="sale_id"`` is for senders who cite
     the generated key instead. The two differ from the first rejected sale onwards.
     """
-    sales = star.read(FACT_SALES).selectExpr(
-        f"{link} AS sale_ref", "sale_id", "customer_id", "store_id", "date_key AS sale_date_key"
+    roles = {"ship_date": "ship_date_key", "delivery_date": "delivery_date_key"}
+    numbers = {d.number: parse_int(code) for d, code in DELIVERY_DIMENSIONS.items()}
+    reports = (
+        lookup_date_roles(deliveries, calendar, roles)
+        .withColumns(numbers)
+        .selectExpr(*FEED_ORDER, "delivery_code", "sale_ref", *roles.values(), *numbers)
     )
-    dated = lookup_date_roles(
-        deliveries,
-        star.read(DIM_DATE),
-        {"ship_date": "ship_date_key", "delivery_date": "delivery_date_key"},
-    ).select(
-        *FEED_ORDER,
-        "delivery_code",
-        "sale_ref",
-        "ship_date_key",
-        "delivery_date_key",
-        *(parse_int(code).alias(d.number) for d, code in DELIVERY_DIMENSIONS.items()),
-    )
-    return lookup(dated, sales, "sale_ref").drop("sale_ref")
+    cited = sales.selectExpr("*", f"{link} AS sale_ref")
+    return lookup(reports, cited, "sale_ref").drop("sale_ref")
 
 
 def is_loadable() -> Column:
     """A delivery needs a sale and a ship date. Without a delivery date it is logged but loaded."""
-    return F.isnotnull("sale_id") & F.isnotnull("ship_date_key")
+    return F.expr("source_seq IS NOT NULL AND ship_date_key IS NOT NULL")
 
 
 def delivery_rejects(linked: DataFrame) -> DataFrame:
@@ -123,23 +126,34 @@ def delivery_rejects(linked: DataFrame) -> DataFrame:
     )
 
 
-def delivery_facts(linked: DataFrame, star: Snapshot) -> DataFrame:
-    """Each delivery code's first loadable row, with its carrier, warehouse and status keys."""
-    rows = first_per_key(linked.where(is_loadable()), ["delivery_code"], FEED_ORDER)
+def first_reports(linked: DataFrame) -> DataFrame:
+    """Each delivery code's first loadable row in feed order."""
+    loadable = linked.where(is_loadable())
+    return first_per_key(loadable, ["delivery_code"], FEED_ORDER).drop(*FEED_ORDER)
+
+
+def delivery_facts(reports: DataFrame, star: Snapshot) -> DataFrame:
+    """Complete linked reports: carrier, warehouse and status keys, estimate, measures and month."""
     for dimension in DELIVERY_DIMENSIONS:
         keys = members_by_number(dimension, star.read(dimension.table), dimension.key)
-        rows = lookup_or_unknown(rows, keys, dimension.number, dimension.key)
-    dated = rows.withColumn("sale_date", date_of_key("sale_date_key"))
+        reports = lookup_or_unknown(reports, keys, dimension.number, dimension.key)
+    dated = reports.withColumns(
+        {"sale_date": date_of_key("sale_date_key"), "month_key": month_of_key("ship_date_key")}
+    )
     return add_defaults(add_estimated_date(dated, "sale_date"), FACT_PARCEL_DEFAULTS)
 
 
+def _lacks_any(keys: Mapping[str, str]) -> Column:
+    return F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+
+
 def _rejects(
     rows: DataFrame, source: str, position: str, record: str, reasons: dict[str, str], *more: Column
 ) -> DataFrame:
-    reason = first_broken([Rule(F.isnotnull(key), render(text)) for key, text in reasons.items()])
-    return rows.where(" OR ".join(f"{key} IS NULL" for key in reasons)).select(
+    reason = F.coalesce(*(F.when(F.isnull(key), render(text)) for key, text in reasons.items()))
+    return rows.where(_lacks_any(reasons)).select(
         F.lit(source).alias("source_table"),
-        F.col(position).alias("row_id"),
+        F.expr(f"{position} AS row_id"),
         render(record).alias("record_text"),
         reason.alias("reason"),
         *more,

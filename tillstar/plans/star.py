@@ -1,19 +1,19 @@
 """What reports and models read: sales and deliveries with whichever attributes they ask for.
 
 ``StoredStar`` reads a loaded warehouse. ``FeedStar`` derives the rows that one load would store
-straight from raw feeds, without writing anything. Both join and carry only what was asked for::
+straight from raw feeds, without loading them. Both join and carry only what was asked for::
 
     star.sales("sale_date", "category", "net")
     star.deliveries("carrier_no", "ship_date", "customer_province")
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import date_of_key, month_key
+from tillstar.functions.dates import date_of_key, month_key, month_of_key
 from tillstar.functions.money import net_amount
 from tillstar.functions.parsing import parse_int
 from tillstar.operators.calendar import in_calendar
@@ -31,10 +31,12 @@ from tillstar.plans.dimensions import (
     STORE,
     WAREHOUSE,
     Dimension,
+    code_number,
     current_members,
     members_by_number,
 )
 from tillstar.sources.feeds import DELIVERIES, FEED_ORDER, SALES, Feeds
+from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import FACT_DELIVERIES, FACT_SALES
 from tillstar.sources.warehouse import Warehouse
 
@@ -91,13 +93,34 @@ LABELS = {
     },
 }
 
+_DELIVERY_DATES = ("sale_date", "ship_date", "delivery_date")
+
 
 class Star(ABC):
     """Sales, deliveries and dimension members, by natural codes and real dates."""
 
-    @abstractmethod
     def sales(self, *columns: str) -> DataFrame:
         """One row per sale, with any of ``SALE_COLUMNS`` and its three dimensions' labels."""
+        return self._joined(self._sale_rows(), SALE_DIMENSIONS, columns).selectExpr(*columns)
+
+    def sales_per(self, keys: Sequence[str], *measures: Column) -> DataFrame:
+        """The sales grouped by ``keys``, with aggregates over their own dates and amounts.
+
+        A dimension whose code is among the keys is joined after the aggregation, so a member with
+        many sales is reduced before anything is shuffled.
+        """
+        after = [dimension for dimension in SALE_DIMENSIONS if dimension.code in keys]
+        before = [dimension for dimension in SALE_DIMENSIONS if dimension not in after]
+        deferred = {name for dimension in after for name in (dimension.code, *LABELS[dimension])}
+        groups = [*map(self._link, after), *(key for key in keys if key not in deferred)]
+        totals = self._joined(self._sale_rows(), before, keys).groupBy(*groups).agg(*measures)
+        # A member can still have very many rows only if it is grouped with another dimension's.
+        described = self._joined(totals, after, keys, lookup if len(after) > 1 else DataFrame.join)
+        return described.selectExpr(*keys, *totals.columns[len(groups) :])
+
+    def keep_sales(self, *columns: str) -> "Star":
+        """The same star, prepared for a report that reads these sale columns more than once."""
+        return self
 
     @abstractmethod
     def deliveries(self, *columns: str) -> DataFrame:
@@ -105,7 +128,31 @@ class Star(ABC):
 
     @abstractmethod
     def members(self, dimension: Dimension, *labels: str) -> DataFrame:
-        """One row per member: its number if the dimension has one, else its code; and ``labels``."""
+        """One row per member, with its number or else its code, and with ``labels``."""
+
+    @abstractmethod
+    def _sale_rows(self) -> DataFrame:
+        """The sales before any dimension is joined."""
+
+    @abstractmethod
+    def _link(self, dimension: Dimension) -> str:
+        """The column by which those sales cite a dimension."""
+
+    @abstractmethod
+    def _parents(self, dimension: Dimension, columns: Sequence[str]) -> DataFrame | None:
+        """The link and what the dimension supplies of ``columns``; None if it needs no join."""
+
+    def _joined(
+        self,
+        rows: DataFrame,
+        dimensions: Sequence[Dimension],
+        columns: Sequence[str],
+        join: Callable[[DataFrame, DataFrame, str, str], DataFrame] = lookup,
+    ) -> DataFrame:
+        for dimension in dimensions:
+            if (parents := self._parents(dimension, columns)) is not None:
+                rows = join(rows, parents, self._link(dimension), "inner")
+        return rows
 
 
 class FeedStar(Star):
@@ -113,44 +160,45 @@ class FeedStar(Star):
 
     def __init__(self, feeds: Feeds) -> None:
         self.feeds = feeds
+        self._kept_sales: DataFrame | None = None
 
     @classmethod
     def from_extracts(cls, spark: SparkSession, folder: str) -> "FeedStar":
+        """The star of all rows in a folder of Parquet extracts."""
         return cls(Feeds.from_extracts(spark, folder))
 
+    def keep_sales(self, *columns: str) -> Star:
+        kept = FeedStar(self.feeds)
+        kept._kept_sales = materialize(self.sales(*_once("source_seq", "sale_date", *columns)))
+        return kept
+
     def sales(self, *columns: str) -> DataFrame:
-        rows = clean_sales(self.feeds[SALES]).where(in_calendar("sale_date"))
+        if self._kept_sales is not None and set(columns) <= set(self._kept_sales.columns):
+            return self._kept_sales.selectExpr(*columns)
+        return super().sales(*columns)
+
+    def valid_sales(self) -> DataFrame:
+        """Orphans too, with ``has_date``, ``has_product`` and so on; ``in_star`` is all four."""
+        rows = clean_sales(self.feeds[SALES]).withColumn("has_date", in_calendar("sale_date"))
         for dimension in SALE_DIMENSIONS:
-            members = self.members(dimension, *_labels_among(dimension, columns))
-            rows = lookup(rows, members, dimension.code, "inner")
-        return rows.withColumn("month_key", month_key("sale_date")).selectExpr(*columns)
+            members = self.members(dimension).selectExpr("*", f"true AS has_{dimension.name}")
+            rows = lookup(rows, members, dimension.code)
+        flags = ["has_date", *(f"has_{dimension.name}" for dimension in SALE_DIMENSIONS)]
+        return rows.fillna(False, flags).withColumn("in_star", F.expr(" AND ".join(flags)))
 
     def deliveries(self, *columns: str) -> DataFrame:
-        cited = {d: code for d, code in DELIVERY_DIMENSIONS.items() if d.number in columns}
         of_sale = [column for column in columns if column not in DELIVERY_COLUMNS]
-        sales = self.sales(*dict.fromkeys(["source_seq", "sale_date", *of_sale]))
-        reports = (
-            clean_deliveries(self.feeds[DELIVERIES])
-            .where(in_calendar("ship_date"))
-            .select(
-                "delivery_code",
-                F.col("batch_no").alias("report_batch"),
-                "row_no",
-                F.col("sale_ref").alias("source_seq"),
-                "ship_date",
-                F.when(in_calendar("delivery_date"), F.col("delivery_date")).alias("delivery_date"),
-                *(parse_int(code).alias(dimension.number) for dimension, code in cited.items()),
-            )
-        )
-        linked = add_estimated_date(lookup(reports, sales, "source_seq", "inner"), "sale_date")
+        sales = self.sales(*_once("source_seq", "sale_date", *of_sale))
+        linked = lookup(self._reports(), sales, "source_seq", "inner")
         order = ["report_batch", "row_no"]
-        needed = linked.selectExpr(*dict.fromkeys(["delivery_code", *order, *columns]))
-        rows = first_per_key(needed, ["delivery_code"], order)
-        for dimension in cited:
-            number = dimension.number
-            known = self.members(dimension).selectExpr(f"{number} AS cited", number)
-            rows = rows.withColumnRenamed(number, "cited")
-            rows = lookup_or_unknown(rows, known, "cited", number).drop("cited")
+        needed = _once("delivery_code", *order, *columns)
+        reports = add_estimated_date(linked, "sale_date").selectExpr(*needed)
+        rows = first_per_key(reports, ["delivery_code"], order)
+        for dimension in DELIVERY_DIMENSIONS:
+            if (number := dimension.number) in columns:
+                known = self.members(dimension).selectExpr(f"{number} AS cited", number)
+                rows = rows.withColumnRenamed(number, "cited")
+                rows = lookup_or_unknown(rows, known, "cited", number).drop("cited")
         return rows.selectExpr(*columns)
 
     def members(self, dimension: Dimension, *labels: str) -> DataFrame:
@@ -162,37 +210,50 @@ class FeedStar(Star):
             return rows.select(dimension.code).distinct()
         return current_members(rows, dimension.code, *labels).drop(*FEED_ORDER)
 
+    def _sale_rows(self) -> DataFrame:
+        rows = clean_sales(self.feeds[SALES]).where(in_calendar("sale_date"))
+        return rows.withColumn("month_key", month_key("sale_date"))
+
+    def _link(self, dimension: Dimension) -> str:
+        return dimension.code
+
+    def _parents(self, dimension: Dimension, columns: Sequence[str]) -> DataFrame | None:
+        return self.members(dimension, *_labels_among(dimension, columns))
+
+    def _reports(self) -> DataFrame:
+        """The valid delivery reports that ship in the calendar, with their codes as numbers."""
+        shipped = clean_deliveries(self.feeds[DELIVERIES]).where(in_calendar("ship_date"))
+        return shipped.select(
+            "delivery_code",
+            "row_no",
+            F.expr("batch_no AS report_batch"),
+            F.expr("sale_ref AS source_seq"),
+            "ship_date",
+            F.when(in_calendar("delivery_date"), F.col("delivery_date")).alias("delivery_date"),
+            *(parse_int(code).alias(d.number) for d, code in DELIVERY_DIMENSIONS.items()),
+        )
+
 
 class StoredStar(Star):
-    """The star as a warehouse had published it when this object was made."""
+    """The star as a warehouse had published it when this object was made.
+
+    Any other column of a fact table, such as ``sale_id`` or ``run_id``, may be asked for too.
+    """
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.tables = warehouse.snapshot()
 
-    def sales(self, *columns: str) -> DataFrame:
-        """Any other column of the fact table, such as ``sale_id``, may be asked for too."""
-        rows = self.tables.read(FACT_SALES).withColumns(
-            {"sale_date": date_of_key("date_key"), "net": net_amount()}
-        )
-        for dimension in SALE_DIMENSIONS:
-            labels = _labels_among(dimension, columns)
-            if labels or dimension.code in columns:
-                members = self.tables.read(dimension.table)
-                keyed = _labelled(dimension, members, labels, dimension.key)
-                rows = lookup(rows, keyed, dimension.key, "inner")
-        return rows.selectExpr(*columns)
-
     def deliveries(self, *columns: str) -> DataFrame:
-        """Any other column of the fact table, such as ``delivery_id``, may be asked for too."""
-        rows = self.tables.read(FACT_DELIVERIES).drop("month_key")
-        rows = rows.withColumns({d: date_of_key(f"{d}_key") for d in ("ship_date", "delivery_date")})
+        dates = {day: date_of_key(f"{day}_key") for day in _DELIVERY_DATES}
+        sale_month = {"month_key": month_of_key("sale_date_key")}
+        rows = self.tables.read(FACT_DELIVERIES).withColumns(dates | sale_month)
         for dimension in DELIVERY_DIMENSIONS:
             if dimension.number in columns:
-                number = parse_int(F.col(dimension.code).cast("string"))
-                numbers = self.tables.read(dimension.table).select(
-                    dimension.key, F.coalesce(number, F.lit(UNKNOWN_MEMBER)).alias(dimension.number)
-                )
+                number = F.coalesce(code_number(dimension), F.lit(UNKNOWN_MEMBER))
+                members = self.tables.read(dimension.table)
+                numbers = members.select(dimension.key, number.alias(dimension.number))
                 rows = lookup(rows, numbers, dimension.key, "inner")
+        rows = self._joined(rows, [STORE, CUSTOMER], columns)
         if of_sale := [column for column in columns if column not in rows.columns]:
             rows = lookup(rows, self.sales("sale_id", *of_sale), "sale_id", "inner")
         return rows.selectExpr(*columns)
@@ -203,6 +264,24 @@ class StoredStar(Star):
             return members_by_number(dimension, rows, *labels)
         return rows.drop(*FEED_ORDER)
 
+    def _sale_rows(self) -> DataFrame:
+        derived = {"sale_date": date_of_key("date_key"), "net": net_amount()}
+        return self.tables.read(FACT_SALES).withColumns(derived)
+
+    def _link(self, dimension: Dimension) -> str:
+        return dimension.key
+
+    def _parents(self, dimension: Dimension, columns: Sequence[str]) -> DataFrame | None:
+        labels = _labels_among(dimension, columns)
+        # The load has checked the references, so a dimension that supplies nothing isn't read.
+        if not labels and dimension.code not in columns:
+            return None
+        return _labelled(dimension, self.tables.read(dimension.table), labels, dimension.key)
+
+
+def _once(*columns: str) -> list[str]:
+    return list(dict.fromkeys(columns))
+
 
 def _labels_among(dimension: Dimension, columns: Sequence[str]) -> list[str]:
     return [column for column in columns if column in LABELS[dimension]]

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_label
 from tillstar.functions.money import net_amount
@@ -11,11 +10,12 @@ from tillstar.jobs import loading
 from tillstar.jobs.quarantine import QUARANTINE, load_sales_with_quarantine
 from tillstar.jobs.runs import record_run
 from tillstar.jobs.summaries import MONTHLY_PRODUCT_SALES, merge_monthly_sales
+from tillstar.operators.calendar import date_spine
 from tillstar.operators.grouping import batch_numbers, last_per_key
 from tillstar.plans import facts
-from tillstar.plans.cleansers import clean_deliveries, clean_sales
+from tillstar.plans.cleansers import PARCEL_DEFAULTS, clean_deliveries, clean_sales
 from tillstar.plans.dimensions import DIMENSIONS, SALE_DIMENSIONS, Dimension
-from tillstar.plans.star import StoredStar
+from tillstar.plans.star import FeedStar, StoredStar
 from tillstar.queries.trial import trial_warehouse
 from tillstar.sources.feeds import DELIVERIES, FEED_ORDER, SALES, Feeds
 from tillstar.sources.scratch import materialize
@@ -88,11 +88,12 @@ def load_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def reprocess_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The delivery fact after it is replaced from each parcel's latest report."""
     feeds, warehouse = Feeds.from_extracts(spark, folder), trial_warehouse(spark)
-    reports = clean_deliveries(feeds[DELIVERIES])
+    reports = clean_deliveries(feeds[DELIVERIES]).drop("estimated_date", *PARCEL_DEFAULTS)
     _load_sales(warehouse, feeds, DIMENSIONS)
     _load_deliveries(warehouse, reports)
     before = StoredStar(warehouse).deliveries("delivery_code", "status_no")
-    _load_deliveries(warehouse, last_per_key(reports, ["delivery_code"], FEED_ORDER), reprocess=True)
+    latest = last_per_key(reports, ["delivery_code"], FEED_ORDER)
+    _load_deliveries(warehouse, latest, reprocess=True)
     after = StoredStar(warehouse).deliveries(*DELIVERY_FIELDS)
     return after.join(before.toDF("delivery_code", "previous_status_no"), "delivery_code", "left")
 
@@ -100,8 +101,8 @@ def reprocess_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The clean delivery rows logged for lacking a stored sale or a usable date."""
     feeds, warehouse = Feeds.from_extracts(spark, folder), trial_warehouse(spark)
-    _load_sales(warehouse, feeds)
-    linked = facts.link_deliveries(clean_deliveries(feeds[DELIVERIES]), warehouse.snapshot())
+    sales = FeedStar(feeds).sales("source_seq")
+    linked = facts.link_deliveries(clean_deliveries(feeds[DELIVERIES]), sales, date_spine(spark))
     rejects = materialize(facts.delivery_rejects(linked))
     with record_run(warehouse, LOADING) as run:
         run.log_rejects(rejects)
@@ -112,9 +113,8 @@ def delivery_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The month-by-product summary after every batch of sales was merged into it in turn."""
-    feeds, warehouse = Feeds.from_extracts(spark, folder), trial_warehouse(spark)
-    with warehouse.change() as draft:
-        draft.create(MONTHLY_PRODUCT_SALES)
+    feeds = Feeds.from_extracts(spark, folder)
+    warehouse = trial_warehouse(spark, MONTHLY_PRODUCT_SALES)
     for batch_no in batch_numbers(feeds[SALES]):
         merge_monthly_sales(warehouse, clean_sales(feeds.batch(batch_no)[SALES]), batch_no)
     summary = warehouse.read(MONTHLY_PRODUCT_SALES)

@@ -10,7 +10,7 @@ from tillstar.operators.grouping import union_all
 from tillstar.plans.cleansers import clean_sales
 from tillstar.queries.trial import trial_warehouse
 from tillstar.sources.archive import check_headers, read_archive, restore_files, restored_origin
-from tillstar.sources.csv_feeds import find_feeds, read_feed
+from tillstar.sources.csv_feeds import read_feeds
 from tillstar.sources.csv_records import BrokenFile
 from tillstar.sources.feeds import CSV_FEEDS, SALES, SALES_ADD
 from tillstar.sources.scratch import new_folder
@@ -45,13 +45,12 @@ def stage_csv_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_sales_files(spark: SparkSession, folder: str) -> DataFrame:
     """The valid sales of each drop's base and additional files, numbered by source position."""
-    both = (SALES, SALES_ADD)
-    records = read_archive(spark, folder).where(F.col("feed_name").isin([f.file_name for f in both]))
-    drops = restore_files(records, new_folder(spark, "drops"))
+    records, restored = read_archive(spark, folder), new_folder(spark, "drops")
+    is_sales = F.col("feed_name").isin(SALES.file_name, SALES_ADD.file_name)
+    restore_files(records.where(is_sales), restored)
     origin = restored_origin()
-    paths = [path for drop in drops.values() for entry in find_feeds(spark, drop).values() for path in entry]
-    rows = read_feed(spark, paths, SALES, skip_broken=True, numbered_per=origin["drop_no"])
-    sales = clean_sales(rows.withColumn("source_seq", F.col("position")), keep=["source_file"])
-    return sales.withColumns(origin).select(
+    read = read_feeds(spark, {SALES: [restored]}, skip_broken=True, numbered_per=[origin["drop_no"]])
+    numbered = read[SALES].withColumns(origin | {"source_seq": F.col("position")})
+    return clean_sales(numbered, keep=["drop_no", "feed_name"]).select(
         "drop_no", "source_seq", "feed_name", "sale_date", *SALES.required, "quantity", "unit_price"
     )

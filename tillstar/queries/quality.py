@@ -2,26 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.jobs import setup
-from tillstar.jobs.cleansing import clean_all
-from tillstar.jobs.loading import extend_calendar
+from tillstar.jobs.cleansing import cleanse, one_row_per_member
+from tillstar.jobs.setup import report_readiness
+from tillstar.operators.calendar import date_spine
 from tillstar.operators.grouping import batch_numbers
-from tillstar.plans.cleansers import FEED_CLEANSERS, Cleanser
+from tillstar.plans.cleansers import FEED_CLEANSERS
 from tillstar.plans.constraints import key_violations, rule_violations
-from tillstar.queries.trial import trial_warehouse
 from tillstar.reports import quality
 from tillstar.sources.archive import read_reject_history, read_run_history
 from tillstar.sources.feeds import FEEDS, SALES, Feeds, read_extract
+from tillstar.sources.tables import DIM_DATE
 
 
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The codes that several different rows of one batch claim."""
-    return key_violations(_cleaned(spark, folder))
+    return key_violations(cleanse(Feeds.from_extracts(spark, folder), FEED_CLEANSERS))
 
 
 def check_row_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of the values that survive cleansing but are too wide or missing."""
-    return rule_violations(_cleaned(spark, folder))
+    return rule_violations(cleanse(Feeds.from_extracts(spark, folder), FEED_CLEANSERS))
 
 
 def check_references(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,12 +32,11 @@ def check_references(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_readiness(spark: SparkSession, folder: str) -> DataFrame:
     """Size and date range of the calendar and the clean tables, with the newest batch cleansed."""
-    feeds, warehouse = Feeds.from_extracts(spark, folder), trial_warehouse(spark)
+    feeds = Feeds.from_extracts(spark, folder)
     newest = max(batch_numbers(*(feeds[feed] for feed in FEEDS)), default=None)
-    clean_all(warehouse, feeds.batch(newest), batch_no=newest)
-    with warehouse.change() as draft:
-        extend_calendar(draft)
-    return setup.check_readiness(warehouse)
+    clean = one_row_per_member(cleanse(feeds.batch(newest)))
+    contents = {cleanser.table: rows for cleanser, rows in clean.items()}
+    return report_readiness({DIM_DATE: date_spine(spark), **contents})
 
 
 def coerce_feed_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,10 +54,11 @@ def reconcile_sales(spark: SparkSession, folder: str) -> DataFrame:
     return quality.reconcile_sales(Feeds.from_extracts(spark, folder))
 
 
+def unknown_sale_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The codes that sales cite in vain, with the lines and net that each one holds up."""
+    return quality.unknown_codes(Feeds.from_extracts(spark, folder))
+
+
 def delivery_link_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The deliveries that would attach to the wrong sale if linked by the generated sale key."""
     return quality.delivery_link_audit(Feeds.from_extracts(spark, folder))
-
-
-def _cleaned(spark: SparkSession, folder: str) -> dict[Cleanser, DataFrame]:
-    return {c: c.clean(read_extract(spark, folder, c.feed)) for c in FEED_CLEANSERS}

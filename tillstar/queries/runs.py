@@ -1,18 +1,15 @@
 """Whole runs of the loader, each ending in figures read back from the stored tables."""
 
-import contextlib
-import dataclasses
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_label
 from tillstar.functions.money import total
 from tillstar.jobs.cleansing import UNIQUE_RULE, clean_all, clean_feeds
-from tillstar.jobs.end_to_end import load_from_csv, rebuild_warehouse
+from tillstar.jobs.end_to_end import load_feeds, load_from_csv, rebuild_warehouse
 from tillstar.jobs.loading import cleaned_from, load_warehouse
-from tillstar.jobs.runs import Counts, Run
 from tillstar.jobs.setup import import_logs, init_tables
 from tillstar.jobs.staging import export_feeds, stage_extracts, staged_feeds
 from tillstar.operators.checks import ConstraintViolation
@@ -46,18 +43,19 @@ def csv_to_star_full_run(spark: SparkSession, folder: str) -> DataFrame:
 def create_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Every table's row count before and after a repeated set-up, which keeps only staged rows."""
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+
+    def row_counts(column: str) -> DataFrame:
+        stored = warehouse.snapshot()
+        return table_counts({name: stored.read(name) for name in map(str, stored.tables())}, column)
+
     init_tables(warehouse)
     stage_extracts(warehouse, Feeds.from_extracts(spark, folder))
     import_logs(warehouse, read_run_history(spark, folder), read_reject_history(spark, folder))
-    filled = warehouse.snapshot()
+    before = row_counts("rows_before")
     init_tables(warehouse)
-    before, after = (
-        table_counts({str(table): state.read(str(table)) for table in state.tables()}).toDF("name", column)
-        for state, column in ((filled, "rows_before"), (warehouse.snapshot(), "rows_after"))
-    )
-    return before.join(after, "name").selectExpr(
-        "split_part(name, '.', 1) AS layer",
-        "split_part(name, '.', 2) AS table_name",
+    return before.join(row_counts("rows_after"), "table_name").selectExpr(
+        "split_part(table_name, '.', 1) AS layer",
+        "split_part(table_name, '.', 2) AS table_name",
         "rows_before",
         "rows_after",
     )
@@ -69,11 +67,10 @@ def staging_to_clean_run(spark: SparkSession, folder: str) -> DataFrame:
     reports = []
     for load_no, load in enumerate([feeds.base(), feeds.later()], start=1):
         stage_extracts(warehouse, load)
-        run, staged = clean_all(warehouse), staged_feeds(warehouse)
-        inputs = table_counts({c.table.name: staged[c.feed] for c in CLEANSERS})
-        outputs = table_counts({table.name: warehouse.read(table) for table in tables.CLEAN})
-        sizes = inputs.toDF("table_name", "staged").join(outputs.toDF("table_name", "stored"), "table_name")
-        report = sizes.join(step_counts(run), "table_name")
+        run, staging = clean_all(warehouse), staged_feeds(warehouse)
+        staged = table_counts({c.table.name: staging[c.feed] for c in CLEANSERS}, "staged")
+        stored = table_counts({t.name: warehouse.read(t) for t in tables.CLEAN}, "stored")
+        report = staged.join(stored, "table_name").join(run.load_metrics(), "table_name")
         reports.append(report.withColumn("load_no", F.lit(load_no)))
     return union_all(reports).select("load_no", "table_name", "staged", "rejected", "stored")
 
@@ -90,7 +87,7 @@ def clean_to_star_run(spark: SparkSession, folder: str) -> DataFrame:
         total("vat_amount").alias("vat"),
     )
     sizes = table_counts({table.name: warehouse.read(table) for table in tables.STAR})
-    rejected = step_counts(run).select("table_name", "rejected")
+    rejected = run.load_metrics().select("table_name", "rejected")
     return sizes.join(rejected, "table_name").join(money, "table_name", "left")
 
 
@@ -99,8 +96,8 @@ def incremental_warehouse_run(spark: SparkSession, folder: str) -> DataFrame:
     feeds, warehouse = Feeds.from_extracts(spark, folder), trial_warehouse(spark)
     reports = []
     for load_no, load in enumerate([feeds.base(), feeds.later()], start=1):
-        run = load_warehouse(warehouse, cleaned_from(load))
-        report = step_counts(run).join(table_counts(_keys(warehouse)), "table_name")
+        run = load_feeds(warehouse, load)
+        report = run.load_metrics().join(table_counts(_keys(warehouse)), "table_name")
         reports.append(report.withColumn("load_no", F.lit(load_no)))
     return union_all(reports).select("load_no", "table_name", "inserted", "updated", "row_count")
 
@@ -108,10 +105,9 @@ def incremental_warehouse_run(spark: SparkSession, folder: str) -> DataFrame:
 def reprocess_warehouse_run(spark: SparkSession, folder: str) -> DataFrame:
     """Reprocess a base star with the later sales; per month, sales kept, deleted and inserted."""
     feeds, warehouse = Feeds.from_extracts(spark, folder), trial_warehouse(spark)
-    first = load_warehouse(warehouse, cleaned_from(feeds.base()))
+    first = load_feeds(warehouse, feeds.base())
     before = StoredStar(warehouse)
-    correction = feeds.with_rows(SALES, feeds.later()[SALES])
-    second = load_warehouse(warehouse, cleaned_from(correction), reprocess=True)
+    second = load_feeds(warehouse, feeds.with_rows(SALES, feeds.later()[SALES]), reprocess=True)
     after = StoredStar(warehouse)
     rows = union_all(
         [
@@ -128,7 +124,7 @@ def reprocess_warehouse_run(spark: SparkSession, folder: str) -> DataFrame:
         total("net").alias("net"),
         F.count("delivery_id").alias("deliveries"),
     )
-    return monthly.select(month_label("month_key").alias("sale_month"), *monthly.columns[1:])
+    return monthly.select(month_label("month_key").alias("sale_month"), "*").drop("month_key")
 
 
 def reset_and_rebuild_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,12 +133,10 @@ def reset_and_rebuild_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     load_warehouse(warehouse, cleaned_from(feeds))
     clean_all(warehouse, feeds.base())
     rebuild_warehouse(warehouse)
-    extent = (
-        F.count("*").alias("row_count"),
-        F.min("id").alias("min_id"),
-        F.max("id").alias("max_id"),
-    )
-    extents = {name: keys.agg(*extent) for name, keys in _keys(warehouse).items()}
+    extents = {
+        name: keys.selectExpr("count(*) AS row_count", "min(id) AS min_id", "max(id) AS max_id")
+        for name, keys in _keys(warehouse).items()
+    }
     return union_feeds(extents, "table_name").select("table_name", "row_count", "min_id", "max_id")
 
 
@@ -154,50 +148,47 @@ def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
             raise LoadStopped("stopped after the sales step")
 
     feeds, warehouse = Feeds.from_extracts(spark, folder), trial_warehouse(spark)
-    load_warehouse(warehouse, cleaned_from(feeds.base()))
+    load_feeds(warehouse, feeds.base())
     clean_all(warehouse, feeds.later())
-    with contextlib.suppress(LoadStopped):
+    try:
         load_warehouse(warehouse, on_step=stop_after_sales)
-    reopened = Warehouse(spark, warehouse.root)
-    load_warehouse(reopened)
-    totals = control_totals(StoredStar(reopened))
+    except LoadStopped as error:
+        logger.warning("The load was %s; starting it again from the stored tables", error)
+        warehouse = Warehouse(spark, warehouse.root)
+        load_warehouse(warehouse)
+    totals = control_totals(StoredStar(warehouse))
     return totals.select("sale_month", "lines", "net", "vat", "deliveries")
 
 
 def abort_batch_on_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Cleanse batch by batch in strict mode; each run's violations and the clean layer after it."""
-    feeds, warehouse = Feeds.from_extracts(spark, folder), trial_warehouse(spark)
-    with warehouse.change() as draft:
-        draft.create(tables.VIOLATIONS)
-
-    def clean_rows_after(batch_no: int | None) -> DataFrame:
-        stored = {t.name: warehouse.read(t) for t in (tables.CLEAN_SALES, tables.CLEAN_DELIVERIES)}
-        rows = union_feeds(stored, "table_name")
-        return rows.select("table_name", F.lit(batch_no).cast("int").alias("batch_no"))
-
-    states = [clean_rows_after(None)]
+    feeds, warehouse = Feeds.from_extracts(spark, folder), trial_warehouse(spark, tables.VIOLATIONS)
+    stored_after = [spark.sql("SELECT 0 AS batch_no, '' AS table_name LIMIT 0")]
     for batch_no in batch_numbers(*(feeds[feed] for feed in FEEDS)):
         try:
             clean_all(warehouse, feeds.batch(batch_no), strict=True, batch_no=batch_no)
-        except ConstraintViolation:
-            logger.warning("Batch %d was not published; going on with the next", batch_no)
-        states.append(clean_rows_after(batch_no))
-
-    is_key = F.col("rule_name") == UNIQUE_RULE
-    logs = [warehouse.read(table) for table in (tables.RUN_LOG, tables.VIOLATIONS)]
-    batches = union_all([*logs, *states]).groupBy("batch_no")
-    return batches.agg(
-        F.count_if(is_key).alias("key_violations"),
-        F.sum(F.when(~is_key, F.col("row_count")).otherwise(0)).alias("rule_violations"),
-        F.count_if(F.col("run_state") == tables.COMPLETED).alias("completed"),
-        F.count_if(F.col("table_name") == tables.CLEAN_SALES.name).alias("clean_sales"),
-        F.count_if(F.col("table_name") == tables.CLEAN_DELIVERIES.name).alias("clean_deliveries"),
-    ).selectExpr(
+        except ConstraintViolation as error:
+            logger.warning("Batch %d was not published. %s", batch_no, error)
+        for table in (tables.CLEAN_SALES, tables.CLEAN_DELIVERIES):
+            labels = [f"int({batch_no}) AS batch_no", f"'{table.name}' AS table_name"]
+            stored_after.append(warehouse.read(table).selectExpr(*labels))
+
+    counts = union_all([warehouse.read(tables.VIOLATIONS), *stored_after]).groupBy("batch_no")
+    counts = counts.agg(
+        F.expr(f"count_if(rule_name = '{UNIQUE_RULE}') AS key_violations"),
+        F.expr(f"sum(if(rule_name != '{UNIQUE_RULE}', row_count, 0)) AS rule_violations"),
+        F.expr("count_if(table_name = 'sales') AS clean_sales"),
+        F.expr("count_if(table_name = 'deliveries') AS clean_deliveries"),
+    )
+    runs = warehouse.read(tables.RUN_LOG).join(counts, "batch_no", "left").fillna(0)
+    # The window holds one row per run.
+    published = F.max(F.when(F.col("run_state") == tables.COMPLETED, F.col("batch_no")))
+    return runs.select(
         "batch_no",
         "key_violations",
         "rule_violations",
-        f"if(completed > 0, '{tables.COMPLETED}', '{tables.FAILED}') AS run_state",
-        "max(if(completed > 0, batch_no, NULL)) OVER (ORDER BY batch_no) AS published_batch",
+        "run_state",
+        published.over(Window.partitionBy("process_name").orderBy("run_id")).alias("published_batch"),
         "clean_sales",
         "clean_deliveries",
     )
@@ -205,15 +196,18 @@ def abort_batch_on_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def record_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Continue the archived run log with a run per sales batch, and a load that lacks its input."""
-    feeds, warehouse = Feeds.from_extracts(spark, folder), Warehouse(spark, new_folder(spark, "warehouse"))
+    feeds = Feeds.from_extracts(spark, folder)
+    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
     with warehouse.change() as draft:
         draft.create(*tables.LOGS, tables.CLEAN_SALES)
     import_logs(warehouse, read_run_history(spark, folder))
     last_archived = warehouse.snapshot().last_key(tables.RUN_LOG)
     for batch_no in batch_numbers(feeds[SALES]):
         clean_feeds(warehouse, feeds.batch(batch_no), [SALE], batch_no)
-    with contextlib.suppress(MissingTable):
+    try:
         load_warehouse(warehouse)
+    except MissingTable as error:
+        logger.warning("The load failed. %s", error)
     runs = warehouse.read(tables.RUN_LOG).where(F.col("run_id") > last_archived)
     return runs.selectExpr(
         "run_id",
@@ -228,21 +222,9 @@ def record_runs(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def step_counts(run: Run) -> DataFrame:
-    """A run's counts with one row per ``table_name``."""
-    counts = [count.name for count in dataclasses.fields(Counts)]
-    rows = (
-        F.struct(F.lit(name).alias("table_name"), *(F.expr(f"{getattr(step, c)}L AS {c}") for c in counts))
-        for name, step in run.steps.items()
-    )
-    return run.draft.spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
-
-
 def _keys(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The surrogate keys, as ``id``, of each dimension and fact. Unknown members are left out."""
     snapshot = warehouse.snapshot()
-    return {
-        table.name: snapshot.read(table).selectExpr(f"{table.key} AS id").where(f"id != {UNKNOWN_MEMBER}")
-        for table in tables.STAR
-        if table.key
-    }
+    keyed = (table for table in tables.STAR if table.key)
+    ids = {table.name: snapshot.read(table).selectExpr(f"{table.key} AS id") for table in keyed}
+    return {name: keys.where(f"id != {UNKNOWN_MEMBER}") for name, keys in ids.items()}

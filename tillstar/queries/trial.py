@@ -2,11 +2,14 @@
 
 from pyspark.sql import SparkSession
 
-from tillstar.jobs.setup import open_warehouse
+from tillstar.sources import tables
 from tillstar.sources.scratch import new_folder
-from tillstar.sources.warehouse import Warehouse
+from tillstar.sources.warehouse import Table, Warehouse
 
 
-def trial_warehouse(spark: SparkSession) -> Warehouse:
-    """A new warehouse with all tables empty, under the shared checkpoint folder."""
-    return open_warehouse(spark, new_folder(spark, "warehouse"))
+def trial_warehouse(spark: SparkSession, *more: Table) -> Warehouse:
+    """A new warehouse under the shared checkpoint folder, with the usual tables and ``more``."""
+    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    with warehouse.change() as draft:
+        draft.create(*tables.ALL, *more)
+    return warehouse

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import month_label, parent_key
-from tillstar.functions.money import MONEY_TOTAL, total
+from tillstar.functions.dates import month_label, months_apart
+from tillstar.functions.money import MONEY_TOTAL, lines_and_net, total
 from tillstar.operators.components import connected_components
 from tillstar.operators.joins import changed_rows, lookup
 from tillstar.operators.ordering import running_totals, top_rows
@@ -17,16 +17,11 @@ from tillstar.sources.scratch import materialize, materialize_measured
 
 def top_customers(star: Star, k: int = 100) -> DataFrame:
     """The ``k`` customers with the greatest net sales. Ties go to the lesser code."""
-    totals = (
-        star.sales("customer_code", "sale_date", "net")
-        .groupBy("customer_code")
-        .agg(
-            F.count("*").alias("lines"),
-            total("net").alias("net"),
-            F.max("sale_date").alias("last_sale_date"),
-        )
+    named = star.sales_per(
+        ["customer_code", "customer_name", "customer_province"],
+        *lines_and_net(),
+        F.max("sale_date").alias("last_sale_date"),
     )
-    named = totals.join(star.members(CUSTOMER, "customer_name", "customer_province"), "customer_code")
     return top_rows(named, [F.desc("net"), "customer_code"], k).selectExpr(
         "rank_no",
         "customer_code",
@@ -40,15 +35,13 @@ def top_customers(star: Star, k: int = 100) -> DataFrame:
 
 def cohort_retention(star: Star) -> DataFrame:
     """Per month of first purchase and months since, the customers who bought and their net."""
-    active = star.sales("customer_code", "month_key", "net").groupBy("customer_code", "month_key")
+    active = star.sales_per(["customer_code", "month_key"], total("net").alias("net"))
     # Both windows hold one row per month, however much a customer buys.
     cohort = F.min("month_key").over(Window.partitionBy("customer_code"))
     cohort_size = F.max("customers").over(Window.partitionBy("cohort"))
-    now, then = (parent_key(key) * 12 + F.col(key) % 100 for key in ("month_key", "cohort"))
     return (
-        active.agg(total("net").alias("net"))
-        .withColumn("cohort", cohort)
-        .groupBy("cohort", (now - then).alias("months_since"))
+        active.withColumn("cohort", cohort)
+        .groupBy("cohort", months_apart("cohort", "month_key").alias("months_since"))
         .agg(F.count("*").alias("customers"), total("net").alias("net"))
         .withColumn("cohort_size", cohort_size)
         .select(
@@ -67,14 +60,11 @@ def buying_habits(star: Star) -> tuple[DataFrame, int]:
 
     Recency counts back from the latest sale of all.
     """
-    buyers = (
-        star.sales("customer_code", "sale_date", "net")
-        .groupBy("customer_code")
-        .agg(
-            F.max("sale_date").alias("last_sale_date"),
-            F.count_distinct("sale_date").alias("purchase_days"),
-            total("net").alias("net"),
-        )
+    buyers = star.sales_per(
+        ["customer_code"],
+        F.max("sale_date").alias("last_sale_date"),
+        F.count_distinct("sale_date").alias("purchase_days"),
+        total("net").alias("net"),
     )
     buyers, measured = materialize_measured(buyers, latest=F.max("last_sale_date"))
     recency = F.datediff(F.lit(measured["latest"]), "last_sale_date").alias("recency_days")
@@ -133,7 +123,7 @@ def identity_clusters(star: Star, max_holders: int = 20) -> DataFrame:
     """
     customers = materialize(star.members(CUSTOMER, "phone", "email"))
     contact = ["kind", "contact"]
-    kinds = under_each({kind: F.col(kind) for kind in ("phone", "email")}, *contact)
+    kinds = under_each({"phone": "phone", "email": "email"}, *contact)
     contacts = customers.select("customer_code", kinds).where("contact IS NOT NULL")
     shared = (
         contacts.groupBy(*contact)

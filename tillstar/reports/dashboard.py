@@ -4,18 +4,15 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import month_key, month_label
+from tillstar.functions.dates import month_label
 from tillstar.functions.money import sales_totals, total
-from tillstar.operators.series import under_each
 from tillstar.plans.star import Star
 from tillstar.reports.deliveries import deliveries_with_returns, punctuality
-from tillstar.reports.sales import MEASURES
 
 SLICERS = ("category", "brand", "store_type", "store_province")
-_SLICE = ["slicer", "slice"]
 
 
 @dataclass(frozen=True)
@@ -27,13 +24,12 @@ class Filters:
     values: Mapping[str, Collection[str]] = field(default_factory=dict)
 
     def apply(self, rows: DataFrame) -> DataFrame:
+        """Keep the selected rows."""
         # The conditions on the month let a stored star skip whole partitions.
-        if self.first_day:
-            first = F.lit(self.first_day)
-            rows = rows.where((rows.sale_date >= first) & (rows.month_key >= month_key(first)))
-        if self.last_day:
-            last = F.lit(self.last_day)
-            rows = rows.where((rows.sale_date <= last) & (rows.month_key <= month_key(last)))
+        if first := self.first_day:
+            rows = rows.where(f"sale_date >= DATE '{first}' AND month_key >= {first:%Y%m}")
+        if last := self.last_day:
+            rows = rows.where(f"sale_date <= DATE '{last}' AND month_key <= {last:%Y%m}")
         for column, allowed in self.values.items():
             rows = rows.where(F.col(column).isin(list(allowed)))
         return rows
@@ -44,36 +40,46 @@ def dashboard_measures(
 ) -> DataFrame:
     """One row of measures overall, per year, per month and per value of each of ``slicers``.
 
-    Slicers and filters name columns of ``star.sales``. Deliveries follow their sale.
+    Slicers and filters name text columns of ``star.sales``. Deliveries follow their sale.
     """
     filters = filters or Filters()
-    shared = ["sale_date", "month_key", *slicers, *filters.values]
-    periods = {"total": F.lit("all"), "year": F.year("sale_date"), "month": month_label("month_key")}
-    slices = under_each(periods | {name: F.col(name) for name in slicers}, *_SLICE)
+    shared = {"sale_date", "month_key", *slicers, *filters.values}
+    of_sales = sorted(shared | {"customer_code", "quantity", "net", "vat_amount", "cost_price"})
+    of_deliveries = sorted(shared | {"ship_date", "delivery_date", "estimated_date"})
+    star = star.keep_sales(*of_sales)
 
-    sales = star.sales(*dict.fromkeys([*shared, *MEASURES, "customer_code", "cost_price"]))
-    sold = (
-        filters.apply(sales)
-        .select("*", slices)
-        .groupBy(*_SLICE)
-        .agg(
-            *sales_totals(),
-            total(F.col("quantity") * F.col("cost_price")).alias("cost"),
-            F.count_distinct("customer_code").alias("customers"),
-        )
-        .selectExpr(
-            "*",
-            "net + vat AS gross",
-            "net - cost AS margin",
-            "try_divide(double(net - cost), double(net)) AS margin_share",
-            "double(net) / lines AS net_per_line",
-        )
+    sold = _per_slice(
+        filters.apply(star.sales(*of_sales)).selectExpr("*", "quantity * cost_price AS cost"),
+        slicers,
+        *sales_totals(),
+        total("cost").alias("cost"),
+        F.count_distinct("customer_code").alias("customers"),
+    ).selectExpr(
+        "*",
+        "net + vat AS gross",
+        "net - cost AS margin",
+        "try_divide(double(net - cost), double(net)) AS margin_share",
+        "double(net) / lines AS net_per_line",
     )
-    dates = ["ship_date", "delivery_date", "estimated_date"]
-    shipped = (
-        filters.apply(deliveries_with_returns(star, *dict.fromkeys([*shared, *dates])))
-        .select("*", slices)
-        .groupBy(*_SLICE)
-        .agg(*punctuality(), F.avg(F.col("returned").cast("int")).alias("returned_share"))
+    shipped = _per_slice(
+        filters.apply(deliveries_with_returns(star, *of_deliveries)),
+        slicers,
+        *punctuality(),
+        F.expr("avg(int(returned)) AS returned_share"),
     )
-    return sold.join(shipped, _SLICE, "left").fillna(0, ["deliveries", "dated"])
+    return sold.join(shipped, ["slicer", "slice"], "left").fillna(0, ["deliveries", "dated"])
+
+
+def _per_slice(rows: DataFrame, slicers: Sequence[str], *measures: Column) -> DataFrame:
+    """The measures per ``slicer`` and ``slice``, all from one pass over the rows."""
+    labels = {
+        "total": F.lit("all"),
+        "year": F.expr("string(year(sale_date))"),
+        "month": month_label("month_key"),
+        **{slicer: F.col(slicer) for slicer in slicers},
+    }
+    columns = {f"by_{slicer}": label for slicer, label in labels.items()}
+    slicer = F.coalesce(*(F.when(F.grouping(f"by_{name}") == 0, name) for name in labels))
+    grouped = rows.withColumns(columns).groupingSets([[column] for column in columns], *columns)
+    sliced = grouped.agg(slicer.alias("slicer"), F.coalesce(*columns).alias("slice"), *measures)
+    return sliced.drop(*columns)

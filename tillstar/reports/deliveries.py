@@ -9,14 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_key, month_label, working_days_between
-from tillstar.functions.money import sales_totals, total
+from tillstar.functions.money import lines_and_net, sales_totals, total
 from tillstar.operators.cleansing import RETURN_KEYWORDS, mentions
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import least_reaching
 from tillstar.operators.series import fill_days
 from tillstar.plans.dimensions import CARRIER, STATUS, WAREHOUSE
-from tillstar.plans.star import Star
-from tillstar.reports.sales import MEASURES
+from tillstar.plans.star import Star, StoredStar
 from tillstar.sources.scratch import materialize_measured
 
 
@@ -32,11 +31,11 @@ def punctuality() -> list[Column]:
 
 
 def deliveries_with_returns(star: Star, *columns: str) -> DataFrame:
-    """The deliveries with the given columns and whether their status says they were ``returned``."""
-    statuses = star.members(STATUS, "status_description")
-    flags = statuses.select("status_no", mentions("status_description", RETURN_KEYWORDS).alias("flag"))
-    flagged = lookup(star.deliveries("status_no", *columns), flags, "status_no")
-    return flagged.select(*columns, F.coalesce("flag", F.lit(False)).alias("returned"))
+    """The deliveries with the given columns, and whether their status says ``returned``."""
+    returned = mentions("status_description", RETURN_KEYWORDS).alias("returned")
+    statuses = star.members(STATUS, "status_description").select("status_no", returned)
+    flagged = lookup(star.deliveries("status_no", *columns), statuses, "status_no")
+    return flagged.selectExpr(*columns, "returned IS TRUE AS returned")
 
 
 def carrier_performance(star: Star) -> DataFrame:
@@ -67,10 +66,10 @@ def deliveries_by_status(star: Star) -> DataFrame:
 
 
 def sales_fulfilment(star: Star) -> DataFrame:
-    """Per category and store type: all sales, those shipped, and those of which a parcel came back."""
+    """Per category and store type: all sales, those shipped, and those with a returned parcel."""
     keys = ["category", "store_type"]
-    sold = star.sales(*keys, "net").groupBy(*keys)
-    sold = sold.agg(F.count("*").alias("lines"), total("net").alias("net"))
+    star = star.keep_sales(*keys, "net")
+    sold = star.sales(*keys, "net").groupBy(*keys).agg(*lines_and_net())
     shipped = (
         deliveries_with_returns(star, *keys, "source_seq", "net")
         .groupBy(*keys, "source_seq", "net")
@@ -80,20 +79,19 @@ def sales_fulfilment(star: Star) -> DataFrame:
             F.count("*").alias("shipped_lines"),
             total("net").alias("shipped_net"),
             F.count_if("returned").alias("returned_lines"),
-            total(F.when(F.col("returned"), F.col("net"))).alias("returned_net"),
+            total("if(returned, net, 0)").alias("returned_net"),
             F.sum("parcels").alias("deliveries"),
         )
     )
     return _side_by_side(sold, shipped, keys)
 
 
-def control_totals(star: Star, *keys: str) -> DataFrame:
+def control_totals(star: StoredStar, *keys: str) -> DataFrame:
     """Figures to verify a load by: per sale month and ``keys``, the sales and their deliveries."""
     group = ["month_key", *keys]
-    sold = star.sales(*group, "customer_code", *MEASURES).groupBy(*group)
-    sold = sold.agg(*sales_totals(), F.count_distinct("customer_code").alias("customers"))
-    shipped = star.deliveries(*group, "delivery_date").groupBy(*group)
-    shipped = shipped.agg(
+    sold = star.sales_per(group, *sales_totals(), F.expr("count(DISTINCT customer_id) AS customers"))
+    parcels = star.deliveries(*group, "delivery_date").groupBy(*group)
+    shipped = parcels.agg(
         F.count("*").alias("deliveries"), F.count("delivery_date").alias("delivered")
     )
     both = _side_by_side(sold, shipped, group)

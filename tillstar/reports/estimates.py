@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import month_key, month_label, parent_key
+from tillstar.functions.dates import month_key, month_label, year_of_month
 from tillstar.functions.money import MONEY
 from tillstar.operators.joins import lookup
 from tillstar.operators.series import under_each
@@ -31,7 +31,7 @@ def distinct_buyers(sketches: DataFrame) -> DataFrame:
     """Estimated distinct customers per month, per year and overall, from ``buyer_sketches`` alone."""
     periods = {
         "month": month_label("month_key"),
-        "year": F.lpad(parent_key("month_key"), 4, "0"),
+        "year": F.lpad(year_of_month("month_key"), 4, "0"),
         "total": F.lit("all"),
     }
     return (

@@ -1,16 +1,15 @@
 """What sells, at what price and margin, and what sells together."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_label
-from tillstar.functions.money import MONEY_TOTAL, total
-from tillstar.operators.grouping import last_per_key
+from tillstar.functions.money import MONEY_TOTAL, sales_totals, total
+from tillstar.operators.grouping import last_per_key, union_all
 from tillstar.operators.itemsets import frequent_sets
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import MEDIAN, exact_quantiles, running_totals, top_rows_per_key
 from tillstar.plans.cleansers import PRICES
-from tillstar.plans.dimensions import PRODUCT
 from tillstar.plans.star import Star
 from tillstar.sources.scratch import materialize
 
@@ -21,10 +20,8 @@ LAST_CLASS = "C"
 
 def top_products(star: Star, k: int = 10) -> DataFrame:
     """Each category's ``k`` products with the greatest net, and their margin at current cost."""
-    sold = star.sales("product_code", "quantity", "net").groupBy("product_code")
-    totals = sold.agg(F.sum("quantity").alias("units"), total("net").alias("net"))
-    products = star.members(PRODUCT, "category", "product_description", "brand", "cost_price")
-    described = totals.join(products, "product_code")
+    labels = ["category", "product_description", "brand", "cost_price"]
+    described = star.sales_per(["product_code", *labels], *sales_totals())
     return top_rows_per_key(described, ["category"], [F.desc("net"), "product_code"], k).select(
         "category",
         "rank_no",
@@ -33,7 +30,7 @@ def top_products(star: Star, k: int = 10) -> DataFrame:
         "brand",
         "units",
         "net",
-        _margin("cost_price").alias("margin"),
+        F.expr("net - units * cost_price").cast(MONEY_TOTAL).alias("margin"),
     )
 
 
@@ -71,19 +68,30 @@ def margin_at_time_of_sale(star: Star, products: DataFrame) -> DataFrame:
     ``products`` are the cleaned product rows of all batches. A sale that came before its product
     takes the first cost ever given.
     """
-    keys = ["product_code", "month_key", "batch_no"]
-    sold = star.sales(*keys, "brand", "cost_price", "quantity", "net")
-    sold = sold.groupBy(*keys, "brand", "cost_price").agg(
-        F.count("*").alias("lines"), F.sum("quantity").alias("units"), total("net").alias("net")
+    keys = ["product_code", "brand", "cost_price", "month_key", "batch_no"]
+    sold = star.sales_per(keys, *sales_totals())
+    costs = products.groupBy("product_code", "batch_no").agg(
+        F.min_by("cost_price", "row_no").alias("opening_cost"),
+        F.max_by("cost_price", "row_no").alias("closing_cost"),
     )
-    costed = lookup(sold, _cost_periods(products), "product_code", "inner").where(
-        "(from_batch IS NULL OR from_batch <= batch_no) AND (to_batch IS NULL OR batch_no < to_batch)"
+    # Sales and costs share one timeline per product, which holds a row per month and batch.
+    so_far = Window.partitionBy("product_code").orderBy("batch_no")
+    ever = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cost_then = F.coalesce(
+        F.last("closing_cost", ignorenulls=True).over(so_far),
+        F.first("opening_cost", ignorenulls=True).over(ever),
     )
-    return costed.groupBy(month_label("month_key").alias("sale_month"), "brand").agg(
-        total("net").alias("net"),
-        total(_margin("cost_then")).alias("margin_then"),
-        total(_margin("cost_price")).alias("margin_now"),
-        F.sum(F.expr("if(cost_then = cost_price, 0, lines)")).alias("repriced_lines"),
+    return (
+        union_all([sold, costs])
+        .withColumn("cost_then", cost_then)
+        .where("lines IS NOT NULL")
+        .groupBy(month_label("month_key").alias("sale_month"), "brand")
+        .agg(
+            total("net").alias("net"),
+            total("net - units * cost_then").alias("margin_then"),
+            total("net - units * cost_price").alias("margin_now"),
+            F.expr("sum(if(cost_then = cost_price, 0, lines)) AS repriced_lines"),
+        )
     )
 
 
@@ -101,28 +109,27 @@ def price_outliers(sales: DataFrame, factor: int = 3, min_sales: int = 5) -> Dat
 
 def price_sensitivity(star: Star) -> DataFrame:
     """Per category, the slope of log quantity on log price, comparing each product with itself."""
-    log_price, log_quantity = F.log("unit_price"), F.log("quantity")
-    products = (
-        star.sales("category", "product_code", "unit_price", "quantity")
-        .where("unit_price > 0")
-        .groupBy("category", "product_code")
+    # The logarithm of a zero price is null, which leaves free items out of every aggregate.
+    products = star.sales_per(
+        ["product_code", "category"],
+        F.expr("count(ln(unit_price)) AS lines"),
+        F.expr("regr_sxy(ln(quantity), ln(unit_price)) AS xy"),
+        F.expr("regr_sxx(ln(quantity), ln(unit_price)) AS xx"),
+        F.expr("min(nullif(unit_price, 0)) < max(unit_price) AS repriced"),
+    )
+    return (
+        products.where("lines > 0")
+        .groupBy("category")
         .agg(
-            F.count("*").alias("lines"),
-            F.regr_sxy(log_quantity, log_price).alias("xy"),
-            F.regr_sxx(log_quantity, log_price).alias("xx"),
-            (F.min("unit_price") < F.max("unit_price")).alias("repriced"),
+            F.expr("sum(lines) AS lines"),
+            F.expr("count(*) AS products"),
+            F.expr("try_divide(sum(if(repriced, xy, 0)), sum(if(repriced, xx, 0))) AS elasticity"),
         )
     )
-    xy, xx = (F.sum(F.when(F.col("repriced"), F.col(moment))) for moment in ("xy", "xx"))
-    return products.groupBy("category").agg(
-        F.sum("lines").alias("lines"),
-        F.count("*").alias("products"),
-        F.try_divide(xy, xx).alias("elasticity"),
-    )
 
 
 def pair_affinity(star: Star, min_baskets: int = 5) -> DataFrame:
-    """The pairs of products that share at least ``min_baskets`` baskets, with confidence and lift."""
+    """The pairs of products that share ``min_baskets`` baskets, with confidence and lift."""
     contents = _basket_contents(star)
     all_baskets = contents.agg(F.count_distinct("basket")).scalar()
     pairs = frequent_sets(contents, min_baskets, max_size=2).selectExpr(
@@ -153,28 +160,6 @@ def _basket_contents(star: Star) -> DataFrame:
     """A basket is what one customer buys in one store on one day."""
     basket = ["customer_code", "store_code", "sale_date"]
     lines = star.sales(*basket, "product_code").distinct()
-    return materialize(lines.select(F.struct(*basket).alias("basket"), F.expr("product_code code")))
-
-
-def _cost_periods(products: DataFrame) -> DataFrame:
-    """Each product's ``cost_then`` over ranges of batches that cover all; null ends are open."""
-    per_batch = products.groupBy("product_code", "batch_no").agg(
-        F.min_by("cost_price", "row_no").alias("opening"),
-        F.max_by("cost_price", "row_no").alias("closing"),
-    )
-    # A window holds one row per batch.
-    in_order = Window.partitionBy("product_code").orderBy("batch_no")
-    changes = (
-        per_batch.withColumn("previous", F.lag("closing").over(in_order))
-        .where("previous IS DISTINCT FROM closing")
-        .withColumn("next_batch", F.lead("batch_no").over(in_order))
+    return materialize(
+        lines.select(F.struct(*basket).alias("basket"), F.col("product_code").alias("code"))
     )
-    return changes.selectExpr(
-        "product_code",
-        """stack(2, batch_no, next_batch, closing, NULL, batch_no, nvl2(previous, NULL, opening))
-           AS (from_batch, to_batch, cost_then)""",
-    ).where("cost_then IS NOT NULL")
-
-
-def _margin(unit_cost: str) -> Column:
-    return (F.col("net") - F.col("units") * F.col(unit_cost)).cast(MONEY_TOTAL)

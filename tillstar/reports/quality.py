@@ -5,18 +5,20 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import total
+from tillstar.functions.money import lines_and_net, total
 from tillstar.functions.parsing import parse_date, parse_formatted_date, parse_int
 from tillstar.functions.text import is_filled
-from tillstar.operators.calendar import FIRST_DAY, LAST_DAY, date_spine
-from tillstar.operators.checks import ForeignKey, check_references
+from tillstar.operators.calendar import in_calendar
+from tillstar.operators.checks import Reference, check_references
 from tillstar.operators.grouping import union_all
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import assign_keys
-from tillstar.plans.cleansers import SALE_PARSERS, clean_deliveries, clean_sales
-from tillstar.plans.dimensions import CUSTOMER, DELIVERY_DIMENSIONS, PRODUCT, STORE
+from tillstar.operators.series import under_each
+from tillstar.plans.cleansers import SALE_PARSERS, clean_deliveries
+from tillstar.plans.dimensions import DELIVERY_DIMENSIONS, SALE_DIMENSIONS
 from tillstar.plans.star import FeedStar
 from tillstar.sources.feeds import DELIVERIES, FEEDS, SALES, Feeds
+from tillstar.sources.scratch import materialize
 
 DAY_FIRST = {"day_first": "dd/MM/yyyy"}
 
@@ -75,42 +77,61 @@ def date_outcomes(feeds: Feeds, other_formats: Mapping[str, str] = DAY_FIRST) ->
 
 def reconcile_sales(feeds: Feeds) -> DataFrame:
     """Per batch, where its staged sales and their net went, and how many repeat an earlier sale."""
-
-    def per_batch(sales: DataFrame, name: str) -> DataFrame:
-        totals = (F.count("*").alias(name), total("net").alias(f"{name}_net"))
-        return sales.groupBy("batch_no").agg(*totals)
-
-    identity = ["sale_date", *SALES.required, "quantity", "unit_price", "net"]
-    # One pass gives a row per batch, and a row per distinct sale with the batch that first had it.
-    groups = (
-        FeedStar(feeds)
-        .sales("batch_no", *identity)
-        .withColumns({"batch": F.col("batch_no"), "amount": F.col("net")})
-        .groupingSets([["batch"], identity], "batch", *identity)
-        .agg(F.min("batch_no").alias("batch_no"), F.count("*").alias("n"), total("amount").alias("sum"))
-    )
-    star = groups.groupBy("batch_no").agg(
-        F.sum(F.expr("nvl2(batch, n, 0)")).alias("loaded"),
-        total(F.expr("nvl2(batch, sum, 0)")).alias("loaded_net"),
-        F.count("net").alias("first"),
-        total("net").alias("first_net"),
+    identity = ["sale_date", *SALES.required, "quantity", "unit_price"]
+    sales = FeedStar(feeds).valid_sales().selectExpr("*", "batch_no AS batch")
+    # One pass gives each batch's totals, and a row per distinct sale with the first batch that has
+    # it. Whatever a batch loaded beyond those first sightings is repeated.
+    groups = sales.groupingSets(
+        [["in_star", "batch"], ["in_star", *identity]], "in_star", "batch", *identity
+    ).agg(F.min("batch_no").alias("batch_no"), *lines_and_net())
+    loaded, orphaned = "in_star AND batch IS NOT NULL", "NOT in_star AND batch IS NOT NULL"
+    first_sighting = "in_star AND batch IS NULL"
+    figures = groups.groupBy("batch_no").agg(
+        F.expr(f"sum(if({orphaned}, lines, 0)) AS orphaned"),
+        F.expr(f"sum(if({loaded}, lines, 0)) AS loaded"),
+        F.expr(f"count_if({first_sighting}) AS novel"),
+        total(f"if({orphaned}, net, 0)").alias("orphaned_net"),
+        total(f"if({loaded}, net, 0)").alias("loaded_net"),
+        total(f"if({first_sighting}, quantity * unit_price, 0)").alias("novel_net"),
     )
     staged = feeds[SALES].groupBy("batch_no").agg(F.count("*").alias("staged"))
-    figures = union_all([staged, per_batch(clean_sales(feeds[SALES]), "valid"), star])
-    merged = (F.zeroifnull(F.max(column)).alias(column) for column in figures.columns[1:])
     return (
-        figures.groupBy("batch_no")
-        .agg(*merged)
+        staged.join(figures, "batch_no", "left")
+        .fillna(0)
         .selectExpr(
             "batch_no",
             "staged",
-            "staged - valid AS invalid",
-            "valid - loaded AS orphaned",
+            "staged - orphaned - loaded AS invalid",
+            "orphaned",
             "loaded",
-            "loaded - first AS repeated",
-            "valid_net - loaded_net AS orphaned_net",
+            "loaded - novel AS repeated",
+            "orphaned_net",
             "loaded_net",
-            "loaded_net - first_net AS repeated_net",
+            "loaded_net - novel_net AS repeated_net",
+        )
+    )
+
+
+def unknown_codes(feeds: Feeds) -> DataFrame:
+    """The products, customers and stores that valid sales cite but no feed supplies.
+
+    ``lines`` and ``net`` total the sales that cite a code. ``releasable_lines`` and
+    ``releasable_net`` total those that lack nothing else, and so would load once it arrives.
+    """
+    orphans = FeedStar(feeds).valid_sales().where("NOT in_star")
+    found = " + ".join(f"int(has_{dimension.name})" for dimension in SALE_DIMENSIONS)
+    missing = {d.name: F.expr(f"if(has_{d.name}, NULL, {d.code})") for d in SALE_DIMENSIONS}
+    return (
+        orphans.selectExpr("*", f"has_date AND {found} = {len(SALE_DIMENSIONS) - 1} AS releasable")
+        .select("*", under_each(missing, "key_kind", "code"))
+        .where("code IS NOT NULL")
+        .groupBy("key_kind", "code")
+        .agg(
+            *lines_and_net(),
+            F.count_if("releasable").alias("releasable_lines"),
+            total("if(releasable, net, 0)").alias("releasable_net"),
+            F.min("batch_no").alias("first_batch"),
+            F.max("batch_no").alias("last_batch"),
         )
     )
 
@@ -118,59 +139,57 @@ def reconcile_sales(feeds: Feeds) -> DataFrame:
 def foreign_key_report(feeds: Feeds, runs: DataFrame, rejects: DataFrame) -> DataFrame:
     """Test the star's twelve foreign keys on the valid feed rows, and the reject log's one."""
     star = FeedStar(feeds)
-    sales = clean_sales(feeds[SALES])
-    days = date_spine(sales.sparkSession, FIRST_DAY, LAST_DAY)
-    customers, stores = star.members(CUSTOMER), star.members(STORE)
+    amounts = ["quantity", "unit_price", "net", "vat_amount"]
+    sales = materialize(star.valid_sales().drop("batch_no", *amounts))
     of_sales = {
-        "sale_date": _as_text("sale_date", days),
-        "sale_product": _as_text("product_code", star.members(PRODUCT)),
-        "sale_customer": _as_text("customer_code", customers),
-        "sale_store": _as_text("store_code", stores),
+        "sale_date": Reference("sale_date", "has_date"),
+        "sale_product": Reference("product_code", "has_product"),
+        "sale_customer": Reference("customer_code", "has_customer"),
+        "sale_store": Reference("store_code", "has_store"),
     }
 
-    cited = sales.selectExpr("source_seq AS sale_ref", "customer_code", "store_code")
-    deliveries = lookup(clean_deliveries(feeds[DELIVERIES]), cited, "sale_ref")
+    deliveries = clean_deliveries(feeds[DELIVERIES]).withColumns(
+        {f"has_{day}": in_calendar(day) for day in DELIVERIES.dates}
+    )
+    deliveries = lookup(deliveries, sales.withColumnRenamed("source_seq", "sale_ref"), "sale_ref")
+    for dimension, code in DELIVERY_DIMENSIONS.items():
+        members = star.members(dimension).selectExpr("*", f"true AS has_{dimension.name}")
+        numbered = deliveries.withColumn(dimension.number, parse_int(code))
+        deliveries = lookup(numbered, members, dimension.number)
     of_deliveries = {
-        "delivery_sale": _as_text("sale_ref", star.sales("source_seq")),
-        "ship_date": _as_text("ship_date", days),
-        "delivery_date": _as_text("delivery_date", days),
-        "delivery_customer": _as_text("customer_code", customers),
-        "delivery_store": _as_text("store_code", stores),
+        "delivery_sale": Reference("sale_ref", "in_star"),
+        "ship_date": Reference("ship_date", "has_ship_date"),
+        "delivery_date": Reference("delivery_date", "has_delivery_date"),
+        "delivery_carrier": Reference("carrier_code", "has_carrier"),
+        "delivery_warehouse": Reference("nullif(warehouse_code, '')", "has_warehouse"),
+        "delivery_status": Reference("status_code", "has_status"),
+        "delivery_customer": Reference("customer_code", "has_customer"),
+        "delivery_store": Reference("store_code", "has_store"),
     }
-    for dimension, code in DELIVERY_DIMENSIONS.items():
-        # A code that matches is respelled as its member's number. One that doesn't keeps its text.
-        members, number = star.members(dimension), dimension.number
-        spellings = members.selectExpr(f"{number} AS cited", f"string({number}) AS {number}")
-        deliveries = lookup(deliveries.withColumn("cited", parse_int(code)), spellings, "cited")
-        name = f"delivery_{code.removesuffix('_code')}"
-        of_deliveries[name] = _as_text(f"coalesce({number}, nullif({code}, ''))", members)
 
-    of_rejects = {"reject_run": ForeignKey(F.col("run_id"), runs.select("run_id"))}
-    checks = ((sales, of_sales), (deliveries, of_deliveries), (rejects, of_rejects))
-    return union_all(check_references(child, keys) for child, keys in checks)
+    logged = lookup(rejects, runs.selectExpr("run_id", "true AS has_run"), "run_id")
+    return union_all(
+        [
+            check_references(sales, of_sales),
+            check_references(deliveries, of_deliveries),
+            check_references(logged, {"reject_run": Reference("run_id", "has_run")}),
+        ]
+    )
 
 
 def delivery_link_audit(feeds: Feeds) -> DataFrame:
     """The delivery rows that would get another sale if linked by generated key, not by position."""
     sales = FeedStar(feeds).sales("source_seq", "customer_code")
-    sales = assign_keys(sales, "sale_id", ["source_seq"])
-    rows = clean_deliveries(feeds[DELIVERIES]).select("row_no", "delivery_code", "sale_ref")
-    # Each number's two possible sales are brought together first, so deliveries shuffle only once.
-    intended, keyed = (
-        sales.selectExpr(f"{link} AS sale_ref", f"source_seq AS {role}_seq", f"customer_code {role}")
-        for role, link in {"intended": "source_seq", "keyed": "sale_id"}.items()
-    )
-    ambiguous = intended.join(keyed, "sale_ref", "full").where(
-        "intended_seq IS DISTINCT FROM keyed_seq"
-    )
-    return (
-        lookup(rows, ambiguous, "sale_ref", "inner")
-        .selectExpr(
-            "row_no", "delivery_code", "intended_seq", "keyed_seq", "intended = keyed same_customer"
+    sales = assign_keys(sales, "sale_id", order_by=["source_seq"])
+    rows = clean_deliveries(feeds[DELIVERIES]).where("sale_ref IS NOT NULL")
+    for role, link in {"intended": "source_seq", "keyed": "sale_id"}.items():
+        cited = sales.selectExpr(
+            f"{link} AS sale_ref", f"source_seq AS {role}_seq", f"customer_code AS {role}_customer"
         )
+        rows = lookup(rows, cited, "sale_ref")
+    same_customer = "intended_customer = keyed_customer AS same_customer"
+    return (
+        rows.where("intended_seq IS DISTINCT FROM keyed_seq")
+        .selectExpr("row_no", "delivery_code", "intended_seq", "keyed_seq", same_customer)
         .distinct()
     )
-
-
-def _as_text(value: str, parent: DataFrame) -> ForeignKey:
-    return ForeignKey(F.expr(value).cast("string"), parent.select(parent[0].cast("string")))

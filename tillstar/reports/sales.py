@@ -3,26 +3,23 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import month_key, month_label, parent_key
-from tillstar.functions.money import merged_sales_totals, sales_totals, total
+from tillstar.functions.dates import month_label, year_of_month
+from tillstar.functions.money import lines_and_net, merged_sales_totals, sales_totals, total
 from tillstar.operators.series import fill_days, under_each
 from tillstar.plans.star import Star
 from tillstar.sources.scratch import materialize_measured
 
-MEASURES = ("quantity", "net", "vat_amount")
-
 
 def sales_by_month(star: Star) -> DataFrame:
     """Lines, units, net, VAT and gross per month and current product category."""
-    sales = star.sales("month_key", "category", *MEASURES)
-    totals = sales.groupBy("month_key", "category").agg(*sales_totals())
+    totals = star.sales_per(["month_key", "category"], *sales_totals())
     return totals.select(month_label("month_key").alias("sale_month"), "category", *_with_gross())
 
 
 def sales_by_period(star: Star) -> DataFrame:
     """The same totals per month, quarter, semester and year, and overall."""
-    monthly = star.sales("month_key", *MEASURES).groupBy("month_key").agg(*sales_totals())
-    year, month = parent_key("month_key").cast("string"), F.col("month_key") % 100
+    monthly = star.sales_per(["month_key"], *sales_totals())
+    year, month = year_of_month("month_key").cast("string"), F.col("month_key") % 100
     periods = {
         "year": year,
         "semester": F.concat(year, F.lit("-S"), F.ceil(month / 6)),
@@ -46,11 +43,12 @@ def sales_by_period(star: Star) -> DataFrame:
 def sales_by_store(star: Star) -> DataFrame:
     """Totals and exact distinct customers per store, per store type and per store province."""
     levels = {"store": "store_code", "store_type": "store_type", "province": "store_province"}
-    keys = [*levels.values(), "customer_code"]
-    per_customer = star.sales(*keys, *MEASURES).groupBy(*keys).agg(*sales_totals())
-    groups = under_each({name: F.col(c) for name, c in levels.items()}, "group_level", "group_name")
+    per_customer = star.sales_per([*levels.values(), "customer_code"], *sales_totals())
+    # A customer now has one row per store. Keeping those together lets each task count its own
+    # customers at all three levels.
     return (
-        per_customer.select("*", groups)
+        per_customer.repartition("customer_code")
+        .select("*", under_each(levels, "group_level", "group_name"))
         .groupBy("group_level", "group_name")
         .agg(*merged_sales_totals(), F.count_distinct("customer_code").alias("customers"))
         .drop("vat")
@@ -59,7 +57,7 @@ def sales_by_store(star: Star) -> DataFrame:
 
 def sales_by_weekday(star: Star) -> DataFrame:
     """Sales per ISO weekday, and the mean net of a day on which there was trade."""
-    daily = _daily_totals(star)
+    daily = star.sales_per(["sale_date"], *lines_and_net())
     weekday = F.weekday("sale_date")
     return (
         daily.groupBy(
@@ -78,19 +76,17 @@ def sales_by_weekday(star: Star) -> DataFrame:
 
 def sales_year_over_year(star: Star) -> DataFrame:
     """Each category's net in every month of the sales history, against the year before."""
-    sold = star.sales("category", "month_key", "net").groupBy("category", "month_key")
-    monthly, span = materialize_measured(
-        sold.agg(total("net").alias("net")), first=F.min("month_key"), last=F.max("month_key")
-    )
-    first, last = (F.to_date(F.lit(span[end]).cast("string"), "yyyyMM") for end in ("first", "last"))
-    months = F.transform(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")), month_key)
+    sold = star.sales_per(["category", "month_key"], total("net").alias("net"))
+    monthly, span = materialize_measured(sold, first=F.min("month_key"), last=F.max("month_key"))
+    keys = F.sequence(F.lit(span["first"] or 0), F.lit(span["last"] or 0))
+    months = F.filter(keys, lambda key: (key % 100).between(1, 12))
     grid = monthly.select("category").distinct().withColumn("month_key", F.explode(months))
     series = grid.join(monthly, ["category", "month_key"], "left")
     series = series.withColumn("net", F.zeroifnull("net"))
 
     # A window holds one row per month.
     in_order = Window.partitionBy("category").orderBy("month_key")
-    in_year = Window.partitionBy("category", parent_key("month_key")).orderBy("month_key")
+    in_year = Window.partitionBy("category", year_of_month("month_key")).orderBy("month_key")
     return series.select(
         "category",
         month_label("month_key").alias("sale_month"),
@@ -102,17 +98,14 @@ def sales_year_over_year(star: Star) -> DataFrame:
 
 def store_rolling_sales(star: Star, windows: tuple[int, ...] = (7, 28)) -> DataFrame:
     """Each store's daily sales without gaps, with its net over trailing windows of days."""
-    series = fill_days(_daily_totals(star, "store_code"), ["store_code"], "sale_date")
+    daily = star.sales_per(["store_code", "sale_date"], *lines_and_net())
+    series = fill_days(daily, ["store_code"], "sale_date")
+    # A window holds one row per calendar day.
     in_order = Window.partitionBy("store_code").orderBy("sale_date")
     return series.withColumns(
         {f"net_{days}d": F.sum("net").over(in_order.rowsBetween(1 - days, 0)) for days in windows}
     )
 
 
-def _daily_totals(star: Star, *keys: str) -> DataFrame:
-    days = star.sales(*keys, "sale_date", "net").groupBy(*keys, "sale_date")
-    return days.agg(F.count("*").alias("lines"), total("net").alias("net"))
-
-
 def _with_gross() -> list[Column | str]:
     return ["lines", "units", "net", "vat", (F.col("net") + F.col("vat")).alias("gross")]

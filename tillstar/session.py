@@ -1,4 +1,4 @@
-"""Creating a Spark session and submitting independent jobs to it side by side."""
+"""Creating a Spark session, measuring its jobs, and running independent ones side by side."""
 
 import contextvars
 from collections.abc import Callable, Mapping
@@ -6,7 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 Key = TypeVar("Key")
 Result = TypeVar("Result")
@@ -31,6 +32,13 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def measuring(rows: DataFrame, metrics: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
+    """The same rows, and where their count ``rows`` and ``metrics`` appear once they are written."""
+    observation = Observation()
+    aggregates = [metric.alias(name) for name, metric in metrics.items()]
+    return rows.observe(observation, F.expr("count(*) AS rows"), *aggregates), observation
+
+
 def concurrently(
     spark: SparkSession, tasks: Mapping[Key, Callable[[], Result]]
 ) -> dict[Key, Result]:

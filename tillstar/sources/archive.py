@@ -7,13 +7,8 @@ record is the header, and its other non-empty records are data records.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.csv_text import (
-    header_names,
-    is_well_quoted,
-    join_fields,
-    name_list,
-    split_fields,
-)
+from tillstar.functions.csv_text import header_names, is_well_quoted, join_fields, split_fields
+from tillstar.functions.text import list_for
 from tillstar.operators.grouping import first_per_key, union_all
 from tillstar.operators.joins import lookup
 from tillstar.sources import files
@@ -29,14 +24,17 @@ RECORD_SCHEMA = (
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The archived CSV records in a folder of extracts."""
     return spark.read.schema(RECORD_SCHEMA).parquet(f"{folder}/csv_records.parquet")
 
 
 def read_run_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The archived run log in a folder of extracts."""
     return _read_log(spark, f"{folder}/run_history.parquet", RUN_LOG)
 
 
 def read_reject_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The archived reject log in a folder of extracts."""
     return _read_log(spark, f"{folder}/reject_history.parquet", REJECT_LOG)
 
 
@@ -52,11 +50,8 @@ def check_headers(records: DataFrame) -> DataFrame:
         "long_records": F.count_if(F.col("surplus") > 0),
     }
     measured = widths.groupBy(*FILE).agg(*(count.alias(name) for name, count in counts.items()))
-    known = F.map_from_arrays(
-        name_list(feed.file_name for feed in CSV_FEEDS),
-        F.array(*(name_list(feed.headers.values()) for feed in CSV_FEEDS)),
-    )[F.col("feed_name")]
-    expected = F.coalesce(known, name_list([]))
+    known = list_for("feed_name", {feed.file_name: feed.headers.values() for feed in CSV_FEEDS})
+    expected = F.coalesce(known, F.array())
     missing = F.array_except(expected, "names")
     return headers.join(measured, list(FILE), "left").select(
         *FILE,
@@ -67,9 +62,7 @@ def check_headers(records: DataFrame) -> DataFrame:
     )
 
 
-def restore_files(
-    records: DataFrame, folder: str, lines_per_part: int = 1_000_000
-) -> dict[int, str]:
+def restore_files(records: DataFrame, folder: str, lines_per_part: int = 250_000) -> dict[int, str]:
     """Write the known feeds' files to a new folder, and return each drop's folder by its number.
 
     A long file is written by several tasks, as consecutive parts that each start with its header.

@@ -4,14 +4,14 @@ A *drop* is one hand-over of files: a folder with an entry per feed, named ``Ven
 ``Ventas`` or ``feed_name=Ventas``. An entry is a file or a folder of files, each with a header.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.csv_text import header_names, name_list, split_fields
-from tillstar.functions.parsing import parse_bigint, parse_int
-from tillstar.functions.text import natural_order
+from tillstar.functions.csv_text import header_names, split_fields
+from tillstar.functions.parsing import parse_int
+from tillstar.functions.text import list_for, natural_order
 from tillstar.operators.cleansing import coerce_dates
 from tillstar.operators.joins import lookup
 from tillstar.sources import files
@@ -33,53 +33,51 @@ def find_feeds(spark: SparkSession, drop: str) -> dict[Feed, list[str]]:
     return found
 
 
-def read_feed(
+def read_feeds(
     spark: SparkSession,
-    paths: Sequence[str],
-    feed: Feed,
+    entries: Mapping[Feed, Sequence[str]],
     *,
     skip_broken: bool = False,
-    numbered_per: Column | None = None,
-) -> DataFrame:
-    """The feed's data records, with its fields picked by header name and left as they are written.
+    numbered_per: Sequence[Column] = (),
+) -> dict[Feed, DataFrame]:
+    """Each feed's data records, with its fields picked by header name and left as they are written.
 
     Files may order their columns differently and have others. The fields that a short record lacks
     are null, and so are ``batch_no`` and the feed's position column unless the file has them.
-    ``record_no`` counts the records of each ``source_file``. ``position`` counts on through all
-    files in path order, or through those that agree in ``numbered_per``.
+    ``record_no`` counts the records of each ``source_file``. ``position`` counts on through all of
+    a feed's files in path order, or through those that agree in ``numbered_per``.
 
-    A file whose header lacks a field raises ``BrokenFile``, or is left out with ``skip_broken``.
+    All headers are checked before this returns. One that lacks a field raises ``BrokenFile``, or
+    with ``skip_broken`` has its file left out.
     """
-    headers = {**feed.headers, feed.position: feed.position, "batch_no": "batch_no"}
-    records = read_records(spark, paths)
-    described = _describe_files(records, feed)
+    if not entries:
+        return {}
+    records = read_records(spark, {feed.name: paths for feed, paths in entries.items()})
+    headers = _read_headers(records, entries)
     if skip_broken:
-        described = described.where(F.size("missing") == 0)
-    in_order = Window.partitionBy(F.lit(feed.name) if numbered_per is None else numbered_per)
-    in_order = in_order.orderBy(natural_order("source_file"))
-    places = F.transform(name_list(headers.values()), lambda name: F.array_position("names", name))
+        headers = headers.where("complaint IS NULL")
+    # A window holds one row per file.
+    in_order = Window.partitionBy("source", *numbered_per).orderBy(natural_order("source_file"))
     layouts, measured = materialize_measured(
-        described.select(
-            "source_file",
-            "missing",
-            places.cast("array<int>").alias("places"),
-            (F.sum("records").over(in_order) - F.col("records")).alias("before"),
-        ),
-        files=F.count_if(F.size("missing") > 0),
-        first=F.min(F.when(F.size("missing") > 0, _complaint())),
+        headers.withColumn("before", F.sum("records").over(in_order) - F.col("records")),
+        sources=F.collect_set("source"),
+        broken=F.count("complaint"),
+        complaint=F.min("complaint"),
     )
-    if measured["files"]:
-        raise BrokenFile(f"{measured['files']} broken file(s), first: {measured['first']}")
-    if not measured["rows"] and not skip_broken:
-        raise BrokenFile(f"{', '.join(paths)} has no header")
+    if measured["broken"]:
+        raise BrokenFile(f"{measured['broken']} broken file(s), first: {measured['complaint']}")
+    for feed, paths in entries.items():
+        if feed.name not in measured["sources"] and not skip_broken:
+            raise BrokenFile(f"{', '.join(paths)} has no header")
 
-    rows = lookup(records.where("record_no > 0"), layouts, "source_file", "inner")
-    return rows.withColumn("fields", split_fields(F.col("text"))).selectExpr(
-        "source_file",
-        "record_no",
-        "before + record_no AS position",
-        *(f"get(fields, places[{index}] - 1) AS {column}" for index, column in enumerate(headers)),
-    )
+    data = lookup(records.where("record_no > 0"), layouts.drop("source"), "source_file", "inner")
+    fields = data.withColumn("fields", split_fields(F.col("text")))
+    return {feed: _pick_fields(fields, feed) for feed in entries}
+
+
+def read_feed(spark: SparkSession, paths: Sequence[str], feed: Feed) -> DataFrame:
+    """The data records of a single feed, as ``read_feeds`` gives them."""
+    return read_feeds(spark, {feed: paths})[feed]
 
 
 def to_staging(
@@ -89,14 +87,15 @@ def to_staging(
     offset: int = 0,
     date_formats: Sequence[str] = (),
 ) -> DataFrame:
-    """Rows from ``read_feed`` as staging holds them.
+    """Rows from ``read_feeds`` as staging holds them.
 
     Missing fields and unreadable dates become empty text, and other dates ``yyyy-MM-dd``. A row
     that doesn't bring its own batch and position gets ``batch_no`` and its place after ``offset``.
     """
     dated = coerce_dates(rows, feed.dates, date_formats)
+    own_position = parse_int(feed.position, "bigint")
     return dated.select(
-        F.coalesce(parse_bigint(feed.position), F.col("position") + offset).alias(feed.position),
+        F.coalesce(own_position, F.col("position") + offset).alias(feed.position),
         F.coalesce(parse_int("batch_no"), F.lit(batch_no)).alias("batch_no"),
         *(F.expr(f"coalesce(string({field}), '') AS {field}") for field in feed.fields),
         "source_file",
@@ -117,14 +116,33 @@ def write_feed(rows: DataFrame, feed: Feed, path: str) -> None:
     )
 
 
-def _describe_files(records: DataFrame, feed: Feed) -> DataFrame:
-    header = F.collect_list(F.when(F.col("record_no") == 0, F.col("text")))[0]
-    described = records.groupBy("source_file").agg(
-        header.alias("header"), F.max("record_no").alias("records")
+def _wanted_headers(feed: Feed) -> dict[str, str]:
+    return {**feed.headers, feed.position: feed.position, "batch_no": "batch_no"}
+
+
+def _read_headers(records: DataFrame, feeds: Collection[Feed]) -> DataFrame:
+    """Per file: its data ``records``, the ``places`` of its feed's fields and any ``complaint``."""
+    required = list_for("source", {feed.name: feed.headers.values() for feed in feeds})
+    wanted = list_for("source", {feed.name: _wanted_headers(feed).values() for feed in feeds})
+    missing = F.nullif(F.array_join(F.array_except(required, "names"), ", "), F.lit(""))
+    places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int"))
+    return (
+        records.where("record_no = 0")
+        .withColumn("names", header_names(F.col("text")))
+        .select(
+            "source",
+            "source_file",
+            F.expr("file_records - 1 AS records"),
+            places.alias("places"),
+            F.concat("source_file", F.lit(" lacks "), missing).alias("complaint"),
+        )
     )
-    named = described.withColumn("names", header_names(F.col("header")))
-    return named.withColumn("missing", F.array_except(name_list(feed.headers.values()), "names"))
 
 
-def _complaint() -> Column:
-    return F.concat("source_file", F.lit(" lacks "), F.array_join("missing", ", "))
+def _pick_fields(records: DataFrame, feed: Feed) -> DataFrame:
+    picked = (
+        f"get(fields, places[{index}] - 1) AS {column}"
+        for index, column in enumerate(_wanted_headers(feed))
+    )
+    of_feed = records.where(f"source = '{feed.name}'")
+    return of_feed.selectExpr("source_file", "record_no", "before + record_no AS position", *picked)

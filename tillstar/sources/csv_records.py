@@ -6,16 +6,18 @@ task. Here files are read as text in ordinary splits. Each split works on its ow
 with one row per split tells it how many records came before.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstar.functions.csv_text import ends_inside_quotes
+from tillstar.operators.grouping import union_feeds
 from tillstar.operators.joins import lookup
 from tillstar.sources.scratch import materialize, materialize_measured
 
 _SPLIT = ("source_file", "split_start")
+_RECORD = ("source", "source_file", "file_records", "record_no", "text")
 # A quoted field that covers whole splits with this many characters comes from a stray quote.
 _RUNAWAY_FIELD = 2**26
 
@@ -24,46 +26,73 @@ class BrokenFile(ValueError):
     """A file cannot be read as its feed."""
 
 
-def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``source_file``, ``record_no`` and ``text`` of every non-empty record; the header is 0."""
-    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS source_file",
-        "_metadata.file_block_start AS split_start",
-        "value AS text",
-    )
-    filled, measured = materialize_measured(
-        _in_scan_order(lines.where(_has_text())), spans=F.bool_or(ends_inside_quotes(F.col("text")))
+def read_records(spark: SparkSession, sources: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Every non-empty record of the files under each named source's paths.
+
+    The columns are ``source``, ``source_file``, the file's number of ``file_records``, the
+    ``record_no``, which is 0 for the header, and the ``text`` without its line end.
+    """
+    lines, measured = materialize_measured(
+        _read_lines(spark, sources), spans=F.bool_or("open_from_outside")
     )
-    records = _join_lines(_in_scan_order(lines)) if measured["spans"] else _number_lines(filled)
+    splits = materialize(_line_counts(lines))
+    numbered = lookup(lines.where(_has_text()), splits.where("NOT spans"), _SPLIT, "inner")
+    records = numbered.withColumn("record_no", F.expr("filled_line + shift")).select(*_RECORD)
+    if measured["spans"]:
+        spanning = lookup(lines, splits.where("spans"), _SPLIT, "left_semi")
+        records = records.unionByName(materialize(_join_lines(spanning)))
     text = F.col("text")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return records.select("source_file", "record_no", without_return.alias("text"))
+    return records.withColumn("text", without_return)
+
+
+def _read_lines(spark: SparkSession, sources: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Within a split, ``line`` counts on with every line, ``filled_line`` with non-empty ones."""
+    scans = {
+        source: spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS source_file",
+            "_metadata.file_block_start AS split_start",
+            "value AS text",
+        )
+        for source, paths in sources.items()
+    }
+    return union_feeds(scans, "source").withColumns(
+        {
+            "line": F.monotonically_increasing_id(),
+            "filled_line": F.when(_has_text(), F.monotonically_increasing_id()),
+            "open_from_outside": ends_inside_quotes(F.col("text")),
+        }
+    )
 
 
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Where every line is a record, the text needs no shuffle."""
-    sizes = lines.groupBy(*_SPLIT).agg(F.min("line").alias("first"), F.count("*").alias("records"))
-    shifts = sizes.select(*_SPLIT, (_records_before() - F.col("first")).alias("shift"))
-    shifted = lookup(lines, materialize(shifts), _SPLIT, "inner")
-    return shifted.withColumn("record_no", F.col("line") + F.col("shift"))
+def _line_counts(lines: DataFrame) -> DataFrame:
+    """Per split, whether a record of its file ``spans`` lines.
+
+    Where none does, the split's ``shift`` turns lines into record numbers without any shuffle.
+    """
+    sizes = lines.groupBy(*_SPLIT).agg(
+        F.expr("min(filled_line) AS first_line"),
+        F.expr("count(filled_line) AS records"),
+        F.expr("bool_or(open_from_outside) AS spans"),
+    )
+    return sizes.select(
+        *_SPLIT,
+        (_records_before() - F.col("first_line")).alias("shift"),
+        F.sum("records").over(_whole_file()).alias("file_records"),
+        F.bool_or("spans").over(_whole_file()).alias("spans"),
+    )
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
-    """Put together the records that span lines.
+    """Put together the records of files in which some span lines.
 
     A split cannot tell whether it starts inside a quoted field, so it follows both possibilities.
     Chaining the splits' outcomes from the top of the file then shows which one holds for each.
     """
-    text = F.col("text")
     in_split = _so_far(Window.partitionBy(*_SPLIT).orderBy("line"))
-    steps = lines.withColumns(
-        {
-            "open_from_outside": ends_inside_quotes(text),
-            "open_from_inside": ends_inside_quotes(F.concat(F.lit('"'), text)),
-        }
-    )
+    steps = lines.withColumn("open_from_inside", ends_inside_quotes(F.concat(F.lit('"'), "text")))
     ended = {
-        f"ended_{start}": F.count_if(~F.col(f"open_{start}") & _has_text()).over(in_split)
+        f"ended_{start}": F.count_if(F.expr(f"NOT open_{start}") & _has_text()).over(in_split)
         for start in ("from_outside", "from_inside")
     }
     followed = materialize(_chain(steps, in_split).withColumns(ended))
@@ -73,7 +102,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     pieces = F.sort_array(F.collect_list(F.struct("split_start", "line", "text")))
     return (
         placed.where(_that_holds("open") | _has_text())
-        .groupBy("source_file", record_no.alias("record_no"))
+        .groupBy("source", "source_file", "file_records", record_no.alias("record_no"))
         .agg(F.array_join(pieces["text"], "\n").alias("text"))
     )
 
@@ -82,23 +111,24 @@ def _split_starts(followed: DataFrame) -> DataFrame:
     """Per split, whether it ``starts_inside`` quotes and how many records ended ``before`` it."""
     outcomes = [column for column in followed.columns if column.startswith(("open_", "ended_"))]
     splits = followed.groupBy(*_SPLIT).agg(
-        F.sum(F.length("text") + 1).alias("characters"),
-        *(F.max_by(column, "line").alias(column) for column in outcomes),
+        F.expr("sum(length(text) + 1) AS characters"),
+        *(F.expr(f"max_by({column}, line) AS {column}") for column in outcomes),
     )
-    in_file = _splits_in_order()
+    in_file = _whole_file().orderBy("split_start")
     chained = (
         _chain(splits, _so_far(in_file))
         .withColumn("starts_inside", F.lag("open_from_outside", 1, False).over(in_file))
         .withColumn("records", _that_holds("ended"))
     )
     never_closed = F.col("open_from_outside") & F.lead("split_start").over(in_file).isNull()
-    swallowed = F.when(F.col("starts_inside") & (F.col("records") == 0), F.col("characters"))
+    swallowed = F.expr("if(starts_inside AND records = 0, characters, 0)")
     runaway = F.sum(swallowed).over(in_file) > _RUNAWAY_FIELD
     starts, measured = materialize_measured(
         chained.select(
             *_SPLIT,
             "starts_inside",
             _records_before().alias("before"),
+            F.sum("records").over(_whole_file()).alias("file_records"),
             F.when(never_closed | runaway, F.col("source_file")).alias("broken_file"),
         ),
         broken_file=F.min("broken_file"),
@@ -129,21 +159,17 @@ def _that_holds(outcome: str) -> Column:
     return F.expr(f"if(starts_inside, {outcome}_from_inside, {outcome}_from_outside)")
 
 
-def _in_scan_order(lines: DataFrame) -> DataFrame:
-    """Add ``line``, which rises in steps of one within each split."""
-    return lines.withColumn("line", F.monotonically_increasing_id())
-
-
 def _has_text() -> Column:
-    return ~F.col("text").isin("", "\r")
+    return F.expr("text NOT IN ('', char(13))")
 
 
-def _splits_in_order() -> WindowSpec:
-    return Window.partitionBy("source_file").orderBy("split_start")
+def _whole_file() -> WindowSpec:
+    """Used on the table of splits only, where it holds one row per split of a file."""
+    return Window.partitionBy("source_file")
 
 
 def _records_before() -> Column:
-    return F.sum("records").over(_splits_in_order()) - F.col("records")
+    return F.sum("records").over(_whole_file().orderBy("split_start")) - F.col("records")
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:

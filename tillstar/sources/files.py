@@ -1,24 +1,13 @@
 """File access that works on every file system Spark can reach."""
 
 import uuid
-from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-
-
-def write_parquet(
-    rows: DataFrame, path: str, metrics: Mapping[str, Column], partition: str | None = None
-) -> dict[str, Any]:
-    """Write to a new folder. Return the count ``rows`` and ``metrics``, measured in passing."""
-    observation = Observation()
-    aggregates = [metric.alias(name) for name, metric in {"rows": F.count("*"), **metrics}.items()]
-    rows.observe(observation, *aggregates).write.parquet(path, partitionBy=partition)
-    return observation.get
+from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True if there is a file or folder at the path."""
     file_system, location = locate(spark, path)
     return file_system.exists(location)
 
@@ -31,23 +20,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_small_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a file of settings or metadata."""
     file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def write_new_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that readers see whole or not at all. Fail if it exists."""
+def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file that readers see whole or not at all. Fail if it exists."""
     folder, _, name = path.rpartition("/")
     file_system, location = locate(spark, path)
     _, pending = locate(spark, f"{folder}/_{name}.{uuid.uuid4().hex}")
     stream = file_system.create(pending, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(pending, location):

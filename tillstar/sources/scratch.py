@@ -16,6 +16,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tillstar.session import measuring
 from tillstar.sources import files
 
 _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
@@ -55,10 +56,11 @@ def _write_table(
     rows: DataFrame, spark: SparkSession, metrics: dict[str, Column]
 ) -> tuple[DataFrame, dict[str, Any]]:
     path = new_folder(spark, "table")
-    measured = files.write_parquet(rows, path, metrics)
+    observed, observation = measuring(rows, metrics)
+    observed.write.parquet(path)
     if (made := _scoped_tables.get()) is not None:
         made.append(path)
-    return spark.read.schema(rows.schema).parquet(path), measured
+    return spark.read.schema(rows.schema).parquet(path), observation.get
 
 
 def _shared_root(spark: SparkSession) -> str:

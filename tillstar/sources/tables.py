@@ -147,11 +147,14 @@ FACT_SALES = Table(
     key="sale_id",
     partition="month_key",
 )
+# A delivery repeats its sale's position, date, customer and store, so that most reports need not
+# join the two facts. Its month is the one in which it was shipped.
 FACT_DELIVERIES = Table(
     "star",
     "fact_deliveries",
-    {"delivery_id": "bigint", "delivery_code": "string", "sale_id": "bigint"}
-    | _integers("ship_date_key", "delivery_date_key")
+    {"delivery_id": "bigint", "delivery_code": "string"}
+    | _bigints("sale_id", "source_seq")
+    | _integers("sale_date_key", "ship_date_key", "delivery_date_key")
     | _bigints("carrier_id", "warehouse_id", "status_id", "customer_id", "store_id")
     | _PARCEL_MEASURES
     | _text("notes")

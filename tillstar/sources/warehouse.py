@@ -7,17 +7,22 @@ none of it. Published folders are never changed or removed. One job writes at a
 """
 
 import dataclasses
+import io
 import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillstar.session import measuring
 from tillstar.sources import files
 
 
@@ -44,6 +49,7 @@ class Table:
 
     @property
     def schema(self) -> str:
+        """The columns as a DDL string."""
         return ", ".join(f"{column} {sql_type}" for column, sql_type in self.columns.items())
 
     def conform(self, rows: DataFrame) -> DataFrame:
@@ -51,12 +57,15 @@ class Table:
         return rows.selectExpr(*(f"CAST({c} AS {t}) AS {c}" for c, t in self.columns.items()))
 
     def null_row(self, spark: SparkSession) -> DataFrame:
-        nulls = (f"CAST(NULL AS {t}) AS {c}" for c, t in self.columns.items())
-        return spark.range(0, 1, 1, 1).selectExpr(*nulls)
+        """One row in which every column is null."""
+        nulls = ", ".join(f"CAST(NULL AS {t}) AS {c}" for c, t in self.columns.items())
+        return spark.sql(f"SELECT {nulls}")
 
 
 @dataclass(frozen=True)
 class _Entry:
+    """What a version file says about one table."""
+
     table: Table
     folders: tuple[str, ...] = ()
     last_key: int | None = None
@@ -72,7 +81,8 @@ class Warehouse:
         # Folders never change, so their file listings can be reused.
         self.scan = lru_cache(maxsize=64)(self._scan)
         names = files.list_names(spark, f"{self.root}/_versions")
-        self._version = max((int(n[:-5]) for n in names if n.endswith(".json")), default=0)
+        versions = (int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+        self._version = max(versions, default=0)
 
     def snapshot(self) -> "Snapshot":
         """The latest published state. It stays as it is whatever is published later."""
@@ -83,6 +93,7 @@ class Warehouse:
         return self.snapshot().read(table)
 
     def draft(self) -> "Draft":
+        """The latest published state, open for changes."""
         return Draft(self, *self._latest())
 
     @contextmanager
@@ -98,36 +109,25 @@ class Warehouse:
         for table in snapshot.tables():
             snapshot.read(table).createOrReplaceTempView(f"{table.layer}_{table.name}")
 
-    def unused_folders(self) -> list[str]:
-        """Superseded and abandoned writes, which may be removed while no job or reader is active."""
-        snapshot, unused = self.snapshot(), []
-        for table in snapshot.tables():
-            used = set(snapshot.folders(table))
-            partly_used = {folder.partition("/")[0] for folder in used} - used
-            home = self.folder_of(table)
-            for write in files.list_names(self.spark, home):
-                found = [write]
-                if write in partly_used:
-                    names = files.list_names(self.spark, f"{home}/{write}")
-                    found = [f"{write}/{name}" for name in names if "=" in name]
-                unused += [f"{home}/{folder}" for folder in found if folder not in used]
-        return unused
-
     def folder_of(self, table: Table) -> str:
+        """The folder that holds all writes to a table."""
         return f"{self.root}/{table.layer}/{table.name}"
 
     def version_file(self, version: int) -> str:
+        """The file whose creation publishes a version."""
         return f"{self.root}/_versions/{version:010d}.json"
 
     def _latest(self) -> tuple[int, list[_Entry]]:
-        while files.exists(self.spark, self.version_file(self._version + 1)):
-            self._version += 1
-        if not self._version:
+        version = self._version
+        while files.exists(self.spark, self.version_file(version + 1)):
+            version += 1
+        self._version = version
+        if not version:
             return 0, []
-        listed = json.loads(files.read_text(self.spark, self.version_file(self._version)))
-        return self._version, [
-            _Entry(Table(**e["table"]), tuple(e["folders"]), e["last_key"], e["marks"])
-            for e in listed
+        listed = json.loads(files.read_small_file(self.spark, self.version_file(version)))
+        return version, [
+            _Entry(Table(**item["table"]), tuple(item["folders"]), item["last_key"], item["marks"])
+            for item in listed
         ]
 
     def _scan(self, table: Table, folders: tuple[str, ...]) -> DataFrame:
@@ -135,7 +135,7 @@ class Warehouse:
             return table.null_row(self.spark).limit(0)
         home = self.folder_of(table)
         reader = self.spark.read.schema(f"{table.schema}, write string").option("basePath", home)
-        return reader.parquet(*(f"{home}/{f}" for f in folders)).selectExpr(*table.columns)
+        return reader.parquet(*(f"{home}/{name}" for name in folders)).selectExpr(*table.columns)
 
 
 class Snapshot:
@@ -148,6 +148,7 @@ class Snapshot:
         self._entries = {str(entry.table): entry for entry in entries}
 
     def tables(self) -> list[Table]:
+        """The definitions of all tables."""
         return [entry.table for entry in self._entries.values()]
 
     def read(self, table: Table | str, partitions: Collection[int] | None = None) -> DataFrame:
@@ -157,13 +158,15 @@ class Snapshot:
     def folders(
         self, table: Table | str, partitions: Collection[int] | None = None
     ) -> tuple[str, ...]:
+        """The folders that hold the table or some of its partitions, relative to ``folder_of``."""
         folders = self._entry(table).folders
         if partitions is None:
             return folders
         wanted = set(partitions)
-        return tuple(folder for folder in folders if int(folder.rpartition("=")[2]) in wanted)
+        return tuple(folder for folder in folders if partition_of(folder) in wanted)
 
     def is_empty(self, table: Table | str) -> bool:
+        """True if the table has no rows. This takes no Spark job."""
         return not self.folders(table)
 
     def last_key(self, table: Table | str) -> int:
@@ -195,9 +198,11 @@ class Draft(Snapshot):
         self._entries.update({str(table): _Entry(table) for table in tables})
 
     def create_if_absent(self, *tables: Table) -> None:
+        """Make those of the tables that don't exist yet."""
         self.create(*(table for table in tables if str(table) not in self._entries))
 
     def append(self, table: Table, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
+        """Add ``rows`` without touching the stored ones."""
         return self._write(table, rows, (), metrics)
 
     def replace(self, table: Table, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
@@ -208,8 +213,20 @@ class Draft(Snapshot):
         self, table: Table, partitions: Collection[int], rows: DataFrame, **metrics: Column
     ) -> dict[str, Any]:
         """Put ``rows`` in the place of the given partitions, even of those they leave empty."""
-        rebalanced = rows.hint("rebalance", table.partition)
-        return self._write(table, rebalanced, self.folders(table, partitions), metrics)
+        return self._write(table, rows, self.folders(table, partitions), metrics)
+
+    def put_record(self, table: Table, record: dict[str, Any], replacing: str | None = None) -> str:
+        """Add a single log record without a Spark job, so that it works when the cluster doesn't.
+
+        Return the record's folder, by which a later call can be ``replacing`` it.
+        """
+        schema, content = to_arrow_schema(self.warehouse.scan(table, ()).schema), io.BytesIO()
+        pq.write_table(pa.Table.from_pylist([record], schema), content)
+        folder = _new_write()
+        path = f"{self.warehouse.folder_of(table)}/{folder}/record.parquet"
+        files.write_small_file(self.spark, path, content.getvalue())
+        self._swap_folders(table, [replacing] if replacing else [], [folder], record[table.key])
+        return folder
 
     def read_written(self, table: Table) -> DataFrame:
         """Only the rows that this draft wrote to the table."""
@@ -222,9 +239,11 @@ class Draft(Snapshot):
         self._entries[str(table)] = dataclasses.replace(entry, marks={**entry.marks, name: value})
 
     def publish(self) -> None:
-        text = json.dumps([dataclasses.asdict(entry) for entry in self._entries.values()])
+        """Show all changes so far to readers, at once."""
+        listing = json.dumps([dataclasses.asdict(entry) for entry in self._entries.values()])
+        path = self.warehouse.version_file(self.version + 1)
         try:
-            files.write_new_text(self.spark, self.warehouse.version_file(self.version + 1), text)
+            files.write_small_file(self.spark, path, listing.encode())
         except FileExistsError as error:
             raise ConcurrentChange(f"{self.warehouse.root} changed during the job") from error
         self.version += 1
@@ -232,23 +251,40 @@ class Draft(Snapshot):
     def _write(
         self, table: Table, rows: DataFrame, superseded: Collection[str], metrics: dict[str, Column]
     ) -> dict[str, Any]:
-        entry = self._entry(table)
-        write = f"write={uuid.uuid4().hex}"
-        bookkeeping = {"_last_key": F.max(table.key)} if table.key else {}
+        table, write = self._entry(table).table, _new_write()
+        if table.key:
+            metrics = metrics | {"_last_key": F.max(table.key)}
         if table.partition:
-            bookkeeping["_partitions"] = F.collect_set(table.partition)
+            # A small partition becomes one file, and a large one is shared among many tasks.
+            rows = rows.hint("rebalance", table.partition)
+            metrics = metrics | {"_partitions": F.collect_set(table.partition)}
         path = f"{self.warehouse.folder_of(table)}/{write}"
-        measured = files.write_parquet(
-            table.conform(rows), path, metrics | bookkeeping, table.partition
-        )
+        observed, observation = measuring(rows, metrics)
+        table.conform(observed).write.parquet(path, partitionBy=table.partition)
+        measured = observation.get
         if table.partition:
             added = [f"{write}/{table.partition}={p}" for p in sorted(measured.pop("_partitions"))]
         else:
             added = [write] if measured["rows"] else []
+        self._swap_folders(table, superseded, added, measured.pop("_last_key", None))
+        return measured
+
+    def _swap_folders(
+        self, table: Table, superseded: Collection[str], added: Sequence[str], last_key: int | None
+    ) -> None:
+        entry = self._entry(table)
         kept = sorted(set(entry.folders).difference(superseded))
-        keys = [key for key in (entry.last_key, measured.pop("_last_key", None)) if key is not None]
+        keys = [key for key in (entry.last_key, last_key) if key is not None]
         self._entries[str(table)] = dataclasses.replace(
             entry, folders=(*kept, *added), last_key=max(keys, default=None)
         )
         self._written.update(added)
-        return measured
+
+
+def partition_of(folder: str) -> int:
+    """The partition that one of a partitioned table's ``folders`` holds."""
+    return int(folder.rpartition("=")[2])
+
+
+def _new_write() -> str:
+    return f"write={uuid.uuid4().hex}"

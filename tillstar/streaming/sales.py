@@ -6,12 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.functions.dates import month_key
 from tillstar.functions.money import sales_totals
-from tillstar.jobs.loading import append_sales, touched_dates
-from tillstar.jobs.runs import Counts, Run
+from tillstar.jobs.loading import append_sales, number_sales, stored_sales, touched_days
+from tillstar.jobs.runs import Run
 from tillstar.jobs.summaries import SALES_TOTALS
+from tillstar.operators.grouping import union_all
 from tillstar.operators.joins import lookup, new_rows
 from tillstar.plans import facts
-from tillstar.plans.cleansers import clean_sales, sale_rejects
+from tillstar.plans.cleansers import SALE_PARSERS, clean_sales, invalid_sales
 from tillstar.sources.csv_feeds import read_feed, to_staging
 from tillstar.sources.feeds import BASE_BATCH, SALES, SALES_ADD
 from tillstar.sources.scratch import materialize, materialize_measured
@@ -28,6 +29,8 @@ DAILY_STORE_SALES = Table(
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SALES_SOURCES = (SALES.source_table, SALES_ADD.source_table, facts.SALES_SOURCE)
+# The tables that note the last batch and position given to any sale.
+_NUMBERED_TABLES = (FACT_SALES, STAGING[SALES], STAGING[SALES_ADD])
 
 
 def ingest_sales_files(folder: str, sink: Sink) -> StreamingQuery:
@@ -68,54 +71,54 @@ def _store_days(run: Run, changed: DataFrame) -> None:
 
 def _ingest(run: Run, new_files: DataFrame) -> None:
     draft = run.draft
-    raw, first_position = _read_files(draft, [row.path for row in new_files.collect()])
-    sales = clean_sales(raw)
-    looked_up = materialize(facts.lookup_keys(sales, draft))
-
-    # Several batches may arrive at once, so the first batch of each sale is taken over both the
-    # stored rows and the new ones.
-    identity, known = list(facts.SALE_IDENTITY), looked_up
+    # One row per file, which the stream has already listed in this process.
+    raw, arrived = _read_files(draft, [row.path for row in new_files.collect()])
+    sales = facts.sale_facts(clean_sales(raw), draft)
+    if arrived["first_batch"] != arrived["last_batch"] or not draft.is_empty(FACT_SALES):
+        sales = _without_repeats(draft, materialize(sales))
+
+    # Positions rise, so these conditions skip all files but those of a batch that is sent again.
+    stored = draft.read(FACT_SALES).where(F.col("source_seq") >= arrived["first_position"])
+    logged = draft.read(REJECT_LOG).where(F.col("row_id") >= arrived["first_position"])
+    logged = logged.where(F.col("source_table").isin(*_SALES_SOURCES))
+
+    numbered = number_sales(draft, sales.join(stored, "source_seq", "left_anti"))
+    rejects = invalid_sales(raw).unionByName(facts.sales_rejects(numbered))
+    run.steps[FACT_SALES.name] = append_sales(run, numbered, new_rows(rejects, logged, ["row_id"]))
+
+
+def _without_repeats(draft: Draft, sales: DataFrame) -> DataFrame:
+    """Leave out the sales identical to one of an earlier batch, stored or arriving with them."""
+    identity = facts.SALE_IDENTITY
+    known = sales.where(facts.is_resolved())
     if not draft.is_empty(FACT_SALES):
-        dates, months = touched_dates(draft, looked_up)
-        stored = facts.rows_in_batch_dates(draft.read(FACT_SALES, months), dates)
-        known = known.unionByName(stored, allowMissingColumns=True)
-    first_batches = known.groupBy(*identity).agg(F.min("batch_no").alias("first_batch"))
-    rows = lookup(looked_up, first_batches, identity)
-    rows = rows.where("first_batch IS NULL OR first_batch = batch_no")
-
-    taken = draft.read(FACT_SALES).where(F.col("source_seq") >= first_position)
-    logged = draft.read(REJECT_LOG).where(
-        F.col("source_table").isin(*_SALES_SOURCES) & (F.col("row_id") >= first_position)
+        touched = touched_days(known.select("date_key").distinct())
+        known = union_all([known, stored_sales(draft, touched)])
+    repeated = (
+        known.groupBy(*identity)
+        .agg(F.expr("min(batch_no) AS first_batch"), F.expr("max(batch_no) AS last_batch"))
+        .where("first_batch < last_batch")
     )
-
-    def unlogged(numbered: DataFrame) -> DataFrame:
-        rejects = sale_rejects(raw).unionByName(facts.sales_rejects(numbered))
-        return new_rows(rejects, logged, ["row_id"])
-
-    rows = rows.join(taken, "source_seq", "left_anti")
-    inserted, rejected = append_sales(run, rows, rejects_of=unlogged)
-    run.steps[FACT_SALES.name] = Counts(inserted=inserted, rejected=rejected)
+    firsts = lookup(sales, repeated, identity).where("first_batch IS NULL OR first_batch = batch_no")
+    return firsts.select(*sales.columns)
 
 
-def _read_files(draft: Draft, paths: list[str]) -> tuple[DataFrame, int | None]:
-    """The files' rows as staging would hold them, and their least position."""
+def _read_files(draft: Draft, paths: list[str]) -> tuple[DataFrame, dict[str, int | None]]:
+    """The files' rows as staging would hold them, and their first and last batch and position."""
 
-    def so_far(mark: str, default: int) -> int:
-        tables = (FACT_SALES, STAGING[SALES], STAGING[SALES_ADD])
-        marks = (draft.mark(table, mark) for table in tables)
-        return max((value for value in marks if value is not None), default=default)
+    def reached(mark: str, *candidates: int | None) -> int:
+        marks = (draft.mark(table, mark) for table in _NUMBERED_TABLES)
+        return max(value for value in (*marks, *candidates) if value is not None)
 
-    before = {
-        "last_batch": so_far("last_batch", BASE_BATCH - 1),
-        "last_position": so_far("last_position", 0),
-    }
-    records = read_feed(draft.spark, paths, SALES)
-    raw, measured = materialize_measured(
-        to_staging(records, SALES, before["last_batch"] + 1, before["last_position"]),
-        last_batch=F.greatest(F.max("batch_no"), F.lit(before["last_batch"])),
-        last_position=F.greatest(F.max("source_seq"), F.lit(before["last_position"])),
+    batch_no, offset = reached("last_batch", BASE_BATCH - 1) + 1, reached("last_position", 0)
+    staged = to_staging(read_feed(draft.spark, paths, SALES), SALES, batch_no, offset)
+    raw, arrived = materialize_measured(
+        staged.select("source_seq", "batch_no", *SALES.required, *SALE_PARSERS),
+        first_batch=F.min("batch_no"),
+        last_batch=F.max("batch_no"),
         first_position=F.min("source_seq"),
+        last_position=F.max("source_seq"),
     )
-    for mark in before:
-        draft.set_mark(FACT_SALES, mark, measured[mark])
-    return raw, measured["first_position"]
+    draft.set_mark(FACT_SALES, "last_batch", reached("last_batch", arrived["last_batch"], 0))
+    draft.set_mark(FACT_SALES, "last_position", reached("last_position", arrived["last_position"], 0))
+    return raw, arrived
