@@ -11,23 +11,34 @@ from pyspark.sql import functions as F
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 _STRICT_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",\r\n]*+)'
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = "﻿"
 
 
-def split_fields(record: Column) -> Column:
+def written_fields(record: Column | str) -> Column:
+    """The record's fields as an array, with any quotes still on them."""
+    each_field = F.lit(rf',((?:"{_QUOTED_TEXT})?+[^,]*+)')
+    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), each_field)
+    return F.when(_has_quote(record), around_quotes).otherwise(F.split(record, ","))
+
+
+def unquote(field: Column) -> Column:
+    """The value of one of the ``written_fields``."""
+    quote = F.lit('"')
+    inner = F.regexp_replace(field, rf'^"({_QUOTED_TEXT})"?', "$1")
+    return F.when(F.startswith(field, quote), F.replace(inner, F.lit('""'), quote)).otherwise(field)
+
+
+def split_fields(record: Column | str) -> Column:
     """The record's fields as an array, unquoted and otherwise verbatim."""
-    raw = F.regexp_extract_all(
-        F.concat(F.lit(","), record), F.lit(rf',((?:"{_QUOTED_TEXT})?+[^,]*+)')
-    )
-    return F.when(record.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(record, ","))
+    return F.transform(written_fields(record), unquote)
 
 
-def header_names(record: Column) -> Column:
+def header_names(record: Column | str) -> Column:
     """The fields of a file's first record, without a leading byte-order mark."""
     return split_fields(F.regexp_replace(record, f"^{_BYTE_ORDER_MARK}", ""))
 
 
-def join_fields(fields: Column) -> Column:
+def join_fields(fields: Column | str) -> Column:
     """A record with every field quoted; the inverse of ``split_fields``."""
     quote = F.lit('"')
     quoted = F.transform(
@@ -36,16 +47,15 @@ def join_fields(fields: Column) -> Column:
     return F.array_join(quoted, ",")
 
 
-def ends_inside_quotes(line: Column) -> Column:
+def ends_inside_quotes(line: Column | str) -> Column:
     """True if a record that starts with this line goes on in the next one."""
-    return line.contains('"') & ~line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")
+    return _has_quote(line) & ~F.rlike(line, F.lit(rf"^{_FIELD}(?:,{_FIELD})*+\z"))
 
 
-def is_well_quoted(record: Column) -> Column:
+def is_well_quoted(record: Column | str) -> Column:
     """True if every quote and line break of the record lies within a properly quoted field."""
-    return record.rlike(rf"^{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\z")
+    return F.rlike(record, F.lit(rf"^{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\z"))
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, rf'^"({_QUOTED_TEXT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _has_quote(text: Column | str) -> Column:
+    return F.contains(text, F.lit('"'))

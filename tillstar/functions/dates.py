@@ -31,7 +31,8 @@ def year_of_month(key: str) -> Column:
 
 def months_apart(earlier: str, later: str) -> Column:
     """The number of calendar months from one month key to another."""
-    return F.expr(f"int(({later} div 100 - {earlier} div 100) * 12 + {later} % 100 - {earlier} % 100)")
+    years = year_of_month(later) - year_of_month(earlier)
+    return years * 12 + F.expr(f"{later} % 100 - {earlier} % 100")
 
 
 def month_label(key: Column | str) -> Column:

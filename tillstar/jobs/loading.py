@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import month_of_key
 from tillstar.jobs.runs import Counts, Run, record_run
 from tillstar.operators.calendar import FIRST_DAY, LAST_DAY, missing_days
-from tillstar.operators.checks import ConstraintViolation
+from tillstar.operators.checks import refuse_violations
 from tillstar.operators.joins import new_rows, rows_cited_by
 from tillstar.operators.ordering import assign_keys
 from tillstar.plans import dimensions, facts
@@ -206,10 +206,7 @@ def load_deliveries(
 def check_star(draft: Draft) -> None:
     """Raise ``ConstraintViolation`` if the draft breaks a key, a reference or a measure's range."""
     written = (draft.read_written(table) for table in (FACT_SALES, FACT_DELIVERIES))
-    # At most one row per constraint is collected.
-    if broken := sorted(star_violations(draft, *written).collect()):
-        details = ", ".join(f"{name} ({count})" for name, count in broken)
-        raise ConstraintViolation(f"The load breaks {details}")
+    refuse_violations(star_violations(draft, *written))
 
 
 def _clean_tables(draft: Draft) -> CleanRows:

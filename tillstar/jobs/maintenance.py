@@ -2,18 +2,17 @@
 
 from collections import Counter
 
-from pyspark.sql import DataFrame
-
+from tillstar.operators.checks import refuse_violations
 from tillstar.plans.constraints import star_violations
 from tillstar.sources import files
 from tillstar.sources.tables import FACT_DELIVERIES, FACT_SALES
 from tillstar.sources.warehouse import Table, Warehouse, partition_of
 
 
-def audit_star(warehouse: Warehouse) -> DataFrame:
-    """The keys, references and rules that the whole published star breaks; normally none."""
+def verify_star(warehouse: Warehouse) -> None:
+    """Raise ``ConstraintViolation`` if any row of the published star breaks a constraint."""
     star = warehouse.snapshot()
-    return star_violations(star, star.read(FACT_SALES), star.read(FACT_DELIVERIES))
+    refuse_violations(star_violations(star, star.read(FACT_SALES), star.read(FACT_DELIVERIES)))
 
 
 def compact(warehouse: Warehouse, table: Table, min_writes: int = 2) -> int:
@@ -21,17 +20,17 @@ def compact(warehouse: Warehouse, table: Table, min_writes: int = 2) -> int:
 
     Only partitions made of at least ``min_writes`` writes are touched. No row or key changes.
     """
-    with warehouse.change() as draft:
-        folders = draft.folders(table)
-        if table.partition:
-            writes = Counter(map(partition_of, folders))
-            scattered = [partition for partition in writes if writes[partition] >= min_writes]
-            if scattered:
-                rows = draft.read(table, scattered)
-                return draft.replace_partitions(table, scattered, rows)["rows"]
-        elif len(folders) >= min_writes:
-            return draft.replace(table, draft.read(table).hint("rebalance"))["rows"]
-    return 0
+    draft = warehouse.draft()
+    writes = Counter(partition_of(name) if table.partition else 0 for name in draft.folders(table))
+    scattered = [partition for partition, count in writes.items() if count >= min_writes]
+    if not scattered:
+        return 0
+    if table.partition:
+        written = draft.replace_partitions(table, scattered, draft.read(table, scattered))
+    else:
+        written = draft.replace(table, draft.read(table).hint("rebalance"))
+    draft.publish()
+    return written["rows"]
 
 
 def unused_folders(warehouse: Warehouse) -> list[str]:

@@ -44,22 +44,15 @@ def stage_feeds(
     with scratch_scope(spark), warehouse.change() as draft:
         records = read_feeds(spark, entries)
         batch_no = _next_batch(draft) if batch_no is None else batch_no
+        if sales_offset is None and SALES not in records:
+            sales_offset = draft.mark(STAGING[SALES], "last_position")
 
-        def stage(feed: Feed, offset: int | None) -> int:
+        def stage(feed: Feed) -> int:
+            offset = sales_offset if feed in (SALES, SALES_ADD) else None
             rows = to_staging(records[feed], feed, batch_no, offset or 0, date_formats)
             return _replace(draft, feed, rows)
 
-        writes = {
-            feed.name: partial(stage, feed, sales_offset if feed is SALES else 0)
-            for feed in records
-            if feed is not SALES_ADD
-        }
-        counts = concurrently(spark, writes)
-        if SALES_ADD in records:
-            if SALES in records or sales_offset is None:
-                sales_offset = draft.mark(STAGING[SALES], "last_position") or sales_offset
-            counts[SALES_ADD.name] = stage(SALES_ADD, sales_offset)
-    return counts
+        return concurrently(spark, {feed.name: partial(stage, feed) for feed in records})
 
 
 def stage_extracts(warehouse: Warehouse, feeds: Feeds) -> dict[str, int]:

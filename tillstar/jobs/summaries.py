@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_key
 from tillstar.functions.money import MONEY, MONEY_TOTAL, merged_sales_totals, sales_totals
+from tillstar.operators.grouping import union_all
+from tillstar.operators.series import versions
 from tillstar.reports.estimates import buyer_sketches
-from tillstar.reports.products import price_history
 from tillstar.sources.scratch import materialize_measured, scratch_scope
 from tillstar.sources.warehouse import Table, Warehouse
 
@@ -21,17 +22,21 @@ MONTHLY_PRODUCT_SALES = Table(
 MONTHLY_BUYERS = Table(
     "summary", "monthly_buyers", {"month_key": "int", "lines": "bigint", "buyers": "binary"}
 )
+
+# The history that the overwriting upserts lose. The first column is the member's code.
+_VERSION = {"version_no": "int"}
+_VALIDITY = {"from_batch": "int", "to_batch": "int"}
 PRICE_HISTORY = Table(
     "summary",
     "price_history",
-    {
-        "product_code": "string",
-        "version_no": "int",
-        "cost_price": MONEY,
-        "list_price": MONEY,
-        "from_batch": "int",
-        "to_batch": "int",
-    },
+    {"product_code": "string", **_VERSION, "cost_price": MONEY, "list_price": MONEY, **_VALIDITY},
+)
+ADDRESS_HISTORY = Table(
+    "summary",
+    "address_history",
+    {"customer_code": "string", **_VERSION}
+    | dict.fromkeys(["address", "locality", "province", "postal_code"], "string")
+    | _VALIDITY,
 )
 
 
@@ -83,13 +88,13 @@ def merge_monthly_buyers(warehouse: Warehouse, sales: DataFrame) -> None:
         draft.set_mark(MONTHLY_BUYERS, "batches", sorted([*applied, *measured["batches"]]))
 
 
-def extend_price_history(warehouse: Warehouse, products: DataFrame) -> None:
-    """Add the cleaned product rows of new batches to the stored price history.
+def extend_history(warehouse: Warehouse, history: Table, cleaned: DataFrame) -> None:
+    """Add the cleaned rows of new batches to ``PRICE_HISTORY`` or ``ADDRESS_HISTORY``.
 
     A stored version stands in for the row that started it, so earlier batches aren't needed again.
     """
+    code, *attributes = (name for name in history.columns if name not in _VERSION | _VALIDITY)
     with warehouse.change() as draft:
-        draft.create_if_absent(PRICE_HISTORY)
-        starts = draft.read(PRICE_HISTORY).withColumnRenamed("from_batch", "batch_no")
-        known = products.unionByName(starts, allowMissingColumns=True)
-        draft.replace(PRICE_HISTORY, price_history(known))
+        draft.create_if_absent(history)
+        starts = draft.read(history).withColumnRenamed("from_batch", "batch_no")
+        draft.replace(history, versions(union_all([cleaned, starts]), code, attributes))

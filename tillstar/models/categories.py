@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import optional, upper_trimmed
-from tillstar.operators.cleansing import require_fields
-from tillstar.operators.grouping import first_per_key
+from tillstar.operators.cleansing import add_defaults, require_fields
+from tillstar.operators.grouping import first_per_key, union_all
 from tillstar.operators.joins import lookup, new_rows
 from tillstar.plans.dimensions import current_members
+from tillstar.sources.scratch import materialize, materialize_measured
 
 # Each word starts with this many imagined uses, spread as products are, so rare words say little.
 _WORD_PRIOR = 12
@@ -19,29 +20,37 @@ _WORD_PRIOR = 12
 
 def uncategorized(raw_products: DataFrame, known: DataFrame) -> DataFrame:
     """The last described row of each product code that isn't among the cleaned ``known`` rows."""
-    described = require_fields(raw_products, ["product_code", "description"]).withColumns(
-        {"product_code": upper_trimmed("product_code"), "given_category": F.upper(optional("category"))}
+    described = (
+        require_fields(raw_products, ["product_code", "description"])
+        .withColumn("product_code", upper_trimmed("product_code"))
+        .withColumn("given_category", F.upper(optional("category")))
     )
-    latest = current_members(described, "product_code", "given_category", "description", "brand")
-    return new_rows(latest, known, ["product_code"])
+    unknown = new_rows(described, known, ["product_code"])
+    return current_members(unknown, "product_code", "given_category", "description", "brand")
 
 
 def suggest_categories(known: DataFrame, products: DataFrame) -> DataFrame:
     """Add to ``products`` the ``predicted_category`` learned from the cleaned ``known`` rows."""
-    sizes = known.groupBy("category").agg(F.count("*").alias("size"))
-    share = F.col("size") / known.agg(F.count("*")).scalar()
+    sizes, overall = materialize_measured(
+        known.groupBy("category").agg(F.count("*").alias("size")),
+        products=F.sum("size"),
+        largest=F.expr("min_by(category, (-size, category))"),
+        largest_size=F.max("size"),
+    )
     uses = known.select("category", _words()).groupBy("category", "word").count()
+    expected_uses = _WORD_PRIOR * F.col("size") / overall["products"]
     evidence = lookup(uses, sizes, "category", "inner").select(
-        "word", "category", "size", F.log1p(F.col("count") / (_WORD_PRIOR * share)).alias("weight")
+        "word", "category", "size", F.log1p(F.col("count") / expected_uses).alias("weight")
     )
+
+    products = materialize(products)
+    votes = lookup(products.select("product_code", _words()), evidence, "word", "inner")
     # A category that shares no word with a product can win only by being the largest.
-    largest = sizes.orderBy(F.desc("size"), "category").limit(1).select(F.struct("*")).scalar()
-    fallback = products.select("product_code", largest.alias("largest"))
-    votes = lookup(products.select("product_code", _words()), evidence, "word", "inner").unionByName(
-        fallback.selectExpr("product_code", "largest.*", "0D AS weight"), allowMissingColumns=True
-    )
+    largest = {"category": overall["largest"], "size": overall["largest_size"], "weight": 0.0}
+    votes = union_all([votes, add_defaults(products.select("product_code"), largest)])
+    # Rounding keeps the order of summation from deciding a tie.
     doubts = votes.groupBy("product_code", F.col("category").alias("predicted_category")).agg(
-        F.round(-F.log(F.max("size")) - F.sum("weight"), 9).alias("doubt")
+        F.expr("round(-ln(max(size)) - sum(weight), 9) AS doubt")
     )
     best = first_per_key(doubts, ["product_code"], ["doubt"]).drop("doubt")
     return products.join(best, "product_code")

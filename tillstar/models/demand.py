@@ -13,52 +13,53 @@ _SEASON_PRIOR = 1000
 
 
 def forecast_demand(star: Star, year: int) -> DataFrame:
-    """Forecast each month of ``year`` from earlier sales, next to what was sold and a flat baseline.
+    """Forecast each month of ``year`` from earlier sales, next to actual sales and a baseline.
 
     The baseline is a twelfth of the year before. The model learns from whole years, unless the
     history is shorter than one; then it carries the monthly mean forward.
     """
-    sold = star.sales("category", "month_key", "quantity").groupBy("category", "month_key")
-    monthly, measured = materialize_measured(
-        sold.agg(F.sum("quantity").alias("units")), first=F.min("month_key")
+    sold = star.sales_per(["category", "month_key"], F.sum("quantity").alias("units"))
+    # A month's age is the number of years by which it precedes the forecast.
+    dated = sold.withColumns(
+        {"age": year - year_of_month("month_key"), "month": F.col("month_key") % 100}
     )
-    first_year, first_month = divmod(measured["first"] or year * 100 + 1, 100)
-    history_months = max((year - first_year) * 12 - first_month + 1, 1)
-    years = history_months // 12
+    monthly, history = materialize_measured(dated, months=F.expr("max(age * 12 - month + 1)"))
+    months = max(history["months"] or 0, 1)
+    years = months // 12
+    learned = f"age BETWEEN 1 AND {max(years, 1)}"
 
-    age, month = year - year_of_month("month_key"), F.col("month_key") % 100
-    learned = age.between(1, max(years, 1))
-    categories = (
-        monthly.groupBy("category")
-        .agg(
-            F.max(age).alias("oldest"),
-            _units(learned).alias("units"),
-            F.sum(F.when(learned, age * F.col("units")).otherwise(0)).alias("aged_units"),
-            (_units(age == 1) / 12).alias("baseline_units"),
-            F.array(*(_units(learned & (month == m)) for m in MONTHS)).alias("own"),
-            F.array(*(_units((age == 0) & (month == m)) for m in MONTHS)).alias("actual"),
-        )
-        .where("oldest > 0")
-        .select("*", F.posexplode("actual").alias("index", "actual_units"))
+    categories = monthly.groupBy("category").agg(
+        F.max("age").alias("oldest"),
+        _units(learned).alias("units"),
+        F.expr(f"sum(if({learned}, age * units, 0)) AS aged_units"),
+        (_units("age = 1") / 12).alias("baseline_units"),
+        _units_by_month(learned).alias("own_months"),
+        _units_by_month("age = 0").alias("actual_months"),
+    )
+    rows = categories.where("oldest > 0").select(
+        "*", F.posexplode("actual_months").alias("index", "actual_units")
     )
-
-    index, forecast = F.col("index"), F.col("units") / history_months
     if years:
-        shares = F.array(*((_units(learned & (month == m)) + 1) / (_units(learned) + 12) for m in MONTHS))
-        borrowed = _SEASON_PRIOR * monthly.agg(shares).scalar()[index]
-        season = (F.col("own")[index] + borrowed) / (F.col("units") + _SEASON_PRIOR)
-        forecast = F.greatest(_trend(years), F.lit(0.0)) * season
-    return categories.select(
+        all_months = monthly.agg(_units_by_month(learned)).scalar()
+        forecast = F.greatest(_trend(years), F.lit(0.0)) * _season()
+        rows = rows.withColumn("all_months", all_months)
+    else:
+        forecast = F.col("units") / months
+    return rows.select(
         "category",
-        month_label(index + year * 100 + 1).alias("sale_month"),
+        month_label(F.col("index") + year * 100 + 1).alias("sale_month"),
         "actual_units",
         "baseline_units",
         forecast.alias("forecast_units"),
     )
 
 
-def _units(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("units")).otherwise(0))
+def _units(condition: str) -> Column:
+    return F.expr(f"sum(if({condition}, units, 0))")
+
+
+def _units_by_month(condition: str) -> Column:
+    return F.array(*(_units(f"{condition} AND month = {month}") for month in MONTHS))
 
 
 def _trend(years: int) -> Column:
@@ -68,3 +69,9 @@ def _trend(years: int) -> Column:
         return mean_units
     slope = (F.col("aged_units") - mean_age * F.col("units")) / ((years**3 - years) / 12)
     return mean_units - slope * mean_age
+
+
+def _season() -> Column:
+    """The month's share of a category's year, drawn towards its share of all sales."""
+    overall = "(all_months[index] + 1) / aggregate(all_months, 12L, (sum, month) -> sum + month)"
+    return F.expr(f"(own_months[index] + {_SEASON_PRIOR} * {overall}) / (units + {_SEASON_PRIOR})")

@@ -1,6 +1,7 @@
 """Constraints as queries. Parquet enforces none, so loads run these before they publish."""
 
 from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -34,7 +35,14 @@ class KeyColumns(NamedTuple):
 
     rows: DataFrame
     defines: Sequence[str]
-    cites: Mapping[str, str] | None = None
+    cites: Mapping[str, str] = MappingProxyType({})
+
+
+def refuse_violations(violations: DataFrame) -> None:
+    """Raise ``ConstraintViolation`` if a frame with one row per broken constraint has any rows."""
+    if broken := sorted(violations.select("constraint_name", "violations").collect()):
+        details = ", ".join(f"{name} ({count})" for name, count in broken)
+        raise ConstraintViolation(f"Broken constraints: {details}")
 
 
 def not_null(column: str) -> RowRule:
@@ -63,12 +71,9 @@ def check_rows(rows: DataFrame, rules: Sequence[RowRule], keep: Sequence[str] =
         f"'{rule.column_name}', '{rule.rule_name}', int({rule.measure}), {rule.is_broken}"
         for rule in rules
     )
-    return (
-        rows.where(" OR ".join(rule.is_broken for rule in rules))
-        .selectExpr(*keep, f"stack({len(rules)}, {outcomes}) AS (column_name, rule_name, measure, hit)")
-        .where("hit")
-        .drop("hit")
-    )
+    stacked = f"stack({len(rules)}, {outcomes}) AS (column_name, rule_name, measure, is_broken)"
+    offenders = rows.where(" OR ".join(rule.is_broken for rule in rules))
+    return offenders.selectExpr(*keep, stacked).where("is_broken").drop("is_broken")
 
 
 def check_references(rows: DataFrame, references: Mapping[str, Reference]) -> DataFrame:
@@ -106,25 +111,26 @@ def check_keys(tables: Sequence[KeyColumns]) -> DataFrame:
     ``missing``. Values travel as bitmaps of 64 neighbours, which each task merges first. So dense
     keys make a small shuffle, and a value that many rows cite costs no more than any other.
     """
+    keys = sorted({key for table in tables for key in (*table.defines, *table.cites.values())})
     bit = "shiftleft(1L, int(value & 63))"
     bitmaps = (
-        union_all(map(_key_values, tables))
+        union_all(_key_values(table, keys) for table in tables)
         .where("value IS NOT NULL")
-        .groupBy("key", F.shiftright("value", 6))
+        .groupBy("key_no", F.shiftright("value", 6))
         .agg(
             F.expr("count_if(defines) AS definitions"),
             F.expr(f"bit_or(if(defines, {bit}, 0)) AS defined"),
             F.expr(f"bit_or(if(defines, 0, {bit})) AS cited"),
         )
     )
-    return bitmaps.groupBy("key").agg(
+    return bitmaps.groupBy(F.get(F.lit(keys), "key_no").alias("key")).agg(
         F.expr("sum(definitions - bit_count(defined)) AS repeated"),
         F.expr("sum(bit_count(cited & ~defined)) AS missing"),
     )
 
 
-def _key_values(table: KeyColumns) -> DataFrame:
-    values = [f"'{key}', bigint({key}), true" for key in table.defines]
-    values += [f"'{key}', bigint({column}), false" for column, key in (table.cites or {}).items()]
+def _key_values(table: KeyColumns, keys: list[str]) -> DataFrame:
+    values = [f"{keys.index(key)}, bigint({key}), true" for key in table.defines]
+    values += [f"{keys.index(key)}, bigint({column}), false" for column, key in table.cites.items()]
     stacked = f"stack({len(values)}, {', '.join(values)})"
-    return table.rows.selectExpr(f"{stacked} AS (key, value, defines)")
+    return table.rows.selectExpr(f"{stacked} AS (key_no, value, defines)")

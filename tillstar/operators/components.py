@@ -12,7 +12,7 @@ from tillstar.sources.scratch import materialize, materialize_measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For a two-column frame of links, each ``node`` and the least node, ``root``, of its component.
+    """For a two-column frame of links, each ``node`` and its component's least node, ``root``.
 
     The roots themselves get no row.
     """

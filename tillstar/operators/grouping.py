@@ -46,7 +46,7 @@ def table_counts(tables: Mapping[str, DataFrame], count: str = "row_count") -> D
     spark = next(iter(tables.values())).sparkSession
     names = ", ".join(f"'{name}'" for name in tables)
     zeros = spark.sql(f"SELECT explode(array({names})) AS table_name, 0 AS rows")
-    ones = (rows.selectExpr(f"'{name}' AS table_name", "1 AS rows") for name, rows in tables.items())
+    ones = (tables[name].selectExpr(f"'{name}' AS table_name", "1 AS rows") for name in tables)
     return union_all([zeros, *ones]).groupBy("table_name").agg(F.sum("rows").alias(count))
 
 

@@ -1,91 +1,116 @@
-"""Exact frequent item sets, grown one item at a time with joins. No basket is ever collected.
+"""Exact frequent item sets, grown one item at a time.
 
-Three things keep the work near the size of the result instead of the square of a basket:
+These keep the work near the size of the result instead of a power of the basket size:
 
 * Only frequent sets are extended, and only by items that are frequent with the same prefix.
-* Items are ordered rarest first, so a best seller ends sets and doesn't start them.
-* An item is *held back* from pairing in its ``min_baskets - 1`` largest baskets. Two items that
-  share ``min_baskets`` baskets still meet in the smallest of them, and the baskets that either was
-  held back from are then looked up for that pair alone. The largest baskets thus pair nothing.
+* Items are numbered rarest first, so a best seller ends sets and doesn't start them.
+* A large basket is cut into slices, so no row and no task holds all of it.
+* The very largest baskets, fewer than ``min_baskets``, are *set aside* and never expanded. Every
+  frequent set also occurs in another basket, and each item has one bit per basket set aside, so
+  the number of those that contain a set is read off its items.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.grouping import union_all
-from tillstar.operators.joins import lookup, sliced_join
-from tillstar.operators.ordering import top_rows_per_key
+from tillstar.operators.joins import lookup, spread
+from tillstar.operators.ordering import assign_keys
+from tillstar.session import measuring
 from tillstar.sources.scratch import materialize, materialize_measured
 
-# Up to this many frequent items, pairing within a basket is cheaper than holding items back.
-SMALL_BASKET = 64
-
-_SET = ["prefix", "item"]
-_SIBLINGS = ["basket", "prefix"]
+SLICE_ITEMS = 256
+_MAX_SET_ASIDE = 16
 
 
 def frequent_sets(
-    contents: DataFrame, min_baskets: int, max_size: int, small_basket: int = SMALL_BASKET
+    contents: DataFrame, min_baskets: int, max_size: int, slice_items: int = SLICE_ITEMS
 ) -> DataFrame:
     """The sets of 2 to ``max_size`` items that at least ``min_baskets`` baskets contain.
 
-    ``contents`` holds each ``basket`` and ``code`` once, and is read more than once. The result has
-    ``baskets`` and the array ``items``, each a struct of its own ``baskets`` and its ``code``.
+    ``contents`` has an item's ``code``, and its other columns identify the basket. The result has
+    the array ``members``, each a struct of a ``code`` and its own ``baskets``, in code order; the
+    set's ``baskets``; and the number of ``all_baskets``. It doesn't depend on ``slice_items``.
+    """
+    basket = [column for column in contents.columns if column != "code"]
+    set_aside = min(min_baskets - 1, _MAX_SET_ASIDE)
+    contents, all_baskets = _mark_large(materialize(contents.distinct()), basket, slice_items)
+    items = _number_items(contents, min_baskets, set_aside)
+
+    expanded = contents.where(f"size_rank IS NULL OR size_rank > {set_aside}")
+    slices = _gather(lookup(expanded, items, "code", "inner"), [*basket, "size_rank"], "item")
+    # The slices of a large basket share its rank as their id. Any other basket is a single row.
+    basket_id = F.coalesce(-F.col("size_rank"), F.monotonically_increasing_id())
+    slices = slices.select(basket_id.alias("basket_id"), "slices", "slice", "items")
+
+    levels, places = [], [f"item{place}" for place in range(max_size)]
+    for size in range(2, max_size + 1):
+        members = places[:size]
+        occurrences = _pair_up(materialize(slices), members)
+        among_set_aside = f"bit_count({' & '.join(members)} & {2**set_aside - 1})"
+        counted = occurrences.groupBy(*members).agg(F.expr(f"count(*) + {among_set_aside} baskets"))
+        levels.append(materialize(counted.where(f"baskets >= {min_baskets}")))
+        survivors = lookup(occurrences, levels[-1], members, "left_semi")
+        slices = _gather(survivors, ["basket_id", *members[:-1]], members[-1])
+    named = _with_codes(union_all(levels), items, places)
+    return named.withColumn("all_baskets", F.lit(all_baskets))
+
+
+def _mark_large(contents: DataFrame, basket: list[str], slice_items: int) -> tuple[DataFrame, int]:
+    """Add a basket's number of ``slices`` and, if it has several, its ``size_rank``.
+
+    Also return the number of baskets.
     """
-    supports = contents.groupBy("code").agg(F.count("*").alias("baskets"))
-    frequent = lookup(contents, supports.where(F.col("baskets") >= min_baskets), "code", "inner")
-    items = frequent.select("basket", F.struct("baskets", "code").alias("item"))
-    singles = _with_siblings(items.withColumn("prefix", F.array_repeat("item", 0)))
-    singles, measured = materialize_measured(singles, largest=F.max("siblings"))
-    if (measured["largest"] or 0) > small_basket:
-        occurrences = _pairs_holding_back(singles, min_baskets - 1, small_basket)
+    sizes, baskets = measuring(contents.groupBy(*basket).count(), {})
+    large, measured = materialize_measured(sizes.where(f"count > {slice_items}"))
+    if measured["rows"]:
+        ranked = assign_keys(large, "size_rank", order_by=[F.desc("count"), *basket])
+        marks = ["size_rank", f"coalesce(ceil(count / {slice_items}), 1) AS slices"]
+        marked = lookup(contents, ranked, basket).selectExpr(*contents.columns, *marks)
     else:
-        occurrences = _extend(singles)
-
-    levels = [_frequent(occurrences, min_baskets)]
-    for _ in range(2, max_size):
-        levels[-1] = materialize(levels[-1])
-        survivors = lookup(occurrences, levels[-1].select(*_SET), _SET, "inner")
-        occurrences = _extend(materialize(_with_siblings(survivors)))
-        levels.append(_frequent(occurrences, min_baskets))
-    return union_all(levels).select(F.array_append("prefix", F.col("item")).alias("items"), "baskets")
-
-
-def _frequent(occurrences: DataFrame, min_baskets: int) -> DataFrame:
-    counted = occurrences.groupBy(*_SET).agg(F.count("*").alias("baskets"))
-    return counted.where(F.col("baskets") >= min_baskets)
+        marked = contents.selectExpr("*", "bigint(NULL) AS size_rank", "1L AS slices")
+    return marked, baskets.get["rows"]
 
 
-def _with_siblings(occurrences: DataFrame) -> DataFrame:
-    """The occurrences that share their basket and prefix with another, and how many do."""
-    sizes = occurrences.groupBy(*_SIBLINGS).agg(F.count("*").alias("siblings"))
-    return lookup(occurrences, sizes.where("siblings > 1"), _SIBLINGS, "inner")
-
-
-def _extend(occurrences: DataFrame) -> DataFrame:
-    """Two sets in a basket that differ only in their last item make a set one item larger."""
-    later = occurrences.withColumnRenamed("item", "next")
+def _number_items(contents: DataFrame, min_baskets: int, set_aside: int) -> DataFrame:
+    """Each frequent ``code``, its ``support``, and as ``item`` its rank followed by its bits."""
+    bit = f"if(size_rank <= {set_aside}, shiftleft(1, int(size_rank) - 1), 0)"
+    supports = contents.groupBy("code").agg(
+        F.expr("count(*) AS support"), F.expr(f"bit_or({bit}) AS bits")
+    )
+    frequent = supports.where(f"support >= {min_baskets}")
+    ranked = assign_keys(frequent, "rank", order_by=["support", "code"])
+    item = f"shiftleft(rank, {set_aside}) | bits AS item"
+    return materialize(ranked.selectExpr("code", "support", item))
+
+
+def _gather(rows: DataFrame, group: list[str], item: str) -> DataFrame:
+    """Each group's ``items``, one row per ``slice``. A lone item has nothing to pair with."""
+    dealt = rows.groupBy(*group, "slices", F.pmod(F.xxhash64(item), "slices").alias("slice"))
+    return dealt.agg(F.collect_list(item).alias("items")).where("slices > 1 OR size(items) > 1")
+
+
+def _pair_up(slices: DataFrame, members: list[str]) -> DataFrame:
+    """Two frequent sets of a basket that differ only in their last item make a larger one."""
+    *prefix, first, second = members
+    group = ["basket_id", "slices", *prefix]
+    whole = slices.where("slices = 1").selectExpr(*group, "items", "items AS others")
+    # Each pair of a basket's slices meets under a key of its own.
+    cut = slices.where("slices > 1").selectExpr("*", "explode(sequence(0, slices - 1)) AS partner")
+    partners = cut.selectExpr(*group, "slice AS partner", "partner AS slice", "items AS others")
+    meeting = [*group, "slice", "partner"]
+    crossed = spread(cut, *meeting).join(partners.hint("merge"), meeting).select(*whole.columns)
     return (
-        sliced_join(occurrences, later, _SIBLINGS, "siblings")
-        .where("item < next")
-        .selectExpr("basket", "concat(prefix, array(item)) AS prefix", "next AS item")
+        whole.union(crossed)
+        .selectExpr(*group, f"explode(items) AS {first}", "others")
+        .selectExpr(*group, first, f"explode(others) AS {second}")
+        .where(f"{first} < {second}")
     )
 
 
-def _pairs_holding_back(singles: DataFrame, spare: int, small_basket: int) -> DataFrame:
-    """All occurrences of the pairs that meet in a basket from which neither item is held back."""
-    place = ["basket", "item"]
-    large = singles.where(F.col("siblings") > small_basket)
-    largest_first = [F.desc("siblings"), F.desc("basket")]
-    held = materialize(top_rows_per_key(large, ["item"], largest_first, spare).select(*place))
-    free = materialize(singles.join(held, place, "left_anti"))
-    met = _extend(free)
-    pairs = materialize(met.selectExpr("prefix[0] AS first", "item AS second").distinct())
-
-    def held_back(one: str, other: str, among: DataFrame) -> DataFrame:
-        spots = lookup(pairs, held.withColumnRenamed("item", one), one, "inner")
-        present = among.selectExpr("basket", f"item AS {other}")
-        found = lookup(spots, present, ["basket", other], "inner")
-        return found.selectExpr("basket", "array(first) AS prefix", "second AS item")
-
-    return union_all([met, held_back("first", "second", singles), held_back("second", "first", free)])
+def _with_codes(sets: DataFrame, items: DataFrame, places: list[str]) -> DataFrame:
+    for place in places:
+        named = items.selectExpr(f"item AS {place}", f"(code, support AS baskets) AS {place}_is")
+        sets = lookup(sets, named, place)
+    members = F.array_compact(F.array(*(f"{place}_is" for place in places)))
+    return sets.select(F.sort_array(members).alias("members"), "baskets")

@@ -120,7 +120,9 @@ def _with_carry(blocks: DataFrame, keys: Sequence[str], totals: Mapping[str, Col
     per_block = blocks.groupBy(*group, "_block").agg(
         *(F.sum(value).alias(name) for name, value in totals.items())
     )
-    earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    # The window holds one row per block.
+    in_order = Window.partitionBy(*group).orderBy("_block")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     carry = F.struct(*(F.sum(name).over(earlier).alias(name) for name in totals))
     carries = per_block.select(
         *group, "_block", F.when(F.count("_block").over(earlier) > 0, carry).alias("_carry")

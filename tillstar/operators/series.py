@@ -1,4 +1,4 @@
-"""Daily series without gaps, and rows counted under several groupings at once."""
+"""Daily series without gaps, version histories, and rows counted under several groupings."""
 
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.operators.grouping import last_per_key
+
 
 def fill_days(
     daily: DataFrame, keys: Sequence[str], day: str, until: date | None = None
@@ -27,6 +29,26 @@ def fill_days(
     return spread.select(*keys, F.col("_day").alias(day), *measures)
 
 
+def versions(cleaned: DataFrame, code: str, attributes: Sequence[str]) -> DataFrame:
+    """One row per change of a member's attributes, valid ``from_batch`` until ``to_batch``.
+
+    Each batch counts with its last row. A return to earlier values is a new version.
+    """
+    tracked = cleaned.select(code, "batch_no", "row_no", *attributes)
+    per_batch = last_per_key(tracked, [code, "batch_no"], ["row_no"])
+    # A window holds one row per batch.
+    in_order = Window.partitionBy(code).orderBy("batch_no")
+    values = F.struct(*attributes)
+    compared = per_batch.withColumn("same", values.eqNullSafe(F.lag(values).over(in_order)))
+    return compared.where("NOT same").select(
+        code,
+        F.row_number().over(in_order).alias("version_no"),
+        *attributes,
+        F.col("batch_no").alias("from_batch"),
+        F.lead("batch_no").over(in_order).alias("to_batch"),
+    )
+
+
 def under_each(levels: Mapping[str, Column | str], level: str, label: str) -> Column:
     """A generator that repeats a row per level, with the level's name and the row's label in it."""
     cells = (cell for name, value in levels.items() for cell in (F.lit(name), value))

@@ -73,7 +73,8 @@ def _near_texts(texts: DataFrame, max_edits: int, crowd: int) -> DataFrame:
     return (
         union_all(candidates)
         .where("length(text) > length(other) OR text > other")
-        .select(*texts.columns, "other", F.levenshtein("text", "other", max_edits).alias("distance"))
+        .select(*texts.columns, "other")
+        .withColumn("distance", F.levenshtein("text", "other", max_edits))
         .where("distance > 0")
         .distinct()
     )

@@ -154,12 +154,12 @@ def derive_carriers(raw_deliveries: DataFrame, first_batch_wins: bool = False) -
     # Carriers are few, so the deliveries are reduced to their spellings before any text is read.
     spellings = max_per_key(raw_deliveries, ["carrier_code", "carrier_name", "batch_no"], "row_no")
     mentions = cast_columns(spellings, {"carrier_code": parse_int, "carrier_name": upper_trimmed})
-    name = "max_by(carrier_name, (~batch_no, carrier_name))" if first_batch_wins else "max(carrier_name)"
+    precedence = "(-bigint(batch_no), carrier_name)" if first_batch_wins else "carrier_name"
     carriers = (
         mentions.where("carrier_code IS NOT NULL AND carrier_name IS NOT NULL")
         .groupBy(F.expr("carrier_code AS carrier_no"))
         .agg(
-            F.expr(f"{name} AS carrier_name"),
+            F.expr(f"max_by(carrier_name, {precedence}) AS carrier_name"),
             F.expr("min(batch_no) AS batch_no"),
             F.expr("min_by(row_no, (batch_no, row_no)) AS row_no"),
         )
@@ -219,9 +219,9 @@ def invalid_deliveries(raw: DataFrame) -> DataFrame:
 
 def invalid_carriers(raw_deliveries: DataFrame) -> DataFrame:
     """The delivery reports that give no carrier, for want of an integer code or a name."""
-    usable = Rule(F.isnotnull("carrier_name") & F.isnotnull(parse_int("carrier_code")), INVALID_DATA)
-    source = F.lit(CARRIER_SOURCE)
-    return _rejects(raw_deliveries, DELIVERIES, usable, source=source, record=CARRIER_RECORD)
+    usable = F.isnotnull("carrier_name") & F.isnotnull(parse_int("carrier_code"))
+    rule, source = Rule(usable, INVALID_DATA), F.lit(CARRIER_SOURCE)
+    return _rejects(raw_deliveries, DELIVERIES, rule, source=source, record=CARRIER_RECORD)
 
 
 @dataclass(frozen=True, eq=False)

@@ -11,11 +11,20 @@ _SQL = resources.files(__name__) / "sql"
 
 
 def queries_with_sql() -> list[str]:
+    """The names of the queries that have ``expected_sql``."""
     names = (path.name.removesuffix(".sql") for path in _SQL.iterdir())
     return sorted(name for name in names if not name.startswith("_"))
 
 
 def expected_sql(name: str) -> str:
-    """DuckDB SQL for a query's result, over views named like the extracts."""
-    terms, body = ((_SQL / f"{part}.sql").read_text(encoding="utf-8") for part in ("_terms", name))
-    return f"WITH\n{terms}SELECT * FROM (\n{body})"
+    """DuckDB SQL for a query's result. Generated keys, whose order is open, are left out."""
+    return with_terms(_read_sql(name))
+
+
+def with_terms(sql: str) -> str:
+    """A statement that may use terms such as ``star_sales``, over views named like the extracts."""
+    return f"WITH\n{_read_sql('_terms')}SELECT * FROM (\n{sql})"
+
+
+def _read_sql(name: str) -> str:
+    return (_SQL / f"{name}.sql").read_text(encoding="utf-8")

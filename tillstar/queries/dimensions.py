@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstar.jobs.loading import cleaned_from, extend_calendar, upsert_dimension
 from tillstar.jobs.runs import record_run
-from tillstar.jobs.summaries import PRICE_HISTORY, extend_price_history
+from tillstar.jobs.summaries import ADDRESS_HISTORY, PRICE_HISTORY, extend_history
 from tillstar.operators.calendar import calendar_coverage
 from tillstar.operators.joins import UNKNOWN_MEMBER
 from tillstar.plans import dimensions
@@ -76,10 +76,18 @@ def customer_attribute_changes(spark: SparkSession, folder: str) -> DataFrame:
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """The versions of each product's prices, which the overwriting upsert doesn't keep."""
     warehouse = trial_warehouse(spark)
-    extend_price_history(warehouse, clean_products(read_extract(spark, folder, PRODUCTS)))
+    extend_history(warehouse, PRICE_HISTORY, clean_products(read_extract(spark, folder, PRODUCTS)))
     return warehouse.read(PRICE_HISTORY)
 
 
+def customer_address_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The versions of each customer's address, which show where earlier parcels were sent."""
+    warehouse = trial_warehouse(spark)
+    customers = clean_customers(read_extract(spark, folder, CUSTOMERS))
+    extend_history(warehouse, ADDRESS_HISTORY, customers)
+    return warehouse.read(ADDRESS_HISTORY)
+
+
 def _loaded_twice(
     spark: SparkSession, folder: str, dimension: Dimension, shown: Sequence[str] = ()
 ) -> DataFrame:

@@ -48,9 +48,9 @@ def union_sales_files(spark: SparkSession, folder: str) -> DataFrame:
     records, restored = read_archive(spark, folder), new_folder(spark, "drops")
     is_sales = F.col("feed_name").isin(SALES.file_name, SALES_ADD.file_name)
     restore_files(records.where(is_sales), restored)
-    origin = restored_origin()
-    read = read_feeds(spark, {SALES: [restored]}, skip_broken=True, numbered_per=[origin["drop_no"]])
-    numbered = read[SALES].withColumns(origin | {"source_seq": F.col("position")})
+    entries, origin = {SALES: [restored]}, restored_origin()
+    rows = read_feeds(spark, entries, skip_broken=True, numbered_per=[origin["drop_no"]])[SALES]
+    numbered = rows.withColumns(origin | {"source_seq": F.col("position")})
     return clean_sales(numbered, keep=["drop_no", "feed_name"]).select(
         "drop_no", "source_seq", "feed_name", "sale_date", *SALES.required, "quantity", "unit_price"
     )

@@ -6,11 +6,12 @@ from tillstar.jobs.cleansing import cleanse, one_row_per_member
 from tillstar.jobs.setup import report_readiness
 from tillstar.operators.calendar import date_spine
 from tillstar.operators.grouping import batch_numbers
-from tillstar.plans.cleansers import FEED_CLEANSERS
+from tillstar.plans.cleansers import FEED_CLEANSERS, clean_deliveries
 from tillstar.plans.constraints import key_violations, rule_violations
-from tillstar.reports import quality
+from tillstar.plans.star import FeedStar
+from tillstar.reports import quality, reprocessing
 from tillstar.sources.archive import read_reject_history, read_run_history
-from tillstar.sources.feeds import FEEDS, SALES, Feeds, read_extract
+from tillstar.sources.feeds import DELIVERIES, FEEDS, SALES, Feeds, read_extract
 from tillstar.sources.tables import DIM_DATE
 
 
@@ -62,3 +63,16 @@ def unknown_sale_codes(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_link_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The deliveries that would attach to the wrong sale if linked by the generated sale key."""
     return quality.delivery_link_audit(Feeds.from_extracts(spark, folder))
+
+
+def preview_reprocess(spark: SparkSession, folder: str) -> DataFrame:
+    """The days of the base load that reprocessing the later sales would replace, and with what."""
+    feeds = Feeds.from_extracts(spark, folder)
+    batch = feeds.with_rows(SALES, feeds.later()[SALES])
+    return reprocessing.days_at_risk(FeedStar(feeds.base()), FeedStar(batch))
+
+
+def stale_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The deliveries that the star holds with an older status or date than was last reported."""
+    star = FeedStar.from_extracts(spark, folder)
+    return reprocessing.stale_deliveries(star, clean_deliveries(star.feeds[DELIVERIES]))

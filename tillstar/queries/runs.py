@@ -182,13 +182,14 @@ def abort_batch_on_violations(spark: SparkSession, folder: str) -> DataFrame:
     )
     runs = warehouse.read(tables.RUN_LOG).join(counts, "batch_no", "left").fillna(0)
     # The window holds one row per run.
+    so_far = Window.partitionBy("process_name").orderBy("run_id")
     published = F.max(F.when(F.col("run_state") == tables.COMPLETED, F.col("batch_no")))
     return runs.select(
         "batch_no",
         "key_violations",
         "rule_violations",
         "run_state",
-        published.over(Window.partitionBy("process_name").orderBy("run_id")).alias("published_batch"),
+        published.over(so_far).alias("published_batch"),
         "clean_sales",
         "clean_deliveries",
     )

@@ -89,7 +89,8 @@ def sales_fulfilment(star: Star) -> DataFrame:
 def control_totals(star: StoredStar, *keys: str) -> DataFrame:
     """Figures to verify a load by: per sale month and ``keys``, the sales and their deliveries."""
     group = ["month_key", *keys]
-    sold = star.sales_per(group, *sales_totals(), F.expr("count(DISTINCT customer_id) AS customers"))
+    customers = F.count_distinct("customer_id").alias("customers")
+    sold = star.sales_per(group, *sales_totals(), customers)
     parcels = star.deliveries(*group, "delivery_date").groupBy(*group)
     shipped = parcels.agg(
         F.count("*").alias("deliveries"), F.count("delivery_date").alias("delivered")

@@ -28,7 +28,7 @@ def buyer_sketches(sales: DataFrame, *keys: str) -> DataFrame:
 
 
 def distinct_buyers(sketches: DataFrame) -> DataFrame:
-    """Estimated distinct customers per month, per year and overall, from ``buyer_sketches`` alone."""
+    """Estimated distinct customers per month, year and overall, from ``buyer_sketches`` alone."""
     periods = {
         "month": month_label("month_key"),
         "year": F.lpad(year_of_month("month_key"), 4, "0"),

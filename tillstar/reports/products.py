@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_label
 from tillstar.functions.money import MONEY_TOTAL, sales_totals, total
-from tillstar.operators.grouping import last_per_key, union_all
+from tillstar.operators.grouping import union_all
 from tillstar.operators.itemsets import frequent_sets
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import MEDIAN, exact_quantiles, running_totals, top_rows_per_key
-from tillstar.plans.cleansers import PRICES
 from tillstar.plans.star import Star
 from tillstar.sources.scratch import materialize
 
@@ -45,23 +44,6 @@ def abc_classes(sales: DataFrame) -> DataFrame:
     return ranked.withColumn("abc_class", F.coalesce(*classes, F.lit(LAST_CLASS)))
 
 
-def price_history(products: DataFrame) -> DataFrame:
-    """From cleaned product rows, one version per change of price, valid over a range of batches."""
-    priced = products.select("product_code", "batch_no", "row_no", *PRICES)
-    per_batch = last_per_key(priced, ["product_code", "batch_no"], ["row_no"])
-    # A window holds one row per batch.
-    in_order = Window.partitionBy("product_code").orderBy("batch_no")
-    prices = F.struct(*PRICES)
-    changes = per_batch.withColumn("same", prices.eqNullSafe(F.lag(prices).over(in_order)))
-    return changes.where("NOT same").select(
-        "product_code",
-        F.row_number().over(in_order).alias("version_no"),
-        *PRICES,
-        F.col("batch_no").alias("from_batch"),
-        F.lead("batch_no").over(in_order).alias("to_batch"),
-    )
-
-
 def margin_at_time_of_sale(star: Star, products: DataFrame) -> DataFrame:
     """Per month and brand, the margin at the cost known when each sale arrived and at today's.
 
@@ -130,36 +112,23 @@ def price_sensitivity(star: Star) -> DataFrame:
 
 def pair_affinity(star: Star, min_baskets: int = 5) -> DataFrame:
     """The pairs of products that share ``min_baskets`` baskets, with confidence and lift."""
-    contents = _basket_contents(star)
-    all_baskets = contents.agg(F.count_distinct("basket")).scalar()
-    pairs = frequent_sets(contents, min_baskets, max_size=2).selectExpr(
+    pairs = frequent_sets(_basket_contents(star), min_baskets, max_size=2)
+    return pairs.selectExpr(
+        "members[0].code AS product_a",
+        "members[1].code AS product_b",
         "baskets",
-        "if(items[0].code < items[1].code, items[0], items[1]) AS a",
-        "if(items[0].code < items[1].code, items[1], items[0]) AS b",
-    )
-    confidence = F.col("baskets") / F.col("a.baskets")
-    return pairs.select(
-        F.col("a.code").alias("product_a"),
-        F.col("b.code").alias("product_b"),
-        "baskets",
-        confidence.alias("confidence"),
-        (confidence / (F.col("b.baskets") / all_baskets)).alias("lift"),
+        "baskets / members[0].baskets AS confidence",
+        "baskets / members[0].baskets / (members[1].baskets / all_baskets) AS lift",
     )
 
 
 def frequent_bundles(star: Star, min_baskets: int = 5, max_size: int = 4) -> DataFrame:
     """The sets of up to ``max_size`` products that at least ``min_baskets`` baskets contain."""
-    return frequent_sets(_basket_contents(star), min_baskets, max_size).select(
-        F.sort_array("items.code").alias("product_codes"),
-        F.size("items").alias("set_size"),
-        "baskets",
-    )
+    sets = frequent_sets(_basket_contents(star), min_baskets, max_size)
+    return sets.selectExpr("members.code AS product_codes", "size(members) AS set_size", "baskets")
 
 
 def _basket_contents(star: Star) -> DataFrame:
     """A basket is what one customer buys in one store on one day."""
-    basket = ["customer_code", "store_code", "sale_date"]
-    lines = star.sales(*basket, "product_code").distinct()
-    return materialize(
-        lines.select(F.struct(*basket).alias("basket"), F.col("product_code").alias("code"))
-    )
+    lines = star.sales("customer_code", "store_code", "sale_date", "product_code")
+    return lines.withColumnRenamed("product_code", "code")

@@ -33,7 +33,7 @@ def build_session(
 
 
 def measuring(rows: DataFrame, metrics: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
-    """The same rows, and where their count ``rows`` and ``metrics`` appear once they are written."""
+    """The same rows, and where their count ``rows`` and ``metrics`` appear after an action."""
     observation = Observation()
     aggregates = [metric.alias(name) for name, metric in metrics.items()]
     return rows.observe(observation, F.expr("count(*) AS rows"), *aggregates), observation

@@ -7,7 +7,13 @@ record is the header, and its other non-empty records are data records.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.csv_text import header_names, is_well_quoted, join_fields, split_fields
+from tillstar.functions.csv_text import (
+    header_names,
+    is_well_quoted,
+    join_fields,
+    split_fields,
+    written_fields,
+)
 from tillstar.functions.text import list_for
 from tillstar.operators.grouping import first_per_key, union_all
 from tillstar.operators.joins import lookup
@@ -42,7 +48,7 @@ def check_headers(records: DataFrame) -> DataFrame:
     """Per file, how its header compares with its feed's, and how many records don't fit it."""
     headers = _headers(records)
     widths = _data_records(records, headers).select(
-        *FILE, (F.size(split_fields(F.col("record_text"))) - F.size("names")).alias("surplus")
+        *FILE, (F.size(written_fields("record_text")) - F.size("names")).alias("surplus")
     )
     counts = {
         "data_records": F.count("*"),
@@ -78,7 +84,7 @@ def restore_files(records: DataFrame, folder: str, lines_per_part: int = 250_000
     )
     parts = records.select(*FILE, part).distinct()
     openings = parts.join(headers, list(FILE)).select(
-        *FILE, "part", join_fields(F.col("names")).alias("text")
+        *FILE, "part", join_fields("names").alias("text")
     )
     # Headers have no line number here, which sorts them first.
     lines = union_all([data, openings]).repartition(*FILE, "part")
@@ -103,7 +109,7 @@ def _read_log(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
 def _headers(records: DataFrame) -> DataFrame:
     first = first_per_key(records, FILE, ["line_no", "record_id"])
-    names = header_names(F.col("record_text")).alias("names")
+    names = header_names("record_text").alias("names")
     return materialize(first.select(*FILE, F.col("record_id").alias("header_id"), names))
 
 

@@ -2,6 +2,7 @@
 
 A *drop* is one hand-over of files: a folder with an entry per feed, named ``Ventas.csv``,
 ``Ventas`` or ``feed_name=Ventas``. An entry is a file or a folder of files, each with a header.
+Files in sibling folders named ``part=0``, ``part=1`` and so on are the parts of one long file.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -9,16 +10,18 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.csv_text import header_names, split_fields
+from tillstar.functions.csv_text import header_names, unquote, written_fields
 from tillstar.functions.parsing import parse_int
 from tillstar.functions.text import list_for, natural_order
 from tillstar.operators.cleansing import coerce_dates
 from tillstar.operators.joins import lookup
 from tillstar.sources import files
 from tillstar.sources.csv_records import BrokenFile, read_records
-from tillstar.sources.feeds import CSV_FEEDS, Feed
+from tillstar.sources.feeds import CSV_FEEDS, SALES, SALES_ADD, Feed
 from tillstar.sources.scratch import materialize_measured
 
+_PART_SUFFIX = r"/part=-?\d+/[^/]+$"
+
 
 def find_feeds(spark: SparkSession, drop: str) -> dict[Feed, list[str]]:
     """The entries of each feed that a drop has. Any other entry is ignored."""
@@ -45,7 +48,8 @@ def read_feeds(
     Files may order their columns differently and have others. The fields that a short record lacks
     are null, and so are ``batch_no`` and the feed's position column unless the file has them.
     ``record_no`` counts the records of each ``source_file``. ``position`` counts on through all of
-    a feed's files in path order, or through those that agree in ``numbered_per``.
+    a feed's files in path order, or through those that agree in ``numbered_per``. Additional sales
+    continue after base sales.
 
     All headers are checked before this returns. One that lacks a field raises ``BrokenFile``, or
     with ``skip_broken`` has its file left out.
@@ -56,10 +60,8 @@ def read_feeds(
     headers = _read_headers(records, entries)
     if skip_broken:
         headers = headers.where("complaint IS NULL")
-    # A window holds one row per file.
-    in_order = Window.partitionBy("source", *numbered_per).orderBy(natural_order("source_file"))
     layouts, measured = materialize_measured(
-        headers.withColumn("before", F.sum("records").over(in_order) - F.col("records")),
+        _with_offsets(headers, numbered_per),
         sources=F.collect_set("source"),
         broken=F.count("complaint"),
         complaint=F.min("complaint"),
@@ -71,7 +73,7 @@ def read_feeds(
             raise BrokenFile(f"{', '.join(paths)} has no header")
 
     data = lookup(records.where("record_no > 0"), layouts.drop("source"), "source_file", "inner")
-    fields = data.withColumn("fields", split_fields(F.col("text")))
+    fields = data.withColumn("fields", written_fields("text"))
     return {feed: _pick_fields(fields, feed) for feed in entries}
 
 
@@ -128,7 +130,7 @@ def _read_headers(records: DataFrame, feeds: Collection[Feed]) -> DataFrame:
     places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int"))
     return (
         records.where("record_no = 0")
-        .withColumn("names", header_names(F.col("text")))
+        .withColumn("names", header_names("text"))
         .select(
             "source",
             "source_file",
@@ -139,10 +141,29 @@ def _read_headers(records: DataFrame, feeds: Collection[Feed]) -> DataFrame:
     )
 
 
+def _with_offsets(headers: DataFrame, numbered_per: Sequence[Column]) -> DataFrame:
+    """Add the records ``before`` each file in its feed, and those in its ``earlier_parts``."""
+
+    def records_before(*group: Column) -> Column:
+        # A window holds one row per file.
+        in_order = Window.partitionBy(*group).orderBy("source", natural_order("source_file"))
+        return F.sum("records").over(in_order) - F.col("records")
+
+    feed = F.when(F.col("source") == SALES_ADD.name, SALES.name).otherwise(F.col("source"))
+    whole_file = F.regexp_replace("source_file", _PART_SUFFIX, "")
+    return headers.withColumn("feed", feed).withColumns(
+        {
+            "before": records_before(F.col("feed"), *numbered_per),
+            "earlier_parts": records_before(F.col("feed"), *numbered_per, whole_file),
+        }
+    )
+
+
 def _pick_fields(records: DataFrame, feed: Feed) -> DataFrame:
     picked = (
-        f"get(fields, places[{index}] - 1) AS {column}"
+        unquote(F.expr(f"get(fields, places[{index}] - 1)")).alias(column)
         for index, column in enumerate(_wanted_headers(feed))
     )
     of_feed = records.where(f"source = '{feed.name}'")
-    return of_feed.selectExpr("source_file", "record_no", "before + record_no AS position", *picked)
+    numbers = ["earlier_parts + record_no AS record_no", "before + record_no AS position"]
+    return of_feed.select("source_file", *map(F.expr, numbers), *picked)

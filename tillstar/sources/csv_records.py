@@ -33,17 +33,18 @@ def read_records(spark: SparkSession, sources: Mapping[str, Sequence[str]]) -> D
     ``record_no``, which is 0 for the header, and the ``text`` without its line end.
     """
     lines, measured = materialize_measured(
-        _read_lines(spark, sources), spans=F.bool_or("open_from_outside")
+        _read_lines(spark, sources),
+        spanning=F.expr("collect_set(if(open_from_outside, source, NULL))"),
     )
     splits = materialize(_line_counts(lines))
     numbered = lookup(lines.where(_has_text()), splits.where("NOT spans"), _SPLIT, "inner")
     records = numbered.withColumn("record_no", F.expr("filled_line + shift")).select(*_RECORD)
-    if measured["spans"]:
-        spanning = lookup(lines, splits.where("spans"), _SPLIT, "left_semi")
+    if measured["spanning"]:
+        suspects = lines.where(F.col("source").isin(measured["spanning"]))
+        spanning = lookup(suspects, splits.where("spans"), _SPLIT, "left_semi")
         records = records.unionByName(materialize(_join_lines(spanning)))
-    text = F.col("text")
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return records.withColumn("text", without_return)
+    without_return = "if(endswith(text, char(13)), left(text, length(text) - 1), text)"
+    return records.withColumn("text", F.expr(without_return))
 
 
 def _read_lines(spark: SparkSession, sources: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -60,7 +61,7 @@ def _read_lines(spark: SparkSession, sources: Mapping[str, Sequence[str]]) -> Da
         {
             "line": F.monotonically_increasing_id(),
             "filled_line": F.when(_has_text(), F.monotonically_increasing_id()),
-            "open_from_outside": ends_inside_quotes(F.col("text")),
+            "open_from_outside": ends_inside_quotes("text"),
         }
     )
 

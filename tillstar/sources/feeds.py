@@ -31,10 +31,12 @@ class Feed:
 
     @property
     def fields(self) -> list[str]:
+        """The field names, in file order."""
         return list(self.headers)
 
     @property
     def extract_schema(self) -> str:
+        """The schema of the feed's Parquet extract."""
         fields = (f"{c} {'bigint' if c == 'sale_ref' else 'string'}" for c in self.headers)
         return ", ".join([f"{self.position} bigint", "batch_no int", *fields])
 
@@ -159,6 +161,7 @@ FEED_ORDER = ("batch_no", "row_no")
 
 
 def is_base() -> Column:
+    """True for the rows of the base extract."""
     return F.col("batch_no") <= BASE_BATCH
 
 
@@ -175,22 +178,28 @@ class Feeds:
 
     @classmethod
     def from_extracts(cls, spark: SparkSession, folder: str) -> "Feeds":
+        """All rows in a folder of Parquet extracts."""
         return cls(lambda feed: read_extract(spark, folder, feed))
 
     def __getitem__(self, feed: Feed) -> DataFrame:
         return self._open(feed)
 
     def where(self, condition: Column) -> "Feeds":
+        """The rows of every feed that meet a condition."""
         return Feeds(lambda feed: self[feed].where(condition))
 
     def base(self) -> "Feeds":
+        """The rows of the base extract."""
         return self.where(is_base())
 
     def later(self) -> "Feeds":
+        """The rows of all later batches."""
         return self.where(~is_base())
 
     def batch(self, batch_no: int | None) -> "Feeds":
+        """The rows of one batch."""
         return self.where(F.col("batch_no") == batch_no)
 
     def with_rows(self, replaced: Feed, rows: DataFrame) -> "Feeds":
+        """The same feeds, but with other rows for one of them."""
         return Feeds(lambda feed: rows if feed is replaced else self[feed])

@@ -29,7 +29,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once and read them back, in ``spark`` if given, else in their own session."""
+    """Compute ``rows`` once and read them back, in ``spark`` or else in their own session."""
     return _write_table(rows, spark or rows.sparkSession, {})[0]
 
 

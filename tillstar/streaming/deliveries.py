@@ -4,6 +4,8 @@ Nothing ever expires here, so the state grows with the whole history. It is ther
 warehouse tables and not in the streaming state store, which also lets a hot key be split.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +14,7 @@ from tillstar.functions.dates import month_key
 from tillstar.functions.parsing import parse_int
 from tillstar.jobs.runs import Counts, Run
 from tillstar.operators.grouping import union_all
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, rows_cited_by
 from tillstar.plans.cleansers import clean_deliveries, clean_sales
 from tillstar.session import concurrently
 from tillstar.sources.feeds import FEED_ORDER
@@ -94,23 +96,22 @@ def parcel_overview(states: DataFrame) -> DataFrame:
 def _match(run: Run, arrivals: DataFrame) -> None:
     draft = run.draft
     draft.create_if_absent(WAITING_REPORTS, SEEN_SALES)
-    waiting = draft.read(WAITING_REPORTS)
     new_sales = arrivals.where("row_no IS NULL").select(*_SALE)
-    reports = arrivals.where("row_no IS NOT NULL").select(*_REPORT)
-    reports = _unseen(reports, union_all([waiting, draft.read(DELIVERY_MATCHES)]))
+    draft.append(SEEN_SALES, _unseen(new_sales, draft.read(SEEN_SALES), "source_seq"))
 
+    waiting = draft.read(WAITING_REPORTS)
+    reports = arrivals.where("row_no IS NOT NULL").select(*_REPORT)
+    reports = _unseen(reports, union_all([waiting, draft.read(DELIVERY_MATCHES)]), "row_no")
     # Waiting reports have already missed all earlier sales; only new reports can reach those.
     least_cited = arrivals.agg(F.min("source_seq")).scalar()
-    earlier_sales = draft.read(SEEN_SALES).where(F.col("source_seq") >= least_cited)
-    sales = earlier_sales.unionByName(new_sales).distinct()
+    sales = draft.read(SEEN_SALES).where(F.col("source_seq") >= least_cited)
     linked = materialize(lookup(waiting.unionByName(reports), sales, "source_seq"))
 
     matches = linked.where("sale_date IS NOT NULL")
     matches = matches.withColumn("dispatch_days", F.datediff("ship_date", "sale_date"))
     writes = {
-        "matches": lambda: draft.append(DELIVERY_MATCHES, matches),
-        "waiting": lambda: draft.replace(WAITING_REPORTS, linked.where("sale_date IS NULL")),
-        "sales": lambda: draft.append(SEEN_SALES, new_sales),
+        "matches": partial(draft.append, DELIVERY_MATCHES, matches),
+        "waiting": partial(draft.replace, WAITING_REPORTS, linked.where("sale_date IS NULL")),
     }
     written = concurrently(draft.spark, writes)
     run.steps[DELIVERY_MATCHES.name] = Counts(inserted=written["matches"]["rows"])
@@ -119,9 +120,8 @@ def _match(run: Run, arrivals: DataFrame) -> None:
 def _track(run: Run, arrivals: DataFrame) -> None:
     draft = run.draft
     draft.create_if_absent(SEEN_REPORTS)
-    reports = materialize(_unseen(arrivals, draft.read(SEEN_REPORTS)))
-    codes = reports.select("delivery_code").distinct()
-    earlier = draft.read(PARCEL_STATES).join(codes, "delivery_code", "left_semi")
+    reports = materialize(_unseen(arrivals, draft.read(SEEN_REPORTS), "row_no"))
+    earlier = rows_cited_by(draft.read(PARCEL_STATES), reports, "delivery_code")
     merged = (
         union_all([reports, earlier])
         .groupBy("delivery_code")
@@ -144,15 +144,15 @@ def _track(run: Run, arrivals: DataFrame) -> None:
     others = draft.read(PARCEL_STATES, months).join(changed, "delivery_code", "left_anti")
     states = union_all([others, changed])
     writes = {
-        "states": lambda: draft.replace_partitions(PARCEL_STATES, months, states),
-        "seen": lambda: draft.append(SEEN_REPORTS, reports),
+        "states": partial(draft.replace_partitions, PARCEL_STATES, months, states),
+        "seen": partial(draft.append, SEEN_REPORTS, reports),
     }
     concurrently(draft.spark, writes)
     updated = measured["updated"]
     run.steps[PARCEL_STATES.name] = Counts(inserted=measured["rows"] - updated, updated=updated)
 
 
-def _unseen(reports: DataFrame, seen: DataFrame) -> DataFrame:
-    """One copy of each report whose ``row_no`` is new. Files of older numbers are skipped."""
-    recent = seen.where(F.col("row_no") >= reports.agg(F.min("row_no")).scalar())
-    return lookup(reports, recent.select("row_no"), "row_no", "left_anti").distinct()
+def _unseen(rows: DataFrame, seen: DataFrame, position: str) -> DataFrame:
+    """One copy of each row whose position is new. Files of older positions are skipped."""
+    recent = seen.where(F.col(position) >= rows.agg(F.min(position)).scalar())
+    return lookup(rows, recent.select(position), position, "left_anti").distinct()

@@ -1,6 +1,7 @@
 """Keeping a dimension current from a stream of its feed."""
 
 import dataclasses
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -21,9 +22,10 @@ def keep_dimension(dimension: Dimension, raw: DataFrame, sink: Sink) -> Streamin
     cleanser, name = dimension.cleanser, dimension.table.name
 
     def upsert(run: Run, rows: DataFrame) -> None:
+        valid, invalid = cleanser.clean(rows), cleanser.rejects(rows)
         tasks = {
-            "stored": lambda: upsert_dimension(run, dimension, cleanser.clean(rows), newer_only=True),
-            "logged": lambda: run.log_rejects(cleanser.rejects(rows)),
+            "stored": partial(upsert_dimension, run, dimension, valid, newer_only=True),
+            "logged": partial(run.log_rejects, invalid),
         }
         rejected = concurrently(run.draft.spark, tasks)["logged"]["rows"]
         run.steps[name] = dataclasses.replace(run.steps[name], rejected=rejected)

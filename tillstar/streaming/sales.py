@@ -14,7 +14,7 @@ from tillstar.operators.joins import lookup, new_rows
 from tillstar.plans import facts
 from tillstar.plans.cleansers import SALE_PARSERS, clean_sales, invalid_sales
 from tillstar.sources.csv_feeds import read_feed, to_staging
-from tillstar.sources.feeds import BASE_BATCH, SALES, SALES_ADD
+from tillstar.sources.feeds import SALES, SALES_ADD
 from tillstar.sources.scratch import materialize, materialize_measured
 from tillstar.sources.tables import FACT_SALES, REJECT_LOG, STAGING
 from tillstar.sources.warehouse import Draft, Table
@@ -99,18 +99,17 @@ def _without_repeats(draft: Draft, sales: DataFrame) -> DataFrame:
         .agg(F.expr("min(batch_no) AS first_batch"), F.expr("max(batch_no) AS last_batch"))
         .where("first_batch < last_batch")
     )
-    firsts = lookup(sales, repeated, identity).where("first_batch IS NULL OR first_batch = batch_no")
-    return firsts.select(*sales.columns)
+    judged = lookup(sales, repeated, identity)
+    return judged.where("first_batch IS NULL OR first_batch = batch_no").select(*sales.columns)
 
 
 def _read_files(draft: Draft, paths: list[str]) -> tuple[DataFrame, dict[str, int | None]]:
     """The files' rows as staging would hold them, and their first and last batch and position."""
 
-    def reached(mark: str, *candidates: int | None) -> int:
-        marks = (draft.mark(table, mark) for table in _NUMBERED_TABLES)
-        return max(value for value in (*marks, *candidates) if value is not None)
+    def reached(mark: str) -> int:
+        return max(draft.mark(table, mark) or 0 for table in _NUMBERED_TABLES)
 
-    batch_no, offset = reached("last_batch", BASE_BATCH - 1) + 1, reached("last_position", 0)
+    batch_no, offset = reached("last_batch") + 1, reached("last_position")
     staged = to_staging(read_feed(draft.spark, paths, SALES), SALES, batch_no, offset)
     raw, arrived = materialize_measured(
         staged.select("source_seq", "batch_no", *SALES.required, *SALE_PARSERS),
@@ -119,6 +118,6 @@ def _read_files(draft: Draft, paths: list[str]) -> tuple[DataFrame, dict[str, in
         first_position=F.min("source_seq"),
         last_position=F.max("source_seq"),
     )
-    draft.set_mark(FACT_SALES, "last_batch", reached("last_batch", arrived["last_batch"], 0))
-    draft.set_mark(FACT_SALES, "last_position", reached("last_position", arrived["last_position"], 0))
+    for mark in ("last_batch", "last_position"):
+        draft.set_mark(FACT_SALES, mark, max(reached(mark), arrived[mark] or 0))
     return raw, arrived
