@@ -1,7 +1,8 @@
 """Building small feeds and reading results. All names and contacts are made up for the tests."""
 
+import io
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -30,6 +31,12 @@ def values_of(result, column):
     return [value for (value,) in rows_of(result, column)]
 
 
+def plan_of(result):
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def make_feeds(spark, **rows_by_feed):
     """Feeds from lists of dicts. Rows are in batch 1 and numbered from 1 unless they say else."""
     frames = {}
@@ -105,7 +112,7 @@ class Extracts:
             self.database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
 
     def table(self, sql):
-        return self.database.execute(sql).to_arrow_table()
+        return self.database.sql(sql).to_arrow_table()
 
     def ask(self, sql, result):
         """The rows of a statement that may use the shared terms and the table ``result``."""

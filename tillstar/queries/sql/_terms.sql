@@ -227,7 +227,7 @@ loadable_deliveries AS (
         s.* EXCLUDE (batch_no, load_no)
     FROM valid_deliveries d
     JOIN star_sales s ON source_seq = sale_ref
-    LEFT JOIN carriers ON carrier_no = cited_carrier
+    LEFT JOIN carriers ON carrier_no = cited_carrier AND carrier_no >= 0
     LEFT JOIN numbered_warehouses ON warehouse_no = cited_warehouse
     LEFT JOIN numbered_statuses ON status_no = cited_status
     WHERE ships_in_calendar

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.csv_text import ends_inside_quotes
 from tillstar.operators.grouping import union_feeds
 from tillstar.operators.joins import lookup
+from tillstar.sources.files import literally
 from tillstar.sources.scratch import materialize, materialize_measured
 
 _SPLIT = ("source_file", "split_start")
@@ -49,8 +50,9 @@ def read_records(spark: SparkSession, sources: Mapping[str, Sequence[str]]) -> D
 
 def _read_lines(spark: SparkSession, sources: Mapping[str, Sequence[str]]) -> DataFrame:
     """Within a split, ``line`` counts on with every line, ``filled_line`` with non-empty ones."""
+    reader = spark.read.options(lineSep="\n", recursiveFileLookup=True)
     scans = {
-        source: spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).selectExpr(
+        source: reader.text([literally(path) for path in paths]).selectExpr(
             "_metadata.file_path AS source_file",
             "_metadata.file_block_start AS split_start",
             "value AS text",

@@ -1,11 +1,17 @@
 """File access that works on every file system Spark can reach."""
 
+import re
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+def literally(path: str) -> str:
+    """A path that Spark's readers take as it is, even if it holds the characters of a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True if there is a file or folder at the path."""
     file_system, location = locate(spark, path)
