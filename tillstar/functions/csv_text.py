@@ -21,11 +21,10 @@ def written_fields(record: Column | str) -> Column:
     return F.when(_has_quote(record), around_quotes).otherwise(F.split(record, ","))
 
 
-def unquote(field: Column) -> Column:
-    """The value of one of the ``written_fields``."""
-    quote = F.lit('"')
-    inner = F.regexp_replace(field, rf'^"({_QUOTED_TEXT})"?', "$1")
-    return F.when(F.startswith(field, quote), F.replace(inner, F.lit('""'), quote)).otherwise(field)
+def unquote(field: Column | str) -> Column:
+    """The value of one of the ``written_fields``. A wrongly quoted one stays as it is written."""
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.coalesce(F.when(F.like(field, F.lit('"%"')), inner), field)
 
 
 def split_fields(record: Column | str) -> Column:

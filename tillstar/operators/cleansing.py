@@ -53,7 +53,9 @@ class Split(NamedTuple):
 
 def require_fields(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep the rows in which none of the columns is blank."""
-    return rows.where(is_filled(*columns))
+    # Once the columns are known to hold no nulls, a later join on a value derived from them doesn't
+    # derive it a second time just to test it for null.
+    return rows.where(is_filled(*columns)).fillna("", list(columns))
 
 
 def normalize_text(rows: DataFrame, rules: Mapping[str, ColumnRule]) -> DataFrame:

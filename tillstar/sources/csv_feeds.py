@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.csv_text import header_names, unquote, written_fields
 from tillstar.functions.parsing import parse_int
 from tillstar.functions.text import list_for, natural_order
-from tillstar.operators.cleansing import coerce_dates
+from tillstar.operators.cleansing import cast_columns, coerce_dates
 from tillstar.operators.joins import lookup
 from tillstar.sources import files
 from tillstar.sources.csv_records import BrokenFile, read_records
@@ -160,10 +160,11 @@ def _with_offsets(headers: DataFrame, numbered_per: Sequence[Column]) -> DataFra
 
 
 def _pick_fields(records: DataFrame, feed: Feed) -> DataFrame:
-    picked = (
-        unquote(F.expr(f"get(fields, places[{index}] - 1)")).alias(column)
-        for index, column in enumerate(_wanted_headers(feed))
+    columns = list(_wanted_headers(feed))
+    written = records.where(f"source = '{feed.name}'").selectExpr(
+        "source_file",
+        "earlier_parts + record_no AS record_no",
+        "before + record_no AS position",
+        *(f"get(fields, places[{index}] - 1) AS {column}" for index, column in enumerate(columns)),
     )
-    of_feed = records.where(f"source = '{feed.name}'")
-    numbers = ["earlier_parts + record_no AS record_no", "before + record_no AS position"]
-    return of_feed.select("source_file", *map(F.expr, numbers), *picked)
+    return cast_columns(written, dict.fromkeys(columns, unquote)).selectExpr(*written.columns)
