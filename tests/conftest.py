@@ -23,7 +23,8 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -178,7 +178,8 @@ class _Dirt(random.Random):
             if (drop_no, feed) == (10, feeds.SALES):
                 header = [name.replace("Cantidad", "cantidad") for name in header]
             size = 0 if (drop_no, feed) == (2, feeds.STORES) else 40
-            rows = [[row.get(f) for f in fields] for row in (makers[feed][0]() for _ in range(size))]
+            make, _ = makers[feed]
+            rows = [list(map(make().get, fields)) for _ in range(size)]
             rows = [self.choice([row] * 8 + [row[:-2], [*row, "more"], [], [" "]]) for row in rows]
             texts = ["﻿" + _csv_record(header), *map(_csv_record, rows)]
             origin = {"drop_no": drop_no, "feed_name": feed.file_name, "file_no": file_no}

@@ -71,8 +71,8 @@ def sale(day="2020-01-01", product_code="1", quantity="1", price="10", **fields)
 
 def delivery(code, sale_ref=1, shipped="2020-01-02", delivered="2020-01-04", **fields):
     dates = {"ship_date": shipped, "delivery_date": delivered}
-    cited = {"carrier_code": "1", "carrier_name": "Rapid", "warehouse_code": "1", "status_code": "3"}
-    return {"delivery_code": code, "sale_ref": sale_ref} | cited | dates | fields
+    cited = {"sale_ref": sale_ref, "carrier_code": "1", "warehouse_code": "1", "status_code": "3"}
+    return {"delivery_code": code, "carrier_name": "Rapid"} | cited | dates | fields
 
 
 def members():

@@ -72,7 +72,8 @@ def test_a_delivery_needs_its_dates_in_order_but_no_delivery_date(spark):
         delivery("unshipped", shipped="2024-02-31"),
     ]
     cleaned = cleansers.clean_deliveries(make_feeds(spark, deliveries=raw)[DELIVERIES])
-    assert rows_of(cleaned, "delivery_code", "delivery_date", "estimated_date", "delivery_cost") == [
+    columns = ["delivery_code", "delivery_date", "estimated_date", "delivery_cost"]
+    assert rows_of(cleaned, *columns) == [
         ("OK", date(2020, 1, 4), date(2020, 1, 7), 150),
         ("UNDATED", None, date(2020, 1, 7), 150),
     ]
@@ -108,7 +109,7 @@ def test_a_run_stamps_its_rows_logs_rejects_and_reports_conflicts(spark, warehou
 
 
 def test_a_known_carrier_is_never_renamed(spark, warehouse):
-    first = [delivery("", carrier_code="01", carrier_name="Alpha"), delivery("b", carrier_name="zeta")]
+    first = [delivery("", carrier_code="01", carrier_name="zeta"), delivery("b")]
     second = [delivery("c", carrier_name="zz"), delivery("d", carrier_code="2")]
     for reports in (first, [*second, delivery("e", carrier_code="X")]):
         clean_feeds(warehouse, make_feeds(spark, deliveries=reports), [cleansers.CARRIER])

@@ -12,7 +12,10 @@ RECORDS = {
     CUSTOMERS: ['1,"Paz, Ana",,,"Calle 1\npiso 2",Villa Sol,Norte,'],
     PRODUCTS: ["1,Lamp,Home,Lux,4,10"],
     STORES: ["1,Centro,,Villa Sol,Sur,,Mall"],
-    SALES: ["2024-01-05,1,Lamp,1,-150.0,1,Ana,1,Centro", '2024-01-05,1,Lamp,2,"10,5",1,Ana,1,Centro'],
+    SALES: [
+        "2024-01-05,1,Lamp,1,-150.0,1,Ana,1,Centro",
+        '2024-01-05,1,Lamp,2,"10,5",1,Ana,1,Centro',
+    ],
     SALES_ADD: ["2025-02-01,1,Lamp,1,10,1,Ana,1,Centro"],
     DELIVERIES: ["E1,3,1,Rapid,1,Main,3,Entregado,2025-02-02,2025-02-04"],
 }

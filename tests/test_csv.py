@@ -17,6 +17,8 @@ from tillstar.sources.tables import STAGING
 
 STATUS_HEADER = "CodEstado,Descripcion_Estado\n"
 SALES_HEADER = ",".join(SALES.headers.values()) + "\n"
+ON_ONE_LINE = ["a", "ñ", ",", '"']
+ACROSS_LINES = ["a", ",", '"', "\n", "\r\n", "x\n" * 90]
 
 
 def make_drop(folder, **contents):
@@ -26,7 +28,7 @@ def make_drop(folder, **contents):
     return str(folder)
 
 
-@pytest.mark.parametrize("pieces", [["a", "ñ", ",", '"'], ["a", ",", '"', "\n", "\r\n", "x\n" * 90]])
+@pytest.mark.parametrize("pieces", [ON_ONE_LINE, ACROSS_LINES])
 def test_records_are_numbered_alike_however_a_file_is_split(spark, tmp_path, pieces):
     chance = random.Random(4)
     rows = [["".join(chance.choices(pieces, k=3)) for _ in range(3)] for _ in range(60)]
@@ -74,8 +76,8 @@ def test_additional_sales_are_numbered_after_the_base_sales(warehouse, tmp_path)
     def staged(feed):
         return rows_of(warehouse.read(STAGING[feed]), "source_seq", "batch_no", "sale_date")
 
-    files = {"Ventas": SALES_HEADER + "2024-01-01 10:00:00\nbad\n", "Ventas_add": SALES_HEADER + ","}
-    stage_feeds(warehouse, make_drop(tmp_path / "first", **files))
+    base, additional = SALES_HEADER + "2024-01-01 10:00:00\nbad\n", SALES_HEADER + ","
+    stage_feeds(warehouse, make_drop(tmp_path / "first", Ventas=base, Ventas_add=additional))
     assert staged(SALES_ADD) == [(3, 1, "")]
 
     second = make_drop(tmp_path / "second")

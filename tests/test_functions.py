@@ -103,7 +103,8 @@ def test_csv_fields_survive_a_round_trip(spark):
     }
     fields = csv_text.split_fields("text")
     assert evaluate(spark, fields, expected) == expected
-    assert evaluate(spark, csv_text.split_fields(csv_text.join_fields(fields)), expected) == expected
+    read_back = csv_text.split_fields(csv_text.join_fields(fields))
+    assert evaluate(spark, read_back, expected) == expected
 
 
 def test_a_field_may_be_very_long_and_full_of_quotes(spark):

@@ -5,6 +5,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import customer, delivery, make_feeds, members, product, rows_of, sale, values_of
@@ -19,6 +20,7 @@ from tillstar.operators.checks import ConstraintViolation
 from tillstar.plans import dimensions
 from tillstar.plans.star import StoredStar
 from tillstar.sources import tables
+from tillstar.sources.feeds import SALES as SALES_FEED
 from tillstar.sources.tables import FACT_DELIVERIES, FACT_SALES, REJECT_LOG, RUN_LOG
 
 SALES = [
@@ -170,8 +172,8 @@ def test_a_stopped_load_leaves_no_trace_but_its_run_record(spark, loaded, last_s
         if step == last_step:
             raise InterruptedError(step)
 
-    before = loaded.snapshot()
-    feeds = make_feeds(spark, products=[product("3")], sales=[sale(product_code="3", source_seq=20)])
+    before, sales = loaded.snapshot(), [sale(product_code="3", source_seq=20)]
+    feeds = make_feeds(spark, products=[product("3")], sales=sales)
     with pytest.raises(InterruptedError):
         loading.load_warehouse(loaded, loading.cleaned_from(feeds), on_step=stop)
     after = loaded.snapshot()
@@ -179,6 +181,24 @@ def test_a_stopped_load_leaves_no_trace_but_its_run_record(spark, loaded, last_s
     assert values_of(after.read(RUN_LOG), "run_state") == [tables.COMPLETED, tables.FAILED]
 
 
+def test_retried_tasks_change_no_key_and_no_count(spark, warehouse):
+    @F.udf("boolean", useArrow=False)
+    def survives(position):
+        if position % 100 == 60 and TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost halfway")
+        return True
+
+    positions = spark.range(0, 400, numPartitions=4).toDF("source_seq")
+    sales = positions.where(survives("source_seq")).withColumns(
+        {"batch_no": F.lit(1), **{field: F.lit(value) for field, value in sale().items()}}
+        | {"product_code": F.expr("if(source_seq % 4 = 0, '99', '1')")}
+    )
+    run = load_feeds(warehouse, make_feeds(spark, **members()).with_rows(SALES_FEED, sales))
+    assert run.steps["fact_sales"] == Counts(inserted=300, rejected=100)
+    assert values_of(warehouse.read(FACT_SALES), "sale_id") == list(range(1, 301))
+    assert len(set(values_of(warehouse.read(REJECT_LOG), "reject_id"))) == 100
+
+
 def test_a_position_that_another_sale_holds_fails_the_load(spark, loaded):
     with pytest.raises(ConstraintViolation, match=r"unique source_seq \(1\)"):
         load_feeds(loaded, make_feeds(spark, sales=[sale(price="77", source_seq=3)]))

@@ -53,7 +53,8 @@ def test_churn_is_ranked_and_calibrated(spark, folder):
 
 def test_churn_scores_ignore_the_year_they_predict(spark, tmp_path):
     def scores(name, visits):
-        history, cutoff = frame(spark, "customer_code int, sale_date date", visits), date(2025, 1, 1)
+        history = frame(spark, "customer_code int, sale_date date", visits)
+        cutoff = date(2025, 1, 1)
         churn.train(history, cutoff, str(tmp_path / name))
         scored = churn.score(history, cutoff, str(tmp_path / name))
         return dict(rows_of(scored, "customer_code", "churn_probability"))

@@ -70,7 +70,8 @@ def test_quantiles_are_exact(many_blocks):
 
 
 def test_one_row_per_key_keeps_nulls_of_the_chosen_row(spark):
-    rows = frame(spark, "k string, n int, v string", [("a", 1, "x"), ("a", 2, None), (None, 1, "y")])
+    data = [("a", 1, "x"), ("a", 2, None), (None, 1, "y")]
+    rows = frame(spark, "k string, n int, v string", data)
     assert rows_of(grouping.last_per_key(rows, ["k"], ["n"])) == [(None, 1, "y"), ("a", 2, None)]
     assert rows_of(grouping.first_per_key(rows, ["k"], ["n"])) == [(None, 1, "y"), ("a", 1, "x")]
 
@@ -133,7 +134,8 @@ def test_the_calendar_has_iso_and_legacy_weeks(spark):
 
 
 def test_gaps_between_days_are_filled_with_zeros(spark):
-    daily = frame(spark, "k int, d date, n int", [(1, date(2024, 2, 28), 5), (1, date(2024, 3, 1), 7)])
+    data = [(1, date(2024, 2, 28), 5), (1, date(2024, 3, 1), 7)]
+    daily = frame(spark, "k int, d date, n int", data)
     filled = series.fill_days(daily, ["k"], "d", until=date(2024, 3, 2))
     assert [(day.day, n) for _, day, n in rows_of(filled)] == [(28, 5), (29, 0), (1, 7), (2, 0)]
 
@@ -181,7 +183,8 @@ def test_frequent_sets_match_counting_all_subsets(spark, min_baskets, slice_item
         for subset in combinations(sorted(set(basket)), size)
     )
     data = [(number, code) for number, basket in enumerate(baskets) for code in basket]
-    found = frequent_sets(frame(spark, "basket int, code string", data), min_baskets, 4, slice_items)
+    contents = frame(spark, "basket int, code string", data)
+    found = frequent_sets(contents, min_baskets, 4, slice_items)
 
     sets = defaultdict(list)
     for row in found.collect():

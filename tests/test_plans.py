@@ -61,4 +61,4 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, how):
 
 def test_top_rows_are_cut_before_the_shuffle(spark):
     rows = spark.range(100).selectExpr("id % 2 AS k", "id")
-    assert re.search(r"row_number\(\), 3, Partial", plan_of(top_rows_per_key(rows, ["k"], ["id"], 3)))
+    assert "row_number(), 3, Partial" in plan_of(top_rows_per_key(rows, ["k"], ["id"], 3))

@@ -5,6 +5,7 @@ and returns what it reads back, so it shows what a load would do without touchin
 ``sql`` folder states the same results in DuckDB SQL, as an independent check.
 """
 
+import re
 from importlib import resources
 
 _SQL = resources.files(__name__) / "sql"
@@ -17,10 +18,16 @@ def queries_with_sql() -> list[str]:
 
 
 def expected_sql(name: str) -> str:
-    """DuckDB SQL for a query's result. Generated keys, whose order is open, are left out."""
+    """DuckDB SQL for a query's result, apart from its ``open_columns``."""
     return with_terms(_read_sql(name))
 
 
+def open_columns(name: str) -> list[str]:
+    """The columns that no SQL can state: generated keys, estimates and predictions."""
+    note = re.match("-- Left open: (.*)", _read_sql(name))
+    return note[1].split(", ") if note else []
+
+
 def with_terms(sql: str) -> str:
     """A statement that may use terms such as ``star_sales``, over views named like the extracts."""
     return f"WITH\n{_read_sql('_terms')}SELECT * FROM (\n{sql})"

@@ -1,3 +1,4 @@
+-- Left open: delivery_id
 SELECT DISTINCT delivery_code, d.source_seq, d.ship_date_key, d.delivery_date_key, d.carrier_no,
     d.warehouse_no, d.status_no, d.customer_code, d.store_code, before.status_no AS previous_status_no
 FROM loadable_deliveries d

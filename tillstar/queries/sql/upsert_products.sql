@@ -1,3 +1,4 @@
+-- Left open: product_id, first_id
 SELECT * EXCLUDE (row_no, batch_no),
     CASE WHEN batch_no <= 1 THEN 'untouched'
         WHEN product_code IN (SELECT product_code FROM cleaned_products WHERE batch_no <= 1)

@@ -1,3 +1,4 @@
+-- Left open: status_id, first_id
 SELECT status_code, now.description, now.status_type, now.sequence_no, now.is_final,
     CASE WHEN before.description IS NULL THEN 'inserted'
         WHEN now.batch_no <= 1 THEN 'untouched'

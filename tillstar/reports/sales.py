@@ -103,11 +103,11 @@ def store_rolling_sales(star: Star, windows: tuple[int, ...] = (7, 28)) -> DataF
     # A window holds one row per calendar day.
     in_order = Window.partitionBy("store_code").orderBy("sale_date")
     # A sliding frame would add up its rows anew for every day; two running totals give the same.
-    so_far = series.withColumn("so_far", F.sum("net").over(in_order))
+    summed = series.withColumn("so_far", F.sum("net").over(in_order))
     trailing = {
-        f"net_{days}d": F.col("so_far") - F.lag("so_far", days, 0).over(in_order) for days in windows
+        f"net_{days}d": summed.so_far - F.lag("so_far", days, 0).over(in_order) for days in windows
     }
-    return so_far.withColumns(trailing).drop("so_far")
+    return summed.withColumns(trailing).drop("so_far")
 
 
 def _with_gross() -> list[Column | str]:

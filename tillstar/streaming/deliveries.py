@@ -17,7 +17,6 @@ from tillstar.operators.grouping import union_all
 from tillstar.operators.joins import lookup, rows_cited_by
 from tillstar.plans.cleansers import clean_deliveries, clean_sales
 from tillstar.session import concurrently
-from tillstar.sources.feeds import FEED_ORDER
 from tillstar.sources.scratch import materialize, materialize_measured
 from tillstar.sources.warehouse import Table
 from tillstar.streaming.arrivals import Sink, start_stream
@@ -54,7 +53,18 @@ PARCEL_STATES = Table(
     },
     partition="month_key",
 )
-SEEN_REPORTS = Table("state", "seen_reports", {"row_no": "bigint"})
+SEEN_REPORTS = Table(
+    "state",
+    "seen_reports",
+    {
+        "row_no": "bigint",
+        "batch_no": "int",
+        "delivery_code": "string",
+        "status": "int",
+        "ship_date": "date",
+        "delivery_date": "date",
+    },
+)
 
 
 def link_deliveries(raw_deliveries: DataFrame, raw_sales: DataFrame, sink: Sink) -> StreamingQuery:
@@ -66,18 +76,8 @@ def link_deliveries(raw_deliveries: DataFrame, raw_sales: DataFrame, sink: Sink)
 
 def track_parcels(raw_deliveries: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep ``PARCEL_STATES`` current. A report that is sent again counts once."""
-    status_at = F.struct(*FEED_ORDER, parse_int("status_code").alias("status"))
-    dated = F.when(F.isnotnull("delivery_date"), F.struct(*FEED_ORDER, "delivery_date"))
-    states = clean_deliveries(raw_deliveries).select(
-        "row_no",
-        "delivery_code",
-        F.lit(1).alias("reports"),
-        status_at.alias("first_report"),
-        status_at.alias("last_report"),
-        "ship_date",
-        dated.alias("last_dated"),
-    )
-    return start_stream(states, sink, PARCEL_STATES, _track)
+    reports = clean_deliveries(raw_deliveries).withColumn("status", parse_int("status_code"))
+    return start_stream(SEEN_REPORTS.conform(reports), sink, PARCEL_STATES, _track)
 
 
 def parcel_overview(states: DataFrame) -> DataFrame:
@@ -120,38 +120,47 @@ def _match(run: Run, arrivals: DataFrame) -> None:
 def _track(run: Run, arrivals: DataFrame) -> None:
     draft = run.draft
     draft.create_if_absent(SEEN_REPORTS)
-    reports = materialize(_unseen(arrivals, draft.read(SEEN_REPORTS), "row_no"))
+    draft.append(SEEN_REPORTS, _unseen(arrivals, draft.read(SEEN_REPORTS), "row_no"))
+    reports = draft.read_written(SEEN_REPORTS)
     earlier = rows_cited_by(draft.read(PARCEL_STATES), reports, "delivery_code")
-    merged = (
-        union_all([reports, earlier])
-        .groupBy("delivery_code")
-        .agg(
-            F.sum("reports").alias("reports"),
-            *(F.min(column).alias(column) for column in ("first_report", "ship_date")),
-            *(F.max(column).alias(column) for column in ("last_report", "last_dated")),
-            F.max("month_key").alias("stored_month"),
-        )
-        .withColumn("month_key", month_key("ship_date"))
-    )
     changed, measured = materialize_measured(
-        merged,
+        _merge_states(union_all([_as_states(reports), earlier])),
         old_months=F.collect_set("stored_month"),
         new_months=F.collect_set("month_key"),
         updated=F.count("stored_month"),
     )
 
     months = {*measured["old_months"], *measured["new_months"]}
-    others = draft.read(PARCEL_STATES, months).join(changed, "delivery_code", "left_anti")
-    states = union_all([others, changed])
-    writes = {
-        "states": partial(draft.replace_partitions, PARCEL_STATES, months, states),
-        "seen": partial(draft.append, SEEN_REPORTS, reports),
-    }
-    concurrently(draft.spark, writes)
+    outdated = changed.where("stored_month IS NOT NULL")
+    others = draft.read(PARCEL_STATES, months).join(outdated, "delivery_code", "left_anti")
+    draft.replace_partitions(PARCEL_STATES, months, union_all([others, changed]))
     updated = measured["updated"]
     run.steps[PARCEL_STATES.name] = Counts(inserted=measured["rows"] - updated, updated=updated)
 
 
+def _as_states(reports: DataFrame) -> DataFrame:
+    """Each report as the state of a parcel that has had no other."""
+    return reports.selectExpr(
+        "delivery_code",
+        "1 AS reports",
+        "(batch_no, row_no, status) AS first_report",
+        "(batch_no, row_no, status) AS last_report",
+        "ship_date",
+        "nvl2(delivery_date, (batch_no, row_no, delivery_date), NULL) AS last_dated",
+    )
+
+
+def _merge_states(states: DataFrame) -> DataFrame:
+    """One state per parcel, with the ``stored_month`` that holds its former one, if any does."""
+    merged = states.groupBy("delivery_code").agg(
+        F.sum("reports").alias("reports"),
+        *(F.min(column).alias(column) for column in ("first_report", "ship_date")),
+        *(F.max(column).alias(column) for column in ("last_report", "last_dated")),
+        F.max("month_key").alias("stored_month"),
+    )
+    return merged.withColumn("month_key", month_key("ship_date"))
+
+
 def _unseen(rows: DataFrame, seen: DataFrame, position: str) -> DataFrame:
     """One copy of each row whose position is new. Files of older positions are skipped."""
     recent = seen.where(F.col(position) >= rows.agg(F.min(position)).scalar())
