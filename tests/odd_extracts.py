@@ -181,7 +181,7 @@ class _Dirt(random.Random):
             make, _ = makers[feed]
             rows = [list(map(make().get, fields)) for _ in range(size)]
             rows = [self.choice([row] * 8 + [row[:-2], [*row, "more"], [], [" "]]) for row in rows]
-            texts = ["﻿" + _csv_record(header), *map(_csv_record, rows)]
+            texts = ["\ufeff" + _csv_record(header), *map(_csv_record, rows)]
             origin = {"drop_no": drop_no, "feed_name": feed.file_name, "file_no": file_no}
             records += [origin | {"line_no": n // 2, "record_text": t} for n, t in enumerate(texts)]
         unknown = {"drop_no": 2, "feed_name": "Otros/x", "file_no": 1, "line_no": 1}

@@ -52,7 +52,7 @@ def test_a_quote_that_never_closes_is_refused(spark, tmp_path):
 
 
 def test_fields_are_picked_by_name_and_stay_verbatim(warehouse, tmp_path, caplog):
-    content = '﻿Descripcion_Estado,Extra,CodEstado\r\n NA ,x,007\r\n24" box\r\n"a,b",x,1,more'
+    content = '\ufeffDescripcion_Estado,Extra,CodEstado\r\n NA ,x,007\r\n24" box\r\n"a,b",x,1,more'
     drop = make_drop(tmp_path / "a drop", EstadoDelPedido=content, Unrelated="x")
     assert stage_feeds(warehouse, drop) == {"statuses": 3}
     staged = warehouse.read(STAGING[STATUSES])

@@ -23,8 +23,8 @@ def test_a_batch_is_merged_once_and_only_into_its_months(spark, warehouse):
 
 def test_a_buyer_of_several_months_and_batches_counts_once(spark, warehouse):
     first = [sale(), sale(customer_code="2")]
-    summaries.merge_monthly_buyers(warehouse, cleaned(spark, *first))
-    summaries.merge_monthly_buyers(warehouse, cleaned(spark, *first, sale("2021-01-01", batch_no=2)))
+    for sales in (first, [*first, sale("2021-01-01", batch_no=2)]):
+        summaries.merge_monthly_buyers(warehouse, cleaned(spark, *sales))
     report = distinct_buyers(warehouse.read(summaries.MONTHLY_BUYERS))
     assert rows_of(report.where("period_level != 'month'")) == [
         ("total", "all", 3, 2),
@@ -36,7 +36,8 @@ def test_a_buyer_of_several_months_and_batches_counts_once(spark, warehouse):
 def test_a_history_grows_without_its_earlier_batches(spark, warehouse):
     for batch_no, cost in enumerate(["4", "4,00", "5", "4"], start=1):
         feeds = make_feeds(spark, products=[product("1", cost_price=cost, batch_no=batch_no)])
-        summaries.extend_history(warehouse, summaries.PRICE_HISTORY, clean_products(feeds[PRODUCTS]))
+        products = clean_products(feeds[PRODUCTS])
+        summaries.extend_history(warehouse, summaries.PRICE_HISTORY, products)
     history = warehouse.read(summaries.PRICE_HISTORY)
     versions = rows_of(history, "version_no", "cost_price", "from_batch", "to_batch")
     assert versions == [(1, 4, 1, 3), (2, 5, 3, 4), (3, 4, 4, None)]

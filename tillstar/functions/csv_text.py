@@ -11,30 +11,28 @@ from pyspark.sql import functions as F
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 _STRICT_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",\r\n]*+)'
-_BYTE_ORDER_MARK = "﻿"
+_COMMA_AND_FIELD = rf',((?:"{_QUOTED_TEXT})?+[^,]*+)'
+_BYTE_ORDER_MARK = "\ufeff"
 
 
-def written_fields(record: Column | str) -> Column:
+def written_fields(record: str) -> Column:
     """The record's fields as an array, with any quotes still on them."""
-    each_field = F.lit(rf',((?:"{_QUOTED_TEXT})?+[^,]*+)')
-    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), each_field)
-    return F.when(_has_quote(record), around_quotes).otherwise(F.split(record, ","))
+    return F.expr(_written_fields(record))
 
 
-def unquote(field: Column | str) -> Column:
+def unquote(field: str) -> Column:
     """The value of one of the ``written_fields``. A wrongly quoted one stays as it is written."""
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.coalesce(F.when(F.like(field, F.lit('"%"')), inner), field)
+    return F.expr(_unquoted(field))
 
 
-def split_fields(record: Column | str) -> Column:
+def split_fields(record: str) -> Column:
     """The record's fields as an array, unquoted and otherwise verbatim."""
-    return F.transform(written_fields(record), unquote)
+    return F.expr(f"transform({_written_fields(record)}, field -> {_unquoted('field')})")
 
 
-def header_names(record: Column | str) -> Column:
+def header_names(record: str) -> Column:
     """The fields of a file's first record, without a leading byte-order mark."""
-    return split_fields(F.regexp_replace(record, f"^{_BYTE_ORDER_MARK}", ""))
+    return split_fields(f"regexp_replace({record}, '^{_BYTE_ORDER_MARK}', '')")
 
 
 def join_fields(fields: Column | str) -> Column:
@@ -48,7 +46,8 @@ def join_fields(fields: Column | str) -> Column:
 
 def ends_inside_quotes(line: Column | str) -> Column:
     """True if a record that starts with this line goes on in the next one."""
-    return _has_quote(line) & ~F.rlike(line, F.lit(rf"^{_FIELD}(?:,{_FIELD})*+\z"))
+    is_complete = F.rlike(line, F.lit(rf"^{_FIELD}(?:,{_FIELD})*+\z"))
+    return F.contains(line, F.lit('"')) & ~is_complete
 
 
 def is_well_quoted(record: Column | str) -> Column:
@@ -56,5 +55,11 @@ def is_well_quoted(record: Column | str) -> Column:
     return F.rlike(record, F.lit(rf"^{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\z"))
 
 
-def _has_quote(text: Column | str) -> Column:
-    return F.contains(text, F.lit('"'))
+def _written_fields(record: str) -> str:
+    around_quotes = f"regexp_extract_all(',' || {record}, '{_COMMA_AND_FIELD}')"
+    return f"""if(contains({record}, '"'), {around_quotes}, split({record}, ','))"""
+
+
+def _unquoted(field: str) -> str:
+    inner = f"substr({field}, 2, length({field}) - 2)"
+    return f"""if({field} LIKE '"%"', replace({inner}, '""', '"'), {field})"""

@@ -79,11 +79,13 @@ def margin_at_time_of_sale(star: Star, products: DataFrame) -> DataFrame:
 
 def price_outliers(sales: DataFrame, factor: int = 3, min_sales: int = 5) -> DataFrame:
     """Clean sales whose price is off from their product's exact median by more than ``factor``."""
-    medians = exact_quantiles(sales, ["product_code"], "unit_price", {"median_price": MEDIAN})
+    prices = materialize(sales.select("source_seq", "product_code", "unit_price"))
+    medians = exact_quantiles(prices, ["product_code"], "unit_price", {"median_price": MEDIAN})
+    medians = materialize(medians.where(F.col("rows") >= min_sales))
     price, median = F.col("unit_price"), F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
     return (
-        lookup(sales, medians.where(F.col("rows") >= min_sales), "product_code", "inner")
+        lookup(prices, medians, "product_code", "inner")
         .select("source_seq", "product_code", price, median, direction.alias("direction"))
         .where("direction IS NOT NULL")
     )

@@ -179,7 +179,8 @@ def foreign_key_report(feeds: Feeds, runs: DataFrame, rejects: DataFrame) -> Dat
 
 def delivery_link_audit(feeds: Feeds) -> DataFrame:
     """The delivery rows that would get another sale if linked by generated key, not by position."""
-    sales = FeedStar(feeds).sales("source_seq", "customer_code")
+    # Sorting reads its input twice, once to sample it.
+    sales = materialize(FeedStar(feeds).sales("source_seq", "customer_code"))
     sales = assign_keys(sales, "sale_id", order_by=["source_seq"])
     rows = clean_deliveries(feeds[DELIVERIES]).where("sale_ref IS NOT NULL")
     for role, link in {"intended": "source_seq", "keyed": "sale_id"}.items():

@@ -77,8 +77,8 @@ def restore_files(records: DataFrame, folder: str, lines_per_part: int = 250_000
     records = records.where(F.col("feed_name").isin([feed.file_name for feed in CSV_FEEDS]))
     headers = _headers(records)
     part = F.floor(F.col("line_no") / lines_per_part).alias("part")
-    text = F.col("record_text")
-    safe_text = F.when(is_well_quoted(text), text).otherwise(join_fields(split_fields(text)))
+    requoted = join_fields(split_fields("record_text"))
+    safe_text = F.when(is_well_quoted("record_text"), F.col("record_text")).otherwise(requoted)
     data = _data_records(records, headers).select(
         *FILE, part, "line_no", "record_id", safe_text.alias("text")
     )
