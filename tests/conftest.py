@@ -19,8 +19,10 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         # No result may depend on the zone, so the tests run in one with clock changes.
         "spark.sql.session.timeZone": "America/Santiago",
-        # Thousands of tiny jobs gain nothing from the optimizing compiler or from checksum files.
+        # Tiny jobs gain nothing from the optimizing compiler, many tasks or checksum files.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     # As on a cluster, a task that fails is tried again.

@@ -14,7 +14,7 @@ from tillstar.functions.dates import month_of_key
 from tillstar.jobs.runs import Counts, Run, record_run
 from tillstar.operators.calendar import FIRST_DAY, LAST_DAY, missing_days
 from tillstar.operators.checks import refuse_violations
-from tillstar.operators.joins import new_rows, rows_cited_by
+from tillstar.operators.joins import new_rows, rows_cited_by, rows_near
 from tillstar.operators.ordering import assign_keys
 from tillstar.plans import dimensions, facts
 from tillstar.plans.cleansers import CLEANSERS, DELIVERY, SALE, Cleanser
@@ -184,6 +184,8 @@ def load_deliveries(
     """
     draft = run.draft
     stored, sales = draft.read(FACT_DELIVERIES), draft.read(FACT_SALES).selectExpr(*facts.INHERITED)
+    if not reprocess and not draft.is_empty(FACT_DELIVERIES):
+        sales = rows_near(sales, link, deliveries.select("sale_ref"), draft.last_key(FACT_SALES))
     linked = materialize(facts.link_deliveries(deliveries, sales, draft.read(DIM_DATE), link))
 
     def store() -> int:

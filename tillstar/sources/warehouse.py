@@ -36,7 +36,7 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and schema, its generated ``key`` and its integer ``partition`` column."""
+    """A table's name and schema, and its integer ``key`` and ``partition`` columns."""
 
     layer: str
     name: str

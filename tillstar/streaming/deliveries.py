@@ -14,7 +14,7 @@ from tillstar.functions.dates import month_key
 from tillstar.functions.parsing import parse_int
 from tillstar.jobs.runs import Counts, Run
 from tillstar.operators.grouping import union_all
-from tillstar.operators.joins import lookup, rows_cited_by
+from tillstar.operators.joins import lookup, rows_cited_by, rows_near
 from tillstar.plans.cleansers import clean_deliveries, clean_sales
 from tillstar.session import concurrently
 from tillstar.sources.scratch import materialize, materialize_measured
@@ -35,7 +35,9 @@ _REPORT = ("row_no", "delivery_code", "source_seq", "ship_date")
 _SALE = ("source_seq", "sale_date", "customer_code", "store_code")
 DELIVERY_MATCHES = Table("summary", "delivery_matches", _MATCH)
 WAITING_REPORTS = Table("state", "waiting_reports", {column: _MATCH[column] for column in _REPORT})
-SEEN_SALES = Table("state", "seen_sales", {column: _MATCH[column] for column in _SALE})
+SEEN_SALES = Table(
+    "state", "seen_sales", {column: _MATCH[column] for column in _SALE}, key="source_seq"
+)
 
 # A value is kept with the position of the report that gave it, so states merge in any order.
 _STATUS_AT = "struct<batch_no: int, row_no: bigint, status: int>"
@@ -103,8 +105,8 @@ def _match(run: Run, arrivals: DataFrame) -> None:
     reports = arrivals.where("row_no IS NOT NULL").select(*_REPORT)
     reports = _unseen(reports, union_all([waiting, draft.read(DELIVERY_MATCHES)]), "row_no")
     # Waiting reports have already missed all earlier sales; only new reports can reach those.
-    least_cited = arrivals.agg(F.min("source_seq")).scalar()
-    sales = draft.read(SEEN_SALES).where(F.col("source_seq") >= least_cited)
+    in_play = arrivals.select("source_seq")
+    sales = rows_near(draft.read(SEEN_SALES), "source_seq", in_play, draft.last_key(SEEN_SALES))
     linked = materialize(lookup(waiting.unionByName(reports), sales, "source_seq"))
 
     matches = linked.where("sale_date IS NOT NULL")

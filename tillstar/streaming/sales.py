@@ -39,7 +39,7 @@ def ingest_sales_files(folder: str, sink: Sink) -> StreamingQuery:
     Files that don't bring their own batch and positions continue after the sales seen so far, one
     batch per trigger. A sale is skipped if an earlier batch had an identical one. A position that
     is already stored or logged is neither stored nor logged again. A file that lacks a sales column
-    stops the stream with nothing published.
+    stops the stream with nothing published; mend the file and start the stream again.
     """
     # The stream only finds the new files. They are then read by header name, in parallel splits.
     new_files = (
