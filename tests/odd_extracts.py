@@ -21,7 +21,10 @@ from tillstar.sources.archive import RECORD_SCHEMA
 BATCHES = [-2, 1, 1, 1, 2, 9]
 SOUND_BATCH = 5
 BLANKS = [None, "", "  "]
-TEXTS = ["a,b", 'say "hi"', '"', "two\nlines", "cr\r\nlf", "end\r", "\ttab", "ñandú 😀", "x" * 300]
+TEXTS = [
+    *("a,b", 'say "hi"', '"', '""', ' "a", "b" ', 'back\\"slash\\', "#hash", "ñandú 😀"),
+    *("two\nlines", "\n\n", "cr\r\nlf", "end\r", "\ttab", "x" * 300),
+]
 ODD_DATES = [
     *("2024-02-30", "05/03/2024", "5/3/2024", "2024", "2024-1-5", "2024-03-05 24:00:00"),
     *("2024-03-05T23:59:59", " 2024-03-05 10:00:00 ", "2024-03-05\n", "2019-12-31", "2031-01-01"),

@@ -5,14 +5,16 @@ import gzip
 import random
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
+from tests.odd_extracts import write_odd_extracts
 from tests.support import frame, rows_of, settings, values_of
 from tillstar.functions.csv_text import split_fields
-from tillstar.jobs.staging import stage_feeds
+from tillstar.jobs.staging import export_feeds, stage_feeds, staged_feeds
 from tillstar.sources.archive import RECORD_SCHEMA, restore_files
 from tillstar.sources.csv_feeds import read_feed
 from tillstar.sources.csv_records import BrokenFile, read_records
-from tillstar.sources.feeds import SALES, SALES_ADD, STATUSES
+from tillstar.sources.feeds import FEEDS, SALES, SALES_ADD, STATUSES, Feeds
 from tillstar.sources.tables import STAGING
 
 STATUS_HEADER = "CodEstado,Descripcion_Estado\n"
@@ -90,6 +92,29 @@ def test_additional_sales_are_numbered_after_the_base_sales(warehouse, tmp_path)
     assert staged(SALES) == [(1, 1, "2024-01-01"), (2, 1, "")]
 
 
+@pytest.mark.parametrize("exported", [False, True])
+def test_any_text_survives_export_and_staging(spark, warehouse, tmp_path, exported):
+    write_odd_extracts(tmp_path)
+    feeds, drop = Feeds.from_extracts(spark, str(tmp_path)), str(tmp_path / "drop")
+    export_feeds(feeds, drop)
+    stage_feeds(warehouse, drop, exported=exported)
+    for feed in FEEDS:
+        texts = [f"nvl(string({field}), '')" for field in feed.fields if field not in feed.dates]
+        columns = [feed.position, "batch_no", *texts]
+        assert rows_of(staged_feeds(warehouse)[feed], *columns) == rows_of(feeds[feed], *columns)
+
+
+def test_exported_files_need_positions_and_one_header(warehouse, tmp_path):
+    version, plain = warehouse.snapshot().version, STATUS_HEADER + "1,a"
+    with pytest.raises(BrokenFile, match="lacks row_no, batch_no"):
+        stage_feeds(warehouse, make_drop(tmp_path / "plain", EstadoDelPedido=plain), exported=True)
+    files = {"a": f"row_no,batch_no,{plain},3,x", "b": f"batch_no,row_no,{plain},3,x"}
+    make_drop(tmp_path / STATUSES.file_name, **files)
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        stage_feeds(warehouse, str(tmp_path), exported=True)
+    assert warehouse.snapshot().version == version
+
+
 def test_a_long_archived_file_is_restored_in_parts_that_read_as_one(spark, tmp_path):
     texts = [STATUS_HEADER.strip(), *(f'{n},"bad' if n == 7 else f"{n},a" for n in range(1, 30))]
     records = [(n, 1, STATUSES.file_name, 1, n - 3, text) for n, text in enumerate(texts)]

@@ -10,7 +10,7 @@ from tests.support import customer, delivery, make_feeds, members, rows_of, sale
 from tillstar.jobs.loading import cleaned_from, load_dimensions
 from tillstar.jobs.runs import record_run
 from tillstar.plans.dimensions import CUSTOMER, SALE_DIMENSIONS
-from tillstar.sources.csv_feeds import write_feed
+from tillstar.sources.csv_feeds import export_feed
 from tillstar.sources.feeds import CUSTOMERS, DELIVERIES, SALES
 from tillstar.sources.tables import FACT_SALES, LOADING, REJECT_LOG
 from tillstar.streaming import deliveries, sales
@@ -72,7 +72,7 @@ def test_plain_sales_files_are_numbered_on_and_checked(sink_with_members, tmp_pa
 def test_a_batch_that_is_sent_again_adds_nothing(spark, sink_with_members, tmp_path):
     rows = [sale(), sale(batch_no=2), sale(product_code="99"), sale(quantity="x")]
     for name in ("once", "again"):
-        write_feed(make_feeds(spark, sales=rows)[SALES], SALES, str(tmp_path / "inbox" / name))
+        export_feed(make_feeds(spark, sales=rows)[SALES], SALES, str(tmp_path / "inbox" / name))
         sales.ingest_sales_files(str(tmp_path / "inbox"), sink_with_members).awaitTermination()
     assert values_of(sink_with_members.warehouse.read(FACT_SALES), "source_seq") == [1]
     assert values_of(sink_with_members.warehouse.read(REJECT_LOG), "row_id") == [3, 4]

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,6 +64,7 @@ _ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "fail on repeated codes and overlong values"},
     "--sales-offset": {"type": int, "help": "the number of sales that precede this drop's"},
     "--date-format": {"action": "append", "default": [], "help": "also accept, e.g., dd/MM/yyyy"},
+    "--exported": {"action": "store_true", "help": "the files carry their own positions"},
     "--output": {"help": "write the result as Parquet to this new folder instead of showing it"},
 }
 # Failures that the input or the warehouse's state explains. They need no traceback.
@@ -98,7 +100,7 @@ def _parser() -> argparse.ArgumentParser:
         for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
 
-    staging = ("drop", "warehouse", "--sales-offset", "--date-format")
+    staging = ("drop", "warehouse", "--sales-offset", "--date-format", "--exported")
     add("run", _run, *staging, "--strict", "--reprocess")
     add("init", _init, "warehouse")
     add("stage", _stage, *staging)
@@ -121,8 +123,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         options.warehouse,
         reprocess=options.reprocess,
         strict=options.strict,
-        sales_offset=options.sales_offset,
-        date_formats=options.date_format,
+        **_staging_options(options),
     )
     return run.load_metrics()
 
@@ -134,15 +135,19 @@ def _init(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stage(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the staging tables from a drop of CSV feeds."""
-    counts = stage_feeds(
-        setup.open_warehouse(spark, options.warehouse),
-        options.drop,
-        sales_offset=options.sales_offset,
-        date_formats=options.date_format,
-    )
+    warehouse = setup.open_warehouse(spark, options.warehouse)
+    counts = stage_feeds(warehouse, options.drop, **_staging_options(options))
     logger.info("Staged rows: %s", counts)
 
 
+def _staging_options(options: argparse.Namespace) -> dict[str, Any]:
+    return {
+        "sales_offset": options.sales_offset,
+        "date_formats": options.date_format,
+        "exported": options.exported,
+    }
+
+
 def _clean(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Refresh the clean layer from staging."""
     return clean_all(Warehouse(spark, options.warehouse), strict=options.strict).load_metrics()

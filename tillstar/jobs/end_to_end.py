@@ -1,6 +1,6 @@
 """The jobs that span layers: a load from CSV files, a load from tables, and a rebuild."""
 
-from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,16 +22,16 @@ def load_from_csv(
     *,
     reprocess: bool = False,
     strict: bool = False,
-    sales_offset: int | None = None,
-    date_formats: Sequence[str] = (),
+    **staging_options: Any,
 ) -> Run:
     """Stage a drop of CSV files, cleanse it and load it into the warehouse at ``location``.
 
     Missing tables are created. Each of the three phases publishes all of its changes or raises and
     publishes none, and repeating a phase does no harm, so after a stop just call this again.
+    ``staging_options`` are those of ``stage_feeds``.
     """
     warehouse = open_warehouse(spark, location)
-    stage_feeds(warehouse, drop, sales_offset=sales_offset, date_formats=date_formats)
+    stage_feeds(warehouse, drop, **staging_options)
     clean_all(warehouse, strict=strict)
     return load_warehouse(warehouse, reprocess=reprocess)
 

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from tillstar.jobs.runs import as_timestamp, utc_now
 from tillstar.operators.grouping import union_feeds
 from tillstar.session import concurrently
-from tillstar.sources.csv_feeds import find_feeds, read_feeds, to_staging, write_feed
+from tillstar.sources.csv_feeds import (
+    export_feed,
+    find_feeds,
+    read_exported,
+    read_feeds,
+    to_staging,
+)
 from tillstar.sources.feeds import BASE_BATCH, CSV_FEEDS, SALES, SALES_ADD, Feed, Feeds
 from tillstar.sources.scratch import scratch_scope
 from tillstar.sources.tables import STAGING
@@ -26,6 +32,7 @@ def stage_feeds(
     batch_no: int | None = None,
     sales_offset: int | None = None,
     date_formats: Sequence[str] = (),
+    exported: bool = False,
 ) -> dict[str, int]:
     """Replace the staging table of each feed in a drop of CSV files. Return their row counts.
 
@@ -33,7 +40,8 @@ def stage_feeds(
     changes. ``batch_no`` defaults to the one after the last staged drop.
 
     Sales are numbered by position, the additional feed continuing after the base feed. When a drop
-    holds only sales that follow earlier ones, pass the number of those as ``sales_offset``.
+    holds only sales that follow earlier ones, pass the number of those as ``sales_offset``. A drop
+    in the form of ``export_feeds`` brings its own positions and is read faster as ``exported``.
     """
     spark = warehouse.spark
     entries = find_feeds(spark, drop)
@@ -42,7 +50,11 @@ def stage_feeds(
             logger.warning("%s has no %s, which keeps its staged rows", drop, feed.file_name)
 
     with scratch_scope(spark), warehouse.change() as draft:
-        records = read_feeds(spark, entries)
+        if exported:
+            readers = {feed: partial(read_exported, spark, entries[feed], feed) for feed in entries}
+            records = concurrently(spark, readers)
+        else:
+            records = read_feeds(spark, entries)
         batch_no = _next_batch(draft) if batch_no is None else batch_no
         if sales_offset is None and SALES not in records:
             sales_offset = draft.mark(STAGING[SALES], "last_position")
@@ -69,7 +81,7 @@ def stage_extracts(warehouse: Warehouse, feeds: Feeds) -> dict[str, int]:
 def export_feeds(feeds: Feeds, drop: str) -> None:
     """Write feeds as a new drop of CSV files, with batch and position as extra fields."""
     writes = {
-        feed: partial(write_feed, rows, feed, f"{drop}/{feed.file_name}")
+        feed: partial(export_feed, rows, feed, f"{drop}/{feed.file_name}")
         for feed, rows in _as_csv_feeds(feeds).items()
     }
     concurrently(feeds[SALES].sparkSession, writes)

@@ -36,7 +36,7 @@ def csv_to_star_full_run(spark: SparkSession, folder: str) -> DataFrame:
     """Load the feeds from CSV files into an empty star; control totals by month and store type."""
     drop, location = new_folder(spark, "drop"), new_folder(spark, "warehouse")
     export_feeds(Feeds.from_extracts(spark, folder), drop)
-    run = load_from_csv(spark, drop, location)
+    run = load_from_csv(spark, drop, location, exported=True)
     return control_totals(StoredStar(run.draft.warehouse), "store_type")
 
 

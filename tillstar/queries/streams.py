@@ -16,7 +16,7 @@ from tillstar.plans.dimensions import CUSTOMER, SALE_DIMENSIONS
 from tillstar.plans.star import StoredStar
 from tillstar.queries.facts import SALE_FIELDS
 from tillstar.queries.trial import trial_warehouse
-from tillstar.sources.csv_feeds import write_feed
+from tillstar.sources.csv_feeds import export_feed
 from tillstar.sources.feeds import CUSTOMERS, DELIVERIES, FEED_ORDER, SALES, Feed, Feeds
 from tillstar.sources.scratch import new_folder
 from tillstar.sources.tables import LOADING
@@ -33,8 +33,8 @@ def stream_sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
     with record_run(sink.warehouse, LOADING) as run:
         load_dimensions(run, cleaned_from(feeds), SALE_DIMENSIONS)
     for number, portion in enumerate([feeds.base(), feeds.later()]):
-        write_feed(portion[SALES], SALES, f"{inbox}/{number}")
-        sales.ingest_sales_files(inbox, sink).awaitTermination()
+        export_feed(portion[SALES], SALES, f"{inbox}/{number}")
+        sales.ingest_sales_files(inbox, sink, exported=True).awaitTermination()
     return StoredStar(sink.warehouse).sales("source_seq", "batch_no", *SALE_FIELDS)
 
 

@@ -21,6 +21,7 @@ from tillstar.sources.feeds import CSV_FEEDS, SALES, SALES_ADD, Feed
 from tillstar.sources.scratch import materialize_measured
 
 _PART_SUFFIX = r"/part=-?\d+/[^/]+$"
+_RECORDS_PER_EXPORTED_FILE = 2_000_000
 
 
 def find_feeds(spark: SparkSession, drop: str) -> dict[Feed, list[str]]:
@@ -89,7 +90,7 @@ def to_staging(
     offset: int = 0,
     date_formats: Sequence[str] = (),
 ) -> DataFrame:
-    """Rows from ``read_feeds`` as staging holds them.
+    """Rows from ``read_feeds`` or ``read_exported`` as staging holds them.
 
     Missing fields and unreadable dates become empty text, and other dates ``yyyy-MM-dd``. A row
     that doesn't bring its own batch and position gets ``batch_no`` and its place after ``offset``.
@@ -105,10 +106,11 @@ def to_staging(
     )
 
 
-def write_feed(rows: DataFrame, feed: Feed, path: str) -> None:
-    """Write raw rows to a new folder of CSV files that ``read_feed`` reads back, positions too."""
+def export_feed(rows: DataFrame, feed: Feed, path: str) -> None:
+    """Write raw rows to a new folder of CSV files, with position and batch as extra fields."""
     fields = (f"{field} AS {header}" for field, header in feed.headers.items())
-    rows.selectExpr(feed.position, *fields, "batch_no").write.csv(
+    writer = rows.selectExpr(feed.position, *fields, "batch_no").write
+    writer.option("maxRecordsPerFile", _RECORDS_PER_EXPORTED_FILE).csv(
         path,
         header=True,
         escape='"',
@@ -118,6 +120,31 @@ def write_feed(rows: DataFrame, feed: Feed, path: str) -> None:
     )
 
 
+def read_exported(spark: SparkSession, paths: Sequence[str], feed: Feed) -> DataFrame:
+    """Read files in the form of ``export_feed``: of moderate size, with one header and positions.
+
+    Nothing has to be numbered, so this takes one pass. ``record_no`` and ``position`` are null.
+    A file whose header differs from the first one's fails the job that reads it.
+    """
+    records = spark.read.csv(
+        [files.literally(path) for path in paths],
+        header=True,
+        enforceSchema=False,
+        multiLine=True,
+        escape='"',
+        recursiveFileLookup=True,
+    )
+    headers = _wanted_headers(feed)
+    if missing := [header for header in headers.values() if header not in records.columns]:
+        raise BrokenFile(f"{paths[0]} lacks {', '.join(missing)}")
+    return records.selectExpr(
+        "_metadata.file_path AS source_file",
+        "bigint(NULL) AS record_no",
+        "bigint(NULL) AS position",
+        *(f"{header} AS {column}" for column, header in headers.items()),
+    )
+
+
 def _wanted_headers(feed: Feed) -> dict[str, str]:
     return {**feed.headers, feed.position: feed.position, "batch_no": "batch_no"}
 

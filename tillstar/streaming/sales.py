@@ -13,7 +13,7 @@ from tillstar.operators.grouping import union_all
 from tillstar.operators.joins import lookup, new_rows
 from tillstar.plans import facts
 from tillstar.plans.cleansers import SALE_PARSERS, clean_sales, invalid_sales
-from tillstar.sources.csv_feeds import read_feed, to_staging
+from tillstar.sources.csv_feeds import read_exported, read_feed, to_staging
 from tillstar.sources.feeds import SALES, SALES_ADD
 from tillstar.sources.scratch import materialize, materialize_measured
 from tillstar.sources.tables import FACT_SALES, REJECT_LOG, STAGING
@@ -33,22 +33,30 @@ _SALES_SOURCES = (SALES.source_table, SALES_ADD.source_table, facts.SALES_SOURCE
 _NUMBERED_TABLES = (FACT_SALES, STAGING[SALES], STAGING[SALES_ADD])
 
 
-def ingest_sales_files(folder: str, sink: Sink) -> StreamingQuery:
+def ingest_sales_files(folder: str, sink: Sink, *, exported: bool = False) -> StreamingQuery:
     """Cleanse the sales CSV files that appear under a folder and append them to the sales fact.
 
     Files that don't bring their own batch and positions continue after the sales seen so far, one
     batch per trigger. A sale is skipped if an earlier batch had an identical one. A position that
     is already stored or logged is neither stored nor logged again. A file that lacks a sales column
-    stops the stream with nothing published; mend the file and start the stream again.
+    stops the stream with nothing published; mend the file and start the stream again. Files in the
+    form of ``export_feed`` are read faster as ``exported``.
     """
-    # The stream only finds the new files. They are then read by header name, in parallel splits.
+    read = read_exported if exported else read_feed
+
+    def ingest(run: Run, arrived: DataFrame) -> None:
+        # One row per file, which the stream has already listed in this process.
+        paths = [row.path for row in arrived.collect()]
+        _ingest(run, read(run.draft.spark, paths, SALES))
+
+    # The stream only finds the new files, so that they can be read by header name.
     new_files = (
         sink.warehouse.spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
         .load(folder, recursiveFileLookup=True)
         .select("path")
     )
-    return start_stream(new_files, sink, FACT_SALES, _ingest)
+    return start_stream(new_files, sink, FACT_SALES, ingest)
 
 
 def keep_daily_store_sales(raw_sales: DataFrame, sink: Sink) -> StreamingQuery:
@@ -69,10 +77,9 @@ def _store_days(run: Run, changed: DataFrame) -> None:
     run.processed = days
 
 
-def _ingest(run: Run, new_files: DataFrame) -> None:
+def _ingest(run: Run, records: DataFrame) -> None:
     draft = run.draft
-    # One row per file, which the stream has already listed in this process.
-    raw, arrived = _read_files(draft, [row.path for row in new_files.collect()])
+    raw, arrived = _stage(draft, records)
     sales = facts.sale_facts(clean_sales(raw), draft)
     if arrived["first_batch"] != arrived["last_batch"] or not draft.is_empty(FACT_SALES):
         sales = _without_repeats(draft, materialize(sales))
@@ -103,14 +110,14 @@ def _without_repeats(draft: Draft, sales: DataFrame) -> DataFrame:
     return judged.where("first_batch IS NULL OR first_batch = batch_no").select(*sales.columns)
 
 
-def _read_files(draft: Draft, paths: list[str]) -> tuple[DataFrame, dict[str, int | None]]:
-    """The files' rows as staging would hold them, and their first and last batch and position."""
+def _stage(draft: Draft, records: DataFrame) -> tuple[DataFrame, dict[str, int | None]]:
+    """The records as staging would hold them, and their first and last batch and position."""
 
     def reached(mark: str) -> int:
         return max(draft.mark(table, mark) or 0 for table in _NUMBERED_TABLES)
 
     batch_no, offset = reached("last_batch") + 1, reached("last_position")
-    staged = to_staging(read_feed(draft.spark, paths, SALES), SALES, batch_no, offset)
+    staged = to_staging(records, SALES, batch_no, offset)
     raw, arrived = materialize_measured(
         staged.select("source_seq", "batch_no", *SALES.required, *SALE_PARSERS),
         first_batch=F.min("batch_no"),
