@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date
+from decimal import Decimal
 from fractions import Fraction
 from itertools import accumulate, combinations
 from math import ceil
@@ -57,6 +58,20 @@ def test_running_totals_carry_over_blocks(many_blocks):
     ]
 
 
+def test_running_totals_of_a_whole_table_stay_exact(many_blocks):
+    rows = many_blocks.range(300).selectExpr("id", "CAST(id / 100 AS decimal(38,2)) AS amount")
+    totals = ordering.running_totals(rows, ["id"], {"sum": F.col("amount")})
+    assert dict(totals.dtypes)["sum"] == "decimal(38,2)"
+    assert values_of(totals, "sum") == [Decimal(cents) / 100 for cents in accumulate(range(300))]
+
+
+@pytest.mark.parametrize("k", [3, 1000])
+def test_top_rows_are_ranked_from_one(many_blocks, k):
+    rows = many_blocks.range(0, 200, numPartitions=5)
+    top = ordering.top_rows(rows, [F.desc("id")], k)
+    assert rows_of(top, "rank_no", "id") == [(n, 200 - n) for n in range(1, min(k, 200) + 1)]
+
+
 def test_quantiles_are_exact(many_blocks):
     chance = random.Random(1)
     groups = {size: [chance.randrange(300) for _ in range(size)] for size in (1, 2, 10, 900)}

@@ -7,9 +7,12 @@ own and adds what the blocks before it carry over, a table with at most one row
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillstar.operators.joins import lookup
 from tillstar.sources.scratch import materialize_measured
@@ -84,6 +87,7 @@ def least_reaching(value: str, up_to: str, size: str, share: Fraction) -> Column
 
 def top_rows(rows: DataFrame, order_by: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows with their ``rank_no``. Each task passes on at most ``k``."""
+    # The window comes after the limit, so it holds at most k rows.
     rank = F.row_number().over(Window.orderBy(*order_by))
     return rows.orderBy(*order_by).limit(k).withColumn("rank_no", rank)
 
@@ -112,24 +116,34 @@ def _in_blocks(
 
 
 def _with_carry(blocks: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
-    """Add the struct ``_carry``: the totals of the row's group in all earlier blocks."""
-    # The keys are wrapped in a struct so that null keys match in the join.
-    group = ["_group"] if keys else []
+    """Add ``_carry_<name>`` for each total: its sum over the row's group in all earlier blocks."""
+    sums = [F.sum(value).alias(f"_carry_{name}") for name, value in totals.items()]
     if keys:
-        blocks = blocks.withColumn("_group", F.struct(*keys))
-    per_block = blocks.groupBy(*group, "_block").agg(
-        *(F.sum(value).alias(name) for name, value in totals.items())
-    )
-    # The window holds one row per block.
-    in_order = Window.partitionBy(*group).orderBy("_block")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.struct(*(F.sum(name).over(earlier).alias(name) for name in totals))
-    carries = per_block.select(
-        *group, "_block", F.when(F.count("_block").over(earlier) > 0, carry).alias("_carry")
-    )
+        # The keys are wrapped in a struct so that null keys match in the join.
+        blocks, on = blocks.withColumn("_group", F.struct(*keys)), ["_block", "_group"]
+        carries = _carries_per_group(blocks.groupBy(*on).agg(*sums))
+    else:
+        on = ["_block"]
+        carries = _carries_overall(blocks.groupBy(*on).agg(*sums))
     # Sorted rows let only one group continue into a block: at most one row per block is broadcast.
-    return blocks.join(F.broadcast(carries.where("_carry IS NOT NULL")), ["_block", *group], "left")
+    return blocks.join(F.broadcast(carries), on, "left")
+
+
+def _carries_per_group(sums: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("_group").orderBy("_block")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    carries = {name: F.sum(name).over(earlier) for name in sums.columns[2:]}
+    continued = sums.withColumns(carries | {"_earlier_blocks": F.count("_block").over(earlier)})
+    return continued.where("_earlier_blocks > 0").drop("_earlier_blocks")
+
+
+def _carries_overall(sums: DataFrame) -> DataFrame:
+    """As in ``zipWithIndex``, the one row that each block sums up to is accumulated here."""
+    blocks = sums.fillna(0, sums.columns[1:]).toArrow().sort_by("_block").to_pydict()
+    for name in sums.columns[1:]:
+        blocks[name] = list(accumulate(blocks[name][:-1], initial=0))
+    return sums.sparkSession.createDataFrame(pa.table(blocks, to_arrow_schema(sums.schema)))
 
 
 def _carry(name: str) -> Column:
-    return F.expr(f"coalesce(_carry.{name}, 0)")
+    return F.expr(f"coalesce(_carry_{name}, 0)")

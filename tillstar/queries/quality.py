@@ -11,7 +11,7 @@ from tillstar.plans.constraints import key_violations, rule_violations
 from tillstar.plans.star import FeedStar
 from tillstar.reports import quality, reprocessing
 from tillstar.sources.archive import read_reject_history, read_run_history
-from tillstar.sources.feeds import DELIVERIES, FEEDS, SALES, Feeds, read_extract
+from tillstar.sources.feeds import DELIVERIES, FEEDS, PRODUCTS, SALES, Feeds, read_extract
 from tillstar.sources.tables import DIM_DATE
 
 
@@ -45,6 +45,16 @@ def coerce_feed_dates(spark: SparkSession, folder: str) -> DataFrame:
     return quality.date_outcomes(Feeds.from_extracts(spark, folder))
 
 
+def feed_volumes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, resent rows and numbering gaps per feed and batch, to spot an incomplete hand-over."""
+    return quality.feed_volumes(Feeds.from_extracts(spark, folder))
+
+
+def repaired_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The blank, unreadable and negative product prices that cleansing turns into zero."""
+    return quality.repaired_prices(read_extract(spark, folder, PRODUCTS))
+
+
 def profile_sales_feed(spark: SparkSession, folder: str) -> DataFrame:
     """A profile of every raw sales field per batch, to spot a feed that is going bad."""
     return quality.profile_sales(read_extract(spark, folder, SALES))
@@ -57,7 +67,12 @@ def reconcile_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def unknown_sale_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The codes that sales cite in vain, with the lines and net that each one holds up."""
-    return quality.unknown_codes(Feeds.from_extracts(spark, folder))
+    return quality.unknown_sale_codes(Feeds.from_extracts(spark, folder))
+
+
+def unknown_delivery_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The codes on delivery reports that match no carrier, warehouse or status."""
+    return quality.unknown_delivery_codes(Feeds.from_extracts(spark, folder))
 
 
 def delivery_link_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,23 +6,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import lines_and_net, total
-from tillstar.functions.parsing import parse_date, parse_formatted_date, parse_int
-from tillstar.functions.text import is_filled
+from tillstar.functions.parsing import parse_date, parse_formatted_date, parse_int, parse_money
+from tillstar.functions.text import is_filled, upper_trimmed
 from tillstar.operators.calendar import in_calendar
 from tillstar.operators.checks import Reference, check_references
-from tillstar.operators.grouping import union_all
-from tillstar.operators.joins import lookup
+from tillstar.operators.cleansing import Rule, require_fields, split_rejects
+from tillstar.operators.grouping import union_all, union_feeds
+from tillstar.operators.joins import lookup, new_rows
 from tillstar.operators.ordering import assign_keys
 from tillstar.operators.series import under_each
-from tillstar.plans.cleansers import SALE_PARSERS, clean_deliveries
+from tillstar.plans.cleansers import PRICES, SALE_PARSERS, clean_deliveries
 from tillstar.plans.dimensions import DELIVERY_DIMENSIONS, SALE_DIMENSIONS
 from tillstar.plans.star import FeedStar
-from tillstar.sources.feeds import DELIVERIES, FEEDS, SALES, Feeds
+from tillstar.sources.feeds import DELIVERIES, FEED_ORDER, FEEDS, PRODUCTS, SALES, Feeds
 from tillstar.sources.scratch import materialize
 
 DAY_FIRST = {"day_first": "dd/MM/yyyy"}
 
 
+def feed_volumes(feeds: Feeds) -> DataFrame:
+    """Per feed and batch: its rows, those sent more than once, and the gaps in its numbering."""
+    positions = {
+        feed.extract: feeds[feed].selectExpr("batch_no", f"{feed.position} AS position")
+        for feed in FEEDS
+    }
+    return (
+        union_feeds(positions, "feed_name")
+        .groupBy("feed_name", "batch_no")
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("count(*) - count(DISTINCT position) AS resent_rows"),
+            F.expr("min(position) AS first_position"),
+            F.expr("max(position) AS last_position"),
+        )
+        .selectExpr(
+            "*", "last_position - first_position + 1 - row_count + resent_rows AS skipped_positions"
+        )
+    )
+
+
+def repaired_prices(raw_products: DataFrame) -> DataFrame:
+    """The product prices that cleansing replaces by zero without logging, and their ``defect``."""
+    products = require_fields(raw_products, PRODUCTS.required)
+    coded = products.withColumn("product_code", upper_trimmed("product_code"))
+    prices = coded.unpivot([*FEED_ORDER, "product_code"], list(PRICES), "column_name", "raw_value")
+    amount = parse_money("raw_value")
+    rules = [
+        Rule(is_filled("raw_value"), "blank"),
+        Rule(amount.isNotNull(), "unreadable"),
+        Rule(amount >= 0, "negative"),
+    ]
+    return split_rejects(prices, rules).rejects.withColumnRenamed("reason", "defect")
+
+
 def profile_sales(raw: DataFrame) -> DataFrame:
     """Per batch and field of the raw sales: nulls, blanks, padding, bad values and variety."""
     # Each distinct value is examined once, however often it occurs.
@@ -112,7 +148,7 @@ def reconcile_sales(feeds: Feeds) -> DataFrame:
     )
 
 
-def unknown_codes(feeds: Feeds) -> DataFrame:
+def unknown_sale_codes(feeds: Feeds) -> DataFrame:
     """The products, customers and stores that valid sales cite but no feed supplies.
 
     ``lines`` and ``net`` total the sales that cite a code. ``releasable_lines`` and
@@ -136,6 +172,26 @@ def unknown_codes(feeds: Feeds) -> DataFrame:
     )
 
 
+def unknown_delivery_codes(feeds: Feeds) -> DataFrame:
+    """The carrier, warehouse and status codes for which valid reports get the unknown member."""
+    star = FeedStar(feeds)
+    cited = {dimension.name: code for dimension, code in DELIVERY_DIMENSIONS.items()}
+    codes = (
+        clean_deliveries(feeds[DELIVERIES])
+        .select("batch_no", under_each(cited, "key_kind", "code"))
+        .groupBy("key_kind", "code")
+        .agg(
+            F.count("*").alias("reports"),
+            F.min("batch_no").alias("first_batch"),
+            F.max("batch_no").alias("last_batch"),
+        )
+    )
+    members = {d.name: star.members(d).toDF("number") for d in DELIVERY_DIMENSIONS}
+    numbered = codes.withColumn("number", parse_int("code"))
+    unknown = new_rows(numbered, union_feeds(members, "key_kind"), ["key_kind", "number"])
+    return unknown.select(*codes.columns)
+
+
 def foreign_key_report(feeds: Feeds, runs: DataFrame, rejects: DataFrame) -> DataFrame:
     """Test the star's twelve foreign keys on the valid feed rows, and the reject log's one."""
     star = FeedStar(feeds)
