@@ -13,7 +13,7 @@ from tillstar.sources.archive import check_headers, read_archive, restore_files,
 from tillstar.sources.csv_feeds import read_feeds
 from tillstar.sources.csv_records import BrokenFile
 from tillstar.sources.feeds import CSV_FEEDS, SALES, SALES_ADD
-from tillstar.sources.scratch import new_folder
+from tillstar.sources.scratch import scratch_folder, scratch_scope
 from tillstar.sources.tables import STAGING
 
 logger = logging.getLogger(__name__)
@@ -27,12 +27,13 @@ def check_csv_headers(spark: SparkSession, folder: str) -> DataFrame:
 def stage_csv_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Stage every drop in turn, refusing broken ones; the records that staging holds at the end."""
     warehouse = trial_warehouse(spark)
-    drops = restore_files(read_archive(spark, folder), new_folder(spark, "drops"))
-    for drop_no, drop in drops.items():
-        try:
-            stage_feeds(warehouse, drop, batch_no=drop_no)
-        except BrokenFile as error:
-            logger.warning("Drop %d was refused: %s", drop_no, error)
+    with scratch_scope(spark):
+        drops = restore_files(read_archive(spark, folder), scratch_folder(spark, "drops"))
+        for drop_no, drop in drops.items():
+            try:
+                stage_feeds(warehouse, drop, batch_no=drop_no)
+            except BrokenFile as error:
+                logger.warning("Drop %d was refused: %s", drop_no, error)
     staged = union_all(
         warehouse.read(STAGING[feed]).select(
             "source_file", "record_no", F.array(*feed.fields).alias("field_values")
@@ -45,7 +46,7 @@ def stage_csv_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_sales_files(spark: SparkSession, folder: str) -> DataFrame:
     """The valid sales of each drop's base and additional files, numbered by source position."""
-    records, restored = read_archive(spark, folder), new_folder(spark, "drops")
+    records, restored = read_archive(spark, folder), scratch_folder(spark, "drops")
     is_sales = F.col("feed_name").isin(SALES.file_name, SALES_ADD.file_name)
     restore_files(records.where(is_sales), restored)
     entries, origin = {SALES: [restored]}, restored_origin()

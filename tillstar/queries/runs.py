@@ -22,7 +22,7 @@ from tillstar.reports.deliveries import control_totals
 from tillstar.sources import tables
 from tillstar.sources.archive import read_reject_history, read_run_history
 from tillstar.sources.feeds import FEEDS, SALES, Feeds
-from tillstar.sources.scratch import new_folder
+from tillstar.sources.scratch import new_folder, scratch_folder, scratch_scope
 from tillstar.sources.warehouse import MissingTable, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -34,9 +34,10 @@ class LoadStopped(RuntimeError):
 
 def csv_to_star_full_run(spark: SparkSession, folder: str) -> DataFrame:
     """Load the feeds from CSV files into an empty star; control totals by month and store type."""
-    drop, location = new_folder(spark, "drop"), new_folder(spark, "warehouse")
-    export_feeds(Feeds.from_extracts(spark, folder), drop)
-    run = load_from_csv(spark, drop, location, exported=True)
+    with scratch_scope(spark):
+        drop = scratch_folder(spark, "drop")
+        export_feeds(Feeds.from_extracts(spark, folder), drop)
+        run = load_from_csv(spark, drop, new_folder(spark, "warehouse"), exported=True)
     return control_totals(StoredStar(run.draft.warehouse), "store_type")
 
 

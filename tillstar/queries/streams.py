@@ -18,7 +18,7 @@ from tillstar.queries.facts import SALE_FIELDS
 from tillstar.queries.trial import trial_warehouse
 from tillstar.sources.csv_feeds import export_feed
 from tillstar.sources.feeds import CUSTOMERS, DELIVERIES, FEED_ORDER, SALES, Feed, Feeds
-from tillstar.sources.scratch import new_folder
+from tillstar.sources.scratch import new_folder, scratch_folder, scratch_scope
 from tillstar.sources.tables import LOADING
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming import deliveries, sales
@@ -28,28 +28,30 @@ from tillstar.streaming.dimensions import keep_dimension
 
 def stream_sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact after the base and the later sales arrived as CSV files."""
-    feeds, inbox = Feeds.from_extracts(spark, folder), new_folder(spark, "inbox")
-    sink = Sink(trial_warehouse(spark), new_folder(spark, "progress"))
-    with record_run(sink.warehouse, LOADING) as run:
+    feeds, warehouse = Feeds.from_extracts(spark, folder), trial_warehouse(spark)
+    with record_run(warehouse, LOADING) as run:
         load_dimensions(run, cleaned_from(feeds), SALE_DIMENSIONS)
-    for number, portion in enumerate([feeds.base(), feeds.later()]):
-        export_feed(portion[SALES], SALES, f"{inbox}/{number}")
-        sales.ingest_sales_files(inbox, sink, exported=True).awaitTermination()
-    return StoredStar(sink.warehouse).sales("source_seq", "batch_no", *SALE_FIELDS)
+    with scratch_scope(spark):
+        inbox, sink = scratch_folder(spark, "inbox"), _sink(warehouse)
+        for number, portion in enumerate([feeds.base(), feeds.later()]):
+            export_feed(portion[SALES], SALES, f"{inbox}/{number}")
+            sales.ingest_sales_files(inbox, sink, exported=True).awaitTermination()
+    return StoredStar(warehouse).sales("source_seq", "batch_no", *SALE_FIELDS)
 
 
 def stream_daily_store_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Daily totals per store, kept current as sales of any age arrive."""
     feeds = Feeds.from_extracts(spark, folder)
-    warehouse = _backfill(sales.keep_daily_store_sales, {SALES: [feeds.later(), feeds.base()]})
+    arrivals = {SALES: [feeds.later(), feeds.base()]}
+    warehouse = _backfill(spark, sales.keep_daily_store_sales, arrivals)
     return warehouse.read(sales.DAILY_STORE_SALES).drop("month_key")
 
 
 def stream_customer_upserts(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension, kept current from records that repeat and come out of order."""
     feeds = Feeds.from_extracts(spark, folder)
-    start = partial(keep_dimension, CUSTOMER)
-    stored = _backfill(start, {CUSTOMERS: [feeds.later(), feeds.base()]}).read(CUSTOMER.table)
+    arrivals = {CUSTOMERS: [feeds.later(), feeds.base()]}
+    stored = _backfill(spark, partial(keep_dimension, CUSTOMER), arrivals).read(CUSTOMER.table)
     return stored.select(CUSTOMER.code, CUSTOMER.key, *CUSTOMER.attributes, *FEED_ORDER)
 
 
@@ -58,27 +60,33 @@ def stream_link_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     feeds = Feeds.from_extracts(spark, folder)
     base, later = feeds.base(), feeds.later()
     arrivals = {DELIVERIES: [later, base], SALES: [base, later]}
-    return _backfill(deliveries.link_deliveries, arrivals).read(deliveries.DELIVERY_MATCHES)
+    return _backfill(spark, deliveries.link_deliveries, arrivals).read(deliveries.DELIVERY_MATCHES)
 
 
 def stream_delivery_tracking(spark: SparkSession, folder: str) -> DataFrame:
     """The first and latest state of every parcel."""
     feeds = Feeds.from_extracts(spark, folder)
-    warehouse = _backfill(deliveries.track_parcels, {DELIVERIES: [feeds.later(), feeds.base()]})
+    arrivals = {DELIVERIES: [feeds.later(), feeds.base()]}
+    warehouse = _backfill(spark, deliveries.track_parcels, arrivals)
     return deliveries.parcel_overview(warehouse.read(deliveries.PARCEL_STATES))
 
 
 def _backfill(
-    start: Callable[..., StreamingQuery], arrivals: Mapping[Feed, Sequence[Feeds]]
+    spark: SparkSession,
+    start: Callable[..., StreamingQuery],
+    arrivals: Mapping[Feed, Sequence[Feeds]],
 ) -> Warehouse:
-    """Let each feed's portions arrive in step, and run the stream after each step."""
-    tables = {feed: [portion[feed] for portion in portions] for feed, portions in arrivals.items()}
-    spark = next(iter(tables.values()))[0].sparkSession
-    inboxes = {feed: new_folder(spark, "inbox") for feed in tables}
-    sink = Sink(trial_warehouse(spark), new_folder(spark, "progress"))
-    for number, step in enumerate(zip(*tables.values())):
-        for inbox, rows in zip(inboxes.values(), step):
-            rows.write.parquet(f"{inbox}/{number}")
-        streams = [read_arrivals(spark, inbox, feed) for feed, inbox in inboxes.items()]
-        start(*streams, sink).awaitTermination()
+    """Let each feed's portions arrive in step, and run the stream anew after each step."""
+    sink = _sink(trial_warehouse(spark))
+    with scratch_scope(spark):
+        inboxes = {feed: scratch_folder(spark, "inbox") for feed in arrivals}
+        for number, portions in enumerate(zip(*arrivals.values(), strict=True)):
+            for feed, portion in zip(arrivals, portions, strict=True):
+                portion[feed].write.parquet(f"{inboxes[feed]}/{number}")
+            streams = [read_arrivals(spark, inbox, feed) for feed, inbox in inboxes.items()]
+            start(*streams, sink).awaitTermination()
     return sink.warehouse
+
+
+def _sink(warehouse: Warehouse) -> Sink:
+    return Sink(warehouse, new_folder(warehouse.spark, "progress"))

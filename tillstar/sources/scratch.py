@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tillstar.session import measuring
 from tillstar.sources import files
 
-_scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 _root_lock = threading.Lock()
 
 
@@ -28,6 +28,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A ``new_folder`` that goes when the enclosing ``scratch_scope``, if there is one, ends."""
+    path = new_folder(spark, label)
+    if (made := _scoped_folders.get()) is not None:
+        made.append(path)
+    return path
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back, in ``spark`` or else in their own session."""
     return _write_table(rows, spark or rows.sparkSession, {})[0]
@@ -40,13 +48,13 @@ def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables materialized inside the block when it ends."""
+    """Remove the scratch folders and tables that the block made when it ends."""
     made: list[str] = []
-    token = _scoped_tables.set(made)
+    token = _scoped_folders.set(made)
     try:
         yield
     finally:
-        _scoped_tables.reset(token)
+        _scoped_folders.reset(token)
         for path in made:
             file_system, location = files.locate(spark, path)
             file_system.delete(location, True)
@@ -55,9 +63,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def _write_table(
     rows: DataFrame, spark: SparkSession, metrics: dict[str, Column]
 ) -> tuple[DataFrame, dict[str, Any]]:
-    path = new_folder(spark, "table")
-    if (made := _scoped_tables.get()) is not None:
-        made.append(path)
+    path = scratch_folder(spark, "table")
     observed, observation = measuring(rows, metrics)
     observed.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path), observation.get
