@@ -1,14 +1,23 @@
-"""One Spark session for all tests, and the folder of supplied tables."""
+"""One Spark session for all tests, and the extracts that the ready-made queries run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from tests.odd_extracts import write_empty_extracts, write_odd_extracts
+from tests.support import Extracts
 from tillstar.jobs.setup import open_warehouse
+from tillstar.queries.index import all_queries
 from tillstar.session import build_session
 
 
+def pytest_collection_modifyitems(items):
+    """Check the ready-made queries last, when most of their results are in."""
+    items.sort(key=lambda item: item.get_closest_marker("slow") is not None)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
@@ -40,3 +49,31 @@ def data_dir():
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return open_warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def all_extracts(spark, data_dir, tmp_path_factory):
+    odd, empty = tmp_path_factory.mktemp("odd"), tmp_path_factory.mktemp("empty")
+    write_odd_extracts(odd)
+    write_empty_extracts(empty)
+    folders = {"supplied": data_dir / "sf0.001", "odd": odd, "empty": empty}
+    return {kind: Extracts(folder) for kind, folder in folders.items()}
+
+
+@pytest.fixture(scope="session", autouse=True)
+def query_results(request, spark, all_extracts):
+    """The selected queries' future results, by kind of extracts and name.
+
+    A test of tiny tables leaves most cores idle, so the queries run alongside the other tests, in a
+    session whose settings those don't change.
+    """
+    session = spark.newSession()
+
+    def run(kind, name):
+        return all_queries()[name](session, all_extracts[kind].folder).toArrow()
+
+    tests = (item for item in request.session.items if item.originalname == "test_query")
+    selected = [(test.callspec.params["kind"], test.callspec.params["name"]) for test in tests]
+    pool = ThreadPoolExecutor(5)
+    yield {query: pool.submit(run, *query) for query in selected}
+    pool.shutdown(cancel_futures=True)
