@@ -106,8 +106,8 @@ def _without_repeats(draft: Draft, sales: DataFrame) -> DataFrame:
         .agg(F.expr("min(batch_no) AS first_batch"), F.expr("max(batch_no) AS last_batch"))
         .where("first_batch < last_batch")
     )
-    judged = lookup(sales, repeated, identity)
-    return judged.where("first_batch IS NULL OR first_batch = batch_no").select(*sales.columns)
+    marked = lookup(sales, repeated, identity)
+    return marked.where("first_batch IS NULL OR first_batch = batch_no").select(*sales.columns)
 
 
 def _stage(draft: Draft, records: DataFrame) -> tuple[DataFrame, dict[str, int | None]]:
