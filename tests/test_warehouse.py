@@ -103,7 +103,7 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
         return Path(rows.inputFiles()[0].removeprefix("file://")).parent
 
     outside = materialize(spark.range(1))
-    with scratch_scope(spark):
+    with scratch_scope():
         inside = location(materialize(outside))
         assert inside.parent == Path(spark.conf.get("spark.checkpoint.dir"))
     assert location(outside).exists() and not inside.exists()

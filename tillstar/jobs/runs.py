@@ -114,7 +114,7 @@ def record_run(warehouse: Warehouse, process: str, batch_no: int | None = None)
         changes.publish()
 
     try:
-        with scratch_scope(warehouse.spark):
+        with scratch_scope():
             yield run
         close(draft, _completion(run))
     except BaseException as error:

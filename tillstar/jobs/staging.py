@@ -49,7 +49,7 @@ def stage_feeds(
         if feed not in entries:
             logger.warning("%s has no %s, which keeps its staged rows", drop, feed.file_name)
 
-    with scratch_scope(spark), warehouse.change() as draft:
+    with scratch_scope(), warehouse.change() as draft:
         if exported:
             readers = {feed: partial(read_exported, spark, entries[feed], feed) for feed in entries}
             records = concurrently(spark, readers)

@@ -51,7 +51,7 @@ def merge_monthly_sales(warehouse: Warehouse, sales: DataFrame, batch_no: int) -
     applied = draft.mark(table, "batches") or []
     if batch_no in applied:
         return False
-    with scratch_scope(warehouse.spark):
+    with scratch_scope():
         additions, measured = materialize_measured(
             sales.withColumn("month_key", month_key("sale_date"))
             .groupBy(*keys)
@@ -71,7 +71,7 @@ def merge_monthly_sales(warehouse: Warehouse, sales: DataFrame, batch_no: int) -
 
 def merge_monthly_buyers(warehouse: Warehouse, sales: DataFrame) -> None:
     """Add clean sales to the monthly buyer sketches. Batches applied before are passed over."""
-    with scratch_scope(warehouse.spark), warehouse.change() as draft:
+    with scratch_scope(), warehouse.change() as draft:
         draft.create_if_absent(MONTHLY_BUYERS)
         applied = draft.mark(MONTHLY_BUYERS, "batches") or []
         additions, measured = materialize_measured(

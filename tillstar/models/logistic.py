@@ -24,7 +24,7 @@ def train(examples: DataFrame, features: Sequence[str], outcome: str, path: str)
     weighted = examples.groupBy(*features, label).agg(F.count("*").alias("weight"))
     # One featureless example of each outcome keeps the fit defined if the history has only one.
     prior = spark.range(0, 2, 1, 1).selectExpr("double(id) AS label", "1L AS weight")
-    with scratch_scope(spark):
+    with scratch_scope():
         rows, measured = materialize_measured(union_all([weighted, prior]), weight=F.sum("weight"))
         regression = LogisticRegression(
             weightCol="weight",

@@ -27,7 +27,7 @@ def check_csv_headers(spark: SparkSession, folder: str) -> DataFrame:
 def stage_csv_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Stage every drop in turn, refusing broken ones; the records that staging holds at the end."""
     warehouse = trial_warehouse(spark)
-    with scratch_scope(spark):
+    with scratch_scope():
         drops = restore_files(read_archive(spark, folder), scratch_folder(spark, "drops"))
         for drop_no, drop in drops.items():
             try:

@@ -31,7 +31,7 @@ def stream_sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
     feeds, warehouse = Feeds.from_extracts(spark, folder), trial_warehouse(spark)
     with record_run(warehouse, LOADING) as run:
         load_dimensions(run, cleaned_from(feeds), SALE_DIMENSIONS)
-    with scratch_scope(spark):
+    with scratch_scope():
         inbox, sink = scratch_folder(spark, "inbox"), _sink(warehouse)
         for number, portion in enumerate([feeds.base(), feeds.later()]):
             export_feed(portion[SALES], SALES, f"{inbox}/{number}")
@@ -78,7 +78,7 @@ def _backfill(
 ) -> Warehouse:
     """Let each feed's portions arrive in step, and run the stream anew after each step."""
     sink = _sink(trial_warehouse(spark))
-    with scratch_scope(spark):
+    with scratch_scope():
         inboxes = {feed: scratch_folder(spark, "inbox") for feed in arrivals}
         for number, portions in enumerate(zip(*arrivals.values(), strict=True)):
             for feed, portion in zip(arrivals, portions, strict=True):

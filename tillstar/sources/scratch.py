@@ -9,17 +9,23 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
-from typing import Any
+from contextvars import ContextVar, copy_context
+from functools import wraps
+from typing import Any, ParamSpec
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.session import measuring
 from tillstar.sources import files
 
-_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+Arguments = ParamSpec("Arguments")
+
+MAX_BROADCAST_BYTES = 16 * 2**20
+
+_scoped_folders: ContextVar[dict[str, SparkSession] | None] = ContextVar("folders", default=None)
 _root_lock = threading.Lock()
 
 
@@ -32,7 +38,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """A ``new_folder`` that goes when the enclosing ``scratch_scope``, if there is one, ends."""
     path = new_folder(spark, label)
     if (made := _scoped_folders.get()) is not None:
-        made.append(path)
+        made[path] = spark
     return path
 
 
@@ -46,16 +52,34 @@ def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
     return _write_table(rows, rows.sparkSession, metrics)
 
 
+def join_side(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Store ``rows``, marked for broadcast only if their ``row_bytes`` add up to little."""
+    stored, measured = materialize_measured(rows, size=F.sum(F.lit(row_bytes)))
+    return F.broadcast(stored) if (measured["size"] or 0) <= MAX_BROADCAST_BYTES else stored
+
+
+def stored_result(build: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a function store the rows that it returns and remove the tables that led to them."""
+
+    @wraps(build)
+    def storing(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        outside = copy_context()
+        with scratch_scope():
+            return outside.run(materialize, build(*args, **kwargs))
+
+    return storing
+
+
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders and tables that the block made when it ends."""
-    made: list[str] = []
+    made: dict[str, SparkSession] = {}
     token = _scoped_folders.set(made)
     try:
         yield
     finally:
         _scoped_folders.reset(token)
-        for path in made:
+        for path, spark in made.items():
             file_system, location = files.locate(spark, path)
             file_system.delete(location, True)
 

@@ -51,7 +51,7 @@ def start_stream(
 
     def apply_once(batch: DataFrame, number: int) -> None:
         stream_id = json.loads(files.read_small_file(spark, f"{sink.checkpoint}/metadata"))["id"]
-        with scratch_scope(spark):
+        with scratch_scope():
             # A stateful stream must compute every micro-batch exactly once, and turns adaptive
             # execution off in its own session. So the rows are stored and read back in ours.
             rows = materialize(batch, spark)
