@@ -3,7 +3,7 @@
 It is a sparse logistic regression over words, word beginnings and word pairs, with the
 counterfactual logit pairing of Garg et al., "Counterfactual Fairness in Text Classification through
 Robustness" (2019): identity terms in the labelled sentences are swapped, and the squared change of
-the log-odds is penalised. No weight is negative, so clean text around an insult never hides it.
+the log-odds is penalised. No weight is negative, so no friendly word can cancel an insult.
 """
 
 import re
@@ -48,17 +48,20 @@ IDENTITY_TERMS = (
     ("typical", "disabled", "deaf", "blind", "autistic", "elderly", "young"),
 )
 
+SparseMatrix = dict[int, dict[int, float]]
+
 _PREFIX_BYTES = range(4, 8)
 _SENTENCE = re.compile(rb"[^.!?\n]+")
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
-_MIN_EVIDENCE = 3.0
-_SCREEN_SIZE = 2**20
+_MIN_EVIDENCE = 4.0
+_SCREEN_SIZE = 2**18
 _MAX_SWEEPS = 60
+_MAX_STEP = 2.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Ascending feature hashes, and what each adds to the log-odds per ``log(1 + occurrences)``."""
+    """Ascending feature hashes, and the log-odds that each adds per unit of its value."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -67,7 +70,8 @@ class ToxicityModel:
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The chance that each text is toxic."""
         owners, places, values = _feature_values(texts, self.features)
-        return logistic(self.intercept + np.bincount(owners, values * self.weights[places], len(texts)))
+        evidence = np.bincount(owners, values * self.weights[places], len(texts))
+        return logistic(self.intercept + evidence)
 
 
 def fit_toxicity_model(
@@ -76,7 +80,7 @@ def fit_toxicity_model(
     *,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     fairness: float = 1.0,
-    sparsity: float = 1.0,
+    sparsity: float = 0.4,
     max_training_rows: int = 20_000,
     max_features: int = 4096,
     id_column: str = "doc_id",
@@ -105,24 +109,28 @@ def fit_toxicity_model(
 def toxicity_score(model: ToxicityModel, text_column: str = "text") -> Column:
     """The chance that a text is toxic, from that whole text alone.
 
-    Null and empty texts get the model's lowest score, and equal texts score alike.
+    Null and empty texts get the model's lowest score, and equal texts score alike. No other column
+    is read, and nothing is shuffled.
     """
-    return per_text(lambda texts: pa.array(model.probabilities(texts)), "double", text_of(text_column))
 
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.probabilities(texts))
+
+    return per_text(score, "double", text_of(text_column))
 
-def counterfactuals(text: bytes, swaps: dict[bytes, list[bytes]]) -> Iterator[tuple[bytes, bytes]]:
-    """Each sentence that names a group, paired with each version that names another instead."""
+
+def counterfactuals(text: bytes, swaps: dict[bytes, list[bytes]]) -> Iterator[list[bytes]]:
+    """For each group that a sentence names: the sentence, then its versions that name another."""
     for sentence in _SENTENCE.findall(text.lower()):
         words = _WORD.findall(sentence)
         for term in sorted(swaps.keys() & words):
-            for other in swaps[term]:
-                yield sentence, b" ".join(other if word == term else word for word in words)
+            names = [term, *swaps[term]]
+            yield [b" ".join(name if word == term else word for word in words) for name in names]
 
 
-def _occurrences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _occurrences(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind of feature, the text and the hash of every occurrence."""
-    words = Words(texts, ALPHANUMERIC)
-    hashes, owners = words.hashes(), np.repeat(np.arange(len(texts)), words.counts)
+    hashes, owners = words.hashes(), np.repeat(np.arange(len(words.counts)), words.counts)
     yield owners, hashes
     paired = words_left(words.bounds) > 1
     yield owners[paired], gram_hashes(hashes, 2)[paired]
@@ -136,15 +144,18 @@ def _feature_values(
     texts: pa.Array, features: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A sparse matrix, ordered by text: the text, the place among ``features`` and the value."""
-    screen = np.zeros(_SCREEN_SIZE, bool)
+    words, screen = Words(texts, ALPHANUMERIC), np.zeros(_SCREEN_SIZE, bool)
     screen[features % _SCREEN_SIZE] = True
     width, cells = len(features) + 1, []
-    for owners, hashes in _occurrences(texts):
+    for owners, hashes in _occurrences(words):
         maybe = np.flatnonzero(screen[hashes.view(np.int64) & (_SCREEN_SIZE - 1)])
         places = find_sorted(features, hashes[maybe])
         cells.append((owners[maybe] * width + places)[places >= 0])
     distinct, counts = np.unique(np.concatenate(cells), return_counts=True)
-    return distinct // width, distinct % width, np.log1p(counts)
+    owners, places = np.divmod(distinct, width)
+    # A long text holds any word now and then. So an occurrence counts threefold in a sentence and
+    # once in 300 words, but never less than a quarter, however much text surrounds it.
+    return owners, places, np.log1p(counts * (0.25 + 300 / (words.counts[owners] + 100)))
 
 
 def _vector(features: np.ndarray) -> Column:
@@ -158,7 +169,7 @@ def _vector(features: np.ndarray) -> Column:
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:
-    """One text per label and least shingle. Else every word of a much-copied text would look toxic."""
+    """One text per label and least shingle, lest every word of a much-copied text look toxic."""
 
     def least_shingle(texts: pa.Array) -> pa.Array:
         words = Words(texts, ALPHANUMERIC)
@@ -170,27 +181,32 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return first.select("label", "first.*")
 
 
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per feature, the texts and the toxic texts that have it at all, and that have it twice."""
+    for batch in (whole[piece] for whole in batches for piece in pieces(whole["text"], 2**21)):
+        labels = batch["label"].to_numpy()
+        for owners, hashes in _occurrences(Words(batch["text"], ALPHANUMERIC)):
+            seen = pa.table({"feature": hashes.view(np.int64), "text": owners})
+            uses = seen.group_by(seen.column_names, False).aggregate([([], "count_all")])
+            toxic, twice = labels[uses["text"].to_numpy()] > 0, uses["count_all"].to_numpy() > 1
+            features, places = np.unique(uses["feature"].to_numpy(), return_inverse=True)
+            subsets = (places, places[toxic], places[twice], places[twice & toxic])
+            counts = [np.bincount(subset, minlength=len(features)) for subset in subsets]
+            yield pa.record_batch([features, *counts], ["feature", "n1", "toxic1", "n2", "toxic2"])
+
+
 def _telling_features(sample: DataFrame, prior: float, max_features: int) -> np.ndarray:
     """The features whose texts are toxic most significantly more often than ``prior``."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole[piece] for whole in batches for piece in pieces(whole["text"], 2**21)):
-            labels = batch["label"].to_numpy()
-            for owners, hashes in _occurrences(batch["text"]):
-                seen = pa.table({"feature": hashes.view(np.int64), "text": owners, "toxic": labels[owners]})
-                once = seen.group_by(seen.column_names, use_threads=False).aggregate([])
-                totals = [("toxic", "sum"), ("toxic", "count")]
-                yield from once.group_by("feature", use_threads=False).aggregate(totals).to_batches()
-
-    counts = sample.mapInArrow(count, "feature long, toxic_sum long, toxic_count long")
-    shares = counts.groupBy("feature").agg(
-        F.expr("sum(toxic_count) AS texts"), F.expr("sum(toxic_sum) / sum(toxic_count) AS share")
-    )
-    log_likelihood_ratio = F.expr(
-        f"texts * (share * ln(share / {prior}D)"
-        f" + if(share < 1, (1 - share) * ln((1 - share) / {1 - prior}D), 0))"
-    )
-    scored = shares.where(F.col("share") > prior).withColumn("evidence", log_likelihood_ratio)
+    def log_likelihood_ratio(uses: int) -> Column:
+        texts, toxic = F.sum(f"n{uses}"), F.sum(f"toxic{uses}")
+        for_toxic = toxic * F.log(toxic / (texts * prior))
+        for_clean = (texts - toxic) * F.log((texts - toxic) / (texts * (1 - prior)))
+        return F.when(toxic > texts * prior, for_toxic + F.coalesce(for_clean, F.lit(0)))
+
+    schema = "feature long, n1 long, toxic1 long, n2 long, toxic2 long"
+    evidence = F.greatest(log_likelihood_ratio(1), log_likelihood_ratio(2)).alias("evidence")
+    scored = sample.mapInArrow(_count_features, schema).groupBy("feature").agg(evidence)
     telling = scored.where(F.col("evidence") >= _MIN_EVIDENCE)
     best = telling.orderBy(F.desc("evidence"), "feature").limit(max_features).toArrow()
     return np.sort(best["feature"].to_numpy().view(np.uint64))
@@ -198,69 +214,71 @@ def _telling_features(sample: DataFrame, prior: float, max_features: int) -> np.
 
 def _counterfactual_changes(
     sample: DataFrame, features: np.ndarray, identity_terms: Sequence[Sequence[str]]
-) -> dict[int, dict[int, float]]:
-    """The sparse matrix C for which ``w C w`` is the mean squared change of the log-odds."""
+) -> SparseMatrix:
+    """The matrix C for which ``w C w`` is the mean squared change of a sentence's log-odds."""
     groups = [[term.encode().lower() for term in group] for group in identity_terms]
-    swaps = {term: [other for other in group if other != term] for group in groups for term in group}
+    swaps = {term: [name for name in group if name != term] for group in groups for term in group}
     term_hashes = Words(pa.array(list(swaps), pa.binary()), ALPHANUMERIC).hashes()
-    # The entry that counts the pairs of sentences.
-    pair_count = (-1, -1)
+    # The entry that counts the swaps.
+    swap_count = (-1, -1)
 
-    def vector(sentence: bytes) -> Counter:
-        _, places, values = _feature_values(pa.array([sentence]), features)
-        return Counter(dict(zip(places.tolist(), values.tolist())))
+    def naming_a_group(texts: pa.Array) -> list[bytes]:
+        words = Words(texts, ALPHANUMERIC)
+        found = reduce_per_text(np.logical_or, np.isin(words.hashes(), term_hashes), words.bounds)
+        return texts.filter(found).cast(pa.large_binary()).to_pylist()
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = Counter({pair_count: 0.0})
-        for texts in (batch["text"][piece] for batch in batches for piece in pieces(batch["text"])):
-            words = Words(texts, ALPHANUMERIC)
-            naming = reduce_per_text(np.logical_or, np.isin(words.hashes(), term_hashes), words.bounds)
-            for text in texts.filter(naming).cast(pa.large_binary()).to_pylist():
-                for original, swapped in counterfactuals(text, swaps):
-                    change = vector(swapped)
-                    change.subtract(vector(original))
-                    moved = [place for place, value in change.items() if value]
-                    sums.update({(i, j): change[i] * change[j] for i, j in product(moved, moved)})
-                    sums[pair_count] += 1
-        rows = [{"i": i, "j": j, "total": total} for (i, j), total in sums.items()]
-        yield pa.RecordBatch.from_pylist(rows)
+        sums = Counter({swap_count: 0.0})
+        runs = (batch["text"][piece] for batch in batches for piece in pieces(batch["text"]))
+        texts = (text for run in runs for text in naming_a_group(run))
+        for versions in (found for text in texts for found in counterfactuals(text, swaps)):
+            owners, places, values = _feature_values(pa.array(versions), features)
+            vectors = np.zeros((len(versions), len(features)))
+            vectors[owners, places] = values
+            for change in vectors[1:] - vectors[0]:
+                moved = np.flatnonzero(change).tolist()
+                sums.update({(i, j): change[i] * change[j] for i, j in product(moved, moved)})
+            sums[swap_count] += len(versions) - 1
+        yield pa.RecordBatch.from_pylist([dict(i=i, j=j, total=sums[i, j]) for i, j in sums])
 
     partial = sample.select("text").mapInArrow(products, "i long, j long, total double")
     totals = {(i, j): total for i, j, total in partial.groupBy("i", "j").sum("total").collect()}
-    pairs, changes = totals.pop(pair_count, 0), {}
+    count, changes = totals.pop(swap_count, 0), {}
     for (i, j), total in sorted(totals.items()):
-        changes.setdefault(i, {})[j] = total / pairs
+        changes.setdefault(i, {})[j] = total / count
     return changes
 
 
-def _fit(
-    table: pa.Table, width: int, changes: dict[int, dict[int, float]], fairness: float, sparsity: float
-) -> tuple[np.ndarray, float]:
-    """The weights and the intercept, by damped Newton steps on one coordinate at a time."""
-    labels, entries = table["label"].to_numpy(), pc.list_flatten(table["vector"])
+def _feature_columns(vectors: pa.ChunkedArray, width: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each feature, the rows that have it and their values."""
+    entries, owners = pc.list_flatten(vectors), pc.list_parent_indices(vectors).to_numpy()
     places, values = (pc.struct_field(entries, name).to_numpy() for name in ("place", "value"))
     order = np.argsort(places, kind="stable")
     cuts = np.searchsorted(places[order], np.arange(1, width))
-    owners = pc.list_parent_indices(table["vector"]).to_numpy()
-    columns = list(zip(np.split(owners[order], cuts), np.split(values[order], cuts)))[:width]
-    # The features that explain most go first, which leaves little for those that go along by chance.
-    strongest = sorted(range(width), key=lambda place: (1 - 2 * labels[columns[place][0]]) @ columns[place][1])
+    return list(zip(np.split(owners[order], cuts), np.split(values[order], cuts)))[:width]
+
 
-    weights = np.zeros(width)
+def _fit(
+    table: pa.Table, width: int, changes: SparseMatrix, fairness: float, sparsity: float
+) -> tuple[np.ndarray, float]:
+    """The weights and the intercept, by damped Newton steps on one coordinate at a time."""
+    labels, columns = table["label"].to_numpy(), _feature_columns(table["vector"], width)
+    # The features that explain most go first, and leave little to those that go along by chance.
+    strongest_first = np.argsort([(1 - 2 * labels[rows]) @ values for rows, values in columns])
+    weights, evidence = np.zeros(width), np.zeros(len(labels))
     intercept = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
-    evidence = np.zeros(len(labels))
     for sweep in range(_MAX_SWEEPS):
-        for place in (place for place in strongest if sweep % 10 == 0 or weights[place] > 0):
-            rows, column = columns[place]
-            chances, coupled = logistic(intercept + evidence[rows]), changes.get(place, {})
+        for place in (place for place in strongest_first if sweep % 10 == 0 or weights[place] > 0):
+            (rows, values), coupled = columns[place], changes.get(place, {})
+            chances = logistic(intercept + evidence[rows])
             pull = 2 * fairness * sum(weights[other] * total for other, total in coupled.items())
-            gradient = (chances - labels[rows]) @ column + pull + sparsity
-            curvature = (chances * (1 - chances)) @ column**2 + 2 * fairness * coupled.get(place, 0)
-            step = max(min(-gradient / (curvature + 1e-9), 2), -2, -weights[place])
+            gradient = (chances - labels[rows]) @ values + pull + sparsity
+            curvature = (chances * (1 - chances)) @ values**2 + 2 * fairness * coupled.get(place, 0)
+            step = max(min(-gradient / (curvature + 1e-9), _MAX_STEP), -_MAX_STEP, -weights[place])
             weights[place] += step
-            evidence[rows] += step * column
+            evidence[rows] += step * values
         # One imagined wordless text of each label keeps the intercept finite.
         chances = logistic(intercept + np.append(evidence, [0, 0]))
         step = (labels.sum() + 1 - chances.sum()) / (chances @ (1 - chances))
-        intercept += float(np.clip(step, -2, 2))
+        intercept += float(np.clip(step, -_MAX_STEP, _MAX_STEP))
     return weights, intercept
