@@ -23,10 +23,10 @@ ORDERS = (0, 1, 2, 3, 4, 6)
 # A count is stored as one of 256 levels: exact up to 32, and then in steps of a tenth.
 _LEVELS = np.concatenate([np.arange(32), 32 * 1.1 ** np.arange(224)]).astype(np.float32)
 _PRIOR_COUNT = np.float32(0.4)
-# The gate tells apart how many predictors have seen the node, and how many have seen it this often.
+# The gate goes by how many predictors have seen the node, and how many have seen it this often.
 _TRUSTED_COUNT = 12
 _GATES = (len(ORDERS) + 1) ** 2
-# The probability map has a row per partial byte, with a point at each whole log-odds in this range.
+# The probability map has a row per partial byte, and a point per whole log-odds in this range.
 _MAP_RANGE = 12
 _MAP_POINTS = 2 * _MAP_RANGE + 1
 _LEARNING_RATE = 0.04
@@ -73,7 +73,7 @@ class ContextModel:
     def _refine(
         self, mixed: np.ndarray, partial_bytes: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The corrected log-odds, the map's point below each, and the share of the point above."""
+        """The corrected log-odds, the map's point below each, and the next point's share."""
         corrections = self.parameters[len(ORDERS) * _GATES :]
         position = np.clip(mixed + _MAP_RANGE, 0, _MAP_POINTS - 1.001)
         below = np.floor(position)
@@ -112,7 +112,7 @@ def half_byte_events(grams: np.ndarray) -> np.ndarray:
 
 
 def pack_slots(contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The table entries for context hashes that were followed by each half byte ``counts`` times."""
+    """The table entries for context hashes that each half byte followed ``counts`` times."""
     sides = np.hstack([counts.reshape(len(counts), 2 << bit, 8 >> bit).sum(2) for bit in range(4)])
     levels = np.searchsorted((_LEVELS[1:] + _LEVELS[:-1]) / 2, sides)
     nodes = levels[:, ::2] | levels[:, 1::2] << 8
@@ -143,6 +143,6 @@ def _inputs(
     if left_out is not None:
         zeros, ones = np.maximum(zeros - ~left_out, 0), np.maximum(ones - left_out, 0)
     seen = zeros + ones
-    knowing, trusted = ((seen >= count).sum(axis=0, dtype=np.uint8) for count in (1, _TRUSTED_COUNT))
+    knowing, trusted = ((seen >= n).sum(axis=0, dtype=np.uint8) for n in (1, _TRUSTED_COUNT))
     gates = knowing.astype(np.int64) * (len(ORDERS) + 1) + trusted
     return np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)), gates

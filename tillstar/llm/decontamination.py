@@ -32,7 +32,9 @@ _MAX_BITMAP_BITS = 2**27
 _PASSAGE = pa.struct(
     {"fingerprint": pa.int64(), "length": pa.int32(), "start": pa.int64(), "text": pa.binary()}
 )
-_WINNOWED = "n_words long, passages array<struct<fingerprint:long,length:int,start:long,text:binary>>"
+_WINNOWED = (
+    "n_words long, passages array<struct<fingerprint:long,length:int,start:long,text:binary>>"
+)
 
 
 @stored_result
@@ -67,7 +69,8 @@ def find_benchmark_overlap(
     winnowed = _winnow(ids_and_texts(docs, id_column, text_column), lengths, maybe_listed)
     rows = materialize(winnowed.withColumn("row", F.monotonically_increasing_id()))
     fingerprints = join_side(windows.select("fingerprint").distinct(), 16)
-    hits = lookup(rows.select("row", F.inline("passages")), fingerprints, "fingerprint", "left_semi")
+    passages = rows.select("row", F.inline("passages"))
+    hits = lookup(passages, fingerprints, "fingerprint", "left_semi")
     listed = join_side(windows.select("words").distinct(), F.octet_length("words") + 16)
     found = materialize(lookup(_extend(hits, "row"), listed, "words", "left_semi"))
 
@@ -131,9 +134,9 @@ def _winnow(texts: DataFrame, lengths: Iterable[int], select: Selector) -> DataF
             fingerprints, firsts, lasts = _fingerprint_runs(hashes, left, length)
             owners = np.searchsorted(words.bounds, firsts, "right") - 1
             for run in np.flatnonzero(select(length, fingerprints, words.counts[owners])):
-                text = words.lower[words.starts[firsts[run]] : words.ends[lasts[run] + length - 1]]
-                start = firsts[run] - words.bounds[owners[run]]
-                passages[owners[run]].append((fingerprints.view(np.int64)[run], length, start, text))
+                owner, first, signed = owners[run], firsts[run], fingerprints.view(np.int64)[run]
+                text = words.lower[words.starts[first] : words.ends[lasts[run] + length - 1]]
+                passages[owner].append((signed, length, first - words.bounds[owner], text))
         columns = [pa.array(words.counts), pa.array(passages, pa.list_(_PASSAGE))]
         return pa.StructArray.from_arrays(columns, ["n_words", "passages"])
 
@@ -167,13 +170,14 @@ def _extend(passages: DataFrame, owner: str) -> DataFrame:
 
 
 def _merge_spans(found: DataFrame) -> DataFrame:
-    """Per row, the windows that overlap or touch as one span each, and the words that they cover."""
+    """Per row, the windows that overlap or touch as one span each, and the words they cover."""
     in_order = Window.partitionBy("row").orderBy("start", "length")
     end = F.col("start") + F.col("length")
     reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = found.withColumn("after_gap", F.col("start") > reached)
     numbered = marked.withColumn("span", F.count_if("after_gap").over(in_order))
-    spans = numbered.groupBy("row", "span").agg(F.min("start").alias("start"), F.max(end).alias("end"))
+    per_span = numbered.groupBy("row", "span")
+    spans = per_span.agg(F.min("start").alias("start"), F.max(end).alias("end"))
     return spans.groupBy("row").agg(
         F.sum(F.col("end") - F.col("start")).alias("n_hit"),
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),

@@ -17,9 +17,12 @@ from pyspark.sql import DataFrame
 from tillstar.llm.frames import text_of
 from tillstar.llm.words import per_text
 
+# Smoothing lifts every path beside the best one to half its score, just above this share.
+THRESHOLD = 0.45
+
 # HTML elements by their part in a page. All others are inline and only carry their text.
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("button iframe noscript object script select style svg template textarea title".split())
+_UNSEEN = set("button iframe noscript script select style svg template textarea title".split())
 _FURNITURE = set("aside dialog footer form header menu nav".split())
 _CONTAINERS = _FURNITURE | set("article center div main section td".split())
 _BLOCKS = _CONTAINERS | set(
@@ -65,7 +68,11 @@ class _Element(NamedTuple):
 
 
 def extract_main_text(
-    pages: DataFrame, *, threshold: float = 0.35, html_column: str = "html", text_column: str = "text"
+    pages: DataFrame,
+    *,
+    threshold: float = THRESHOLD,
+    html_column: str = "html",
+    text_column: str = "text",
 ) -> DataFrame:
     """Add ``text_column``, the ``main_text`` of each whole page, replacing a column of that name.
 
@@ -81,7 +88,7 @@ def extract_main_text(
     return pages.withColumn(text_column, per_text(extract, "string", text_of(html_column)))
 
 
-def main_text(html: str, threshold: float = 0.35) -> str:
+def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The blocks whose tag path scores at least ``threshold`` of the page's best, in page order.
 
     Character references are decoded, white space in a block becomes one space, and an empty line
@@ -102,7 +109,8 @@ def _path_scores(paths: list[_Path], blocks: list[tuple[int, str, int]]) -> np.n
     for path, text, link_length in blocks:
         totals[path] += (1, len(text), len(_PUNCTUATION.findall(text)), link_length)
     nodes, length, marks, linked = totals.T
-    ratios = np.column_stack([length, marks + 1, length / nodes.clip(1), (marks + 1) / nodes.clip(1)])
+    amounts = np.column_stack([length, marks + 1])
+    ratios = np.hstack([amounts, amounts / nodes.clip(1)[:, None]])
 
     _, tags, regions, furniture, in_article = map(np.array, zip(*paths))
     is_prose = (2 * linked <= length) | (in_article & np.isin(tags, ["p", "h1", "h2", "h3"]))

@@ -64,7 +64,7 @@ def fit_context_model(
         return ContextModel(table, _train_mixer(grams, measured["rows"], table))
 
 
-def add_model_scores(docs: DataFrame, model: ContextModel, *, text_column: str = "text") -> DataFrame:
+def add_model_scores(docs: DataFrame, model: ContextModel, text_column: str = "text") -> DataFrame:
     """Add ``score``, the log10 probability of each whole text, and its ``bits_per_byte``.
 
     Each word counts with one space, and the end as one byte, so null and empty texts score their
@@ -77,13 +77,14 @@ def add_model_scores(docs: DataFrame, model: ContextModel, *, text_column: str =
         grams, bounds = byte_grams(Words(texts))
         distinct, places = factorize(grams)
         steps = np.array_split(distinct, len(distinct) // _GRAMS_PER_STEP + 1)
-        logs = np.concatenate([ContextModel(*shared.value).log_probabilities(step) for step in steps])
+        logs = np.concatenate(list(map(ContextModel(*shared.value).log_probabilities, steps)))
         totals = sum_per_text(logs[places], bounds)
         columns = [totals / np.log(10), -totals / np.log(2) / np.diff(bounds)]
         return pa.StructArray.from_arrays(columns, ["score", "bits_per_byte"])
 
     both = free_name(docs, "scores")
-    scores = per_text(score, "score double, bits_per_byte double", text_of(text_column), _PIECE_BYTES)
+    schema = "score double, bits_per_byte double"
+    scores = per_text(score, schema, text_of(text_column), _PIECE_BYTES)
     fields = {name: F.col(both)[name] for name in ("score", "bits_per_byte")}
     return docs.withColumn(both, scores).withColumns(fields).drop(both)
 
@@ -100,12 +101,13 @@ def unigram_scores(
     either table may be empty. Tokens are told apart by a 64-bit hash.
 
     Tokens that make up at least one in ``max_common`` of all, so no more than that many, are
-    broadcast. The rare ones, which cannot be hot keys, are joined. The result is the same either way.
+    broadcast. The rare ones, which cannot be hot keys, are joined, with the same result.
     """
     counts, measured = materialize_measured(
         _count_keys(training, text_column, lambda texts: _tokens(texts)[0]), tokens=F.sum("count")
     )
-    total, is_common = measured["tokens"] or 0, F.col("count") >= (measured["tokens"] or 0) / max_common
+    total = measured["tokens"] or 0
+    is_common = F.col("count") >= total / max_common
     common = counts.where(is_common).toArrow().sort_by("key")
     arrays = (common["key"].to_numpy(), np.log10(np.append(common["count"].to_numpy(), 0) + 1))
     shared = docs.sparkSession.sparkContext.broadcast(arrays)
@@ -119,7 +121,8 @@ def unigram_scores(
         return pa.StructArray.from_arrays(columns, ["n_tokens", "common_logs", "rare"])
 
     added = ("n_tokens", "n_known", "train_tokens", "base_score")
-    partial = per_text(score_common, "n_tokens long, common_logs double, rare array<long>", text_of(text_column))
+    schema = "n_tokens long, common_logs double, rare array<long>"
+    partial = per_text(score_common, schema, text_of(text_column))
     kept = docs.withColumn(free_name(docs, "partial"), partial).drop(text_column, *added)
     plain_names = [f"column{number}" for number in range(len(kept.columns) - 1)]
     opened = kept.toDF(*plain_names, "partial").select(*plain_names, "partial.*")
@@ -132,13 +135,14 @@ def unigram_scores(
         F.expr("count(*) AS n_rare"),
         F.expr("double(sum(cast(log10(count + 1) AS decimal(16, 14)))) AS rare_logs"),
     )
-    return rows.join(sums, "row", "left").selectExpr(
+    scored = rows.join(sums, "row", "left").selectExpr(
         *plain_names,
         "n_tokens",
         "n_tokens - size(rare) + coalesce(n_rare, 0)",
         f"{total}L",
         f"common_logs + coalesce(rare_logs, 0) - n_tokens * log10({total + measured['rows'] + 1})",
-    ).toDF(*kept.columns[:-1], *added)
+    )
+    return scored.toDF(*kept.columns[:-1], *added)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -154,10 +158,11 @@ def _count_keys(
     """The ``count`` of each 64-bit ``key`` that the texts yield."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = (batch[0][piece] for batch in batches for piece in pieces(batch[0], _PIECE_BYTES))
-        return _add_up(np.unique(keys_of(some).view(np.int64), return_counts=True) for some in texts)
+        runs = (batch[0][piece] for batch in batches for piece in pieces(batch[0], _PIECE_BYTES))
+        return _add_up(np.unique(keys_of(run).view(np.int64), return_counts=True) for run in runs)
 
-    partial = docs.select(text_of(text_column).alias("text")).mapInArrow(count, "key long, count long")
+    texts = docs.select(text_of(text_column).alias("text"))
+    partial = texts.mapInArrow(count, "key long, count long")
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
 
@@ -184,11 +189,12 @@ def _hash_table(grams: DataFrame, slots: int) -> np.ndarray:
             keys = half_byte_events(batch["key"].to_numpy().view(np.uint64))
             distinct, places = factorize(keys.ravel())
             counts = np.zeros(len(distinct), np.int64)
-            np.add.at(counts, places, np.broadcast_to(batch["count"].to_numpy(), keys.shape).ravel())
+            np.add.at(counts, places, np.resize(batch["count"].to_numpy(), keys.size))
             yield pa.record_batch({"key": distinct, "count": counts})
 
     def entries(contexts: pa.Array, counts: pa.Array) -> pa.Array:
-        return rows_as_lists(pack_slots(contexts.to_numpy(), lists_as_rows(counts, 16)).view(np.int16))
+        filled = pack_slots(contexts.to_numpy(), lists_as_rows(counts, 16))
+        return rows_as_lists(filled.view(np.int16))
 
     # In this order the grams of a batch share their shorter contexts, so few rows leave the task.
     latest_first = [F.expr(f"key >> {8 * back} & 255") for back in range(1, 5)]
@@ -216,12 +222,13 @@ def _train_mixer(grams: DataFrame, rows: int, table: np.ndarray) -> np.ndarray:
         squares = np.zeros(len(model.parameters))
         for batch in batches:
             for start in range(0, len(batch), _GRAMS_PER_STEP):
-                step = batch.slice(start, _GRAMS_PER_STEP)
-                model.learn(step["key"].to_numpy().view(np.uint64), step["count"].to_numpy(), squares)
+                keys, counts = batch.slice(start, _GRAMS_PER_STEP).columns
+                model.learn(keys.to_numpy().view(np.uint64), counts.to_numpy(), squares)
         yield pa.record_batch({"place": np.arange(len(squares)), "value": model.parameters})
 
     dealt = grams.repartition(rows // _GRAMS_PER_LEARNER + 1, "key")
-    learned = dealt.sortWithinPartitions(F.xxhash64("key")).mapInArrow(learn, "place long, value float")
+    shuffled = dealt.sortWithinPartitions(F.xxhash64("key"))
+    learned = shuffled.mapInArrow(learn, "place long, value float")
     means = learned.groupBy("place").agg(F.avg("value").alias("value")).toArrow()
     shared.destroy()
     parameters = initial_parameters()

@@ -92,7 +92,7 @@ class MinHash:
         return pa.StructArray.from_arrays([pa.array(np.diff(bounds)), *lists], names)
 
     def estimate(self, sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """The similarity of one packed signature to each of several, from the fields that differ."""
+        """The similarity of one packed signature to several, from the fields that differ."""
         different = (sketch ^ others).view(np.uint64)
         folded = np.bitwise_or.reduce([different >> shift for shift in range(self.bits)])
         field_ends = np.uint64(sum(1 << shift for shift in range(0, 64, self.bits)))

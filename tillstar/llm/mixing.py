@@ -159,7 +159,7 @@ def _quotas(
     tied = materialize(draws.groupBy("source", "size", "draw").count())
     histogram = tied.groupBy("source", "size").agg(F.sum("count").alias("documents"))
     aimed = lookup(histogram, _targets(histogram, weights, budget, max_copies), "source", "inner")
-    schema = aimed.selectExpr("*", "double(NULL) AS rate", "bigint(NULL) AS base", "bigint(NULL) AS extra").schema
+    schema = f"{aimed.schema.toDDL()}, rate double, base long, extra long"
     quotas = materialize(aimed.groupBy("source").applyInArrow(balance, schema))
 
     ranked = running_totals(tied, ["draw"], {"up_to": F.col("count")}, ["source", "size"])

@@ -57,7 +57,8 @@ def near_duplicate_classes(
         labels = _merge(labels, _link(cells.withColumn("side", F.col("block")), minhash))
 
     least = labels.groupBy("label").agg(F.min("least_id").alias("linked_id"))
-    linked = lookup(labels, least, "label", "inner").selectExpr("row AS representative", "linked_id")
+    named_classes = lookup(labels, least, "label", "inner")
+    linked = named_classes.selectExpr("row AS representative", "linked_id")
     return lookup(signed, linked, "representative").select(
         F.col("doc_id").alias(id_column),
         "n_shingles",
@@ -95,7 +96,7 @@ def drop_near_duplicates(
 
 
 def _sign(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each numbered ``row`` with its signature, and its set's ``representative`` and ``least_id``."""
+    """Each ``row`` with its signature, and its set's ``representative`` row and ``least_id``."""
     signed = texts.select(
         "doc_id",
         "text_hash",
@@ -103,12 +104,15 @@ def _sign(texts: DataFrame, minhash: MinHash) -> DataFrame:
         per_text(minhash.signatures, SIGNATURE, "text").alias("signature"),
     ).select("doc_id", "text_hash", "bytes", "signature.*")
     linkable = F.expr("if(n_shingles > 0 AND doc_id IS NOT NULL, digest, NULL)")
-    rows = materialize(signed.withColumns({"digest": linkable, "row": F.monotonically_increasing_id()}))
+    numbered = signed.withColumn("row", F.monotonically_increasing_id())
+    rows = materialize(numbered.withColumn("digest", linkable))
     sets = rows.where("digest IS NOT NULL").groupBy("digest")
     counted = sets.agg(
-        F.min("row").alias("representative"), F.min("doc_id").alias("least_id"), F.count("*").alias("n")
+        F.min("row").alias("representative"),
+        F.min("doc_id").alias("least_id"),
+        F.count("*").alias("copies"),
     )
-    copied = join_side(counted.where("n > 1").drop("n"), bytes_of("least_id") + 48)
+    copied = join_side(counted.where("copies > 1").drop("copies"), bytes_of("least_id") + 48)
     return lookup(rows, copied, "digest").withColumns(
         {
             "representative": F.coalesce("representative", "row"),
@@ -120,7 +124,7 @@ def _sign(texts: DataFrame, minhash: MinHash) -> DataFrame:
 def _shared_buckets(distinct: DataFrame) -> DataFrame:
     """The rows of each band ``bucket`` that has several, with its ``size`` and least row."""
     entries = distinct.select("row", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("row").alias("anchor"))
+    buckets = entries.groupBy("bucket").agg(F.expr("count(*) size"), F.expr("min(row) anchor"))
     return materialize(lookup(entries, join_side(buckets.where("size > 1"), 24), "bucket", "inner"))
 
 
@@ -137,7 +141,8 @@ def _lay_out(
         F.count("*").alias("shared_bands"),
     )
     signatures = distinct.drop("digest", "representative", "n_shingles")
-    chosen = materialize(signatures.join(join_side(placed.where(f"shared_bands >= {min_bands}"), 32), "row"))
+    promising = join_side(placed.where(f"shared_bands >= {min_bands}"), 32)
+    chosen = materialize(signatures.join(promising, "row"))
     order = ["family", F.desc("centrality"), "row"]
     keys = chosen.select("row", "doc_id", "text_hash", "family", "centrality", "bytes")
     filled = running_totals(keys, order, {"filled": F.col("bytes") + _ROW_BYTES})
@@ -150,9 +155,12 @@ def _lay_out(
 def _home_cells(candidates: DataFrame) -> DataFrame:
     """Each candidate in the cell of its block, and a family's centre in all the family's blocks."""
     families = candidates.groupBy("family").agg(
-        F.max_by("row", "centrality").alias("row"), F.expr("min(block) AS first"), F.expr("max(block) AS last")
+        F.max_by("row", "centrality").alias("row"),
+        F.min("block").alias("first"),
+        F.max("block").alias("last"),
     )
-    visits = families.where("first < last").selectExpr("row", "explode(sequence(first, last)) AS host")
+    large = families.where("first < last")
+    visits = large.selectExpr("row", "explode(sequence(first, last)) AS host")
     guests = candidates.join(visits, "row").where("host != block")
     hosted = candidates.withColumn("host", F.col("block")).unionByName(guests)
     return hosted.selectExpr("*", "host AS low", "host AS high", "row AS label", "row AS side")
@@ -184,8 +192,9 @@ def _open_meetings(members: DataFrame, labels: DataFrame, min_bands: int) -> Dat
     )
     visitors = parts.where("size(strays) > 0").selectExpr("bucket", "block AS origin", "strays")
     visits = parts.drop("strays").join(visitors, "bucket").where("block != origin")
-    cells = visits.groupBy(F.expr("least(block, origin) AS low"), F.expr("greatest(block, origin) AS high"))
-    called = cells.agg(F.expr("sort_array(flatten(collect_list(concat(residents, strays)))) AS calls"))
+    cell = [F.expr("least(block, origin) AS low"), F.expr("greatest(block, origin) AS high")]
+    calls = F.expr("sort_array(flatten(collect_list(concat(residents, strays)))) AS calls")
+    called = visits.groupBy(cell).agg(calls)
     often = f"array_distinct(filter(calls, (call, i) -> call = get(calls, i + {min_bands - 1})))"
     return materialize(called.selectExpr("low", "high", f"explode({often}) AS row"))
 

@@ -71,8 +71,8 @@ def fit_quality_model(
     with scratch_scope():
         texts = ids_and_texts(docs, id_column, text_column)
         sample = labelled_sample(texts, labels, max_training_rows)
-        features = per_text(lambda some: rows_as_lists(text_features(some)), "array<double>", "text")
-        table = sample.select("doc_id", "label", features.alias("features")).toArrow()
+        vector = per_text(lambda some: rows_as_lists(text_features(some)), "array<double>", "text")
+        table = sample.select("doc_id", "label", vector.alias("features")).toArrow()
     ordered = table.sort_by("doc_id")
     matrix = lists_as_rows(ordered["features"], len(FEATURES))
     return fit_additive_model(matrix, ordered["label"].to_numpy())

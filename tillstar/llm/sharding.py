@@ -117,14 +117,15 @@ def _address(local: DataFrame, shards: int, seed: int) -> DataFrame:
     received = (sent.sum() + np.arange(shards)[::-1]) // shards
     run_ends = communication_matrix(sent, received, np.random.default_rng(seed)).cumsum(axis=1)
     runs = [dict(sender=s, run_ends=ends) for s, ends in zip(senders.tolist(), run_ends.tolist())]
-    literal = F.from_json(F.lit(json.dumps(runs)), "array<struct<sender:long,run_ends:array<long>>>")
+    schema = "array<struct<sender: long, run_ends: array<long>>>"
+    literal = F.from_json(F.lit(json.dumps(runs)), schema)
     matrix = local.sparkSession.range(1, numPartitions=1).select(F.inline(literal))
     shard = F.expr("size(filter(run_ends, run_end -> run_end <= rank))")
     return local.join(F.broadcast(matrix), "sender").withColumn("shard", shard).drop("run_ends")
 
 
 def _exchange_and_permute(addressed: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Add ``slot``. A shard is ordered in random lanes, so that many tasks share even a few shards."""
+    """Add ``slot``. A shard is ordered in random lanes, so many tasks share even one shard."""
     tasks = int(addressed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lanes = max(min(tasks * _LANES_PER_TASK, MAX_CELLS) // shards, 1)
     draw = F.shiftrightunsigned(F.xxhash64("place", "shard", F.lit(seed)), 2)
@@ -132,7 +133,8 @@ def _exchange_and_permute(addressed: DataFrame, shards: int, seed: int) -> DataF
         "*", f"draw div {2**62 // lanes + 1} AS lane"
     )
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("lane")) - F.col("count")
-    offsets = laned.groupBy("shard", "lane").count().select("shard", "lane", earlier.alias("offset"))
-    in_lane = F.row_number().over(Window.partitionBy("shard", "lane").orderBy("draw", "place"))
-    ranked = laned.withColumn("in_lane", in_lane).join(F.broadcast(offsets), ["shard", "lane"], "left")
+    lane = ["shard", "lane"]
+    offsets = laned.groupBy(lane).count().select(*lane, earlier.alias("offset"))
+    in_lane = F.row_number().over(Window.partitionBy(lane).orderBy("draw", "place"))
+    ranked = laned.withColumn("in_lane", in_lane).join(F.broadcast(offsets), lane, "left")
     return ranked.withColumn("slot", F.col("offset") + F.col("in_lane") - 1)

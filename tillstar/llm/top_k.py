@@ -66,7 +66,7 @@ def top_inner_products(
     With ``skip_own_id`` a query doesn't find the candidate of the same id. A shorter vector counts
     as padded with zeros. Rows take no part if the id, the vector or a component is null, or if the
     vector is so long that scores could overflow. A repeated id counts once, with its greatest
-    vector. If either table is empty so is the result. ``slices`` and ``block_rows`` don't change it.
+    vector. An empty table gives no rows. ``slices`` and ``block_rows`` don't change the result.
     """
     if min(k, slices, block_rows) < 1:
         raise ValueError("k, slices and block_rows must be positive")
@@ -81,15 +81,17 @@ def top_inner_products(
     lists = grid.run(asked, lambda tile: _local_lists(tile, k + 1)).where(is_other)
     probes = _best(lists, k * slices * _PROBES_PER_RESULT).select("query_id", "vec_id").distinct()
     kth = _best(grid.resolve(asked, probes), k).where(f"rank_no = {k}")
-    cutoffs = join_side(kth.selectExpr("query_id AS id", "score AS cutoff", "vec_id AS last_id"), 24)
+    cutoffs = join_side(kth.selectExpr("query_id id", "score cutoff", "vec_id last_id"), 24)
 
     aimed = asked.join(cutoffs, "id", "left").fillna({"cutoff": _NO_CUTOFF, "last_id": 0})
     reported = grid.run(aimed, lambda tile: _entries_above(tile, slices)).where(is_other)
     entries = materialize(_add_slices(reported))
     complete = entries.where(f"slices = {slices}")
-    raised = _best(complete, k).where(f"rank_no = {k}").selectExpr("query_id AS id", "score AS raised")
+    kth_complete = _best(complete, k).where(f"rank_no = {k}")
+    raised = kth_complete.selectExpr("query_id AS id", "score AS raised")
     bounds = cutoffs.join(raised, "id", "left").withColumnRenamed("id", "query_id")
-    partial = lookup(entries.where(f"slices < {slices}"), join_side(bounds, 32), "query_id", "inner")
+    incomplete = entries.where(f"slices < {slices}")
+    partial = lookup(incomplete, join_side(bounds, 32), "query_id", "inner")
     upper_bound = f"score + ({slices} - slices) * (cutoff div {slices} + 1)"
     undecided = partial.where(f"{upper_bound} >= greatest(cutoff, raised)")
 
@@ -119,8 +121,8 @@ class _Grid:
                         yield pa.record_batch(list(columns), ["query_id", "vec_id", "score"])
 
         packed = _pack(queries, "query", self.query_blocks, self.slices)
-        across = packed.selectExpr("*", f"explode(sequence(0L, {self.row_blocks - 1})) AS row_block")
-        down = self.rows.selectExpr("*", f"explode(sequence(0L, {self.query_blocks - 1})) AS query_block")
+        across = packed.withColumn("row_block", _each_of(self.row_blocks))
+        down = self.rows.withColumn("query_block", _each_of(self.query_blocks))
         tiles = spread(across, *_TILE).join(spread(down, *_TILE).hint("merge"), _TILE)
         if requests is not None:
             tiles = tiles.join(requests.hint("merge"), _TILE)
@@ -133,12 +135,13 @@ class _Grid:
             _block("vec_id", self.row_blocks).alias("row_block"),
         )
         lists = per_tile.agg(F.collect_list(F.struct("query_id", "vec_id")).alias("pairs"))
-        requests = lists.selectExpr("*", f"explode(sequence(0, {self.slices - 1})) AS slice")
+        requests = lists.withColumn("slice", _each_of(self.slices))
         return _add_slices(self.run(queries, _looked_up, requests))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.toDF("id", "vector").selectExpr("bigint(id) AS id", "cast(vector AS array<long>)")
+    given = vectors.toDF("id", "vector")
+    typed = given.selectExpr("bigint(id) AS id", "cast(vector AS array<long>) AS vector")
     squared_length = "aggregate(vector, 0D, (total, x) -> total + double(x) * x)"
     usable = typed.where(f"id IS NOT NULL AND {squared_length} < {_MAX_SQUARED_LENGTH}")
     return usable.groupBy("id").agg(F.max("vector").alias("vector"))
@@ -148,9 +151,13 @@ def _block(id_column: str, blocks: int) -> Column:
     return F.pmod(F.xxhash64(id_column), F.lit(blocks))
 
 
+def _each_of(count: int) -> Column:
+    return F.explode(F.expr(f"sequence(0L, {count - 1})"))
+
+
 def _pack(vectors: DataFrame, side: str, blocks: int, slices: int) -> DataFrame:
-    """One row per block and slice, which lists the block's rows by id with that slice's components."""
-    sliced = vectors.selectExpr("*", f"explode(sequence(0, {slices - 1})) AS slice").withColumn(
+    """One row per block and slice: the block's rows by id, with that slice's components."""
+    sliced = vectors.withColumn("slice", _each_of(slices)).withColumn(
         "vector", F.expr(f"filter(vector, (x, place) -> place % {slices} = slice)")
     )
     members = F.sort_array(F.collect_list(F.struct(*vectors.columns))).alias(side)
@@ -177,8 +184,8 @@ def _local_lists(tile: dict[str, pa.Array], size: int) -> Iterator[tuple]:
 
 def _entries_above(tile: dict[str, pa.Array], slices: int) -> Iterator[tuple]:
     """A candidate after the one that set the cutoff loses ties, so it must exceed the cutoff."""
-    query_ids, cutoffs, last_ids = (_field(tile["query"], name) for name in ("id", "cutoff", "last_id"))
-    row_ids = _field(tile["row"], "id")
+    query_ids, row_ids = (_field(tile[side], "id") for side in ("query", "row"))
+    cutoffs, last_ids = (_field(tile["query"], name) for name in ("cutoff", "last_id"))
     to_reach, to_exceed = -(-cutoffs // slices), cutoffs // slices + 1
     for step, scores in _partial_scores(tile):
         near, row = np.nonzero(scores >= to_reach[step, None])

@@ -113,7 +113,7 @@ def _lower_ascii(text: Column) -> Column:
 
 
 def _canonical_rules(rules: DataFrame) -> DataFrame:
-    """Distinct rules as host and path in one text, with the host's ``depth`` and path's ``length``."""
+    """Distinct rules as one text each, with the host's ``depth`` and the path's ``length``."""
     given = rules.toDF("host", "path", "verdict").where("host != '' AND verdict IS NOT NULL")
     host = _lower_ascii(F.col("host"))
     path = F.regexp_replace(text_of("path"), "^(?=[^/])", "/")

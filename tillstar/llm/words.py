@@ -30,7 +30,7 @@ class Words:
     """The words of some texts.
 
     ``raw`` holds all texts, each followed by a space and a line feed, and ``byte_bounds`` divides
-    it. ``lower`` is the same in lower case, where word ``i`` runs from ``starts[i]`` to ``ends[i]``.
+    it. ``lower`` is the same in lower case. Word ``i`` runs from ``starts[i]`` up to ``ends[i]``.
     """
 
     def __init__(self, texts: pa.Array, word_bytes: bytes = NON_SPACE) -> None:
