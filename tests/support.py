@@ -1,7 +1,7 @@
 """Building small feeds and reading results. All names and contacts are made up for the tests."""
 
 import io
-from collections import Counter
+from collections import Counter, defaultdict
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillstar.queries import with_terms
 from tillstar.sources.feeds import FEEDS, Feeds
+from tillstar.sources.warehouse import partition_of
 
 
 def frame(spark, schema, rows):
@@ -102,6 +103,22 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def scans_of(warehouse):
+    """By table name, the partitions of the warehouse that the block lists for reading."""
+    listed, scan = defaultdict(set), warehouse.scan
+
+    def noting(table, folders):
+        listed[table.name].update(partition_of(name) for name in folders if table.partition)
+        return scan(table, folders)
+
+    warehouse.scan = noting
+    try:
+        yield listed
+    finally:
+        warehouse.scan = scan
+
+
 class Extracts:
     """A folder of Parquet extracts, open to DuckDB SQL."""
 

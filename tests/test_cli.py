@@ -5,7 +5,7 @@ import pytest
 from tests.support import rows_of, values_of
 from tillstar.cli import main
 from tillstar.sources.feeds import CUSTOMERS, DELIVERIES, PRODUCTS, SALES, SALES_ADD, STORES
-from tillstar.sources.tables import CLEANSING, LOADING, REJECT_LOG, RUN_LOG
+from tillstar.sources.tables import CLEANSING, FACT_DELIVERIES, LOADING, REJECT_LOG, RUN_LOG
 from tillstar.sources.warehouse import Warehouse
 
 RECORDS = {
@@ -47,6 +47,19 @@ def test_a_drop_can_be_loaded_twice_and_reported_on(spark, drop, tmp_path, capsy
     assert rows_of(warehouse.read(REJECT_LOG), "run_id", "row_id") == [(1, 1), (3, 1)]
 
 
+def test_the_calendar_range_merges_and_dashboard_filters_can_be_given(spark, drop, tmp_path):
+    location, report = str(tmp_path / "warehouse"), str(tmp_path / "report")
+    assert main(["run", drop, location, "--calendar", "2025-01-01", "2025-02-03"]) == 0
+    stored = Warehouse(spark, location).read(FACT_DELIVERIES)
+    assert rows_of(stored, "source_seq", "delivery_date_key") == [(3, None)]
+    assert main(["load", location]) == main(["merge", location]) == 0
+
+    selection = ["--since", "2025-01-01", "--only", "category", "HOME", "GARDEN"]
+    assert main(["dashboard", location, *selection, "--output", report]) == 0
+    overall = spark.read.parquet(report).where("slicer = 'total'")
+    assert rows_of(overall, "net", "dated", "mean_transit_days") == [(10, 1, 2)]
+
+
 def test_a_refused_job_ends_with_status_1(spark, tmp_path, caplog):
     assert main(["run", str(tmp_path / "no_drop"), str(tmp_path / "warehouse")]) == 1
     assert main(["load", str(tmp_path / "no_warehouse")]) == 1

@@ -8,13 +8,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.odd_extracts import write_odd_extracts
-from tests.support import frame, rows_of, settings, values_of
+from tests.support import frame, plan_of, rows_of, settings, values_of
 from tillstar.functions.csv_text import split_fields
 from tillstar.jobs.staging import export_feeds, stage_feeds, staged_feeds
 from tillstar.sources.archive import RECORD_SCHEMA, restore_files
 from tillstar.sources.csv_feeds import read_feed
 from tillstar.sources.csv_records import BrokenFile, read_records
 from tillstar.sources.feeds import FEEDS, SALES, SALES_ADD, STATUSES, Feeds
+from tillstar.sources.scratch import scratch_scope
 from tillstar.sources.tables import STAGING
 
 STATUS_HEADER = "CodEstado,Descripcion_Estado\n"
@@ -86,9 +87,11 @@ def test_additional_sales_are_numbered_after_the_base_sales(warehouse, tmp_path)
     compressed = gzip.compress(f"{SALES_HEADER}05/03/2024\n".encode())
     (tmp_path / "second" / "Ventas_add.csv.gz").write_bytes(compressed)
     stage_feeds(warehouse, second, date_formats=["dd/MM/yyyy"])
-    assert staged(SALES_ADD) == [(3, 2, "2024-03-05")]
+    assert staged(SALES_ADD) == [(4, 2, "2024-03-05")]
+    stage_feeds(warehouse, second)
+    assert staged(SALES_ADD) == [(4, 3, "")]
     stage_feeds(warehouse, second, sales_offset=10)
-    assert staged(SALES_ADD) == [(11, 3, "")]
+    assert staged(SALES_ADD) == [(11, 4, "")]
     assert staged(SALES) == [(1, 1, "2024-01-01"), (2, 1, "")]
 
 
@@ -121,3 +124,13 @@ def test_a_long_archived_file_is_restored_in_parts_that_read_as_one(spark, tmp_p
     drops = restore_files(frame(spark, RECORD_SCHEMA, records), str(tmp_path / "out"), 2)
     read = rows_of(read_feed(spark, [drops[1]], STATUSES), "position", "record_no", "status_code")
     assert read == [(n, n, str(n)) for n in range(1, 30)]
+
+
+def test_only_spanning_lines_are_regrouped_and_the_text_is_copied_once(spark, tmp_path):
+    drop = make_drop(tmp_path / "drop", file='a\n"b\n\nc"\n' + "d\n" * 3000)
+    with scratch_scope() as copies:
+        records = read_records(spark, {"test": [drop]})
+        found = rows_of(records, "record_no", "text")
+        assert sum("text" in spark.read.parquet(copy).columns for copy in copies) == 1
+    assert found == list(enumerate(["a", '"b\n\nc"', *["d"] * 3000]))
+    assert plan_of(records).count("Arguments: hashpartitioning(") == 1

@@ -110,13 +110,21 @@ def test_sales_load_with_their_repeats_and_orphans_are_logged(loaded):
         (4, "260.99"),
         (9, "0.11"),
     ]
-    assert rows_of(loaded.read(REJECT_LOG), "source_table", "row_id", "reason") == [
+    logged = loaded.read(REJECT_LOG).where("run_id = 2")
+    assert rows_of(logged, "source_table", "row_id", "reason") == [
         ("INT_Entregas", 2, "Fecha de entrega inválida"),
         ("INT_Entregas", 4, "Venta inexistente"),
         ("INT_Ventas", 6, "Producto [99] no existe en Dim_Producto"),
         ("INT_Ventas", 7, "Fecha [2019-12-31] no existe en Dim_Tiempo"),
     ]
-    assert len(set(values_of(loaded.read(REJECT_LOG), "reject_id"))) == 4
+    assert len(set(values_of(loaded.read(REJECT_LOG), "reject_id"))) == 8
+
+
+def test_invalid_rows_are_logged_under_a_cleansing_run(loaded):
+    logged = rows_of(loaded.read(REJECT_LOG).where("run_id = 1"), "source_table", "row_id")
+    assert logged == [("STG_Entregas", 3), ("STG_Ventas", 2), ("STG_Ventas", 5), ("STG_Ventas", 8)]
+    runs = rows_of(loaded.read(RUN_LOG), "run_id", "process_name", "rows_rejected")
+    assert runs == [(1, tables.CLEANSING, 4), (2, tables.LOADING, 4)]
 
 
 def test_deliveries_link_to_the_sale_at_their_position(loaded):
@@ -149,7 +157,7 @@ def test_loading_again_adds_only_what_is_new(spark, loaded):
         assert set(before.folders(fact)) < set(loaded.snapshot().folders(fact))
     assert values_of(loaded.read(tables.DIM_CARRIER), "carrier_name") == [None, "RAPID"]
     counts = ["rows_processed", "rows_inserted", "rows_updated", "rows_rejected"]
-    assert rows_of(loaded.read(RUN_LOG).where("run_id = 2"), *counts) == [(10, 2, 6, 4)]
+    assert rows_of(loaded.read(RUN_LOG).where("run_id = 4"), *counts) == [(10, 2, 6, 4)]
 
 
 def test_reprocessing_replaces_every_day_of_the_batch_and_all_deliveries(spark, loaded):
@@ -178,7 +186,7 @@ def test_a_stopped_load_leaves_no_trace_but_its_run_record(spark, loaded, last_s
         loading.load_warehouse(loaded, loading.cleaned_from(feeds), on_step=stop)
     after = loaded.snapshot()
     assert [t for t in tables.ALL if after.folders(t) != before.folders(t)] == [RUN_LOG]
-    assert values_of(after.read(RUN_LOG), "run_state") == [tables.COMPLETED, tables.FAILED]
+    assert values_of(after.read(RUN_LOG), "run_state") == [tables.COMPLETED] * 2 + [tables.FAILED]
 
 
 def test_retried_tasks_change_no_key_and_no_count(spark, warehouse):

@@ -102,15 +102,6 @@ def test_new_rows_keeps_repeats_and_is_not_multiplied(spark):
     assert values_of(joins.new_rows(batch, existing, ["k"]), "k") == [None, 2, 2]
 
 
-@pytest.mark.parametrize("span", [-5, 0, 3_000_000])
-def test_rows_near_keeps_every_cited_row_and_few_others(spark, span):
-    cited = [-3, 0, 7, 7, 2_999_999, 2**62, None]
-    batch = frame(spark, "ref bigint", [(position,) for position in cited])
-    kept = values_of(joins.rows_near(spark.range(-10, 3_000_000), "id", batch, span), "id")
-    assert {-3, 0, 7, 2_999_999} <= set(kept)
-    assert len(set(kept)) == len(kept) < 60
-
-
 def test_a_null_differs_from_a_value_but_not_from_a_null(spark):
     old = frame(spark, "k int, v string", [(1, None), (2, None), (3, "a"), (4, "a")])
     new = frame(spark, "k int, v string", [(1, None), (2, "a"), (3, "A"), (5, "a")])

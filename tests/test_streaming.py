@@ -1,18 +1,31 @@
 """Streams across restarts and replays. The broken file is made up for the test."""
 
+import os
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import customer, delivery, make_feeds, members, rows_of, sale, values_of
+from tests.support import (
+    customer,
+    delivery,
+    make_feeds,
+    members,
+    rows_of,
+    sale,
+    scans_of,
+    values_of,
+)
 from tillstar.jobs.loading import cleaned_from, load_dimensions
 from tillstar.jobs.runs import record_run
+from tillstar.jobs.staging import stage_feeds
+from tillstar.plans import dimensions
 from tillstar.plans.dimensions import CUSTOMER, SALE_DIMENSIONS
 from tillstar.sources.csv_feeds import export_feed
 from tillstar.sources.feeds import CUSTOMERS, DELIVERIES, SALES
-from tillstar.sources.tables import FACT_SALES, LOADING, REJECT_LOG
+from tillstar.sources.tables import FACT_SALES, LOADING, REJECT_LOG, STAGING
+from tillstar.sources.warehouse import ConcurrentChange
 from tillstar.streaming import deliveries, sales
 from tillstar.streaming.arrivals import Sink, read_arrivals
 from tillstar.streaming.dimensions import keep_dimension
@@ -119,3 +132,88 @@ def test_a_parcel_keeps_one_state_when_an_earlier_report_moves_its_month(spark,
         deliveries.track_parcels(inbox.receive(*rows), sink).awaitTermination()
     states = deliveries.parcel_overview(sink.warehouse.read(deliveries.PARCEL_STATES))
     assert rows_of(states) == [("E", 2, 3, None, 1, date(2020, 1, 30), date(2020, 2, 3))]
+
+
+def write_sales(path, *prices, modified=1_700_000_000):
+    lines = (f"2024-01-01,1,,1,{price},1,,1," for price in prices)
+    path.parent.mkdir(exist_ok=True)
+    path.write_text("\n".join([",".join(SALES.headers.values()), *lines]))
+    os.utime(path, (modified, modified))
+    return str(path.parent)
+
+
+@pytest.mark.parametrize("files_per_trigger", [1, 9])
+def test_plain_files_load_alike_together_or_apart(sink_with_members, tmp_path, files_per_trigger):
+    sink, warehouse = sink_with_members, sink_with_members.warehouse
+    stage_feeds(warehouse, write_sales(tmp_path / "before" / "Ventas.csv", "1"))
+    write_sales(tmp_path / "inbox" / "z first.csv", "5", "5")
+    inbox = write_sales(tmp_path / "inbox" / "a second.csv", "5", "6", modified=1_700_000_060)
+    sales.ingest_sales_files(inbox, sink, files_per_trigger=files_per_trigger).awaitTermination()
+    assert rows_of(warehouse.read(FACT_SALES), "source_seq", "batch_no") == [(2, 2), (3, 2), (5, 3)]
+    stage_feeds(warehouse, write_sales(tmp_path / "after" / "Ventas.csv", "1"))
+    assert values_of(warehouse.read(STAGING[SALES]), "source_seq") == [6]
+
+
+def test_a_new_sale_opens_only_its_own_month_and_no_log(spark, sink_with_members, tmp_path):
+    def arrive(name, *rows):
+        export_feed(make_feeds(spark, sales=rows)[SALES], SALES, f"{inbox}/{name}")
+        sales.ingest_sales_files(inbox, sink_with_members, exported=True).awaitTermination()
+
+    inbox = str(tmp_path / "inbox")
+    arrive("old", sale("2020-01-01"), sale("2020-02-01"), sale("bad"))
+    with scans_of(sink_with_members.warehouse) as listed:
+        arrive("new", sale("2020-02-02", source_seq=4, batch_no=2))
+    assert listed[FACT_SALES.name] == {202002} and REJECT_LOG.name not in listed
+
+
+def test_one_customer_record_touches_one_partition(spark, sink, tmp_path, monkeypatch):
+    monkeypatch.setattr(dimensions, "MEMBERS_PER_PARTITION", 2)
+    inbox, table = Inbox(spark, tmp_path, CUSTOMERS), CUSTOMER.table
+    known = inbox.receive(*(customer(f"C{number}000") for number in range(7)))
+    keep_dimension(CUSTOMER, known, sink).awaitTermination()
+    before = sink.warehouse.snapshot()
+    with scans_of(sink.warehouse) as listed:
+        moved = inbox.receive(customer("C3000", phone="555", batch_no=2))
+        keep_dimension(CUSTOMER, moved, sink).awaitTermination()
+    after = sink.warehouse.snapshot()
+    assert len(listed[table.name]) == len({*after.folders(table)} - {*before.folders(table)}) == 1
+    keys = ["customer_id", "customer_code"]
+    assert rows_of(after.read(table), *keys) == rows_of(before.read(table), *keys)
+    assert values_of(after.read(table).where("phone = '555'"), "customer_code") == ["C3000"]
+
+
+def test_one_sale_touches_one_range_of_waiting_reports(spark, sink, tmp_path):
+    reports, sold = Inbox(spark, tmp_path, DELIVERIES), Inbox(spark, tmp_path, SALES)
+    far = 5 * deliveries.POSITIONS_PER_PARTITION
+    streams = reports.receive(delivery("near", 2), delivery("far", far)), sold.receive(sale())
+    deliveries.link_deliveries(*streams, sink).awaitTermination()
+    near = sink.warehouse.snapshot().folders(deliveries.WAITING_REPORTS, [0])
+    with scans_of(sink.warehouse) as listed:
+        streams = reports.stream(), sold.receive(sale(source_seq=far))
+        deliveries.link_deliveries(*streams, sink).awaitTermination()
+    assert set().union(*listed.values()) == {5}
+    assert sink.warehouse.snapshot().folders(deliveries.WAITING_REPORTS) == near
+    assert values_of(sink.warehouse.read(deliveries.DELIVERY_MATCHES), "delivery_code") == ["FAR"]
+
+
+def test_one_report_touches_one_month_of_parcels(spark, sink, tmp_path):
+    inbox, table = Inbox(spark, tmp_path, DELIVERIES), deliveries.PARCEL_STATES
+    parcels = (delivery(f"E{month}", 1, f"2020-0{month}-01", None) for month in range(1, 5))
+    deliveries.track_parcels(inbox.receive(*parcels), sink).awaitTermination()
+    others = sink.warehouse.snapshot().folders(table, [202001, 202003, 202004])
+    with scans_of(sink.warehouse) as listed:
+        news = inbox.receive(delivery("E2", 1, "2020-02-01", "2020-03-01", row_no=9))
+        deliveries.track_parcels(news, sink).awaitTermination()
+    assert listed[table.name] == {202002}
+    assert set(others) < set(sink.warehouse.snapshot().folders(table))
+    assert values_of(sink.warehouse.read(table), "reports") == [1, 1, 1, 2]
+
+
+def test_a_second_stream_into_one_warehouse_is_refused(spark, warehouse, tmp_path):
+    first, second = (Sink(warehouse, str(tmp_path / name), "1 hour") for name in "ab")
+    running = keep_dimension(CUSTOMER, Inbox(spark, tmp_path, CUSTOMERS).stream(), first)
+    try:
+        with pytest.raises(ConcurrentChange, match="already writing"):
+            deliveries.track_parcels(Inbox(spark, tmp_path, DELIVERIES).stream(), second)
+    finally:
+        running.stop()

@@ -9,7 +9,7 @@ from tillstar.jobs import maintenance
 from tillstar.jobs.runs import MAX_RUN_FILES, record_run
 from tillstar.jobs.setup import check_readiness, open_warehouse
 from tillstar.sources import tables
-from tillstar.sources.scratch import materialize, scratch_scope
+from tillstar.sources.scratch import materialize, scratch_scope, stored_result
 from tillstar.sources.warehouse import ConcurrentChange, MissingTable, Table, Warehouse
 
 NUMBERS = Table("test", "numbers", {"id": "bigint", "part": "int"}, key="id", partition="part")
@@ -107,3 +107,13 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
         inside = location(materialize(outside))
         assert inside.parent == Path(spark.conf.get("spark.checkpoint.dir"))
     assert location(outside).exists() and not inside.exists()
+
+
+def test_a_stored_result_leaves_nothing_but_itself(spark):
+    @stored_result
+    def doubled(rows):
+        return materialize(materialize(rows).selectExpr("2 * id AS id"))
+
+    with scratch_scope() as left_behind:
+        assert doubled(spark.range(3)).agg({"id": "sum"}).first()[0] == 6
+        assert len(left_behind) == 1

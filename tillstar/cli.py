@@ -4,21 +4,24 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.jobs import maintenance, setup
 from tillstar.jobs.cleansing import clean_all
+from tillstar.jobs.delivery_updates import merge_deliveries
 from tillstar.jobs.end_to_end import load_from_csv, rebuild_warehouse
-from tillstar.jobs.loading import load_warehouse
-from tillstar.jobs.staging import stage_feeds
+from tillstar.jobs.loading import DEFAULT_CALENDAR, load_warehouse
+from tillstar.jobs.staging import stage_feeds, staged_feeds
 from tillstar.operators.checks import ConstraintViolation
 from tillstar.plans.star import StoredStar
 from tillstar.queries.index import all_queries
 from tillstar.reports import audit, customers, dashboard, deliveries, products, sales
 from tillstar.session import build_session
 from tillstar.sources.csv_records import BrokenFile
+from tillstar.sources.feeds import DELIVERIES
 from tillstar.sources.tables import REJECT_LOG, RUN_LOG
 from tillstar.sources.warehouse import ConcurrentChange, MissingTable, Warehouse
 
@@ -62,7 +65,23 @@ _ARGUMENTS = {
     "query": {"choices": all_queries(), "metavar": "query", "help": "one of: %(choices)s"},
     "--reprocess": {"action": "store_true", "help": "replace the batch's days and all deliveries"},
     "--strict": {"action": "store_true", "help": "fail on repeated codes and overlong values"},
-    "--sales-offset": {"type": int, "help": "the number of sales that precede this drop's"},
+    "--sales-offset": {"type": int, "help": "number the sales after this, not after the last"},
+    "--calendar": {
+        "type": date.fromisoformat,
+        "nargs": 2,
+        "default": DEFAULT_CALENDAR,
+        "metavar": ("FIRST", "LAST"),
+        "help": "the days that the calendar must cover; by default 2020 to 2030",
+    },
+    "--since": {"type": date.fromisoformat, "help": "the first sale date to include"},
+    "--until": {"type": date.fromisoformat, "help": "the last sale date to include"},
+    "--only": {
+        "action": "append",
+        "nargs": "+",
+        "default": [],
+        "metavar": ("COLUMN", "VALUE"),
+        "help": "include only these values of a sale column, such as category",
+    },
     "--date-format": {"action": "append", "default": [], "help": "also accept, e.g., dd/MM/yyyy"},
     "--exported": {"action": "store_true", "help": "the files carry their own positions"},
     "--output": {"help": "write the result as Parquet to this new folder instead of showing it"},
@@ -101,16 +120,18 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
 
     staging = ("drop", "warehouse", "--sales-offset", "--date-format", "--exported")
-    add("run", _run, *staging, "--strict", "--reprocess")
+    add("run", _run, *staging, "--strict", "--reprocess", "--calendar")
     add("init", _init, "warehouse")
     add("stage", _stage, *staging)
     add("clean", _clean, "warehouse", "--strict")
-    add("load", _load, "warehouse", "--reprocess")
-    add("rebuild", _rebuild, "warehouse")
+    add("load", _load, "warehouse", "--reprocess", "--calendar")
+    add("merge", _merge, "warehouse")
+    add("rebuild", _rebuild, "warehouse", "--calendar")
     add("status", _status, "warehouse")
     add("verify", _verify, "warehouse")
     add("compact", _compact, "warehouse")
     add("report", _report, "report", "warehouse", "--output")
+    add("dashboard", _dashboard, "warehouse", "--since", "--until", "--only", "--output")
     add("query", _query, "query", "extracts", "--output")
     return parser
 
@@ -123,6 +144,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         options.warehouse,
         reprocess=options.reprocess,
         strict=options.strict,
+        calendar=tuple(options.calendar),
         **_staging_options(options),
     )
     return run.load_metrics()
@@ -155,13 +177,20 @@ def _clean(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load the clean layer into the star."""
-    warehouse = Warehouse(spark, options.warehouse)
-    return load_warehouse(warehouse, reprocess=options.reprocess).load_metrics()
+    warehouse, calendar = Warehouse(spark, options.warehouse), tuple(options.calendar)
+    return load_warehouse(warehouse, reprocess=options.reprocess, calendar=calendar).load_metrics()
+
+
+def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Bring the staged reports' statuses and delivery dates into the stored deliveries."""
+    warehouse = setup.open_warehouse(spark, options.warehouse)
+    return merge_deliveries(warehouse, staged_feeds(warehouse)[DELIVERIES]).load_metrics()
 
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Empty the star and the logs, and load the clean layer again."""
-    return rebuild_warehouse(Warehouse(spark, options.warehouse)).load_metrics()
+    warehouse = Warehouse(spark, options.warehouse)
+    return rebuild_warehouse(warehouse, tuple(options.calendar)).load_metrics()
 
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -194,6 +223,13 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return STAR_REPORTS[options.report](StoredStar(Warehouse(spark, options.warehouse)))
 
 
+def _dashboard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show the dashboard's measures from the stored star, for the selected sales."""
+    values = {column: allowed for column, *allowed in options.only}
+    filters = dashboard.Filters(options.since, options.until, values)
+    return dashboard.dashboard_measures(StoredStar(Warehouse(spark, options.warehouse)), filters)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a folder of Parquet extracts."""
     return all_queries()[options.query](spark, options.extracts)

@@ -42,10 +42,11 @@ def clean_all(
     """Refresh the clean layer from staging, or from ``feeds``, as one run.
 
     Seven tables are replaced and new carriers are added to the eighth. Where the rows of a
-    dimension code conflict, the last in feed order is kept and the code is stored as a violation.
+    dimension code conflict, the last in feed order is kept. Such codes, overlong texts and missing
+    values are stored as violations, but cost no row.
 
-    A ``strict`` run instead raises ``ConstraintViolation`` over any such code, repeated delivery,
-    overlong text or missing value. It stores the violations and changes no clean table.
+    A ``strict`` run instead raises ``ConstraintViolation`` over any of these, or over a repeated
+    delivery. It stores the violations and changes no clean table.
     """
     with record_run(warehouse, CLEANSING, batch_no) as run:
         feeds = feeds or staged_feeds(warehouse)
@@ -55,7 +56,7 @@ def clean_all(
         if strict:
             _enforce_constraints(run, cleaned)
         else:
-            tasks["report"] = partial(_report_conflicts, run, cleaned)
+            tasks["report"] = partial(_report_violations, run, cleaned)
         concurrently(warehouse.spark, tasks)
     return run
 
@@ -74,6 +75,19 @@ def clean_feeds(
     return run
 
 
+def audit_feeds(warehouse: Warehouse, feeds: Feeds) -> Run:
+    """Log invalid rows and store violations like ``clean_all``, but write no clean table."""
+    with record_run(warehouse, CLEANSING) as run:
+        run.draft.create_if_absent(VIOLATIONS)
+        tasks = {
+            "rejected": partial(_log_invalid, run, feeds, CLEANSERS),
+            "report": partial(_report_violations, run, cleanse(feeds)),
+        }
+        rejected = concurrently(warehouse.spark, tasks)["rejected"]
+        run.steps = {c.table.name: Counts(rejected=rejected[c.table.name]) for c in CLEANSERS}
+    return run
+
+
 def cleanse(feeds: Feeds, cleansers: Sequence[Cleanser] = CLEANSERS) -> Cleaned:
     """The cleaned rows of each feed, repeats included. Nothing is stored."""
     return {cleanser: cleanser.clean(feeds[cleanser.feed]) for cleanser in cleansers}
@@ -95,11 +109,7 @@ def store_clean(run: Run, feeds: Feeds, contents: Cleaned) -> None:
             return run.draft.append(table, unknown)["rows"]
         return run.draft.replace(table, rows)["rows"]
 
-    def log() -> dict[str, int]:
-        rejects = {c.table.name: c.rejects(feeds[c.feed]) for c in contents}
-        counts = {name: F.expr(f"count_if(table_name = '{name}')") for name in rejects}
-        return run.log_rejects(union_feeds(rejects, "table_name"), **counts)
-
+    log = partial(_log_invalid, run, feeds, list(contents))
     tasks = {cleanser: partial(write, cleanser) for cleanser in contents}
     results = concurrently(run.draft.spark, {"rejected": log, **tasks})
     for cleanser in contents:
@@ -107,6 +117,13 @@ def store_clean(run: Run, feeds: Feeds, contents: Cleaned) -> None:
         run.steps[name] = Counts(inserted=results[cleanser], rejected=results["rejected"][name])
 
 
+def _log_invalid(run: Run, feeds: Feeds, cleansers: Sequence[Cleanser]) -> dict[str, int]:
+    """Return the number of invalid rows by clean table."""
+    rejects = {c.table.name: c.rejects(feeds[c.feed]) for c in cleansers}
+    counts = {name: F.expr(f"count_if(table_name = '{name}')") for name in rejects}
+    return run.log_rejects(union_feeds(rejects, "table_name"), **counts)
+
+
 def _batch_by_batch(cleanser: Cleanser, feeds: Feeds) -> DataFrame:
     if cleanser is CARRIER:
         return derive_carriers(feeds[cleanser.feed], first_batch_wins=True)
@@ -114,21 +131,25 @@ def _batch_by_batch(cleanser: Cleanser, feeds: Feeds) -> DataFrame:
     return distinct_rows(rows) if cleanser in MEMBER_CLEANSERS else rows
 
 
-def _report_conflicts(run: Run, cleaned: Cleaned) -> None:
+def _report_violations(run: Run, cleaned: Cleaned) -> None:
     members = {cleanser: cleaned[cleanser] for cleanser in MEMBER_CLEANSERS}
-    if broken := _store_violations(run, _repeated_codes(members)):
-        logger.warning("Rows conflict in %s; see run %d in %s", broken, run.run_id, VIOLATIONS)
+    if broken := _store_violations(run, [_repeated_codes(members), _bad_values(cleaned)]):
+        logger.warning("The batch breaks %s; see run %d in %s", broken, run.run_id, VIOLATIONS)
 
 
 def _enforce_constraints(run: Run, cleaned: Cleaned) -> None:
     checked = {cleanser: cleaned[cleanser] for cleanser in FEED_CLEANSERS}
-    bad_values = rule_violations(checked).withColumnRenamed("violations", "row_count")
-    if broken := _store_violations(run, union_all([_repeated_codes(checked), bad_values])):
+    if broken := _store_violations(run, [_repeated_codes(checked), _bad_values(cleaned)]):
         # The draft holds nothing but the violations, which must outlive the failed run.
         run.draft.publish()
         raise ConstraintViolation(f"The batch breaks {broken}")
 
 
+def _bad_values(cleaned: Cleaned) -> DataFrame:
+    broken = rule_violations({cleanser: cleaned[cleanser] for cleanser in FEED_CLEANSERS})
+    return broken.withColumnRenamed("violations", "row_count")
+
+
 def _repeated_codes(cleaned: Cleaned) -> DataFrame:
     columns = ", ".join(f"'{c.feed.extract}', '{c.code}'" for c in cleaned if c.code)
     return key_violations(cleaned).selectExpr(
@@ -136,8 +157,8 @@ def _repeated_codes(cleaned: Cleaned) -> DataFrame:
     )
 
 
-def _store_violations(run: Run, violations: DataFrame) -> str:
+def _store_violations(run: Run, violations: Sequence[DataFrame]) -> str:
     """Return the names of the broken constraints; empty if there are none."""
     names = F.expr("collect_set(rule_name || ' ' || feed_name || '.' || column_name)")
-    rows = violations.withColumn("run_id", F.lit(run.run_id))
+    rows = union_all(violations).withColumn("run_id", F.lit(run.run_id))
     return ", ".join(sorted(run.draft.append(VIOLATIONS, rows, names=names)["names"]))

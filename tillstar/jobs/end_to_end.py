@@ -1,11 +1,12 @@
 """The jobs that span layers: a load from CSV files, a load from tables, and a rebuild."""
 
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.jobs.cleansing import clean_all
-from tillstar.jobs.loading import load_warehouse
+from tillstar.jobs.cleansing import audit_feeds, clean_all
+from tillstar.jobs.loading import DEFAULT_CALENDAR, load_warehouse
 from tillstar.jobs.runs import Run
 from tillstar.jobs.setup import check_readiness, open_warehouse, reset_warehouse
 from tillstar.jobs.staging import stage_feeds
@@ -22,25 +23,28 @@ def load_from_csv(
     *,
     reprocess: bool = False,
     strict: bool = False,
+    calendar: tuple[date, date] = DEFAULT_CALENDAR,
+    batch_no: int | None = None,
     **staging_options: Any,
 ) -> Run:
     """Stage a drop of CSV files, cleanse it and load it into the warehouse at ``location``.
 
     Missing tables are created. Each of the three phases publishes all of its changes or raises and
     publishes none, and repeating a phase does no harm, so after a stop just call this again.
-    ``staging_options`` are those of ``stage_feeds``.
+    ``batch_no`` labels the rows and both runs. ``staging_options`` are those of ``stage_feeds``.
     """
     warehouse = open_warehouse(spark, location)
-    stage_feeds(warehouse, drop, **staging_options)
-    clean_all(warehouse, strict=strict)
-    return load_warehouse(warehouse, reprocess=reprocess)
+    stage_feeds(warehouse, drop, batch_no=batch_no, **staging_options)
+    clean_all(warehouse, strict=strict, batch_no=batch_no)
+    return load_warehouse(warehouse, reprocess=reprocess, calendar=calendar, batch_no=batch_no)
 
 
 def load_feeds(warehouse: Warehouse, feeds: Feeds, *, reprocess: bool = False) -> Run:
     """Cleanse feeds that are already tables and load them in one go, storing no layer in between.
 
     The star comes out as it would through the clean layer, where a known carrier keeps its name.
-    Rows that cannot enter a fact are logged, but invalid ones are only left out.
+    Invalid rows are logged under a cleansing run, and those that cannot enter a fact under the
+    returned loading run.
     """
 
     def clean(cleanser: Cleanser) -> DataFrame:
@@ -50,14 +54,15 @@ def load_feeds(warehouse: Warehouse, feeds: Feeds, *, reprocess: bool = False) -
         known = warehouse.read(DIM_CARRIER).select(*rows.columns).dropna(subset=[cleanser.code])
         return known.unionByName(rows.join(known, cleanser.code, "left_anti"))
 
+    audit_feeds(warehouse, feeds)
     return load_warehouse(warehouse, clean, reprocess=reprocess)
 
 
-def rebuild_warehouse(warehouse: Warehouse) -> Run:
+def rebuild_warehouse(warehouse: Warehouse, calendar: tuple[date, date] = DEFAULT_CALENDAR) -> Run:
     """Empty the star and the logs, restart their keys, and load the clean layer again.
 
     Empty input tables are warned of. The returned run sums up what each table received.
     """
     reset_warehouse(warehouse)
     check_readiness(warehouse)
-    return load_warehouse(warehouse)
+    return load_warehouse(warehouse, calendar=calendar)

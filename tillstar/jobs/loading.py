@@ -10,11 +10,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import month_of_key
 from tillstar.jobs.runs import Counts, Run, record_run
+from tillstar.jobs.staging import note_reached
 from tillstar.operators.calendar import FIRST_DAY, LAST_DAY, missing_days
 from tillstar.operators.checks import refuse_violations
-from tillstar.operators.joins import new_rows, rows_cited_by, rows_near
+from tillstar.operators.joins import new_rows, rows_cited_by
 from tillstar.operators.ordering import assign_keys
 from tillstar.plans import dimensions, facts
 from tillstar.plans.cleansers import CLEANSERS, DELIVERY, SALE, Cleanser
@@ -22,14 +22,19 @@ from tillstar.plans.constraints import star_violations
 from tillstar.plans.dimensions import DIMENSIONS, Dimension
 from tillstar.session import concurrently
 from tillstar.sources.feeds import Feeds
+from tillstar.sources.locator import Locator
 from tillstar.sources.scratch import materialize, materialize_measured
 from tillstar.sources.tables import DIM_DATE, FACT_DELIVERIES, FACT_SALES, LOADING
-from tillstar.sources.warehouse import Draft, Warehouse
+from tillstar.sources.warehouse import Draft, Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
 CleanRows = Callable[[Cleanser], DataFrame]
 
+DEFAULT_CALENDAR = (FIRST_DAY, LAST_DAY)
+SALES_BY_POSITION = Locator(FACT_SALES, "source_seq")
+DELIVERIES_BY_CODE = Locator(FACT_DELIVERIES, "delivery_code")
+
 
 class Touched(NamedTuple):
     """The ``date_key`` of the days that a batch of sales touches, and the months of those days."""
@@ -48,7 +53,9 @@ def load_warehouse(
     clean: CleanRows | None = None,
     *,
     reprocess: bool = False,
+    calendar: tuple[date, date] = DEFAULT_CALENDAR,
     link: facts.Link = "source_seq",
+    batch_no: int | None = None,
     on_step: Callable[[str], None] | None = None,
 ) -> Run:
     """Load the clean tables, or the rows of ``clean``, into the star as one run.
@@ -56,20 +63,24 @@ def load_warehouse(
     The calendar and the dimensions come first, then sales, then deliveries. The result is checked
     and published as a whole, so a run that stops anywhere can simply be started again.
 
+    The stored calendar first gains the days that it lacks from the first to the last of
+    ``calendar``. Loading again with a wider range brings in the rows refused for their dates.
     With ``reprocess``, the batch replaces the stored sales of its days and all stored deliveries.
     ``on_step`` is told of each finished step, and may raise to call the run off.
     """
     finished = on_step or partial(logger.info, "Loaded %s")
-    with record_run(warehouse, LOADING) as run:
+    with record_run(warehouse, LOADING, batch_no) as run:
         clean = clean or _clean_tables(run.draft)
-        load_dimensions(run, clean)
+        load_dimensions(run, clean, calendar=calendar)
         finished("dimensions")
         load_sales(run, clean(SALE), reprocess=reprocess, in_source_order=link == "sale_id")
         finished("sales")
         load_deliveries(run, clean(DELIVERY), reprocess=reprocess, link=link)
         finished("deliveries")
-        closing = {"check": partial(check_star, run.draft), "size": partial(_fact_rows, run.draft)}
-        run.processed = concurrently(warehouse.spark, closing)["size"]
+        locators = (SALES_BY_POSITION, DELIVERIES_BY_CODE)
+        closing = {locator: partial(locator.update, run.draft) for locator in locators}
+        concurrently(warehouse.spark, {"check": partial(check_star, run.draft), **closing})
+        run.processed = row_count(run.draft, FACT_SALES) + row_count(run.draft, FACT_DELIVERIES)
     return run
 
 
@@ -78,40 +89,58 @@ def extend_calendar(draft: Draft, start: date = FIRST_DAY, end: date = LAST_DAY)
     return draft.append(DIM_DATE, missing_days(draft.read(DIM_DATE), start, end))["rows"]
 
 
-def load_dimensions(run: Run, clean: CleanRows, which: Iterable[Dimension] = DIMENSIONS) -> None:
+def load_dimensions(
+    run: Run,
+    clean: CleanRows,
+    which: Iterable[Dimension] = DIMENSIONS,
+    calendar: tuple[date, date] = DEFAULT_CALENDAR,
+) -> None:
     """Complete the calendar and upsert the dimensions, all at the same time."""
 
     def load(dimension: Dimension) -> None:
         upsert_dimension(run, dimension, clean(dimension.cleanser))
 
     tasks = {dimension: partial(load, dimension) for dimension in which}
-    results = concurrently(run.draft.spark, {**tasks, "days": partial(extend_calendar, run.draft)})
+    add_days = partial(extend_calendar, run.draft, *calendar)
+    results = concurrently(run.draft.spark, {**tasks, "days": add_days})
     run.steps[DIM_DATE.name] = Counts(inserted=results["days"])
 
 
 def upsert_dimension(
     run: Run, dimension: Dimension, cleaned: DataFrame, *, newer_only: bool = False
 ) -> None:
-    """Merge cleaned rows into a stored dimension, as ``plans.dimensions.upsert`` describes."""
-    draft, table = run.draft, dimension.table
-    rows = dimensions.upsert(
+    """Merge cleaned rows into a stored dimension, as ``plans.dimensions.upsert`` describes.
+
+    Absent members stay as they are. Of a dimension in several partitions, only those that may hold
+    the batch's codes are read, and only those that do, or that gain members, are rewritten.
+    """
+    draft, table, code = run.draft, dimension.table, dimension.code
+    locator, write = Locator(table, code), partial(draft.replace, table)
+    partitioned = len(draft.partitions(table)) > 1
+    stored = locator.read(draft, cleaned.select(code)) if partitioned else draft.read(table)
+    brought = dimensions.upsert(
         dimension,
-        draft.read(table),
+        stored,
         cleaned,
         run_id=run.run_id,
         now=run.now,
         last_key=max(draft.last_key(table), 0),
         newer_only=newer_only,
     )
+    if partitioned:
+        (touched,) = brought.agg(F.collect_set(table.partition)).first()
+        stored = draft.read(table, touched)
+        write = partial(draft.replace_partitions, table, touched)
+    rows = stored.join(brought, code, "left_anti").unionByName(brought)
     if dimension.number and draft.is_empty(table):
         rows = rows.unionByName(dimensions.unknown_member(draft.spark, dimension, run.now))
     action = dimensions.action_of_run(run.run_id)
-    written = draft.replace(
-        table,
+    written = write(
         rows,
         inserted=F.count_if(action == dimensions.INSERTED),
         updated=F.count_if(action == dimensions.UPDATED),
     )
+    locator.update(draft)
     run.steps[table.name] = Counts(inserted=written["inserted"], updated=written["updated"])
 
 
@@ -127,7 +156,7 @@ def load_sales(
     draft, deleted = run.draft, 0
     rows = facts.sale_facts(sales, draft)
     if not draft.is_empty(FACT_SALES):
-        touched = touched_days(facts.batch_dates(sales, draft.read(DIM_DATE)))
+        rows, touched = with_touched_days(rows)
         if reprocess:
             deleted = delete_sales(draft, touched)
         else:
@@ -137,10 +166,10 @@ def load_sales(
     run.steps[FACT_SALES.name] = replace(counts, deleted=deleted)
 
 
-def touched_days(dates: DataFrame) -> Touched:
-    """Fix a batch's distinct date keys, and find out which partitions of the fact hold them."""
-    dates, measured = materialize_measured(dates, months=F.collect_set(month_of_key("date_key")))
-    return Touched(dates, measured["months"])
+def with_touched_days(resolved: DataFrame) -> tuple[DataFrame, Touched]:
+    """Store a batch's resolved sales, and learn on the way which months of the fact they touch."""
+    stored, measured = materialize_measured(resolved, months=F.collect_set("month_key"))
+    return stored, Touched(facts.batch_dates(stored), measured["months"])
 
 
 def stored_sales(draft: Draft, touched: Touched) -> DataFrame:
@@ -150,11 +179,13 @@ def stored_sales(draft: Draft, touched: Touched) -> DataFrame:
 
 def delete_sales(draft: Draft, touched: Touched) -> int:
     """Rewrite the touched months without the touched days. Return the number of sales deleted."""
-    stored = draft.read(FACT_SALES, touched.months)
+    stored, total = draft.read(FACT_SALES, touched.months), row_count(draft, FACT_SALES)
     others = facts.rows_in_batch_dates(stored, touched.dates, inside=False)
     rewrite = partial(draft.replace_partitions, FACT_SALES, touched.months, others)
     results = concurrently(draft.spark, {"before": stored.count, "after": rewrite})
-    return results["before"] - results["after"]["rows"]
+    deleted = results["before"] - results["after"]["rows"]
+    draft.set_mark(FACT_SALES, "row_count", total - deleted)
+    return deleted
 
 
 def number_sales(draft: Draft, rows: DataFrame, in_source_order: bool = False) -> DataFrame:
@@ -168,11 +199,11 @@ def append_sales(run: Run, numbered: DataFrame, rejects: DataFrame) -> Counts:
     """Append the rows that ``number_sales`` gave an id, and log the rejects at the same time."""
     rows = run.stamp(numbered.where(F.isnotnull(FACT_SALES.key)), "loaded_at")
     writes = {
-        "inserted": partial(run.draft.append, FACT_SALES, rows),
+        "inserted": partial(_append_facts, run.draft, FACT_SALES, rows),
         "rejected": partial(run.log_rejects, rejects),
     }
     written = concurrently(run.draft.spark, writes)
-    return Counts(inserted=written["inserted"]["rows"], rejected=written["rejected"]["rows"])
+    return Counts(inserted=written["inserted"], rejected=written["rejected"]["rows"])
 
 
 def load_deliveries(
@@ -180,35 +211,73 @@ def load_deliveries(
 ) -> None:
     """Append one delivery per new code that has a sale, and log the rows without a sale or a date.
 
-    Stored deliveries never change. With ``reprocess``, they are all deleted first.
+    Stored deliveries never change. With ``reprocess``, they are all deleted first. Of both facts,
+    only the months that can hold a cited sale or a reported code are read.
     """
     draft = run.draft
-    stored, sales = draft.read(FACT_DELIVERIES), draft.read(FACT_SALES).selectExpr(*facts.INHERITED)
-    if not reprocess and not draft.is_empty(FACT_DELIVERIES):
-        sales = rows_near(sales, link, deliveries.select("sale_ref"), draft.last_key(FACT_SALES))
-    linked = materialize(facts.link_deliveries(deliveries, sales, draft.read(DIM_DATE), link))
+    linked = link_to_stored_sales(draft, deliveries, link)
+    deleted = row_count(draft, FACT_DELIVERIES) if reprocess else 0
+    if reprocess:
+        draft.replace(FACT_DELIVERIES, draft.read(FACT_DELIVERIES, partitions=[]))
+        draft.set_mark(FACT_DELIVERIES, "row_count", 0)
 
     def store() -> int:
-        reports = facts.first_reports(linked)
-        if not reprocess:
-            known = rows_cited_by(stored, linked, "delivery_code")
-            reports = reports.join(known, "delivery_code", "left_anti")
-        numbered = assign_keys(reports, FACT_DELIVERIES.key, draft.last_key(FACT_DELIVERIES))
-        rows = run.stamp(facts.delivery_facts(numbered, draft), "loaded_at")
-        write = draft.replace if reprocess else draft.append
-        return write(FACT_DELIVERIES, rows)["rows"]
+        nearby = DELIVERIES_BY_CODE.read(draft, linked.select("delivery_code"))
+        known = rows_cited_by(nearby, linked, "delivery_code")
+        reports = facts.first_reports(linked).join(known, "delivery_code", "left_anti")
+        return store_deliveries(run, reports)
 
     def log() -> int:
         return run.log_rejects(facts.delivery_rejects(linked))["rows"]
 
-    tasks = {"inserted": store, "rejected": log} | ({"deleted": stored.count} if reprocess else {})
-    run.steps[FACT_DELIVERIES.name] = Counts(**concurrently(draft.spark, tasks))
+    counts = concurrently(draft.spark, {"inserted": store, "rejected": log})
+    run.steps[FACT_DELIVERIES.name] = Counts(**counts, deleted=deleted)
+
+
+def link_to_stored_sales(
+    draft: Draft, deliveries: DataFrame, link: facts.Link = "source_seq"
+) -> DataFrame:
+    """The clean deliveries with their date keys and their stored sales, computed once.
+
+    Meanwhile the locator takes in the latest sales, so that later batches can pass over them.
+    """
+    locator = Locator(FACT_SALES, link)
+    sales = locator.read(draft, deliveries.select("sale_ref")).selectExpr(*facts.INHERITED)
+    linked = facts.link_deliveries(deliveries, sales, draft.read(DIM_DATE), link)
+    tasks = {"linked": partial(materialize, linked), "locator": partial(locator.update, draft)}
+    return concurrently(draft.spark, tasks)["linked"]
+
+
+def store_deliveries(run: Run, reports: DataFrame) -> int:
+    """Append one delivery per linked report under the next keys, and return their number."""
+    numbered = assign_keys(reports, FACT_DELIVERIES.key, run.draft.last_key(FACT_DELIVERIES))
+    rows = run.stamp(facts.delivery_facts(numbered, run.draft), "loaded_at")
+    unchanged = rows.withColumns({"updated_at": run.now, "updated_run_id": F.lit(None)})
+    return _append_facts(run.draft, FACT_DELIVERIES, unchanged)
+
+
+def row_count(draft: Draft, fact: Table) -> int:
+    """A fact's number of rows, as carried forward from load to load."""
+    if (carried := draft.mark(fact, "row_count")) is not None:
+        return carried
+    return 0 if draft.is_empty(fact) else draft.read(fact).count()
 
 
 def check_star(draft: Draft) -> None:
     """Raise ``ConstraintViolation`` if the draft breaks a key, a reference or a measure's range."""
-    written = (draft.read_written(table) for table in (FACT_SALES, FACT_DELIVERIES))
-    refuse_violations(star_violations(draft, *written))
+    sales, deliveries = (draft.read_written(table) for table in (FACT_SALES, FACT_DELIVERIES))
+    positions = sales.select("source_seq").union(deliveries.select("source_seq"))
+    reachable = SALES_BY_POSITION.read(draft, positions)
+    refuse_violations(star_violations(draft, sales, deliveries, reachable))
+
+
+def _append_facts(draft: Draft, fact: Table, rows: DataFrame) -> int:
+    before = row_count(draft, fact)
+    written = draft.append(fact, rows, last_position=F.max("source_seq"))
+    draft.set_mark(fact, "row_count", before + written["rows"])
+    # Sales that bypass staging take up their positions too.
+    note_reached(draft, last_position=written["last_position"])
+    return written["rows"]
 
 
 def _clean_tables(draft: Draft) -> CleanRows:
@@ -216,7 +285,3 @@ def _clean_tables(draft: Draft) -> CleanRows:
     if draft.is_empty(SALE.table) and draft.is_empty(DELIVERY.table):
         logger.warning("There are no clean sales or deliveries; has cleansing run?")
     return lambda cleanser: contents[cleanser]
-
-
-def _fact_rows(draft: Draft) -> int:
-    return draft.read(FACT_SALES).select().union(draft.read(FACT_DELIVERIES).select()).count()

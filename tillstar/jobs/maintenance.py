@@ -12,7 +12,8 @@ from tillstar.sources.warehouse import Table, Warehouse, partition_of
 def verify_star(warehouse: Warehouse) -> None:
     """Raise ``ConstraintViolation`` if any row of the published star breaks a constraint."""
     star = warehouse.snapshot()
-    refuse_violations(star_violations(star, star.read(FACT_SALES), star.read(FACT_DELIVERIES)))
+    sales = star.read(FACT_SALES)
+    refuse_violations(star_violations(star, sales, star.read(FACT_DELIVERIES), sales))
 
 
 def compact(warehouse: Warehouse, table: Table, min_writes: int = 2) -> int:

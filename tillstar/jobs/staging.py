@@ -1,8 +1,9 @@
 """Filling the staging tables, which hold each feed as text, and reading them back."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from tillstar.sources.warehouse import Draft, Warehouse
 
 logger = logging.getLogger(__name__)
 
+_SALES_FEEDS = (SALES, SALES_ADD)
+
 
 def stage_feeds(
     warehouse: Warehouse,
@@ -39,9 +42,11 @@ def stage_feeds(
     An absent feed keeps its rows. If any file is broken, ``BrokenFile`` is raised and no table
     changes. ``batch_no`` defaults to the one after the last staged drop.
 
-    Sales are numbered by position, the additional feed continuing after the base feed. When a drop
-    holds only sales that follow earlier ones, pass the number of those as ``sales_offset``. A drop
-    in the form of ``export_feeds`` brings its own positions and is read faster as ``exported``.
+    Deliveries cite sales by position, so no position is ever given twice: a drop's sales are
+    numbered after all that were staged or streamed before, the base feed first. Only the same sales
+    files, offered again from the same place, get the positions that they had. ``sales_offset``
+    overrides this; pass 0 for a fresh extract of all sales. A drop in the form of ``export_feeds``
+    brings its own positions and is read faster as ``exported``.
     """
     spark = warehouse.spark
     entries = find_feeds(spark, drop)
@@ -55,16 +60,28 @@ def stage_feeds(
             records = concurrently(spark, readers)
         else:
             records = read_feeds(spark, entries)
-        batch_no = _next_batch(draft) if batch_no is None else batch_no
-        if sales_offset is None and SALES not in records:
-            sales_offset = draft.mark(STAGING[SALES], "last_position")
-
-        def stage(feed: Feed) -> int:
-            offset = sales_offset if feed in (SALES, SALES_ADD) else None
-            rows = to_staging(records[feed], feed, batch_no, offset or 0, date_formats)
-            return _replace(draft, feed, rows)
-
-        return concurrently(spark, {feed.name: partial(stage, feed) for feed in records})
+        batch_no = next_batch(draft) if batch_no is None else batch_no
+
+        def stage(feeds: Iterable[Feed], sales_before: int) -> dict[Feed, dict[str, Any]]:
+            def write(feed: Feed) -> dict[str, Any]:
+                offset = sales_before if feed in _SALES_FEEDS else 0
+                rows = to_staging(records[feed], feed, batch_no, offset, date_formats)
+                return _replace(draft, feed, rows)
+
+            return concurrently(spark, {feed: partial(write, feed) for feed in feeds})
+
+        offset = last_sale_position(draft) if sales_offset is None else sales_offset
+        written = stage(records, offset)
+        sales = [feed for feed in _SALES_FEEDS if feed in records]
+        # A drop is known by a digest of its sales, which the write yields without another pass.
+        digest = ":".join(str(written[feed]["digest"]) for feed in sales)
+        known_offsets = draft.mark(STAGING[SALES], "drop_offsets") or {}
+        if sales and sales_offset is None and digest in known_offsets:
+            offset = known_offsets[digest]
+            written |= stage(sales, offset)
+        if sales and not exported:
+            draft.set_mark(STAGING[SALES], "drop_offsets", known_offsets | {digest: offset})
+        return _note_staged(draft, written)
 
 
 def stage_extracts(warehouse: Warehouse, feeds: Feeds) -> dict[str, int]:
@@ -72,10 +89,10 @@ def stage_extracts(warehouse: Warehouse, feeds: Feeds) -> dict[str, int]:
     origin = {"source_file": F.input_file_name(), "record_no": F.lit(None)}
     with warehouse.change() as draft:
         writes = {
-            feed.name: partial(_replace, draft, feed, rows.withColumns(origin))
+            feed: partial(_replace, draft, feed, rows.withColumns(origin))
             for feed, rows in _as_csv_feeds(feeds).items()
         }
-        return concurrently(warehouse.spark, writes)
+        return _note_staged(draft, concurrently(warehouse.spark, writes))
 
 
 def export_feeds(feeds: Feeds, drop: str) -> None:
@@ -99,20 +116,42 @@ def staged_feeds(warehouse: Warehouse) -> Feeds:
     return Feeds(open_feed)
 
 
+def last_sale_position(draft: Draft) -> int:
+    """The greatest position that any staged or streamed sale ever had; 0 if there was none."""
+    return draft.mark(STAGING[SALES], "last_position") or 0
+
+
+def next_batch(draft: Draft) -> int:
+    """The number after that of every batch that was ever staged or streamed."""
+    last = draft.mark(STAGING[SALES], "last_batch")
+    return BASE_BATCH if last is None else last + 1
+
+
+def note_reached(draft: Draft, **reached: int | None) -> None:
+    """Raise the marks ``last_position`` and ``last_batch``. They never fall, even in a reset."""
+    for name, value in reached.items():
+        known = (mark for mark in (value, draft.mark(STAGING[SALES], name)) if mark is not None)
+        draft.set_mark(STAGING[SALES], name, max(known, default=None))
+
+
 def _as_csv_feeds(feeds: Feeds) -> dict[Feed, DataFrame]:
     sales = {SALES: feeds.base()[SALES], SALES_ADD: feeds.later()[SALES]}
     return {feed: sales[feed] if feed in sales else feeds[feed] for feed in CSV_FEEDS}
 
 
-def _next_batch(draft: Draft) -> int:
-    staged = (draft.mark(table, "last_batch") for table in STAGING.values())
-    return max((batch_no + 1 for batch_no in staged if batch_no is not None), default=BASE_BATCH)
+def _replace(draft: Draft, feed: Feed, rows: DataFrame) -> dict[str, Any]:
+    metrics = {"last_batch": F.max("batch_no")}
+    if feed in _SALES_FEEDS:
+        # Dates are left out, so that a drop is still known when it is read with other formats.
+        fields = (field for field in feed.fields if field not in feed.dates)
+        digest = F.bit_xor(F.xxhash64("source_file", "record_no", *fields))
+        metrics |= {"last_position": F.max(feed.position), "digest": digest}
+    stamped = rows.withColumn("loaded_at", as_timestamp(utc_now()))
+    return draft.replace(STAGING[feed], stamped, **metrics)
 
 
-def _replace(draft: Draft, feed: Feed, rows: DataFrame) -> int:
-    table = STAGING[feed]
-    ends = {"last_batch": F.max("batch_no"), "last_position": F.max(feed.position)}
-    written = draft.replace(table, rows.withColumn("loaded_at", as_timestamp(utc_now())), **ends)
-    for name in ends:
-        draft.set_mark(table, name, written[name])
-    return written["rows"]
+def _note_staged(draft: Draft, written: Mapping[Feed, Mapping[str, Any]]) -> dict[str, int]:
+    """Raise the marks, and return each feed's number of rows."""
+    for ends in written.values():
+        note_reached(draft, last_batch=ends["last_batch"], last_position=ends.get("last_position"))
+    return {feed.name: measured["rows"] for feed, measured in written.items()}

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 UNKNOWN_MEMBER = -1
 _ROWS_PER_SLICE = 256
-_MAX_RANGES = 2**18
 
 
 def lookup(
@@ -48,23 +47,6 @@ def rows_cited_by(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return stored.join(batch.select(key).distinct(), key, "left_semi")
 
 
-def rows_near(stored: DataFrame, position: str, cited: DataFrame, span: int) -> DataFrame:
-    """The stored rows at the positions in the one-column frame ``cited``, and some neighbours.
-
-    A batch cites mostly recent positions, so this leaves out most of a long history without a
-    shuffle, however large the batch is. ``span`` is about the number of stored positions; a wrong
-    one only lets more neighbours through.
-    """
-
-    def range_of(column: str) -> Column:
-        return F.expr(f"pmod({column} div {max(span // _MAX_RANGES, 0) + 1}, {_MAX_RANGES})")
-
-    # At most _MAX_RANGES integers are broadcast.
-    ranges = F.broadcast(cited.select(range_of(*cited.columns).alias("_range")).distinct())
-    ranged = stored.withColumn("_range", range_of(position))
-    return ranged.join(ranges, "_range", "left_semi").drop("_range")
-
-
 def changed_rows(old: DataFrame, new: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """The members of both frames that differ, as ``key`` and the structs ``old`` and ``new``."""
     before = old.select(key, F.struct(*attributes).alias("old"))

@@ -19,7 +19,7 @@ from tillstar.operators.grouping import table_counts, union_all, union_feeds
 from tillstar.plans import cleansers
 from tillstar.plans.cleansers import Cleanser
 from tillstar.plans.dimensions import DIMENSIONS
-from tillstar.sources.tables import CLEAN_DELIVERIES, CLEAN_SALES, DIM_DATE, FACT_SALES
+from tillstar.sources.tables import CLEAN_DELIVERIES, CLEAN_SALES, DIM_DATE
 from tillstar.sources.warehouse import Snapshot, Table
 
 # The greatest length of each text field, in code points, as the systems downstream store it.
@@ -113,31 +113,30 @@ def readiness(contents: Mapping[Table, DataFrame]) -> DataFrame:
     return report.selectExpr("*", "row_count = 0 AS is_empty")
 
 
-def star_violations(star: Snapshot, sales: DataFrame, deliveries: DataFrame) -> DataFrame:
+def star_violations(
+    star: Snapshot, sales: DataFrame, deliveries: DataFrame, reachable_sales: DataFrame
+) -> DataFrame:
     """``constraint_name`` and ``violations`` of each key, reference or rule that the star breaks.
 
     Dimensions are checked whole. Of the facts, only the given ``sales`` and ``deliveries`` are,
-    against the part of the stored sales that their keys can reach. So a load that passes its own
-    rows pays for its batch and not for the history.
+    against ``reachable_sales``, which must include all stored sales at their positions. So a load
+    that passes its own rows pays for its batch and not for the history.
     """
     found = [
-        _broken_keys(star, sales, deliveries),
+        _broken_keys(star, sales, deliveries, reachable_sales),
         _repeated_codes(star, deliveries),
         _impossible_measures(sales, deliveries),
     ]
     return union_all(found).where("violations > 0")
 
 
-def _broken_keys(star: Snapshot, sales: DataFrame, deliveries: DataFrame) -> DataFrame:
-    def stored_sales_from(rows: DataFrame, key: str) -> KeyColumns:
-        least = rows.selectExpr(f"min({key})").scalar()
-        return KeyColumns(star.read(FACT_SALES).where(F.col(key) >= least), [key])
-
+def _broken_keys(
+    star: Snapshot, sales: DataFrame, deliveries: DataFrame, reachable_sales: DataFrame
+) -> DataFrame:
     tables = [
         KeyColumns(star.read(DIM_DATE), ["date_key"]),
         *(KeyColumns(star.read(dimension.table), [dimension.key]) for dimension in DIMENSIONS),
-        stored_sales_from(sales.select("sale_id").union(deliveries.select("sale_id")), "sale_id"),
-        stored_sales_from(sales, "source_seq"),
+        KeyColumns(reachable_sales, ["sale_id", "source_seq"]),
         KeyColumns(sales, [], SALE_REFERENCES),
         KeyColumns(deliveries, ["delivery_id"], DELIVERY_REFERENCES),
     ]

@@ -17,6 +17,7 @@ from tillstar.sources.feeds import FEED_ORDER
 from tillstar.sources.warehouse import Table
 
 INSERTED, UPDATED, UNCHANGED, UNTOUCHED = "inserted", "updated", "unchanged", "untouched"
+MEMBERS_PER_PARTITION = 2**20
 
 
 @dataclass(frozen=True, eq=False)
@@ -103,10 +104,10 @@ def upsert(
     last_key: int,
     newer_only: bool = False,
 ) -> DataFrame:
-    """The dimension's rows after a load of ``cleaned`` rows.
+    """The members that a load of ``cleaned`` rows brings, as the dimension holds them after it.
 
-    A known code takes all attributes of its last row, nulls included, and keeps its key and
-    creation time. New codes get the keys after ``last_key``. Absent members stay as they are.
+    A code that is ``stored`` takes all attributes of its last row, nulls included, and keeps its
+    key and creation time. New codes get the keys after ``last_key``.
     With ``newer_only``, a row that isn't later in feed order than the stored one is ignored.
     """
     code, key = dimension.code, dimension.key
@@ -132,7 +133,10 @@ def upsert(
             "updated_at": F.coalesce(unchanged_since, now),
         }
     )
-    return stored.join(touched, code, "left_anti").unionByName(touched.drop("new_key"))
+    if dimension.table.partition:
+        key_range = F.expr(f"int({key} div {MEMBERS_PER_PARTITION})")
+        touched = touched.withColumn(dimension.table.partition, key_range)
+    return touched.drop("new_key")
 
 
 def action_of_run(run_id: int) -> Column:

@@ -14,7 +14,12 @@ from tillstar.operators.cleansing import add_defaults, add_estimated_date
 from tillstar.operators.grouping import first_per_key
 from tillstar.operators.joins import lookup, lookup_or_unknown
 from tillstar.plans.cleansers import INVALID_DATA, PARCEL_DEFAULTS
-from tillstar.plans.dimensions import DELIVERY_DIMENSIONS, SALE_DIMENSIONS, members_by_number
+from tillstar.plans.dimensions import (
+    DELIVERY_DIMENSIONS,
+    SALE_DIMENSIONS,
+    Dimension,
+    members_by_number,
+)
 from tillstar.sources.feeds import FEED_ORDER
 from tillstar.sources.tables import DIM_DATE
 from tillstar.sources.warehouse import Snapshot
@@ -82,10 +87,9 @@ def sales_rejects(resolved: DataFrame) -> DataFrame:
     return _rejects(resolved, SALES_SOURCE, "source_seq", SALE_RECORD, SALE_REASONS)
 
 
-def batch_dates(sales: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The ``date_key`` of every calendar day on which the batch has a sale, resolvable or not."""
-    days = lookup_date_roles(sales.select("sale_date"), calendar, {"sale_date": "date_key"})
-    return days.select("date_key").where("date_key IS NOT NULL").distinct()
+def batch_dates(resolved: DataFrame) -> DataFrame:
+    """The ``date_key`` of every calendar day on which the batch has a sale, orphan or not."""
+    return resolved.select("date_key").where("date_key IS NOT NULL").distinct()
 
 
 def rows_in_batch_dates(fact: DataFrame, dates: DataFrame, inside: bool = True) -> DataFrame:
@@ -132,11 +136,16 @@ def first_reports(linked: DataFrame) -> DataFrame:
     return first_per_key(loadable, ["delivery_code"], FEED_ORDER).drop(*FEED_ORDER)
 
 
+def cite_member(reports: DataFrame, dimension: Dimension, star: Snapshot) -> DataFrame:
+    """Add the key of the carrier, warehouse or status that each linked report cites by number."""
+    keys = members_by_number(dimension, star.read(dimension.table), dimension.key)
+    return lookup_or_unknown(reports, keys, dimension.number, dimension.key)
+
+
 def delivery_facts(reports: DataFrame, star: Snapshot) -> DataFrame:
     """Complete linked reports: carrier, warehouse and status keys, estimate, measures and month."""
     for dimension in DELIVERY_DIMENSIONS:
-        keys = members_by_number(dimension, star.read(dimension.table), dimension.key)
-        reports = lookup_or_unknown(reports, keys, dimension.number, dimension.key)
+        reports = cite_member(reports, dimension, star)
     dated = reports.withColumns(
         {"sale_date": date_of_key("sale_date_key"), "month_key": month_of_key("ship_date_key")}
     )

@@ -43,14 +43,16 @@ def read_feeds(
     *,
     skip_broken: bool = False,
     numbered_per: Sequence[Column] = (),
+    oldest_first: bool = False,
 ) -> dict[Feed, DataFrame]:
     """Each feed's data records, with its fields picked by header name and left as they are written.
 
     Files may order their columns differently and have others. The fields that a short record lacks
     are null, and so are ``batch_no`` and the feed's position column unless the file has them.
     ``record_no`` counts the records of each ``source_file``. ``position`` counts on through all of
-    a feed's files in path order, or through those that agree in ``numbered_per``. Additional sales
-    continue after base sales.
+    a feed's files, or through those that agree in ``numbered_per``, and ``files_before`` counts
+    the files with records. Files go by path, or ``oldest_first``. Additional sales continue after
+    base sales.
 
     All headers are checked before this returns. One that lacks a field raises ``BrokenFile``, or
     with ``skip_broken`` has its file left out.
@@ -62,7 +64,7 @@ def read_feeds(
     if skip_broken:
         headers = headers.where("complaint IS NULL")
     layouts, measured = materialize_measured(
-        _with_offsets(headers, numbered_per),
+        _with_offsets(headers, numbered_per, oldest_first),
         sources=F.collect_set("source"),
         broken=F.count("complaint"),
         complaint=F.min("complaint"),
@@ -73,20 +75,23 @@ def read_feeds(
         if feed.name not in measured["sources"] and not skip_broken:
             raise BrokenFile(f"{', '.join(paths)} has no header")
 
-    data = lookup(records.where("record_no > 0"), layouts.drop("source"), "source_file", "inner")
+    per_file = layouts.drop("source", "modified")
+    data = lookup(records.where("record_no > 0"), per_file, "source_file", "inner")
     fields = data.withColumn("fields", written_fields("text"))
     return {feed: _pick_fields(fields, feed) for feed in entries}
 
 
-def read_feed(spark: SparkSession, paths: Sequence[str], feed: Feed) -> DataFrame:
+def read_feed(
+    spark: SparkSession, paths: Sequence[str], feed: Feed, *, oldest_first: bool = False
+) -> DataFrame:
     """The data records of a single feed, as ``read_feeds`` gives them."""
-    return read_feeds(spark, {feed: paths})[feed]
+    return read_feeds(spark, {feed: paths}, oldest_first=oldest_first)[feed]
 
 
 def to_staging(
     rows: DataFrame,
     feed: Feed,
-    batch_no: int,
+    batch_no: int | Column,
     offset: int = 0,
     date_formats: Sequence[str] = (),
 ) -> DataFrame:
@@ -141,6 +146,7 @@ def read_exported(spark: SparkSession, paths: Sequence[str], feed: Feed) -> Data
         "_metadata.file_path AS source_file",
         "bigint(NULL) AS record_no",
         "bigint(NULL) AS position",
+        "0 AS files_before",
         *(f"{header} AS {column}" for column, header in headers.items()),
     )
 
@@ -161,6 +167,7 @@ def _read_headers(records: DataFrame, feeds: Collection[Feed]) -> DataFrame:
         .select(
             "source",
             "source_file",
+            "modified",
             F.expr("file_records - 1 AS records"),
             places.alias("places"),
             F.concat("source_file", F.lit(" lacks "), missing).alias("complaint"),
@@ -168,20 +175,24 @@ def _read_headers(records: DataFrame, feeds: Collection[Feed]) -> DataFrame:
     )
 
 
-def _with_offsets(headers: DataFrame, numbered_per: Sequence[Column]) -> DataFrame:
-    """Add the records ``before`` each file in its feed, and those in its ``earlier_parts``."""
+def _with_offsets(
+    headers: DataFrame, numbered_per: Sequence[Column], oldest_first: bool
+) -> DataFrame:
+    """Add what precedes each file: records ``before`` it, in ``earlier_parts``, and files."""
+    feed = F.when(F.col("source") == SALES_ADD.name, SALES.name).otherwise(F.col("source"))
+    order = ["source", *(["modified"] if oldest_first else []), natural_order("source_file")]
 
-    def records_before(*group: Column) -> Column:
+    def preceding(amount: Column, *group: Column) -> Column:
         # A window holds one row per file.
-        in_order = Window.partitionBy(*group).orderBy("source", natural_order("source_file"))
-        return F.sum("records").over(in_order) - F.col("records")
+        in_order = Window.partitionBy("feed", *numbered_per, *group).orderBy(*order)
+        return F.sum(amount).over(in_order) - amount
 
-    feed = F.when(F.col("source") == SALES_ADD.name, SALES.name).otherwise(F.col("source"))
-    whole_file = F.regexp_replace("source_file", _PART_SUFFIX, "")
+    records, whole_file = F.col("records"), F.regexp_replace("source_file", _PART_SUFFIX, "")
     return headers.withColumn("feed", feed).withColumns(
         {
-            "before": records_before(F.col("feed"), *numbered_per),
-            "earlier_parts": records_before(F.col("feed"), *numbered_per, whole_file),
+            "before": preceding(records),
+            "earlier_parts": preceding(records, whole_file),
+            "files_before": preceding((records > 0).cast("int")),
         }
     )
 
@@ -192,6 +203,7 @@ def _pick_fields(records: DataFrame, feed: Feed) -> DataFrame:
         "source_file",
         "earlier_parts + record_no AS record_no",
         "before + record_no AS position",
+        "int(files_before) AS files_before",
         *(f"get(fields, places[{index}] - 1) AS {column}" for index, column in enumerate(columns)),
     )
     return cast_columns(written, dict.fromkeys(columns, unquote)).selectExpr(*written.columns)

@@ -4,6 +4,9 @@ Deliveries cite a sale by its position in the source, so records must be numbere
 CSV source gives no positions, and once a field may hold line breaks it reads each file in a single
 task. Here files are read as text in ordinary splits. Each split works on its own lines, and a table
 with one row per split tells it how many records came before.
+
+The lines are stored once, which fixes the splits whichever tasks run again. Only the lines of
+records that span several are ever regrouped.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,12 +18,12 @@ from tillstar.functions.csv_text import ends_inside_quotes
 from tillstar.operators.grouping import union_feeds
 from tillstar.operators.joins import lookup
 from tillstar.sources.files import literally
-from tillstar.sources.scratch import materialize, materialize_measured
+from tillstar.sources.scratch import join_side, materialize, materialize_measured
 
 _SPLIT = ("source_file", "split_start")
-_RECORD = ("source", "source_file", "file_records", "record_no", "text")
-# A quoted field that covers whole splits with this many characters comes from a stray quote.
-_RUNAWAY_FIELD = 2**26
+_RECORD = ("source", "source_file", "modified", "file_records", "record_no")
+_STARTS = ("from_outside", "from_inside")
+_LINES_PER_CHUNK = 1024
 
 
 class BrokenFile(ValueError):
@@ -30,8 +33,9 @@ class BrokenFile(ValueError):
 def read_records(spark: SparkSession, sources: Mapping[str, Sequence[str]]) -> DataFrame:
     """Every non-empty record of the files under each named source's paths.
 
-    The columns are ``source``, ``source_file``, the file's number of ``file_records``, the
-    ``record_no``, which is 0 for the header, and the ``text`` without its line end.
+    The columns are ``source``, ``source_file``, the file's time ``modified`` and its number of
+    ``file_records``, the ``record_no``, which is 0 for the header, and the ``text`` without its
+    line end.
     """
     lines, measured = materialize_measured(
         _read_lines(spark, sources),
@@ -39,11 +43,11 @@ def read_records(spark: SparkSession, sources: Mapping[str, Sequence[str]]) -> D
     )
     splits = materialize(_line_counts(lines))
     numbered = lookup(lines.where(_has_text()), splits.where("NOT spans"), _SPLIT, "inner")
-    records = numbered.withColumn("record_no", F.expr("filled_line + shift")).select(*_RECORD)
+    records = numbered.selectExpr(*_RECORD[:-1], "filled_line + shift AS record_no", "text")
     if measured["spanning"]:
         suspects = lines.where(F.col("source").isin(measured["spanning"]))
         spanning = lookup(suspects, splits.where("spans"), _SPLIT, "left_semi")
-        records = records.unionByName(materialize(_join_lines(spanning)))
+        records = records.unionByName(_join_lines(spanning))
     without_return = "if(endswith(text, char(13)), left(text, length(text) - 1), text)"
     return records.withColumn("text", F.expr(without_return))
 
@@ -54,6 +58,7 @@ def _read_lines(spark: SparkSession, sources: Mapping[str, Sequence[str]]) -> Da
     scans = {
         source: reader.text([literally(path) for path in paths]).selectExpr(
             "_metadata.file_path AS source_file",
+            "_metadata.file_modification_time AS modified",
             "_metadata.file_block_start AS split_start",
             "value AS text",
         )
@@ -87,35 +92,53 @@ def _line_counts(lines: DataFrame) -> DataFrame:
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
-    """Put together the records of files in which some span lines.
+    """The records of files in which some span lines. All others are numbered where they lie."""
+    chunked = lines.selectExpr("*", f"line div {_LINES_PER_CHUNK} AS chunk")
+    tagged = lookup(chunked, _chunks(chunked), [*_SPLIT, "chunk"], "inner")
+    number = "filled_line + shift - size(filter(unfinished, other -> other < filled_line))"
+    whole = tagged.where(F.expr("record_of[line] IS NULL") & _has_text())
+    pieces = tagged.selectExpr("*", "record_of[line] AS record_no").where("record_no IS NOT NULL")
+    in_order = F.sort_array(F.collect_list(F.struct("split_start", "line", "text")))
+    joined = pieces.groupBy(*_RECORD).agg(F.array_join(in_order["text"], "\n").alias("text"))
+    return whole.selectExpr(*_RECORD[:-1], f"{number} AS record_no", "text").union(joined)
+
+
+def _chunks(lines: DataFrame) -> DataFrame:
+    """What a run of a split's lines needs to number them, found without moving any text.
+
+    ``record_of`` maps the lines of spanning records to their number. ``unfinished`` lists the
+    filled lines that end no record, and ``shift`` turns the first filled line into its number.
 
     A split cannot tell whether it starts inside a quoted field, so it follows both possibilities.
     Chaining the splits' outcomes from the top of the file then shows which one holds for each.
     """
-    in_split = _so_far(Window.partitionBy(*_SPLIT).orderBy("line"))
-    steps = lines.withColumn("open_from_inside", ends_inside_quotes(F.concat(F.lit('"'), "text")))
-    ended = {
-        f"ended_{start}": F.count_if(F.expr(f"NOT open_{start}") & _has_text()).over(in_split)
-        for start in ("from_outside", "from_inside")
-    }
-    followed = materialize(_chain(steps, in_split).withColumns(ended))
-
+    in_split = Window.partitionBy(*_SPLIT).orderBy("line")
+    from_inside = ends_inside_quotes(F.concat(F.lit('"'), "text")).alias("open_from_inside")
+    steps = lines.select(*_SPLIT, "chunk", "line", "filled_line", "open_from_outside", from_inside)
+    outcomes = {}
+    for inside, start in enumerate(_STARTS):
+        ends_record = F.expr(f"NOT open_{start} AND filled_line IS NOT NULL")
+        outcomes[f"ended_{start}"] = F.count_if(ends_record).over(_so_far(in_split))
+        outcomes[f"continued_{start}"] = F.lag(f"open_{start}", 1, bool(inside)).over(in_split)
+    followed = materialize(_chain(steps, _so_far(in_split)).withColumns(outcomes))
+
+    is_open = _that_holds("open")
+    record_no = F.col("before") + _that_holds("ended") - (~is_open).cast("int")
+    piece = F.when(is_open | _that_holds("continued"), F.struct("line", record_no))
     placed = lookup(followed, _split_starts(followed), _SPLIT, "inner")
-    record_no = F.col("before") + _that_holds("ended") - (~_that_holds("open")).cast("int")
-    pieces = F.sort_array(F.collect_list(F.struct("split_start", "line", "text")))
-    return (
-        placed.where(_that_holds("open") | _has_text())
-        .groupBy("source", "source_file", "file_records", record_no.alias("record_no"))
-        .agg(F.array_join(pieces["text"], "\n").alias("text"))
+    chunks = placed.groupBy(*_SPLIT, "chunk", "file_records").agg(
+        F.max(record_no - F.col("filled_line")).alias("shift"),
+        F.collect_list(F.when(is_open, F.col("filled_line"))).alias("unfinished"),
+        F.map_from_entries(F.collect_list(piece)).alias("record_of"),
     )
+    return join_side(chunks, F.octet_length("source_file") + 64 + 24 * F.size("record_of"))
 
 
 def _split_starts(followed: DataFrame) -> DataFrame:
     """Per split, whether it ``starts_inside`` quotes and how many records ended ``before`` it."""
     outcomes = [column for column in followed.columns if column.startswith(("open_", "ended_"))]
     splits = followed.groupBy(*_SPLIT).agg(
-        F.expr("sum(length(text) + 1) AS characters"),
-        *(F.expr(f"max_by({column}, line) AS {column}") for column in outcomes),
+        *(F.expr(f"max_by({column}, line) AS {column}") for column in outcomes)
     )
     in_file = _whole_file().orderBy("split_start")
     chained = (
@@ -124,15 +147,13 @@ def _split_starts(followed: DataFrame) -> DataFrame:
         .withColumn("records", _that_holds("ended"))
     )
     never_closed = F.col("open_from_outside") & F.lead("split_start").over(in_file).isNull()
-    swallowed = F.expr("if(starts_inside AND records = 0, characters, 0)")
-    runaway = F.sum(swallowed).over(in_file) > _RUNAWAY_FIELD
     starts, measured = materialize_measured(
         chained.select(
             *_SPLIT,
             "starts_inside",
             _records_before().alias("before"),
             F.sum("records").over(_whole_file()).alias("file_records"),
-            F.when(never_closed | runaway, F.col("source_file")).alias("broken_file"),
+            F.when(never_closed, F.col("source_file")).alias("broken_file"),
         ),
         broken_file=F.min("broken_file"),
     )

@@ -9,7 +9,7 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import wraps
@@ -71,12 +71,12 @@ def stored_result(build: Callable[Arguments, DataFrame]) -> Callable[Arguments,
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders and tables that the block made when it ends."""
+def scratch_scope() -> Iterator[Collection[str]]:
+    """Remove the scratch folders and tables that the block made, which it is shown, at its end."""
     made: dict[str, SparkSession] = {}
     token = _scoped_folders.set(made)
     try:
-        yield
+        yield made.keys()
     finally:
         _scoped_folders.reset(token)
         for path, spark in made.items():

@@ -103,11 +103,17 @@ CLEAN_SALES = _clean("sales", SALE)
 CLEAN_DELIVERIES = _clean("deliveries", DELIVERY)
 
 
-def _dimension(name: str, columns: dict[str, str]) -> Table:
-    """``run_id`` is the last run that brought the member, and ``last_action`` what it did."""
-    key = f"{name}_id"
+def _dimension(name: str, columns: dict[str, str], *, grows: bool = False) -> Table:
+    """``run_id`` is the last run that brought the member, and ``last_action`` what it did.
+
+    A dimension that ``grows`` with the business is partitioned into ranges of its key.
+    """
+    key, code = f"{name}_id", next(iter(columns))
     audit = {"run_id": "bigint", "last_action": "string"} | _times("created_at", "updated_at")
-    return Table("star", f"dim_{name}", _bigints(key) | columns | _ROW_ORIGIN | audit, key)
+    stored = _bigints(key) | columns | _ROW_ORIGIN | audit
+    if grows:
+        return Table("star", f"dim_{name}", stored | _integers("key_range"), key, "key_range", code)
+    return Table("star", f"dim_{name}", stored, key)
 
 
 DIM_DATE = Table(
@@ -122,8 +128,8 @@ DIM_DATE = Table(
     | {"is_holiday": "boolean"},
 )
 DIM_STATUS = _dimension("status", STATUS)
-DIM_CUSTOMER = _dimension("customer", CUSTOMER)
-DIM_PRODUCT = _dimension("product", PRODUCT)
+DIM_CUSTOMER = _dimension("customer", CUSTOMER, grows=True)
+DIM_PRODUCT = _dimension("product", PRODUCT, grows=True)
 DIM_STORE = _dimension("store", STORE)
 # No feed fills a warehouse's capacity or a carrier's contacts and averages. Loads leave them alone.
 DIM_WAREHOUSE = _dimension("warehouse", WAREHOUSE | {"capacity_m3": "decimal(12,2)"})
@@ -146,9 +152,11 @@ FACT_SALES = Table(
     | _FACT_STAMP,
     key="sale_id",
     partition="month_key",
+    order="source_seq",
 )
 # A delivery repeats its sale's position, date, customer and store, so that most reports need not
-# join the two facts. Its month is the one in which it was shipped.
+# join the two facts. Its month is the one in which it was shipped. ``updated_run_id`` is the last
+# run that changed it, and null while it is as it was loaded.
 FACT_DELIVERIES = Table(
     "star",
     "fact_deliveries",
@@ -158,9 +166,12 @@ FACT_DELIVERIES = Table(
     | _bigints("carrier_id", "warehouse_id", "status_id", "customer_id", "store_id")
     | _PARCEL_MEASURES
     | _text("notes")
-    | _FACT_STAMP,
+    | _FACT_STAMP
+    | _bigints("updated_run_id")
+    | _times("updated_at"),
     key="delivery_id",
     partition="month_key",
+    order="delivery_code",
 )
 
 # Process names and run states as the operators of the warehouse know them from the run log.

@@ -36,13 +36,18 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and schema, and its integer ``key`` and ``partition`` columns."""
+    """A table's name and schema, and its integer ``key`` and ``partition`` columns.
+
+    Within each file of a partition, the rows are sorted by ``order``, so that a scan for a range
+    of its values can skip the rest.
+    """
 
     layer: str
     name: str
     columns: Mapping[str, str] = dataclasses.field(hash=False)
     key: str | None = None
     partition: str | None = None
+    order: str | None = None
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -149,7 +154,7 @@ class Snapshot:
 
     def tables(self) -> list[Table]:
         """The definitions of all tables."""
-        return [entry.table for entry in self._entries.values()]
+        return [entry.table for entry in list(self._entries.values())]
 
     def read(self, table: Table | str, partitions: Collection[int] | None = None) -> DataFrame:
         """The table's rows; with ``partitions``, other partitions aren't even listed."""
@@ -165,6 +170,11 @@ class Snapshot:
         wanted = set(partitions)
         return tuple(folder for folder in folders if partition_of(folder) in wanted)
 
+    def partitions(self, table: Table | str) -> set[int]:
+        """The partitions that hold rows; none if the table isn't partitioned."""
+        entry = self._entry(table)
+        return set(map(partition_of, entry.folders)) if entry.table.partition else set()
+
     def is_empty(self, table: Table | str) -> bool:
         """True if the table has no rows. This takes no Spark job."""
         return not self.folders(table)
@@ -198,8 +208,11 @@ class Draft(Snapshot):
         self._entries.update({str(table): _Entry(table) for table in tables})
 
     def create_if_absent(self, *tables: Table) -> None:
-        """Make those of the tables that don't exist yet."""
-        self.create(*(table for table in tables if str(table) not in self._entries))
+        """Make those of the tables that don't exist yet. The others gain any new columns."""
+        for table in tables:
+            entry = self._entries.get(str(table), _Entry(table))
+            widened = dataclasses.replace(entry.table, columns=entry.table.columns | table.columns)
+            self._entries[str(table)] = dataclasses.replace(entry, table=widened)
 
     def append(self, table: Table, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
         """Add ``rows`` without touching the stored ones."""
@@ -228,10 +241,13 @@ class Draft(Snapshot):
         self._swap_folders(table, [replacing] if replacing else [], [folder], record[table.key])
         return folder
 
+    def written_folders(self, table: Table) -> set[str]:
+        """Those of the table's folders that this draft wrote."""
+        return {folder for folder in self.folders(table) if folder in self._written}
+
     def read_written(self, table: Table) -> DataFrame:
         """Only the rows that this draft wrote to the table."""
-        written = tuple(folder for folder in self.folders(table) if folder in self._written)
-        return self.warehouse.scan(table, written)
+        return self.warehouse.scan(table, tuple(sorted(self.written_folders(table))))
 
     def set_mark(self, table: Table, name: str, value: Any) -> None:
         """Note a small JSON value, which is published together with the rows it describes."""
@@ -260,7 +276,10 @@ class Draft(Snapshot):
             metrics = metrics | {"_partitions": F.collect_set(table.partition)}
         path = f"{self.warehouse.folder_of(table)}/{write}"
         observed, observation = measuring(rows, metrics)
-        table.conform(observed).write.parquet(path, partitionBy=table.partition)
+        conformed = table.conform(observed)
+        if table.partition and table.order:
+            conformed = conformed.sortWithinPartitions(table.partition, table.order)
+        conformed.write.parquet(path, partitionBy=table.partition)
         measured = observation.get
         if table.partition:
             added = [f"{write}/{table.partition}={p}" for p in sorted(measured.pop("_partitions"))]

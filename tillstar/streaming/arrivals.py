@@ -14,7 +14,7 @@ from tillstar.jobs.runs import Run, record_run
 from tillstar.sources import files
 from tillstar.sources.feeds import Feed
 from tillstar.sources.scratch import materialize, scratch_scope
-from tillstar.sources.warehouse import Table, Warehouse
+from tillstar.sources.warehouse import ConcurrentChange, Table, Warehouse
 
 
 @dataclass(frozen=True)
@@ -46,8 +46,12 @@ def start_stream(
 
     The micro-batch's number is published together with its rows. If the stream dies before its
     checkpoint is saved, Spark offers the micro-batch again and it is recognized and passed over.
+    A warehouse takes one writer at a time, so a second stream into it raises ``ConcurrentChange``.
     """
     warehouse, spark = sink.warehouse, sink.warehouse.spark
+    name = f"tillstar {warehouse.root}"
+    if any(running.name == name for running in spark.streams.active):
+        raise ConcurrentChange(f"A stream is already writing to {warehouse.root}")
 
     def apply_once(batch: DataFrame, number: int) -> None:
         stream_id = json.loads(files.read_small_file(spark, f"{sink.checkpoint}/metadata"))["id"]
@@ -67,6 +71,7 @@ def start_stream(
     trigger = {"processingTime": sink.interval} if sink.interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
+        .queryName(name)
         .option("checkpointLocation", sink.checkpoint)
         .trigger(**trigger)
         .foreachBatch(apply_once)

@@ -1,9 +1,11 @@
 """Streams of delivery reports: matched with their sales, and folded into each parcel's state.
 
 Nothing ever expires here, so the state grows with the whole history. It is therefore kept in
-warehouse tables and not in the streaming state store, which also lets a hot key be split.
+partitioned warehouse tables and not in the streaming state store. A micro-batch reads and rewrites
+only the partitions that its rows belong to, and a hot key can be split.
 """
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,13 +16,18 @@ from tillstar.functions.dates import month_key
 from tillstar.functions.parsing import parse_int
 from tillstar.jobs.runs import Counts, Run
 from tillstar.operators.grouping import union_all
-from tillstar.operators.joins import lookup, rows_cited_by, rows_near
+from tillstar.operators.joins import lookup, rows_cited_by
 from tillstar.plans.cleansers import clean_deliveries, clean_sales
 from tillstar.session import concurrently
+from tillstar.sources.locator import Locator
 from tillstar.sources.scratch import materialize, materialize_measured
 from tillstar.sources.warehouse import Table
 from tillstar.streaming.arrivals import Sink, start_stream
 
+POSITIONS_PER_PARTITION = 2**22
+# Ranges of positions share this many partitions, so that wild positions cannot make ever more.
+_POSITION_PARTITIONS = 2**14
+
 _MATCH = {
     "row_no": "bigint",
     "delivery_code": "string",
@@ -30,14 +37,20 @@ _MATCH = {
     "customer_code": "string",
     "store_code": "string",
     "dispatch_days": "int",
+    "position_range": "int",
 }
-_REPORT = ("row_no", "delivery_code", "source_seq", "ship_date")
-_SALE = ("source_seq", "sale_date", "customer_code", "store_code")
-DELIVERY_MATCHES = Table("summary", "delivery_matches", _MATCH)
-WAITING_REPORTS = Table("state", "waiting_reports", {column: _MATCH[column] for column in _REPORT})
-SEEN_SALES = Table(
-    "state", "seen_sales", {column: _MATCH[column] for column in _SALE}, key="source_seq"
-)
+_REPORT = ("row_no", "delivery_code", "source_seq", "ship_date", "position_range")
+_SALE = ("source_seq", "sale_date", "customer_code", "store_code", "position_range")
+
+
+def _by_sale_position(layer: str, name: str, columns: Iterable[str]) -> Table:
+    types = {column: _MATCH[column] for column in columns}
+    return Table(layer, name, types, partition="position_range", order="source_seq")
+
+
+DELIVERY_MATCHES = _by_sale_position("summary", "delivery_matches", _MATCH)
+WAITING_REPORTS = _by_sale_position("state", "waiting_reports", _REPORT)
+SEEN_SALES = _by_sale_position("state", "seen_sales", _SALE)
 
 # A value is kept with the position of the report that gave it, so states merge in any order.
 _STATUS_AT = "struct<batch_no: int, row_no: bigint, status: int>"
@@ -54,7 +67,9 @@ PARCEL_STATES = Table(
         "month_key": "int",
     },
     partition="month_key",
+    order="delivery_code",
 )
+PARCELS_BY_CODE = Locator(PARCEL_STATES, "delivery_code")
 SEEN_REPORTS = Table(
     "state",
     "seen_reports",
@@ -65,21 +80,26 @@ SEEN_REPORTS = Table(
         "status": "int",
         "ship_date": "date",
         "delivery_date": "date",
+        "position_range": "int",
     },
+    partition="position_range",
+    order="row_no",
 )
 
 
 def link_deliveries(raw_deliveries: DataFrame, raw_sales: DataFrame, sink: Sink) -> StreamingQuery:
     """Append each valid report to ``DELIVERY_MATCHES`` once both it and its sale have arrived."""
     reports = clean_deliveries(raw_deliveries).withColumnRenamed("sale_ref", "source_seq")
-    both = union_all([reports.select(*_REPORT), clean_sales(raw_sales).select(*_SALE)])
+    sides = {_REPORT: reports, _SALE: clean_sales(raw_sales)}
+    both = union_all(_ranged(rows, "source_seq").select(*kept) for kept, rows in sides.items())
     return start_stream(both.where("source_seq IS NOT NULL"), sink, DELIVERY_MATCHES, _match)
 
 
 def track_parcels(raw_deliveries: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep ``PARCEL_STATES`` current. A report that is sent again counts once."""
     reports = clean_deliveries(raw_deliveries).withColumn("status", parse_int("status_code"))
-    return start_stream(SEEN_REPORTS.conform(reports), sink, PARCEL_STATES, _track)
+    conformed = SEEN_REPORTS.conform(_ranged(reports, "row_no"))
+    return start_stream(conformed, sink, PARCEL_STATES, _track)
 
 
 def parcel_overview(states: DataFrame) -> DataFrame:
@@ -98,22 +118,21 @@ def parcel_overview(states: DataFrame) -> DataFrame:
 def _match(run: Run, arrivals: DataFrame) -> None:
     draft = run.draft
     draft.create_if_absent(WAITING_REPORTS, SEEN_SALES)
+    ranges = _ranges(arrivals)
     new_sales = arrivals.where("row_no IS NULL").select(*_SALE)
-    draft.append(SEEN_SALES, _unseen(new_sales, draft.read(SEEN_SALES), "source_seq"))
+    draft.append(SEEN_SALES, _unseen(new_sales, draft.read(SEEN_SALES, ranges), "source_seq"))
 
-    waiting = draft.read(WAITING_REPORTS)
+    waiting, matched = (draft.read(table, ranges) for table in (WAITING_REPORTS, DELIVERY_MATCHES))
     reports = arrivals.where("row_no IS NOT NULL").select(*_REPORT)
-    reports = _unseen(reports, union_all([waiting, draft.read(DELIVERY_MATCHES)]), "row_no")
-    # Waiting reports have already missed all earlier sales; only new reports can reach those.
-    in_play = arrivals.select("source_seq")
-    sales = rows_near(draft.read(SEEN_SALES), "source_seq", in_play, draft.last_key(SEEN_SALES))
-    linked = materialize(lookup(waiting.unionByName(reports), sales, "source_seq"))
+    in_play = waiting.unionByName(_unseen(reports, union_all([waiting, matched]), "row_no"))
+    sales = draft.read(SEEN_SALES, ranges).drop("position_range")
+    linked = materialize(lookup(in_play, sales, "source_seq"))
 
-    matches = linked.where("sale_date IS NOT NULL")
+    matches, unmatched = linked.where("sale_date IS NOT NULL"), linked.where("sale_date IS NULL")
     matches = matches.withColumn("dispatch_days", F.datediff("ship_date", "sale_date"))
     writes = {
         "matches": partial(draft.append, DELIVERY_MATCHES, matches),
-        "waiting": partial(draft.replace, WAITING_REPORTS, linked.where("sale_date IS NULL")),
+        "waiting": partial(draft.replace_partitions, WAITING_REPORTS, ranges, unmatched),
     }
     written = concurrently(draft.spark, writes)
     run.steps[DELIVERY_MATCHES.name] = Counts(inserted=written["matches"]["rows"])
@@ -122,9 +141,11 @@ def _match(run: Run, arrivals: DataFrame) -> None:
 def _track(run: Run, arrivals: DataFrame) -> None:
     draft = run.draft
     draft.create_if_absent(SEEN_REPORTS)
-    draft.append(SEEN_REPORTS, _unseen(arrivals, draft.read(SEEN_REPORTS), "row_no"))
+    unseen = _unseen(arrivals, draft.read(SEEN_REPORTS, _ranges(arrivals)), "row_no")
+    draft.append(SEEN_REPORTS, unseen)
     reports = draft.read_written(SEEN_REPORTS)
-    earlier = rows_cited_by(draft.read(PARCEL_STATES), reports, "delivery_code")
+    nearby = PARCELS_BY_CODE.read(draft, reports.select("delivery_code"))
+    earlier = rows_cited_by(nearby, reports, "delivery_code")
     changed, measured = materialize_measured(
         _merge_states(union_all([_as_states(reports), earlier])),
         old_months=F.collect_set("stored_month"),
@@ -136,6 +157,7 @@ def _track(run: Run, arrivals: DataFrame) -> None:
     outdated = changed.where("stored_month IS NOT NULL")
     others = draft.read(PARCEL_STATES, months).join(outdated, "delivery_code", "left_anti")
     draft.replace_partitions(PARCEL_STATES, months, union_all([others, changed]))
+    PARCELS_BY_CODE.update(draft)
     updated = measured["updated"]
     run.steps[PARCEL_STATES.name] = Counts(inserted=measured["rows"] - updated, updated=updated)
 
@@ -163,7 +185,15 @@ def _merge_states(states: DataFrame) -> DataFrame:
     return merged.withColumn("month_key", month_key("ship_date"))
 
 
+def _ranged(rows: DataFrame, position: str) -> DataFrame:
+    number = f"pmod({position} div {POSITIONS_PER_PARTITION}, {_POSITION_PARTITIONS})"
+    return rows.selectExpr("*", f"int({number}) AS position_range")
+
+
+def _ranges(arrivals: DataFrame) -> list[int]:
+    return arrivals.agg(F.collect_set("position_range")).first()[0]
+
+
 def _unseen(rows: DataFrame, seen: DataFrame, position: str) -> DataFrame:
-    """One copy of each row whose position is new. Files of older positions are skipped."""
-    recent = seen.where(F.col(position) >= rows.agg(F.min(position)).scalar())
-    return lookup(rows, recent.select(position), position, "left_anti").distinct()
+    """One copy of each row whose position is new."""
+    return lookup(rows, seen.select(position), position, "left_anti").distinct()

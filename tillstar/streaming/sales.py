@@ -1,13 +1,22 @@
 """Streams of sales: into the fact table, and into daily totals per store."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.functions.dates import month_key
 from tillstar.functions.money import sales_totals
-from tillstar.jobs.loading import append_sales, number_sales, stored_sales, touched_days
+from tillstar.jobs.loading import (
+    SALES_BY_POSITION,
+    append_sales,
+    number_sales,
+    stored_sales,
+    with_touched_days,
+)
 from tillstar.jobs.runs import Run
+from tillstar.jobs.staging import last_sale_position, next_batch, note_reached
 from tillstar.jobs.summaries import SALES_TOTALS
 from tillstar.operators.grouping import union_all
 from tillstar.operators.joins import lookup, new_rows
@@ -15,8 +24,8 @@ from tillstar.plans import facts
 from tillstar.plans.cleansers import SALE_PARSERS, clean_sales, invalid_sales
 from tillstar.sources.csv_feeds import read_exported, read_feed, to_staging
 from tillstar.sources.feeds import SALES, SALES_ADD
-from tillstar.sources.scratch import materialize, materialize_measured
-from tillstar.sources.tables import FACT_SALES, REJECT_LOG, STAGING
+from tillstar.sources.scratch import materialize_measured
+from tillstar.sources.tables import FACT_SALES, REJECT_LOG
 from tillstar.sources.warehouse import Draft, Table
 from tillstar.streaming.arrivals import Sink, start_stream
 
@@ -29,23 +38,24 @@ DAILY_STORE_SALES = Table(
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SALES_SOURCES = (SALES.source_table, SALES_ADD.source_table, facts.SALES_SOURCE)
-# The tables that note the last batch and position given to any sale.
-_NUMBERED_TABLES = (FACT_SALES, STAGING[SALES], STAGING[SALES_ADD])
 
 
-def ingest_sales_files(folder: str, sink: Sink, *, exported: bool = False) -> StreamingQuery:
+def ingest_sales_files(
+    folder: str, sink: Sink, *, exported: bool = False, files_per_trigger: int = 1000
+) -> StreamingQuery:
     """Cleanse the sales CSV files that appear under a folder and append them to the sales fact.
 
-    Files that don't bring their own batch and positions continue after the sales seen so far, one
-    batch per trigger. A sale is skipped if an earlier batch had an identical one. A position that
-    is already stored or logged is neither stored nor logged again. A file that lacks a sales column
-    stops the stream with nothing published; mend the file and start the stream again. Files in the
-    form of ``export_feed`` are read faster as ``exported``.
+    A file that doesn't bring its own batch and positions is a batch of its own, and continues after
+    all sales staged or streamed so far. Files count in the order in which they were written, so the
+    result is the same whether they are found together or apart. A sale is skipped if an earlier
+    batch had an identical one. A position that is already stored or logged is neither stored nor
+    logged again. A file that lacks a sales column stops the stream with nothing published; mend it
+    and start the stream again. Files in the form of ``export_feed`` are read faster as
+    ``exported``.
     """
-    read = read_exported if exported else read_feed
+    read = read_exported if exported else partial(read_feed, oldest_first=True)
 
     def ingest(run: Run, arrived: DataFrame) -> None:
-        # One row per file, which the stream has already listed in this process.
         paths = [row.path for row in arrived.collect()]
         _ingest(run, read(run.draft.spark, paths, SALES))
 
@@ -53,7 +63,7 @@ def ingest_sales_files(folder: str, sink: Sink, *, exported: bool = False) -> St
     new_files = (
         sink.warehouse.spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
-        .load(folder, recursiveFileLookup=True)
+        .load(folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_trigger)
         .select("path")
     )
     return start_stream(new_files, sink, FACT_SALES, ingest)
@@ -79,28 +89,32 @@ def _store_days(run: Run, changed: DataFrame) -> None:
 
 def _ingest(run: Run, records: DataFrame) -> None:
     draft = run.draft
+    known_positions = last_sale_position(draft)
     raw, arrived = _stage(draft, records)
     sales = facts.sale_facts(clean_sales(raw), draft)
     if arrived["first_batch"] != arrived["last_batch"] or not draft.is_empty(FACT_SALES):
-        sales = _without_repeats(draft, materialize(sales))
-
-    # Positions rise, so these conditions skip all files but those of a batch that is sent again.
-    stored = draft.read(FACT_SALES).where(F.col("source_seq") >= arrived["first_position"])
-    logged = draft.read(REJECT_LOG).where(F.col("row_id") >= arrived["first_position"])
-    logged = logged.where(F.col("source_table").isin(*_SALES_SOURCES))
-
-    numbered = number_sales(draft, sales.join(stored, "source_seq", "left_anti"))
+        sales = _without_repeats(draft, sales)
+
+    # Positions rise, so the fact and the log are consulted only for a batch that is sent again.
+    resent = arrived["rows"] and arrived["first_position"] <= known_positions
+    if resent:
+        stored = SALES_BY_POSITION.read(draft, raw.select("source_seq"))
+        sales = sales.join(stored, "source_seq", "left_anti")
+    numbered = number_sales(draft, sales)
     rejects = invalid_sales(raw).unionByName(facts.sales_rejects(numbered))
-    run.steps[FACT_SALES.name] = append_sales(run, numbered, new_rows(rejects, logged, ["row_id"]))
+    if resent:
+        in_range = F.col("row_id").between(arrived["first_position"], arrived["last_position"])
+        logged = draft.read(REJECT_LOG).where(F.col("source_table").isin(*_SALES_SOURCES))
+        rejects = new_rows(rejects, logged.where(in_range), ["row_id"])
+    run.steps[FACT_SALES.name] = append_sales(run, numbered, rejects)
+    SALES_BY_POSITION.update(draft)
 
 
-def _without_repeats(draft: Draft, sales: DataFrame) -> DataFrame:
+def _without_repeats(draft: Draft, resolved: DataFrame) -> DataFrame:
     """Leave out the sales identical to one of an earlier batch, stored or arriving with them."""
     identity = facts.SALE_IDENTITY
-    known = sales.where(facts.is_resolved())
-    if not draft.is_empty(FACT_SALES):
-        touched = touched_days(known.select("date_key").distinct())
-        known = union_all([known, stored_sales(draft, touched)])
+    sales, touched = with_touched_days(resolved)
+    known = union_all([sales.where(facts.is_resolved()), stored_sales(draft, touched)])
     repeated = (
         known.groupBy(*identity)
         .agg(F.expr("min(batch_no) AS first_batch"), F.expr("max(batch_no) AS last_batch"))
@@ -112,12 +126,8 @@ def _without_repeats(draft: Draft, sales: DataFrame) -> DataFrame:
 
 def _stage(draft: Draft, records: DataFrame) -> tuple[DataFrame, dict[str, int | None]]:
     """The records as staging would hold them, and their first and last batch and position."""
-
-    def reached(mark: str) -> int:
-        return max(draft.mark(table, mark) or 0 for table in _NUMBERED_TABLES)
-
-    batch_no, offset = reached("last_batch") + 1, reached("last_position")
-    staged = to_staging(records, SALES, batch_no, offset)
+    batch_no = F.col("files_before") + next_batch(draft)
+    staged = to_staging(records, SALES, batch_no, last_sale_position(draft))
     raw, arrived = materialize_measured(
         staged.select("source_seq", "batch_no", *SALES.required, *SALE_PARSERS),
         first_batch=F.min("batch_no"),
@@ -125,6 +135,5 @@ def _stage(draft: Draft, records: DataFrame) -> tuple[DataFrame, dict[str, int |
         first_position=F.min("source_seq"),
         last_position=F.max("source_seq"),
     )
-    for mark in ("last_batch", "last_position"):
-        draft.set_mark(FACT_SALES, mark, max(reached(mark), arrived[mark] or 0))
+    note_reached(draft, last_batch=arrived["last_batch"], last_position=arrived["last_position"])
     return raw, arrived
