@@ -1,12 +1,25 @@
 """The models on a year that they haven't seen."""
 
+import random
+from collections import Counter
 from datetime import date
 
 import numpy as np
 import pytest
 
-from tests.support import Extracts, frame, make_feeds, members, rows_of, sale, values_of
-from tillstar.models import churn, demand, segments
+from tests.support import (
+    Extracts,
+    customer,
+    delivery,
+    frame,
+    make_feeds,
+    members,
+    product,
+    rows_of,
+    sale,
+    values_of,
+)
+from tillstar.models import churn, demand, late_delivery, recommendations, segments
 from tillstar.plans.star import FeedStar
 from tillstar.queries import models
 
@@ -79,6 +92,73 @@ def test_the_forecast_follows_trend_and_season_and_ignores_its_own_year(spark):
     assert all(forecast_units < 1 for *_, forecast_units in others)
 
 
+@pytest.mark.parametrize(("oldest", "expected"), [(100, 1200), (166, 1128)])
+def test_the_forecast_learns_from_the_oldest_of_23_months(spark, oldest, expected):
+    """With 166, February's level is 133, the slope -6, and the mean ages add up to 17.5."""
+    days = [f"{2023 + month // 12}-{month % 12 + 1:02}-01" for month in range(1, 24)]
+    sales = [sale(day, quantity=str(oldest if day == days[0] else 100)) for day in days]
+    forecast = demand.forecast_demand(FeedStar(make_feeds(spark, **members(), sales=sales)), 2025)
+    assert sum(values_of(forecast, "forecast_units")) == pytest.approx(expected)
+
+
+def test_a_short_history_lends_its_mean_to_the_other_months(spark):
+    sales = [sale("2024-11-01", quantity="10"), sale("2024-12-01", quantity="30")]
+    forecast = demand.forecast_demand(FeedStar(make_feeds(spark, **members(), sales=sales)), 2025)
+    units = [row[1] for row in rows_of(forecast, "sale_month", "forecast_units")]
+    assert units == pytest.approx([20] * 10 + [10, 30])
+
+
+def test_lateness_scores_ignore_outcomes_after_the_cutoff(spark, tmp_path):
+    def scores(arrival):
+        days = [f"2024-12-{day}" for day in range(21, 31)] + [arrival] * 2
+        reports = [delivery(f"E{n}", 1, "2024-12-21", day) for n, day in enumerate(days)]
+        feeds = make_feeds(spark, **members(), sales=[sale("2024-12-20")], deliveries=reports)
+        parcels, model = late_delivery.shipments(FeedStar(feeds)), str(tmp_path / str(arrival))
+        late_delivery.train(parcels, date(2025, 1, 1), model)
+        return values_of(late_delivery.score(parcels, model), "late_probability")
+
+    assert scores("2025-01-09") == pytest.approx(scores(None))
+
+
+def test_recommendations_ignore_the_year_they_predict(spark):
+    def recommended(purchases):
+        known = {"products": map(product, "0123456789"), "customers": map(customer, "012345")}
+        sales = [sale(day, str(item), customer_code=str(buyer)) for day, buyer, item in purchases]
+        star = FeedStar(make_feeds(spark, **members() | known, sales=sales))
+        return rows_of(recommendations.recommend(star, date(2025, 1, 1), k=2))
+
+    past = [("2024-05-01", n, n % 2 * 4 + (n // 2 + step) % 4) for n in range(5) for step in (0, 1)]
+    future = [("2025-01-01", buyer, item) for buyer in range(6) for item in (7, 9)]
+    assert recommended(past + future) == recommended(past) != []
+
+
+@pytest.mark.parametrize("ranks_per_row", [2, 1024])
+def test_the_ranking_equals_that_of_scoring_every_product(spark, monkeypatch, ranks_per_row):
+    chance = random.Random(2)
+    lines = {(buyer, chance.randrange(30)): chance.randint(1, 4) for buyer in list(range(12)) * 5}
+    lines |= {(99, item): 1 for item in range(28)} | {(98, 28): 1, (98, 29): 1}
+    buyers = Counter(item for _, item in lines)
+    popular = sorted(buyers, key=lambda item: (-buyers[item], item))
+
+    def score(buyer, item):
+        group = range(item % 4, 30, 4)
+        share = buyers[item] / sum(buyers[other] for other in group)
+        interest = sum(lines.get((buyer, other), 0) for other in group)
+        return interest * share + buyers[item] * 2 / len(lines)
+
+    expected = []
+    for buyer in sorted({buyer for buyer, _ in lines}):
+        best = sorted((-score(buyer, item), item) for item in buyers if (buyer, item) not in lines)
+        expected += [(buyer, rank, item) for rank, (_, item) in enumerate(best[:3], start=1)]
+
+    monkeypatch.setattr(recommendations, "_RANKS_PER_ROW", ranks_per_row)
+    purchases = [(*pair, count) for pair, count in lines.items()]
+    catalogue = [(item, buyers[item], rank, item % 4) for rank, item in enumerate(popular, start=1)]
+    bought = frame(spark, "customer_code int, product_code int, lines long", purchases)
+    products = frame(spark, "product_code int, buyers int, item int, product_group int", catalogue)
+    assert rows_of(recommendations.rank_new_products(bought, products, 3)) == expected
+
+
 def test_recommendations_beat_the_best_sellers(spark, folder):
     recommended = models.recommend_products(spark, folder).toArrow()
     ((hits, popular_hits),) = Extracts(folder).ask(HITS, recommended)

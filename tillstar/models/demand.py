@@ -1,4 +1,4 @@
-"""A year's monthly demand per category: a linear trend of yearly units, spread by season."""
+"""A year's monthly demand per category: a linear trend over all months, spread by season."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,10 @@ _SEASON_PRIOR = 1000
 def forecast_demand(star: Star, year: int) -> DataFrame:
     """Forecast each month of ``year`` from earlier sales, next to actual sales and a baseline.
 
-    The baseline is a twelfth of the year before. The model learns from whole years, unless the
-    history is shorter than one; then it carries the monthly mean forward.
+    The baseline is a twelfth of the year before. The model learns from every month since the first
+    sale: it fits each month of the year a level, and all of them one slope, by least squares. A
+    month of the year that the history lacks gets the mean level, and while no month has come twice
+    the slope is zero.
     """
     sold = star.sales_per(["category", "month_key"], F.sum("quantity").alias("units"))
     # A month's age is the number of years by which it precedes the forecast.
@@ -25,32 +27,30 @@ def forecast_demand(star: Star, year: int) -> DataFrame:
     )
     monthly, history = materialize_measured(dated, months=F.expr("max(age * 12 - month + 1)"))
     months = max(history["months"] or 0, 1)
-    years = months // 12
-    learned = f"age BETWEEN 1 AND {max(years, 1)}"
+    # How often each month of the year lies in the history, which is at the ages from 1 to that.
+    seen = [(months + month - 1) // 12 for month in MONTHS]
+    mean_ages = [(max(times, 1) + 1) / 2 for times in seen]
 
+    from_mean_age = F.col("age") - F.get(F.lit(mean_ages), F.col("month") - 1)
     categories = monthly.groupBy("category").agg(
         F.max("age").alias("oldest"),
-        _units(learned).alias("units"),
-        F.expr(f"sum(if({learned}, age * units, 0)) AS aged_units"),
+        _units("age > 0").alias("units"),
+        F.sum(F.when(F.col("age") > 0, from_mean_age * F.col("units"))).alias("aged_units"),
         (_units("age = 1") / 12).alias("baseline_units"),
-        _units_by_month(learned).alias("own_months"),
-        _units_by_month("age = 0").alias("actual_months"),
+        _levels(seen).alias("own_levels"),
+        F.array(*(_units(f"age = 0 AND month = {month}") for month in MONTHS)).alias("actual"),
     )
     rows = categories.where("oldest > 0").select(
-        "*", F.posexplode("actual_months").alias("index", "actual_units")
+        "*", F.posexplode("actual").alias("index", "actual_units")
     )
-    if years:
-        all_months = monthly.agg(_units_by_month(learned)).scalar()
-        forecast = F.greatest(_trend(years), F.lit(0.0)) * _season()
-        rows = rows.withColumn("all_months", all_months)
-    else:
-        forecast = F.col("units") / months
-    return rows.select(
+    slope = F.col("aged_units") / (sum(times**3 - times for times in seen) / 12 or 1)
+    whole_year = F.greatest(F.expr(_total("own_levels")) - slope * sum(mean_ages), F.lit(0.0))
+    return rows.withColumn("all_levels", monthly.agg(_levels(seen)).scalar()).select(
         "category",
         month_label(F.col("index") + year * 100 + 1).alias("sale_month"),
         "actual_units",
         "baseline_units",
-        forecast.alias("forecast_units"),
+        (whole_year * _season()).alias("forecast_units"),
     )
 
 
@@ -58,20 +58,21 @@ def _units(condition: str) -> Column:
     return F.expr(f"sum(if({condition}, units, 0))")
 
 
-def _units_by_month(condition: str) -> Column:
-    return F.array(*(_units(f"{condition} AND month = {month}") for month in MONTHS))
+def _levels(seen: list[int]) -> Column:
+    """The mean units of each month of the year, given how often the history has it."""
+    overall = _units("age > 0") / sum(seen)
+    means = (
+        F.try_divide(_units(f"age > 0 AND month = {month}"), F.lit(times))
+        for month, times in zip(MONTHS, seen, strict=True)
+    )
+    return F.array(*(F.coalesce(mean, overall) for mean in means))
 
 
-def _trend(years: int) -> Column:
-    """The least-squares line through the yearly units at ages 1 to ``years``, read at age 0."""
-    mean_units, mean_age = F.col("units") / years, (years + 1) / 2
-    if years == 1:
-        return mean_units
-    slope = (F.col("aged_units") - mean_age * F.col("units")) / ((years**3 - years) / 12)
-    return mean_units - slope * mean_age
+def _total(levels: str) -> str:
+    return f"aggregate({levels}, 0D, (total, level) -> total + level)"
 
 
 def _season() -> Column:
     """The month's share of a category's year, drawn towards its share of all sales."""
-    overall = "(all_months[index] + 1) / aggregate(all_months, 12L, (sum, month) -> sum + month)"
-    return F.expr(f"(own_months[index] + {_SEASON_PRIOR} * {overall}) / (units + {_SEASON_PRIOR})")
+    own, overall = (f"{name}[index] / {_total(name)}" for name in ("own_levels", "all_levels"))
+    return F.expr(f"(units * {own} + {_SEASON_PRIOR} * {overall}) / (units + {_SEASON_PRIOR})")
