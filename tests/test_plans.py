@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, settings
+from tests.support import frame, plan_of, rows_of, settings
+from tillstar.operators import itemsets
 from tillstar.operators.joins import lookup, new_rows
 from tillstar.operators.ordering import top_rows_per_key
 from tillstar.queries import audit, quality, reports
+from tillstar.sources.scratch import scratch_scope
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # The thresholds of skew handling, scaled down to the size of the test.
@@ -27,6 +29,8 @@ TINY_SKEW = {
         reports.customer_cohort_retention,
         reports.margin_at_time_of_sale,
         reports.deliveries_by_status,
+        reports.dashboard_measures,
+        reports.approx_sale_value_quantiles,
         quality.reconcile_sales,
         audit.recurring_rejects,
     ],
@@ -62,3 +66,30 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, how):
 def test_top_rows_are_cut_before_the_shuffle(spark):
     rows = spark.range(100).selectExpr("id % 2 AS k", "id")
     assert "row_number(), 3, Partial" in plan_of(top_rows_per_key(rows, ["k"], ["id"], 3))
+
+
+def test_heavy_keys_send_only_a_count_through_one_task(spark, data_dir):
+    plan = plan_of(reports.approx_heavy_keys(spark, str(data_dir / "sf0.001")))
+    (merged,) = re.findall(r"Input \[\d+\]: \[(.*)\]\nArguments: SinglePartition", plan)
+    assert re.fullmatch(r"count#\d+L", merged)
+
+
+def test_the_dashboard_neither_copies_nor_expands_the_sales(spark, data_dir):
+    with scratch_scope() as copies:
+        plan = plan_of(reports.dashboard_measures(spark, str(data_dir / "sf0.001")))
+    assert not copies and "Expand" not in plan
+
+
+def test_identical_baskets_are_paired_once_and_loners_not_again(spark, monkeypatch):
+    paired, pair_up = [], itemsets._pair_up
+
+    def noting(slices, members):
+        paired.append(sorted(len(row.items) for row in slices.collect()))
+        return pair_up(slices, members)
+
+    monkeypatch.setattr(itemsets, "_pair_up", noting)
+    baskets = [[1, 2, 3]] * 500 + [[1, 4]] * 5 + [[4, 5]] * 2 + [[5]] * 3
+    contents = [(number, code) for number, basket in enumerate(baskets) for code in basket]
+    sets = itemsets.frequent_sets(frame(spark, "basket int, code int", contents), 5, 3)
+    assert rows_of(sets, "size(members)", "baskets") == [(2, 5), *[(2, 500)] * 3, (3, 500)]
+    assert paired == [[2, 2, 3], [3], [2]]

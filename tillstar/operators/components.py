@@ -14,7 +14,8 @@ from tillstar.sources.scratch import materialize, materialize_measured
 def connected_components(links: DataFrame) -> DataFrame:
     """For a two-column frame of links, each ``node`` and its component's least node, ``root``.
 
-    The roots themselves get no row.
+    The roots themselves get no row. Each pass writes a scratch table, so call this from a function
+    that has a ``stored_result``.
     """
     left, right = links.columns
     ordered = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))

@@ -3,6 +3,7 @@
 These keep the work near the size of the result instead of a power of the basket size:
 
 * Only frequent sets are extended, and only by items that are frequent with the same prefix.
+* Baskets with the same frequent items are expanded once, and count with their number as a weight.
 * Items are numbered rarest first, so a best seller ends sets and doesn't start them.
 * A large basket is cut into slices, so no row and no task holds all of it.
 * The very largest baskets, fewer than ``min_baskets``, are *set aside* and never expanded. Every
@@ -17,12 +18,13 @@ from tillstar.operators.grouping import union_all
 from tillstar.operators.joins import lookup, spread
 from tillstar.operators.ordering import assign_keys
 from tillstar.session import measuring
-from tillstar.sources.scratch import materialize, materialize_measured
+from tillstar.sources.scratch import materialize, materialize_measured, stored_result
 
 SLICE_ITEMS = 256
 _MAX_SET_ASIDE = 16
 
 
+@stored_result
 def frequent_sets(
     contents: DataFrame, min_baskets: int, max_size: int, slice_items: int = SLICE_ITEMS
 ) -> DataFrame:
@@ -39,20 +41,23 @@ def frequent_sets(
 
     expanded = contents.where(f"size_rank IS NULL OR size_rank > {set_aside}")
     slices = _gather(lookup(expanded, items, "code", "inner"), [*basket, "size_rank"], "item")
-    # The slices of a large basket share its rank as their id. Any other basket is a single row.
-    basket_id = F.coalesce(-F.col("size_rank"), F.monotonically_increasing_id())
-    slices = slices.select(basket_id.alias("basket_id"), "slices", "slice", "items")
+    slices = slices.selectExpr("-size_rank basket_id", "slices", "slice", "items", "1L AS weight")
 
     levels, places = [], [f"item{place}" for place in range(max_size)]
     for size in range(2, max_size + 1):
         members = places[:size]
-        occurrences = _pair_up(materialize(slices), members)
-        among_set_aside = f"bit_count({' & '.join(members)} & {2**set_aside - 1})"
-        counted = occurrences.groupBy(*members).agg(F.expr(f"count(*) + {among_set_aside} baskets"))
-        levels.append(materialize(counted.where(f"baskets >= {min_baskets}")))
-        survivors = lookup(occurrences, levels[-1], members, "left_semi")
-        slices = _gather(survivors, ["basket_id", *members[:-1]], members[-1])
-    named = _with_codes(union_all(levels), items, places)
+        slices = _merge_identical(slices, members[:-2])
+        baskets = f"sum(weight) + bit_count({' & '.join(members)} & {2**set_aside - 1}) AS baskets"
+        counted = _pair_up(slices, members).groupBy(*members).agg(F.expr(baskets))
+        level, measured = materialize_measured(counted.where(f"baskets >= {min_baskets}"))
+        levels.append(level)
+        # A larger set has one frequent subset for each of its items.
+        if size == max_size or measured["rows"] <= size:
+            break
+        occurrences = _pair_up(_extensible(slices, level, members), members)
+        survivors = lookup(occurrences, level, members, "left_semi")
+        slices = _gather(survivors, ["basket_id", "weight", *members[:-1]], members[-1])
+    named = _with_codes(union_all(levels), items, members)
     return named.withColumn("all_baskets", F.lit(all_baskets))
 
 
@@ -90,10 +95,32 @@ def _gather(rows: DataFrame, group: list[str], item: str) -> DataFrame:
     return dealt.agg(F.collect_list(item).alias("items")).where("slices > 1 OR size(items) > 1")
 
 
+def _merge_identical(slices: DataFrame, prefix: list[str]) -> DataFrame:
+    """Store the slices, with whole baskets of equal items as one row of their total ``weight``.
+
+    The slices of a large basket keep its negative id. Any other row gets an id of its own.
+    """
+    large_id = F.expr("if(slices > 1, basket_id, NULL) AS basket_id")
+    alike = slices.groupBy(large_id, *prefix, "slices", "slice", F.expr("sort_array(items) items"))
+    merged = alike.agg(F.sum("weight").alias("weight"))
+    own_id = F.coalesce("basket_id", F.monotonically_increasing_id())
+    return materialize(merged.withColumn("basket_id", own_id))
+
+
+def _extensible(slices: DataFrame, level: DataFrame, members: list[str]) -> DataFrame:
+    """The slices with only those items that have two frequent partners after the same prefix."""
+    *prefix, first, second = members
+    partners = level.selectExpr(*prefix, f"explode(array({first}, {second})) AS item")
+    useful = partners.groupBy(*prefix, "item").count().where("count > 1")
+    items = slices.withColumn("item", F.explode("items")).drop("items")
+    kept = lookup(items, useful, [*prefix, "item"], "left_semi")
+    return materialize(_gather(kept, ["basket_id", "weight", *prefix], "item"))
+
+
 def _pair_up(slices: DataFrame, members: list[str]) -> DataFrame:
     """Two frequent sets of a basket that differ only in their last item make a larger one."""
     *prefix, first, second = members
-    group = ["basket_id", "slices", *prefix]
+    group = ["basket_id", "slices", "weight", *prefix]
     whole = slices.where("slices = 1").selectExpr(*group, "items", "items AS others")
     # Each pair of a basket's slices meets under a key of its own.
     cut = slices.where("slices > 1").selectExpr("*", "explode(sequence(0, slices - 1)) AS partner")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.grouping import union_all
 from tillstar.operators.joins import lookup, sliced_join, spread
-from tillstar.sources.scratch import materialize, materialize_measured
+from tillstar.sources.scratch import materialize, materialize_measured, stored_result
 
 CROWD = 64
 _KEPT_SEGMENTS = 2
@@ -26,6 +26,7 @@ _KEPT_SEGMENTS = 2
 Gaps = tuple[tuple[int, int], ...]
 
 
+@stored_result
 def similar_pairs(
     rows: DataFrame, key: str, group: str, text: str, max_edits: int, crowd: int = CROWD
 ) -> DataFrame:
@@ -61,12 +62,18 @@ def _near_texts(texts: DataFrame, max_edits: int, crowd: int) -> DataFrame:
     while True:
         listed, asking = _divide(listed, unchanged), _divide(asking, edited)
         # Where no more than max_edits characters are left to differ, the whole crowd does match.
-        sizes = listed.where(f"length(rest) > {max_edits}").groupBy("bucket").count()
-        crowded, measured = materialize_measured(sizes.where(f"count > {crowd}"))
-        others = lookup(listed, crowded, "bucket", "left_anti")
-        others = others.selectExpr("bucket", "grp", "text AS other")
-        candidates.append(asking.join(others, ["bucket", "grp"]))
-        if not measured["rows"]:
+        sizes = listed.groupBy("bucket", F.expr(f"length(rest) > {max_edits} AS divisible")).count()
+        large, measured = materialize_measured(
+            sizes.where(f"count > {crowd}"), divisible=F.count_if("divisible")
+        )
+        crowded, others = large.where("divisible"), listed.selectExpr("bucket", "grp", "text other")
+        few = lookup(others, large, "bucket", "left_anti")
+        candidates.append(asking.join(few, ["bucket", "grp"]))
+        if measured["rows"] > measured["divisible"]:
+            matching = large.where("NOT divisible").drop("divisible")
+            sides = (lookup(side, matching, "bucket", "inner") for side in (others, asking))
+            candidates.append(sliced_join(*sides, ["bucket", "grp"], "count"))
+        if not measured["divisible"]:
             break
         listed = materialize(lookup(listed, crowded, "bucket", "left_semi"))
         asking = materialize(lookup(asking, crowded, "bucket", "left_semi").distinct())

@@ -12,8 +12,8 @@ def latest_run_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_count(spark: SparkSession, folder: str) -> DataFrame:
-    """The number of rejects that each run logged."""
-    return audit.reject_count(read_reject_history(spark, folder))
+    """The number of rejects that each run logged, which is 0 for a clean run."""
+    return audit.reject_count(*_logs(spark, folder))
 
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,6 +88,6 @@ def preview_reprocess(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stale_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The deliveries that the star holds with an older status or date than was last reported."""
+    """The stored deliveries that a reprocess of the latest reports would update or remove."""
     star = FeedStar.from_extracts(spark, folder)
     return reprocessing.stale_deliveries(star, clean_deliveries(star.feeds[DELIVERIES]))

@@ -40,9 +40,11 @@ def store_rolling_sales(spark: SparkSession, folder: str) -> DataFrame:
     return sales.store_rolling_sales(FeedStar.from_extracts(spark, folder))
 
 
-def dashboard_measures(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales, margin and delivery measures under every dashboard slicer."""
-    return dashboard.dashboard_measures(FeedStar.from_extracts(spark, folder))
+def dashboard_measures(
+    spark: SparkSession, folder: str, filters: dashboard.Filters | None = None
+) -> DataFrame:
+    """Sales, margin and delivery measures under every dashboard slicer, within ``filters``."""
+    return dashboard.dashboard_measures(FeedStar.from_extracts(spark, folder), filters)
 
 
 def carrier_performance(spark: SparkSession, folder: str) -> DataFrame:

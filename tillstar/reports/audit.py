@@ -32,9 +32,12 @@ def latest_run(runs: DataFrame, process: str | None = None) -> DataFrame:
     return last_per_key(summaries, ["process_name"], ["run_id"])
 
 
-def reject_count(rejects: DataFrame) -> DataFrame:
-    """The number of ``rejects`` of each run that logged any."""
-    return rejects.groupBy("run_id").agg(F.count("*").alias("rejects"))
+def reject_count(rejects: DataFrame, runs: DataFrame, run_id: int | None = None) -> DataFrame:
+    """The number of ``rejects`` of every run, or of one. A clean run has 0."""
+    if run_id is not None:
+        rejects, runs = (log.where(F.col("run_id") == run_id) for log in (rejects, runs))
+    counts = runs.select("run_id").join(rejects.groupBy("run_id").count(), "run_id", "left")
+    return counts.selectExpr("run_id", "coalesce(count, 0) AS rejects")
 
 
 def reject_summary(rejects: DataFrame, runs: DataFrame) -> DataFrame:

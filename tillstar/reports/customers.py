@@ -12,7 +12,7 @@ from tillstar.operators.series import under_each
 from tillstar.operators.similarity import similar_pairs
 from tillstar.plans.dimensions import CUSTOMER, current_members
 from tillstar.plans.star import Star
-from tillstar.sources.scratch import materialize, materialize_measured
+from tillstar.sources.scratch import materialize, materialize_measured, stored_result
 
 
 def top_customers(star: Star, k: int = 100) -> DataFrame:
@@ -71,6 +71,7 @@ def buying_habits(star: Star) -> tuple[DataFrame, int]:
     return buyers.select("customer_code", recency, "purchase_days", "net"), measured["rows"]
 
 
+@stored_result
 def rfm_scores(star: Star, grades: int = 5) -> DataFrame:
     """Grade every buyer on recency, frequency and money by the share of buyers who do worse."""
     habits, buyers = buying_habits(star)
@@ -116,6 +117,7 @@ def similar_names(star: Star, max_edits: int = 2) -> DataFrame:
     return pairs.withColumnsRenamed({"key_a": "code_a", "key_b": "code_b"})
 
 
+@stored_result
 def identity_clusters(star: Star, max_holders: int = 20) -> DataFrame:
     """Each customer's cluster: everyone reached through a chain of shared phones or emails.
 

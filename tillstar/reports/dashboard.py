@@ -7,13 +7,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import month_label
+from tillstar.functions.dates import month_label, year_of_month
 from tillstar.functions.money import sales_totals, total
+from tillstar.operators.series import under_each
 from tillstar.plans.star import Star
-from tillstar.reports.deliveries import deliveries_with_returns, punctuality
+from tillstar.reports.deliveries import deliveries_with_returns
 
 SLICERS = ("category", "brand", "store_type", "store_province")
 
+_SLICE = ["slicer", "slice"]
+_SALE_MEASURES = {"customer_code", "quantity", "net", "vat_amount", "cost_price"}
+_DELIVERY_DATES = {"ship_date", "delivery_date", "estimated_date"}
+
 
 @dataclass(frozen=True)
 class Filters:
@@ -44,42 +49,51 @@ def dashboard_measures(
     """
     filters = filters or Filters()
     shared = {"sale_date", "month_key", *slicers, *filters.values}
-    of_sales = sorted(shared | {"customer_code", "quantity", "net", "vat_amount", "cost_price"})
-    of_deliveries = sorted(shared | {"ship_date", "delivery_date", "estimated_date"})
-    star = star.keep_sales(*of_sales)
-
-    sold = _per_slice(
-        filters.apply(star.sales(*of_sales)).selectExpr("*", "quantity * cost_price AS cost"),
-        slicers,
-        *sales_totals(),
-        total("cost").alias("cost"),
-        F.count_distinct("customer_code").alias("customers"),
-    ).selectExpr(
-        "*",
+    sales = filters.apply(star.sales(*sorted(shared | _SALE_MEASURES)))
+    deliveries = filters.apply(deliveries_with_returns(star, *sorted(shared | _DELIVERY_DATES)))
+    labels = {
+        "total": F.lit("all"),
+        "year": year_of_month("month_key").cast("string"),
+        "month": month_label("month_key"),
+        **{slicer: F.col(slicer) for slicer in slicers},
+    }
+
+    def per_slice(rows: DataFrame, *sums: Column) -> DataFrame:
+        """Add the rows up at the finest grain first, so only those totals are repeated."""
+        grain = ["month_key", *slicers]
+        finest = rows.groupBy(*grain).agg(*sums)
+        sliced = finest.select("*", under_each(labels, *_SLICE)).groupBy(*_SLICE)
+        return sliced.agg(*(F.sum(name).alias(name) for name in finest.columns[len(grain) :]))
+
+    sold = per_slice(sales, *sales_totals(), total("quantity * cost_price").alias("cost"))
+    shipped = per_slice(
+        deliveries,
+        F.expr("count(*) AS deliveries"),
+        F.expr("count(delivery_date) AS dated"),
+        F.expr("sum(datediff(delivery_date, ship_date)) AS transit_days"),
+        F.expr("count_if(delivery_date <= estimated_date) AS on_time"),
+        F.expr("count_if(returned) AS returned"),
+    )
+    together = sold.join(_customers(sales, labels), _SLICE).join(shipped, _SLICE, "left")
+    return together.selectExpr(
+        *sold.columns,
+        "customers",
         "net + vat AS gross",
         "net - cost AS margin",
         "try_divide(double(net - cost), double(net)) AS margin_share",
         "double(net) / lines AS net_per_line",
+        "coalesce(deliveries, 0) AS deliveries",
+        "coalesce(dated, 0) AS dated",
+        "try_divide(transit_days, dated) AS mean_transit_days",
+        "try_divide(on_time, dated) AS on_time_share",
+        "returned / deliveries AS returned_share",
     )
-    shipped = _per_slice(
-        filters.apply(deliveries_with_returns(star, *of_deliveries)),
-        slicers,
-        *punctuality(),
-        F.expr("avg(int(returned)) AS returned_share"),
-    )
-    return sold.join(shipped, ["slicer", "slice"], "left").fillna(0, ["deliveries", "dated"])
 
 
-def _per_slice(rows: DataFrame, slicers: Sequence[str], *measures: Column) -> DataFrame:
-    """The measures per ``slicer`` and ``slice``, all from one pass over the rows."""
-    labels = {
-        "total": F.lit("all"),
-        "year": F.expr("string(year(sale_date))"),
-        "month": month_label("month_key"),
-        **{slicer: F.col(slicer) for slicer in slicers},
-    }
-    columns = {f"by_{slicer}": label for slicer, label in labels.items()}
-    slicer = F.coalesce(*(F.when(F.grouping(f"by_{name}") == 0, name) for name in labels))
-    grouped = rows.withColumns(columns).groupingSets([[column] for column in columns], *columns)
-    sliced = grouped.agg(slicer.alias("slicer"), F.coalesce(*columns).alias("slice"), *measures)
-    return sliced.drop(*columns)
+def _customers(sales: DataFrame, labels: Mapping[str, Column]) -> DataFrame:
+    """Distinct customers per slice. A customer's sales are first reduced to the slices they hit."""
+    hit = {slicer: F.collect_set(label) for slicer, label in labels.items()}
+    per_customer = sales.groupBy("customer_code").agg(F.array(*hit.values()).alias("hit"))
+    per_slicer = per_customer.select(F.posexplode("hit").alias("place", "slices"))
+    slices = per_slicer.select(F.get(F.lit(list(hit)), "place"), F.explode("slices")).toDF(*_SLICE)
+    return slices.groupBy(*_SLICE).agg(F.count("*").alias("customers"))

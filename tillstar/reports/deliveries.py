@@ -16,7 +16,7 @@ from tillstar.operators.ordering import least_reaching
 from tillstar.operators.series import fill_days
 from tillstar.plans.dimensions import CARRIER, STATUS, WAREHOUSE
 from tillstar.plans.star import Star, StoredStar
-from tillstar.sources.scratch import materialize_measured
+from tillstar.sources.scratch import materialize_measured, stored_result
 
 
 def punctuality() -> list[Column]:
@@ -65,6 +65,7 @@ def deliveries_by_status(star: Star) -> DataFrame:
     )
 
 
+@stored_result
 def sales_fulfilment(star: Star) -> DataFrame:
     """Per category and store type: all sales, those shipped, and those with a returned parcel."""
     keys = ["category", "store_type"]

@@ -1,23 +1,21 @@
-"""Approximate answers from one pass over clean sales. Only fixed-size sketches are shuffled."""
+"""Quick answers over clean sales, from sketches and counts that every task reduces first."""
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_key, month_label, year_of_month
 from tillstar.functions.money import MONEY
-from tillstar.operators.joins import lookup
 from tillstar.operators.series import under_each
-from tillstar.sources.scratch import materialize_measured
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 KEY_KINDS = ("product", "customer", "store")
 # 2**14 registers give a standard error of 0.8% in at most 16 KiB.
 _SKETCH_BITS = 14
-# Below this, a double holds every amount exactly to the cent.
-_EXACT_AS_DOUBLE = 10**13
+# A KLL sketch of this size keeps about three times as many values, and is exact up to it.
+_QUANTILE_SKETCH = 2048
 
 
 def buyer_sketches(sales: DataFrame, *keys: str) -> DataFrame:
@@ -44,45 +42,28 @@ def distinct_buyers(sketches: DataFrame) -> DataFrame:
     )
 
 
-def sale_value_quantiles(
-    sales: DataFrame, quantiles: Mapping[str, float] = QUANTILES, rank_error: float = 0.001
-) -> DataFrame:
-    """Per store, quantiles of its sales' net. Each is the net of one of those sales."""
-    sketch = F.percentile_approx(
-        F.col("net").cast("double"), list(quantiles.values()), math.ceil(1 / rank_error)
-    )
+def sale_value_quantiles(sales: DataFrame, quantiles: Mapping[str, float] = QUANTILES) -> DataFrame:
+    """Per store, quantiles of its sales' net, with a rank error of about a thousandth.
+
+    The sketch holds whole cents, so each quantile is the exact net of one sale, however large.
+    """
     stores = sales.groupBy("store_code").agg(
-        F.count("*").alias("lines"), *(sketch[i].alias(name) for i, name in enumerate(quantiles))
+        F.count("*").alias("lines"),
+        F.kll_sketch_agg_bigint(F.expr("bigint(net * 100)"), _QUANTILE_SKETCH).alias("cents"),
     )
-    stores, measured = materialize_measured(stores, largest=F.max(F.greatest(*quantiles, F.lit(0))))
-    if (measured["largest"] or 0) >= _EXACT_AS_DOUBLE:
-        return _nearest_sales(stores, sales, list(quantiles))
-    return stores.withColumns({name: F.col(name).cast(MONEY) for name in quantiles})
+    amounts = (
+        f"cast(kll_sketch_get_quantile_bigint(cents, {share}D) * 0.01 AS {MONEY}) AS {name}"
+        for name, share in quantiles.items()
+    )
+    return stores.selectExpr("store_code", "lines", *amounts)
 
 
 def heavy_keys(sales: DataFrame, share: float = 0.01) -> DataFrame:
-    """The products, customers and stores on at least ``share`` of the sales, with estimated lines.
+    """The products, customers and stores on at least ``share`` of the sales, with their lines.
 
-    None is missed. Codes with a little less may be listed too, but none with under half the share.
+    Each task counts its own rows and the counts meet by code, so no task merges all of them.
     """
-    # The sketch is off by at most 3.5 / tracked of all lines, far below a quarter of the share.
-    listed, tracked = math.ceil(2 / share), math.ceil(100 / share)
-    sketches = sales.selectExpr(
-        "count(*) AS total_lines",
-        *(f"approx_top_k({kind}_code, {listed}, {tracked}) AS {kind}" for kind in KEY_KINDS),
-    )
-    return (
-        sketches.unpivot("total_lines", list(KEY_KINDS), "key_kind", "top")
-        .selectExpr("key_kind", "inline(top) AS (code, lines)", "total_lines")
-        .where(F.col("lines") >= 0.75 * share * F.col("total_lines"))
-    )
-
-
-def _nearest_sales(stores: DataFrame, sales: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Recover the cents that huge amounts lost as doubles, with a second pass."""
-    nearest = (
-        F.min_by("net", F.struct(F.abs(F.col("net") - F.col(name)), "net")).alias(name)
-        for name in names
-    )
-    rows = lookup(sales.select("store_code", "net"), stores, "store_code", "inner")
-    return rows.groupBy("store_code", "lines").agg(*nearest)
+    codes = under_each({kind: f"{kind}_code" for kind in KEY_KINDS}, "key_kind", "code")
+    counts = sales.select(codes).groupBy("key_kind", "code").agg(F.count("*").alias("lines"))
+    totalled = counts.withColumn("total_lines", sales.agg(F.count("*")).scalar())
+    return totalled.where(F.col("lines") >= F.col("total_lines") * Decimal(str(share)))

@@ -10,7 +10,7 @@ from tillstar.operators.itemsets import frequent_sets
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import MEDIAN, exact_quantiles, running_totals, top_rows_per_key
 from tillstar.plans.star import Star
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialize, stored_result
 
 # Each class takes the products that start below this percentage of all net sales.
 ABC_LIMITS = {"A": 80, "B": 95}
@@ -33,6 +33,7 @@ def top_products(star: Star, k: int = 10) -> DataFrame:
     )
 
 
+@stored_result
 def abc_classes(sales: DataFrame) -> DataFrame:
     """Rank the products of clean sales by net, and class them by their cumulative share of it."""
     products = materialize(sales.groupBy("product_code").agg(total("net").alias("net")))
@@ -77,6 +78,7 @@ def margin_at_time_of_sale(star: Star, products: DataFrame) -> DataFrame:
     )
 
 
+@stored_result
 def price_outliers(sales: DataFrame, factor: int = 3, min_sales: int = 5) -> DataFrame:
     """Clean sales whose price is off from their product's exact median by more than ``factor``."""
     prices = materialize(sales.select("source_seq", "product_code", "unit_price"))

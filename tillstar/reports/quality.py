@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import lines_and_net, total
@@ -19,13 +19,21 @@ from tillstar.plans.cleansers import PRICES, SALE_PARSERS, clean_deliveries
 from tillstar.plans.dimensions import DELIVERY_DIMENSIONS, SALE_DIMENSIONS
 from tillstar.plans.star import FeedStar
 from tillstar.sources.feeds import DELIVERIES, FEED_ORDER, FEEDS, PRODUCTS, SALES, Feeds
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialize, stored_result
 
 DAY_FIRST = {"day_first": "dd/MM/yyyy"}
 
 
 def feed_volumes(feeds: Feeds) -> DataFrame:
-    """Per feed and batch: its rows, those sent more than once, and the gaps in its numbering."""
+    """Per feed and batch: its rows, those sent more than once, and the gaps in its numbering.
+
+    ``skipped_positions`` are missing within the batch's own range. ``gap_before`` are missing
+    between all earlier batches, or the start at 1, and this one, as when a file was cut short.
+    """
+    # A window holds one row per batch.
+    earlier = Window.partitionBy("feed_name").orderBy("batch_no")
+    reached = F.max("last_position").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.greatest(F.col("first_position") - F.zeroifnull(reached) - 1, F.lit(0))
     positions = {
         feed.extract: feeds[feed].selectExpr("batch_no", f"{feed.position} AS position")
         for feed in FEEDS
@@ -42,6 +50,7 @@ def feed_volumes(feeds: Feeds) -> DataFrame:
         .selectExpr(
             "*", "last_position - first_position + 1 - row_count + resent_rows AS skipped_positions"
         )
+        .withColumn("gap_before", gap)
     )
 
 
@@ -192,11 +201,14 @@ def unknown_delivery_codes(feeds: Feeds) -> DataFrame:
     return unknown.select(*codes.columns)
 
 
+@stored_result
 def foreign_key_report(feeds: Feeds, runs: DataFrame, rejects: DataFrame) -> DataFrame:
     """Test the star's twelve foreign keys on the valid feed rows, and the reject log's one."""
     star = FeedStar(feeds)
-    amounts = ["quantity", "unit_price", "net", "vat_amount"]
-    sales = materialize(star.valid_sales().drop("batch_no", *amounts))
+    # Only a code whose lookup failed is needed again; the others are stored as empty text.
+    codes = (f"if(has_{d.name}, '', {d.code}) AS {d.code}" for d in SALE_DIMENSIONS)
+    flags = ["in_star", "has_date", *(f"has_{d.name}" for d in SALE_DIMENSIONS)]
+    sales = materialize(star.valid_sales().selectExpr("source_seq", "sale_date", *codes, *flags))
     of_sales = {
         "sale_date": Reference("sale_date", "has_date"),
         "sale_product": Reference("product_code", "has_product"),
@@ -233,6 +245,7 @@ def foreign_key_report(feeds: Feeds, runs: DataFrame, rejects: DataFrame) -> Dat
     )
 
 
+@stored_result
 def delivery_link_audit(feeds: Feeds) -> DataFrame:
     """The delivery rows that would get another sale if linked by generated key, not by position."""
     # Sorting reads its input twice, once to sample it.

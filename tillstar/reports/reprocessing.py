@@ -1,7 +1,7 @@
 """What a reprocess would change, to be read before one is run.
 
-A reprocess is the only way to update stored deliveries, but it also replaces whole days of sales:
-a single late sale in the batch deletes everything else that was stored for its day.
+A reprocess replaces all deliveries and whole days of sales: a single late sale in the batch deletes
+everything else that was stored for its day.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from tillstar.functions.money import lines_and_net, total
 from tillstar.functions.parsing import parse_int
 from tillstar.operators.calendar import in_calendar
 from tillstar.operators.grouping import last_per_key
-from tillstar.operators.joins import lookup_or_unknown
+from tillstar.operators.joins import lookup, lookup_or_unknown
 from tillstar.plans.dimensions import STATUS
 from tillstar.plans.star import FeedStar, Star
 from tillstar.sources.feeds import FEED_ORDER
@@ -36,22 +36,30 @@ def days_at_risk(stored: Star, batch: FeedStar) -> DataFrame:
 
 
 def stale_deliveries(stored: Star, reports: DataFrame) -> DataFrame:
-    """The stored deliveries whose latest clean report has another status or delivery date."""
+    """What reprocessing each parcel's latest clean report would do to the stored deliveries.
+
+    The ``change`` is ``removed`` if there is no such report, or if it ships outside the calendar or
+    cites no stored sale. It is ``updated`` if the report has another status or delivery date.
+    """
     news = reports.select(
         "delivery_code",
         *FEED_ORDER,
+        F.when(in_calendar("ship_date"), F.col("sale_ref")).alias("source_seq"),
         parse_int("status_code").alias("cited"),
         F.when(in_calendar("delivery_date"), F.col("delivery_date")).alias("latest_delivery_date"),
     )
     statuses = stored.members(STATUS).selectExpr("status_no AS cited", "status_no latest_status_no")
-    latest = last_per_key(news, ["delivery_code"], FEED_ORDER)
+    sales = stored.sales("source_seq").selectExpr("source_seq", "true AS loads")
+    latest = lookup(last_per_key(news, ["delivery_code"], FEED_ORDER), sales, "source_seq")
     latest = lookup_or_unknown(latest, statuses, "cited", "latest_status_no")
+    differs = "status_no != latest_status_no OR NOT delivery_date <=> latest_delivery_date"
     return (
         stored.deliveries("delivery_code", "status_no", "delivery_date")
-        .join(latest, "delivery_code")
-        .where("status_no != latest_status_no OR NOT delivery_date <=> latest_delivery_date")
+        .join(latest, "delivery_code", "left")
+        .where(f"loads IS NULL OR {differs}")
         .selectExpr(
             "delivery_code",
+            "if(loads, 'updated', 'removed') AS change",
             "status_no",
             "latest_status_no",
             "delivery_date",
