@@ -11,6 +11,7 @@ from tests.support import Extracts
 from tillstar.jobs.setup import open_warehouse
 from tillstar.queries.index import all_queries
 from tillstar.session import build_session
+from tillstar.sources.scratch import scratch_scope
 
 
 def pytest_collection_modifyitems(items):
@@ -62,7 +63,7 @@ def all_extracts(spark, data_dir, tmp_path_factory):
 
 @pytest.fixture(scope="session", autouse=True)
 def query_results(request, spark, all_extracts):
-    """The selected queries' future results, by kind of extracts and name.
+    """By kind of extracts and name: a query's future result, and scratch that it doesn't read.
 
     A test of tiny tables leaves most cores idle, so the queries run alongside the other tests, in a
     session whose settings those don't change.
@@ -70,7 +71,11 @@ def query_results(request, spark, all_extracts):
     session = spark.newSession()
 
     def run(kind, name):
-        return all_queries()[name](session, all_extracts[kind].folder).toArrow()
+        with scratch_scope() as left_behind:
+            result = all_queries()[name](session, all_extracts[kind].folder)
+            read = " ".join(result.inputFiles())
+            unread = [table for table in left_behind if table not in read and kind != "empty"]
+            return result.toArrow(), unread
 
     tests = (item for item in request.session.items if item.originalname == "test_query")
     selected = [(test.callspec.params["kind"], test.callspec.params["name"]) for test in tests]

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.functions.dates import month_label
 from tillstar.functions.money import net_amount
 from tillstar.jobs import loading
+from tillstar.jobs.delivery_updates import merge_deliveries
 from tillstar.jobs.quarantine import QUARANTINE, load_sales_with_quarantine
 from tillstar.jobs.runs import record_run
 from tillstar.jobs.summaries import MONTHLY_PRODUCT_SALES, merge_monthly_sales
 from tillstar.operators.calendar import date_spine
 from tillstar.operators.grouping import batch_numbers, last_per_key
+from tillstar.operators.joins import lookup
 from tillstar.plans import facts
 from tillstar.plans.cleansers import PARCEL_DEFAULTS, clean_deliveries, clean_sales
 from tillstar.plans.dimensions import DIMENSIONS, SALE_DIMENSIONS, Dimension
@@ -19,7 +21,7 @@ from tillstar.plans.star import FeedStar, StoredStar
 from tillstar.queries.trial import trial_warehouse
 from tillstar.sources.feeds import DELIVERIES, FEED_ORDER, SALES, Feeds
 from tillstar.sources.scratch import materialize
-from tillstar.sources.tables import LOADING, REJECT_LOG
+from tillstar.sources.tables import LOADING, REJECT_LOG, RUN_LOG
 from tillstar.sources.warehouse import Warehouse
 
 SALE_FIELDS = ("date_key", *SALES.required, "quantity", "unit_price", "vat_amount")
@@ -98,6 +100,21 @@ def reprocess_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return after.join(before.toDF("delivery_code", "previous_status_no"), "delivery_code", "left")
 
 
+def merge_delivery_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivery fact after merging each batch in turn, with the batches that wrote a row."""
+    feeds, warehouse = Feeds.from_extracts(spark, folder), trial_warehouse(spark)
+    _load_sales(warehouse, feeds, DIMENSIONS)
+    for batch_no in batch_numbers(feeds[DELIVERIES]):
+        merge_deliveries(warehouse, feeds.batch(batch_no)[DELIVERIES], batch_no)
+    shown = [*DELIVERY_FIELDS[:5], "status_no"]
+    batches = {"run_id": "inserted_batch", "updated_run_id": "updated_batch"}
+    stored = StoredStar(warehouse).deliveries(*shown, *batches)
+    for run, batch in batches.items():
+        runs = warehouse.read(RUN_LOG).selectExpr(f"run_id AS {run}", f"batch_no AS {batch}")
+        stored = lookup(stored, runs, run)
+    return stored.select(*shown, *batches.values())
+
+
 def delivery_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The clean delivery rows logged for lacking a stored sale or a usable date."""
     feeds, warehouse = Feeds.from_extracts(spark, folder), trial_warehouse(spark)

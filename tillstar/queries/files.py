@@ -1,20 +1,24 @@
-"""Checking and staging the archived CSV files."""
+"""Checking, staging and loading the archived CSV files."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.jobs.end_to_end import load_from_csv
 from tillstar.jobs.staging import stage_feeds
 from tillstar.operators.grouping import union_all
+from tillstar.operators.joins import lookup
 from tillstar.plans.cleansers import clean_sales
+from tillstar.plans.star import StoredStar
 from tillstar.queries.trial import trial_warehouse
 from tillstar.sources.archive import check_headers, read_archive, restore_files, restored_origin
 from tillstar.sources.csv_feeds import read_feeds
 from tillstar.sources.csv_records import BrokenFile
 from tillstar.sources.feeds import CSV_FEEDS, SALES, SALES_ADD
-from tillstar.sources.scratch import scratch_folder, scratch_scope
-from tillstar.sources.tables import STAGING
+from tillstar.sources.scratch import scratch_folder, scratch_scope, stored_result
+from tillstar.sources.tables import RUN_LOG, STAGING
 
 logger = logging.getLogger(__name__)
 
@@ -27,13 +31,7 @@ def check_csv_headers(spark: SparkSession, folder: str) -> DataFrame:
 def stage_csv_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Stage every drop in turn, refusing broken ones; the records that staging holds at the end."""
     warehouse = trial_warehouse(spark)
-    with scratch_scope():
-        drops = restore_files(read_archive(spark, folder), scratch_folder(spark, "drops"))
-        for drop_no, drop in drops.items():
-            try:
-                stage_feeds(warehouse, drop, batch_no=drop_no)
-            except BrokenFile as error:
-                logger.warning("Drop %d was refused: %s", drop_no, error)
+    _offer_drops(spark, folder, lambda number, drop: stage_feeds(warehouse, drop, batch_no=number))
     staged = union_all(
         warehouse.read(STAGING[feed]).select(
             "source_file", "record_no", F.array(*feed.fields).alias("field_values")
@@ -44,6 +42,7 @@ def stage_csv_feeds(spark: SparkSession, folder: str) -> DataFrame:
     return located.select("feed_name", "drop_no", "file_no", "record_no", "field_values")
 
 
+@stored_result
 def union_sales_files(spark: SparkSession, folder: str) -> DataFrame:
     """The valid sales of each drop's base and additional files, numbered by source position."""
     records, restored = read_archive(spark, folder), scratch_folder(spark, "drops")
@@ -55,3 +54,32 @@ def union_sales_files(spark: SparkSession, folder: str) -> DataFrame:
     return clean_sales(numbered, keep=["drop_no", "feed_name"]).select(
         "drop_no", "source_seq", "feed_name", "sale_date", *SALES.required, "quantity", "unit_price"
     )
+
+
+def load_successive_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every drop in turn into one star; each stored sale with its drop and its deliveries."""
+    warehouse = trial_warehouse(spark)
+
+    def load(number: int, drop: str) -> None:
+        load_from_csv(spark, drop, warehouse.root, batch_no=number)
+
+    _offer_drops(spark, folder, load)
+    star, shown = StoredStar(warehouse), ["date_key", *SALES.required, "quantity", "unit_price"]
+    drops = warehouse.read(RUN_LOG).selectExpr("run_id", "batch_no AS loaded_drop")
+    parcels = star.deliveries("source_seq", "delivery_code").groupBy("source_seq")
+    codes = parcels.agg(F.sort_array(F.collect_list("delivery_code")).alias("codes"))
+    sales = lookup(star.sales("source_seq", "run_id", *shown), drops, "run_id")
+    return sales.join(codes, "source_seq", "left").selectExpr(
+        "source_seq", "loaded_drop", *shown, "coalesce(codes, array()) AS delivery_codes"
+    )
+
+
+def _offer_drops(spark: SparkSession, folder: str, take: Callable[[int, str], object]) -> None:
+    """Restore the archived drops as files and hand them over in turn. A broken one is reported."""
+    with scratch_scope():
+        drops = restore_files(read_archive(spark, folder), scratch_folder(spark, "drops"))
+        for drop_no, drop in drops.items():
+            try:
+                take(drop_no, drop)
+            except BrokenFile as error:
+                logger.warning("Drop %d was refused: %s", drop_no, error)

@@ -1,6 +1,7 @@
 """Whole runs of the loader, each ending in figures read back from the stored tables."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -128,6 +129,18 @@ def reprocess_warehouse_run(spark: SparkSession, folder: str) -> DataFrame:
     return monthly.select(month_label("month_key").alias("sale_month"), "*").drop("month_key")
 
 
+def backfill_calendar_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Load 2020 to 2024, then widen the calendar to 2019 to 2031; monthly totals after each."""
+    warehouse, reports = trial_warehouse(spark), []
+    clean_all(warehouse, Feeds.from_extracts(spark, folder))
+    for load_no, (first, last) in enumerate([(2020, 2024), (2019, 2031)], start=1):
+        load_warehouse(warehouse, calendar=(date(first, 1, 1), date(last, 12, 31)))
+        reports.append(control_totals(StoredStar(warehouse)).withColumn("load_no", F.lit(load_no)))
+    return union_all(reports).selectExpr(
+        "load_no", "sale_month", "lines", "net", "deliveries", "delivered AS dated"
+    )
+
+
 def reset_and_rebuild_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild a filled warehouse from the base rows alone; each table's size and range of keys."""
     feeds, warehouse = Feeds.from_extracts(spark, folder), trial_warehouse(spark)
