@@ -35,12 +35,15 @@ URL_RULES = [
 
 
 def shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in 16 shards of equal row counts, with a checksum of its text."""
+    """Every document's place in 16 shards of equal row counts, with a checksum of its text.
+
+    A null text has no bytes, so its size is 1 and its checksum 0.
+    """
     sharded = shard_rows(read_table(spark, folder, "documents").select("doc_id", "text"), SHARDS)
     return sharded.selectExpr(
         "doc_id",
         "coalesce(octet_length(text), 0) + 1L AS size",
-        "crc32(text) AS text_crc32",
+        "crc32(coalesce(text, '')) AS text_crc32",
         "'rows' AS law",
         "shard",
         "slot",
