@@ -175,6 +175,9 @@ def test_segments_are_compact(spark, folder):
     points = np.log1p(rows[list(segments.HABITS)].astype(float))
     points = (points - points.mean()) / points.std(ddof=0)
     spread = points - points.groupby(rows.segment).transform("mean")
+    centres = points.groupby(rows.segment).mean().to_numpy()
+    nearest = ((points.to_numpy()[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert (nearest == rows.segment).mean() >= 0.97
     assert sorted(set(rows.segment)) == [0, 1, 2, 3, 4]
     assert (spread**2).sum(axis=1).mean() < 0.3 * len(segments.HABITS)
 
