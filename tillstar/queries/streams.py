@@ -60,7 +60,8 @@ def stream_link_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     feeds = Feeds.from_extracts(spark, folder)
     base, later = feeds.base(), feeds.later()
     arrivals = {DELIVERIES: [later, base], SALES: [base, later]}
-    return _backfill(spark, deliveries.link_deliveries, arrivals).read(deliveries.DELIVERY_MATCHES)
+    warehouse = _backfill(spark, deliveries.link_deliveries, arrivals)
+    return warehouse.read(deliveries.DELIVERY_MATCHES).drop("position_range")
 
 
 def stream_delivery_tracking(spark: SparkSession, folder: str) -> DataFrame:
