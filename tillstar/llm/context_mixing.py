@@ -11,6 +11,7 @@ a binary tree, each holding a count level for 0 and one for 1.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -42,7 +43,7 @@ class ContextModel:
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The natural log of the probability of each gram's last byte."""
         bits, partial_bytes = _bits(grams)
-        inputs, gates = _inputs(self.table, grams, left_out=None)
+        inputs, gates = self._inputs(grams, left_out=None)
         refined = self._refine(self._mix(inputs, gates), partial_bytes)[0]
         surprise = np.log1p(np.exp(np.minimum(np.where(bits, -refined, refined), 80)))
         return -surprise.sum(axis=0, dtype=np.float64)
@@ -55,7 +56,7 @@ class ContextModel:
         the squared gradients, by which AdaGrad scales each parameter's steps.
         """
         bits, partial_bytes = _bits(grams)
-        inputs, gates = _inputs(self.table, grams, left_out=bits)
+        inputs, gates = self._inputs(grams, left_out=bits)
         mixed = self._mix(inputs, gates)
         refined, points, shares = self._refine(mixed, partial_bytes)
         mixer_error, map_error = ((bits - logistic(odds)) * counts for odds in (mixed, refined))
@@ -66,6 +67,31 @@ class ContextModel:
         squares += slope**2
         self.parameters[:] += _LEARNING_RATE * slope / np.sqrt(squares + 1)
 
+    @cached_property
+    def _meanings(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each possible entry's log-odds and part in the gate: as it is, less a 0, and less a 1."""
+        levels = np.stack([np.tile(_LEVELS, 256), np.repeat(_LEVELS, 256)])[:, None, :]
+        zeros, ones = np.maximum(levels - np.eye(3, dtype=np.float32)[1:, :, None], 0)
+        gate = (zeros + ones >= 1) * (len(ORDERS) + 1) + (zeros + ones >= _TRUSTED_COUNT)
+        return np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)), gate.astype(np.uint8)
+
+    def _inputs(
+        self, grams: np.ndarray, left_out: np.ndarray | None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The predictors' log-odds by order, bit and gram, and the gate by bit and gram."""
+        events = half_byte_events(grams)
+        contexts = events >> 4
+        slots = self.table.take(contexts & (len(self.table) - 1), axis=0)
+        nodes = (events[0, :, None] & 15 | 16) >> np.arange(4, 0, -1)[:, None]
+        nodes += 16 * np.arange(2 * len(grams)).reshape(2, 1, len(grams))
+        found = slots.reshape(len(ORDERS), 32 * len(grams)).take(nodes, axis=1)
+        found *= (slots[..., 0] == _check_values(contexts))[:, :, None]
+        entries = found.reshape(len(ORDERS), 8, len(grams)).astype(np.int64)
+        if left_out is not None:
+            entries += (1 + left_out) << 16
+        odds, gate_parts = (meaning.take(entries) for meaning in self._meanings)
+        return odds, gate_parts.sum(axis=0, dtype=np.uint8).astype(np.int64)
+
     def _mix(self, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
         weights = self.parameters[: len(ORDERS) * _GATES].reshape(len(ORDERS), _GATES)
         return sum(by_gate.take(gates) * odds for by_gate, odds in zip(weights, inputs))
@@ -127,22 +153,3 @@ def _bits(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """By bit and gram: the bit, and the byte's earlier bits behind a leading 1."""
     marked, shifts = (grams & 255).view(np.int64) | 256, np.arange(7, -1, -1)[:, None]
     return (marked >> shifts & 1).astype(bool), marked >> (shifts + 1)
-
-
-def _inputs(
-    table: np.ndarray, grams: np.ndarray, left_out: np.ndarray | None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The predictors' log-odds by order, bit and gram, and the gate by bit and gram."""
-    events = half_byte_events(grams)[:, :, None, :]
-    contexts = events >> 4
-    slots = (contexts & (len(table) - 1)) << 4
-    nodes = (events[0] & 15 | 16) >> np.arange(4, 0, -1)[:, None]
-    entries = table.take(slots + nodes) * (table.take(slots) == _check_values(contexts))
-    entries = entries.reshape(len(ORDERS), 8, len(grams))
-    zeros, ones = _LEVELS.take(entries & 255), _LEVELS.take(entries >> 8)
-    if left_out is not None:
-        zeros, ones = np.maximum(zeros - ~left_out, 0), np.maximum(ones - left_out, 0)
-    seen = zeros + ones
-    knowing, trusted = ((seen >= n).sum(axis=0, dtype=np.uint8) for n in (1, _TRUSTED_COUNT))
-    gates = knowing.astype(np.int64) * (len(ORDERS) + 1) + trusted
-    return np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)), gates

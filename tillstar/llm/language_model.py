@@ -27,6 +27,7 @@ from tillstar.llm.words import (
     factorize,
     find_sorted,
     lists_as_rows,
+    mix,
     per_text,
     pieces,
     rows_as_lists,
@@ -40,6 +41,7 @@ _KEYS_PER_TASK = 2**21
 _GRAMS_PER_STEP = 2**10
 _GRAMS_PER_LEARNER = 2**19
 _SLOTS_PER_GRAM = 8
+_MEMO_ENTRIES = 2**22
 # Stands for the end of a text among the hashes of words.
 _END_TOKEN = 0
 
@@ -71,20 +73,18 @@ def add_model_scores(docs: DataFrame, model: ContextModel, text_column: str = "t
     end alone. The model doesn't change while it scores, so equal texts score alike wherever they
     stand. Columns of these two names are replaced, others pass through, and nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.table, model.parameters))
+    # Each worker process keeps its copy of a broadcast, and so the memo that it puts in the dict.
+    shared = docs.sparkSession.sparkContext.broadcast((model.table, model.parameters, {}))
 
     def score(texts: pa.Array) -> pa.Array:
-        grams, bounds = byte_grams(Words(texts))
-        distinct, places = factorize(grams)
-        steps = np.array_split(distinct, len(distinct) // _GRAMS_PER_STEP + 1)
-        logs = np.concatenate(list(map(ContextModel(*shared.value).log_probabilities, steps)))
-        totals = sum_per_text(logs[places], bounds)
+        (table, parameters, memo), (grams, bounds) = shared.value, byte_grams(Words(texts))
+        scorer = memo.setdefault("model", ContextModel(table, parameters))
+        totals = sum_per_text(_recall(scorer, grams, memo), bounds)
         columns = [totals / np.log(10), -totals / np.log(2) / np.diff(bounds)]
         return pa.StructArray.from_arrays(columns, ["score", "bits_per_byte"])
 
     both = free_name(docs, "scores")
-    schema = "score double, bits_per_byte double"
-    scores = per_text(score, schema, text_of(text_column), _PIECE_BYTES)
+    scores = per_text(score, "score double, bits_per_byte double", text_of(text_column))
     fields = {name: F.col(both)[name] for name in ("score", "bits_per_byte")}
     return docs.withColumn(both, scores).withColumns(fields).drop(both)
 
@@ -145,6 +145,25 @@ def unigram_scores(
     return scored.toDF(*kept.columns[:-1], *added)
 
 
+def _recall(model: ContextModel, grams: np.ndarray, memo: dict) -> np.ndarray:
+    """The grams' log probabilities. Most come from a table of the latest gram seen at each hash."""
+    if "entries" not in memo:
+        # Each entry is a gram and the bits of its value. No gram has all bits set.
+        memo["entries"] = np.full((_MEMO_ENTRIES, 2), 2**64 - 1, np.uint64)
+
+    def slots(some: np.ndarray) -> np.ndarray:
+        return mix(some).view(np.int64) & (_MEMO_ENTRIES - 1)
+
+    found = memo["entries"].take(slots(grams), axis=0)
+    missed = np.flatnonzero(found[:, 0] != grams)
+    new, places = factorize(grams[missed])
+    steps = np.array_split(new, len(new) // _GRAMS_PER_STEP + 1)
+    values = np.concatenate(list(map(model.log_probabilities, steps))).view(np.uint64)
+    memo["entries"][slots(new)] = np.column_stack([new, values])
+    found[missed, 1] = values[places]
+    return found[:, 1].view(np.float64)
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each text's word hashes and its end, and their bounds."""
     words = Words(texts)

@@ -169,15 +169,12 @@ def pieces(texts: pa.Array, piece_bytes: int = _PIECE_BYTES) -> Iterator[slice]:
 
 
 def per_text(
-    function: Callable[[pa.Array], pa.Array],
-    result_type: str,
-    text: Column | str,
-    piece_bytes: int = _PIECE_BYTES,
+    function: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str
 ) -> Column:
     """A column computed by a function from some texts to one value for each."""
 
     def in_pieces(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[piece]) for piece in pieces(texts, piece_bytes)])
+        return pa.concat_arrays([function(texts[piece]) for piece in pieces(texts)])
 
     return F.arrow_udf(in_pieces, result_type)(text)
 
