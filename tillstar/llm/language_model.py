@@ -73,13 +73,11 @@ def add_model_scores(docs: DataFrame, model: ContextModel, text_column: str = "t
     end alone. The model doesn't change while it scores, so equal texts score alike wherever they
     stand. Columns of these two names are replaced, others pass through, and nothing is shuffled.
     """
-    # Each worker process keeps its copy of a broadcast, and so the memo that it puts in the dict.
-    shared = docs.sparkSession.sparkContext.broadcast((model.table, model.parameters, {}))
+    shared = docs.sparkSession.sparkContext.broadcast(_pack(model))
 
     def score(texts: pa.Array) -> pa.Array:
-        (table, parameters, memo), (grams, bounds) = shared.value, byte_grams(Words(texts))
-        scorer = memo.setdefault("model", ContextModel(table, parameters))
-        totals = sum_per_text(_recall(scorer, grams, memo), bounds)
+        grams, bounds = byte_grams(Words(texts))
+        totals = sum_per_text(_recall(grams, shared.value), bounds)
         columns = [totals / np.log(10), -totals / np.log(2) / np.diff(bounds)]
         return pa.StructArray.from_arrays(columns, ["score", "bits_per_byte"])
 
@@ -145,7 +143,21 @@ def unigram_scores(
     return scored.toDF(*kept.columns[:-1], *added)
 
 
-def _recall(model: ContextModel, grams: np.ndarray, memo: dict) -> np.ndarray:
+def _pack(model: ContextModel) -> dict:
+    """A model to broadcast. Its table is mostly zeros, and every executor keeps it on disk."""
+    table = pa.compress(pa.py_buffer(model.table), "zstd", asbytes=True)
+    return {"table": table, "table_bytes": model.table.nbytes, "parameters": model.parameters}
+
+
+def _unpack(memo: dict) -> ContextModel:
+    """A worker process keeps its copy of a broadcast, and so whatever is added to the dict."""
+    if "model" not in memo:
+        table = np.frombuffer(pa.decompress(memo["table"], memo["table_bytes"], "zstd"), np.uint16)
+        memo["model"] = ContextModel(table.reshape(-1, 16).copy(), memo["parameters"])
+    return memo["model"]
+
+
+def _recall(grams: np.ndarray, memo: dict) -> np.ndarray:
     """The grams' log probabilities. Most come from a table of the latest gram seen at each hash."""
     if "entries" not in memo:
         # Each entry is a gram and the bits of its value. No gram has all bits set.
@@ -158,7 +170,7 @@ def _recall(model: ContextModel, grams: np.ndarray, memo: dict) -> np.ndarray:
     missed = np.flatnonzero(found[:, 0] != grams)
     new, places = factorize(grams[missed])
     steps = np.array_split(new, len(new) // _GRAMS_PER_STEP + 1)
-    values = np.concatenate(list(map(model.log_probabilities, steps))).view(np.uint64)
+    values = np.concatenate(list(map(_unpack(memo).log_probabilities, steps))).view(np.uint64)
     memo["entries"][slots(new)] = np.column_stack([new, values])
     found[missed, 1] = values[places]
     return found[:, 1].view(np.float64)
@@ -234,10 +246,11 @@ def _hash_table(grams: DataFrame, slots: int) -> np.ndarray:
 
 def _train_mixer(grams: DataFrame, rows: int, table: np.ndarray) -> np.ndarray:
     """Each task learns online from its share of the grams, and their parameters are averaged."""
-    shared = grams.sparkSession.sparkContext.broadcast(table)
+    parameters = initial_parameters()
+    shared = grams.sparkSession.sparkContext.broadcast(_pack(ContextModel(table, parameters)))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = ContextModel(shared.value, initial_parameters())
+        model = ContextModel(_unpack(shared.value).table, initial_parameters())
         squares = np.zeros(len(model.parameters))
         for batch in batches:
             for start in range(0, len(batch), _GRAMS_PER_STEP):
@@ -250,6 +263,5 @@ def _train_mixer(grams: DataFrame, rows: int, table: np.ndarray) -> np.ndarray:
     learned = shuffled.mapInArrow(learn, "place long, value float")
     means = learned.groupBy("place").agg(F.avg("value").alias("value")).toArrow()
     shared.destroy()
-    parameters = initial_parameters()
     parameters[means["place"].to_numpy()] = means["value"].to_numpy()
     return parameters
