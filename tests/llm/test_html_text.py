@@ -38,6 +38,40 @@ def test_named_furniture_goes_however_long_it_is():
     assert main_text(page) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    ["<form>", "<div class='page sidebar-right'>", "<article class='category-social tag-menu'>"],
+)
+def test_a_wrapper_that_looks_like_furniture_keeps_its_article(wrapper):
+    page = (
+        f"<header><h1>Site</h1></header>{wrapper}<nav>{MENU}</nav><h1>Headline</h1>{BODY}"
+        f"<div class='sidebar'><p>{prose(3, 60)}</div><form><p>{prose(4, 60)}</form>"
+    )
+    assert main_text(page) == ARTICLE
+
+
+@pytest.mark.parametrize("opening", ["<form>", "<div class='comments'>", "<div id='commentList'>"])
+def test_furniture_with_a_headline_of_its_own_is_no_wrapper(opening):
+    other = f"<p>{prose(3, 400)}"
+    assert main_text(f"<div><h1>Headline</h1>{BODY}</div>{opening}<h1>Yours</h1>{other}") == ARTICLE
+    assert main_text(opening + other) == ""
+
+
+def test_an_inline_advert_goes_and_ends_with_its_block():
+    page = "<article>One <span class='ad'><b>Buy</b></span> two. <i class=promo>Buy<p>Three."
+    assert main_text(page) == "One two.\n\nThree."
+
+
+def test_headings_stay_whatever_their_anchors_are():
+    page = f"<article><h2 id='related-work'>A</h2><p>{FIRST}<h4><a href='#b'>B</a></h4></article>"
+    assert main_text(page) == f"A\n\n{FIRST}\n\nB"
+
+
+@pytest.mark.parametrize("rest", ["", "<a href='/next", "</", "<!-- note", "<script>track("])
+def test_a_page_that_is_cut_off_leaves_no_markup(rest):
+    assert main_text(f"<article>One</p>1 < 2 &amp{rest}") == "One\n\n1 < 2 &"
+
+
 def test_a_very_short_article_beats_a_long_unnamed_notice():
     page = f"<div>{FIRST}</div><article><h1>No</h1><p>Yes.</p></article>"
     assert main_text(page) == "No\n\nYes."

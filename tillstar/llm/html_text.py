@@ -23,8 +23,9 @@ THRESHOLD = 0.45
 # HTML elements by their part in a page. All others are inline and only carry their text.
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("button iframe noscript script select style svg template textarea title".split())
-_FURNITURE = set("aside dialog footer form header menu nav".split())
-_CONTAINERS = _FURNITURE | set("article center div main section td".split())
+_HEADINGS = "h1 h2 h3 h4 h5 h6".split()
+_FURNITURE = set("aside dialog footer menu nav".split())
+_CONTAINERS = _FURNITURE | set("article center div form header main section td".split())
 _BLOCKS = _CONTAINERS | set(
     "address blockquote body caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
     "hgroup hr li ol p pre summary table tbody tfoot th thead tr ul".split()
@@ -40,23 +41,32 @@ _CLOSES = {
 }
 # Words in a class, id or role by which sites name what surrounds an article.
 _FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)"
+    r"(?<![a-z])"
     r"(ad|advert|advertisement|banner|breadcrumb|comment|complementary|consent|contentinfo|cookie"
     r"|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo"
     r"|related|replies|reply|share|sidebar|social|sponsor|sponsored|subscribe|widget)s?(?![a-z])"
 )
 _HEADER_NAME = re.compile(r"(?<![a-z])(?<!article-)(?<!entry-)(?<!post-)header(?![a-z])")
+_ADVERT_NAME = re.compile(r"(?<![a-z])(ad|advert|advertisement|promo)s?(?![a-z])")
+# Names such as "with-sidebar" or "category-social" don't say what the element itself is.
+_DESCRIPTION = re.compile(r"(?<![a-z])(category|has|no|tag|with)-\S*")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
+_CUT_MARKUP = re.compile(r"<[a-zA-Z/!?]")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _PUNCTUATION = re.compile("[.,;:!?。、，！？]")
 
 
 class _Path(NamedTuple):
-    """A tag path. Its ``region`` is the path of the article or container that it lies in."""
+    """A tag path. Its ``region`` is the path of the article or container that it lies in.
+
+    Its last element is known to be ``furniture``, or only ``suspect``, as a form or by its name.
+    """
 
     parent: int
     tag: str
     region: int
     furniture: bool
+    suspect: bool
     in_article: bool
 
 
@@ -65,6 +75,7 @@ class _Element(NamedTuple):
     path: int
     unseen: bool
     in_link: bool
+    in_advert: bool
 
 
 def extract_main_text(
@@ -97,7 +108,6 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     page = _Page()
     page.feed(html)
     page.close()
-    page.end_block()
     scores = _path_scores(page.paths, page.blocks)
     content = (scores > 0) & (scores >= threshold * scores.max())
     return "\n\n".join(text for path, text, _ in page.blocks if content[path])
@@ -112,9 +122,9 @@ def _path_scores(paths: list[_Path], blocks: list[tuple[int, str, int]]) -> np.n
     amounts = np.column_stack([length, marks + 1])
     ratios = np.hstack([amounts, amounts / nodes.clip(1)[:, None]])
 
-    _, tags, regions, furniture, in_article = map(np.array, zip(*paths))
-    is_prose = (2 * linked <= length) | (in_article & np.isin(tags, ["p", "h1", "h2", "h3"]))
-    eligible = (nodes > 0) & ~furniture & is_prose
+    _, tags, regions, _, _, in_article = map(np.array, zip(*paths))
+    is_prose = (2 * linked <= length) | (in_article & np.isin(tags, ["p", *_HEADINGS]))
+    eligible = (nodes > 0) & is_prose & ~_in_furniture(paths, length * is_prose)
     ratios[~eligible] = 0
 
     # A heading or a short list takes half its ratios from the strongest path around it.
@@ -132,15 +142,48 @@ def _path_scores(paths: list[_Path], blocks: list[tuple[int, str, int]]) -> np.n
     return eligible * ((ratios + around) / 2).prod(axis=1) ** (1 / ratios.shape[1])
 
 
+def _in_furniture(paths: list[_Path], prose: np.ndarray) -> np.ndarray:
+    """Which paths surround the article, given the length of each one's ``prose``.
+
+    Some sites put a whole page in a form, or in a box named after its sidebar. If no headline is
+    left otherwise, a suspect that holds one and most of the other prose is such a wrapper.
+    """
+    parents, tags, _, furniture, suspect, _ = map(np.array, zip(*paths))
+    headlines, surrounding = (tags == "h1") & (prose > 0), _within(paths, furniture | suspect)
+    if (headlines & ~surrounding).any():
+        return surrounding
+    held = np.column_stack([headlines, prose * ~headlines])
+    held[_within(paths, furniture)] = 0
+    for number in range(len(paths) - 1, 0, -1):
+        held[parents[number]] += held[number]
+    held_headlines, held_prose = held.T
+    wrapper = (held_headlines > 0) & (2 * held_prose > held_prose[0])
+    return _within(paths, furniture | (suspect & ~wrapper))
+
+
+def _within(paths: list[_Path], marked: np.ndarray) -> np.ndarray:
+    """The marked paths and all below them. A mark doesn't reach into ``body`` or ``main``."""
+    inside = marked.tolist()
+    for number, (parent, tag, *_) in enumerate(paths):
+        inside[number] = (inside[number] or inside[parent]) and tag not in ("body", "main")
+    return np.array(inside)
+
+
+def _names(values: dict[str, str], *attributes: str) -> str:
+    """What these attributes call an element, in lower case and with camel case taken apart."""
+    given = " ".join(values[attribute] for attribute in attributes if attribute in values)
+    return given and _DESCRIPTION.sub("", _CAMEL_HUMP.sub("-", given).lower())
+
+
 class _Page(HTMLParser):
     """Gathers a page's ``paths``, and its ``blocks`` as path, text and length of link text."""
 
     def __init__(self) -> None:
         super().__init__()
-        self.paths = [_Path(0, "", 0, furniture=False, in_article=False)]
+        self.paths = [_Path(0, "", 0, furniture=False, suspect=False, in_article=False)]
         self.blocks: list[tuple[int, str, int]] = []
         self._numbers: dict[tuple, int] = {}
-        self._stack = [_Element("", 0, unseen=False, in_link=False)]
+        self._stack = [_Element("", 0, unseen=False, in_link=False, in_advert=False)]
         self._open: Counter = Counter()
         self._texts: list[str] = []
         self._link_length = 0
@@ -154,17 +197,21 @@ class _Page(HTMLParser):
         if tag in _EMPTY:
             self.handle_data(" " * (tag == "br"))
             return
-        values = {name: (value or "").lower() for name, value in attrs}
-        names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+        values = {name: value or "" for name, value in attrs}
         outer = self._stack[-1]
-        hidden = "hidden" in values or _HIDDEN_STYLE.search(values.get("style", ""))
+        hidden = "hidden" in values or _HIDDEN_STYLE.search(values.get("style", "").lower())
         unseen = bool(outer.unseen or tag in _UNSEEN or hidden)
-        path = self._path(outer.path, tag, names) if tag in _BLOCKS and not unseen else outer.path
+        path = self._path(outer.path, tag, values) if tag in _BLOCKS and not unseen else outer.path
         in_link = outer.in_link or (tag == "a" and "href" in values)
-        self._stack.append(_Element(tag, path, unseen, in_link))
+        # An inline advert ends with its block, even if its tag is never closed.
+        advert = outer.in_advert or _ADVERT_NAME.search(_names(values, "class"))
+        in_advert = bool(advert) and tag not in _BLOCKS
+        self._stack.append(_Element(tag, path, unseen, in_link, in_advert))
         self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "p" and not self._stack[-1].unseen:
+            self.end_block()
         while self._open[tag]:
             if self._stack[-1].path != self._stack[-2].path:
                 self.end_block()
@@ -174,7 +221,7 @@ class _Page(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self._stack[-1].unseen:
+        if not (self._stack[-1].unseen or self._stack[-1].in_advert):
             self._texts.append(data)
             self._link_length += len(data.strip()) * self._stack[-1].in_link
 
@@ -182,25 +229,32 @@ class _Page(HTMLParser):
         """Skip ``<![...>`` as browsers do; the base class raises on keywords it doesn't know."""
         return self.parse_bogus_comment(i, report)
 
+    def close(self) -> None:
+        """End the page. If it was cut off inside a tag or a comment, that rest is not text."""
+        if not _CUT_MARKUP.match(self.rawdata):
+            super().close()
+        self.end_block()
+
     def end_block(self) -> None:
         """Close the text gathered so far as one block."""
         if text := " ".join("".join(self._texts).split()):
             self.blocks.append((self._stack[-1].path, text, self._link_length))
         self._texts, self._link_length = [], 0
 
-    def _path(self, parent: int, tag: str, names: str) -> int:
+    def _path(self, parent: int, tag: str, values: dict[str, str]) -> int:
         """The number of the path that adds a tag, told apart by its names without their digits."""
+        # The id of a heading is made from its text, as in "related-work".
+        names = _names(values, "class", "role", *([] if tag in _HEADINGS else ["id"]))
         key = (parent, tag, re.sub(r"\d+", "", names))
         if key not in self._numbers:
             outer, number = self.paths[parent], len(self.paths)
-            header = tag == "header" or _HEADER_NAME.search(names)
-            marked = tag in _FURNITURE - {"header"} or _FURNITURE_NAME.search(names)
+            header = tag == "header" or bool(_HEADER_NAME.search(names))
             # By the HTML standard, an article inside another is a comment on it.
             comment = tag == "article" and outer.in_article
-            furniture = outer.furniture or marked or comment or (header and not outer.in_article)
+            furniture = tag in _FURNITURE or comment or (header and not outer.in_article)
+            suspect = tag == "form" or bool(_FURNITURE_NAME.search(names))
             region = number if tag in _CONTAINERS and not outer.in_article else outer.region
             in_article = outer.in_article or tag == "article"
-            is_furniture = bool(furniture) and tag not in ("body", "main")
-            self.paths.append(_Path(parent, tag, region, is_furniture, in_article))
+            self.paths.append(_Path(parent, tag, region, furniture, suspect, in_article))
             self._numbers[key] = number
         return self._numbers[key]
