@@ -10,6 +10,7 @@ import pytest
 
 from tests.llm.corpus import CLASHING, ODD_TEXTS, docs_of, prose, words_of
 from tests.support import plan_of, rows_of
+from tillstar.llm import language_model
 from tillstar.llm.context_mixing import byte_grams, initial_parameters
 from tillstar.llm.language_model import add_model_scores, fit_context_model, unigram_scores
 from tillstar.llm.words import Words
@@ -63,6 +64,17 @@ def test_scores_depend_on_the_whole_text_and_on_nothing_else(spark, model):
     assert bits[-1] == pytest.approx(-scores[-2] / log10(2) / 8)
 
 
+def test_grams_that_collide_in_the_memo_keep_their_own_values(model):
+    # These grams scramble to values that differ in one bit at most.
+    inverse = pow(int(language_model._GRAM_MULTIPLIER) >> 8, -1, 2**56)
+    scrambled = [base ^ (1 << bit >> 1) for base in (0, 2**56 - 1) for bit in range(57)]
+    grams = np.array([value * inverse % 2**56 for value in scrambled], np.uint64)
+    memo = language_model._pack(model)
+    first = np.concatenate([language_model._recall(gram, memo) for gram in grams[:, None]])
+    assert first == pytest.approx(model.log_probabilities(grams), rel=1e-6)
+    assert language_model._recall(grams, memo).tolist() == first.tolist()
+
+
 def test_without_training_all_bytes_are_equally_likely(spark):
     nothing = docs_of(spark, [])
     blank = fit_context_model(nothing)

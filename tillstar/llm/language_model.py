@@ -27,7 +27,6 @@ from tillstar.llm.words import (
     factorize,
     find_sorted,
     lists_as_rows,
-    mix,
     per_text,
     pieces,
     rows_as_lists,
@@ -41,7 +40,11 @@ _KEYS_PER_TASK = 2**21
 _GRAMS_PER_STEP = 2**10
 _GRAMS_PER_LEARNER = 2**19
 _SLOTS_PER_GRAM = 8
-_MEMO_ENTRIES = 2**22
+# A pair of the memo's slots tells 22 bits of a gram. Its other 34 and a value's 30 fill an entry.
+_MEMO_BITS = 23
+_FREE, _NO_VALUE = np.uint64(2**64 - 1), np.uint64(2**30 - 1)
+# An odd number, moved past the byte that a gram leaves unused.
+_GRAM_MULTIPLIER = np.uint64(0x9E3779B97F4A7D << 8)
 # Stands for the end of a text among the hashes of words.
 _END_TOKEN = 0
 
@@ -158,22 +161,35 @@ def _unpack(memo: dict) -> ContextModel:
 
 
 def _recall(grams: np.ndarray, memo: dict) -> np.ndarray:
-    """The grams' log probabilities. Most come from a table of the latest gram seen at each hash."""
-    if "entries" not in memo:
-        # Each entry is a gram and the bits of its value. No gram has all bits set.
-        memo["entries"] = np.full((_MEMO_ENTRIES, 2), 2**64 - 1, np.uint64)
+    """The grams' log probabilities. Most come from a table of those that this worker has seen.
 
-    def slots(some: np.ndarray) -> np.ndarray:
-        return mix(some).view(np.int64) & (_MEMO_ENTRIES - 1)
+    An entry holds a tag, which identifies the gram within a pair of slots, then the value as a
+    float without its sign and last bit. A gram whose slot is taken uses the other one of the pair
+    if that is free, and else takes its own over.
+    """
+    if "entries" not in memo:
+        memo["entries"] = np.full(2**_MEMO_BITS, _FREE)
+    entries = memo["entries"]
+    slots, tags = _slots_and_tags(grams)
+    found = entries.take(slots) ^ tags
+    missed = np.flatnonzero(found >= _NO_VALUE)
+    found[missed] = entries.take(slots[missed] ^ 1) ^ tags[missed]
+    missed = missed[found[missed] >= _NO_VALUE]
 
-    found = memo["entries"].take(slots(grams), axis=0)
-    missed = np.flatnonzero(found[:, 0] != grams)
     new, places = factorize(grams[missed])
     steps = np.array_split(new, len(new) // _GRAMS_PER_STEP + 1)
-    values = np.concatenate(list(map(_unpack(memo).log_probabilities, steps))).view(np.uint64)
-    memo["entries"][slots(new)] = np.column_stack([new, values])
-    found[missed, 1] = values[places]
-    return found[:, 1].view(np.float64)
+    logs = np.concatenate(list(map(_unpack(memo).log_probabilities, steps)))
+    values = np.abs(logs).astype(np.float32).view(np.uint32) >> 1
+    slots, tags = _slots_and_tags(new)
+    entries[slots ^ ((entries[slots] != _FREE) & (entries[slots ^ 1] == _FREE))] = tags | values
+    found[missed] = values[places]
+    return np.negative((found.astype(np.uint32) << 1).view(np.float32), dtype=np.float64)
+
+
+def _slots_and_tags(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The 56 bits of each gram, scrambled one to one: its slot, and a tag in a word's top."""
+    scrambled = grams * _GRAM_MULTIPLIER
+    return (scrambled >> (64 - _MEMO_BITS)).view(np.int64), scrambled << (_MEMO_BITS - 1)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
