@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, plan_of, rows_of, settings
-from tillstar.operators import itemsets
-from tillstar.operators.joins import lookup, new_rows
+from tillstar.operators import itemsets, similarity
+from tillstar.operators.joins import lookup, new_rows, sliced_join
 from tillstar.operators.ordering import top_rows_per_key
 from tillstar.queries import audit, quality, reports
 from tillstar.sources.scratch import scratch_scope
@@ -93,3 +93,20 @@ def test_identical_baskets_are_paired_once_and_loners_not_again(spark, monkeypat
     sets = itemsets.frequent_sets(frame(spark, "basket int, code int", contents), 5, 3)
     assert rows_of(sets, "size(members)", "baskets") == [(2, 5), *[(2, 500)] * 3, (3, 500)]
     assert paired == [[2, 2, 3], [3], [2]]
+
+
+def test_a_crowd_of_short_names_is_paired_by_several_tasks(spark, monkeypatch):
+    largest_shares = []
+
+    def noting(left, right, on, size):
+        joined = sliced_join(left, right, on, size)
+        if "bucket" in on:
+            tasks = joined.withColumn("task", F.spark_partition_id()).groupBy(*on, "task").count()
+            shares = tasks.groupBy(*on).agg(F.expr("max(count) / sum(count) AS share"))
+            largest_shares.extend(row.share for row in shares.collect())
+        return joined
+
+    monkeypatch.setattr(similarity, "sliced_join", noting)
+    names = frame(spark, "k int, g int, t string", [(n, 0, chr(0x4E00 + n)) for n in range(800)])
+    assert similarity.similar_pairs(names, "k", "g", "t", 1).count() == 800 * 799 // 2
+    assert largest_shares and max(largest_shares) < 0.8
