@@ -1,5 +1,7 @@
 """The context-mixing model as a probability distribution, and the token counts by brute force."""
 
+import random
+import string
 from collections import Counter
 from dataclasses import replace
 from math import log10
@@ -11,17 +13,17 @@ import pytest
 from tests.llm.corpus import CLASHING, ODD_TEXTS, docs_of, prose, words_of
 from tests.support import plan_of, rows_of
 from tillstar.llm import language_model
-from tillstar.llm.context_mixing import byte_grams, initial_parameters
+from tillstar.llm.context_mixing import ORDERS, byte_grams, initial_parameters
 from tillstar.llm.language_model import add_model_scores, fit_context_model, unigram_scores
 from tillstar.llm.words import Words
 
 SAYING = "we go up to it as he is on my ox"
+TRAINING = [f"{prose(n, 200)} {SAYING}" for n in range(150)] + ODD_TEXTS
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    texts = [f"{prose(n, 200)} {SAYING}" for n in range(150)]
-    return fit_context_model(docs_of(spark, texts + ODD_TEXTS))
+    return fit_context_model(docs_of(spark, TRAINING))
 
 
 def log_probability(model, text):
@@ -64,6 +66,35 @@ def test_scores_depend_on_the_whole_text_and_on_nothing_else(spark, model):
     assert bits[-1] == pytest.approx(-scores[-2] / log10(2) / 8)
 
 
+def test_every_context_keeps_its_own_counts(spark):
+    # Random letters, made up for the test: nearly every long context occurs once.
+    text = "".join(random.Random(1).choices(string.ascii_lowercase, k=2000))
+    grams = byte_grams(Words(pa.array([text])))[0]
+    odds, _ = fit_context_model(docs_of(spark, [text]))._inputs(grams, left_out=None)
+    for order, by_bit in zip(ORDERS, odds):
+        for bit, found in enumerate(by_bit):
+            paths = [gram % 256 ** (order + 1) >> (7 - bit) for gram in grams.tolist()]
+            seen = Counter(paths)
+            zeros, ones = np.array([(seen[path & ~1], seen[path | 1]) for path in paths]).T
+            rounding = np.where(np.maximum(zeros, ones) > 32, 0.1, 1e-5)
+            assert (abs(found - np.log((ones + 0.4) / (zeros + 0.4))) < rounding).all()
+
+
+@pytest.mark.parametrize("max_table_bits", [0, 11])
+def test_model_scores_are_the_same_whatever_is_broadcast(spark, model, max_table_bits):
+    small = fit_context_model(docs_of(spark, TRAINING), max_table_bits=max_table_bits)
+    texts = [*ODD_TEXTS, SAYING, TRAINING[3], prose(999, 300), prose(999, 300), SAYING[::-1]]
+    scored = add_model_scores(docs_of(spark, texts).selectExpr("*", "'old' AS score"), small)
+    assert scored.columns == ["doc_id", "text", *CLASHING, "score", "bits_per_byte"]
+    _, kept, scores, bits = zip(*rows_of(scored, "doc_id", "text", "score", "bits_per_byte"))
+    whole = [log_probability(model, text or "") / np.log(10) for text in texts]
+    assert scores == pytest.approx(whole, rel=1e-5)
+    assert list(kept) == texts and scores[-2] == scores[-3]
+    assert bits[-1] == pytest.approx(-scores[-1] / log10(2) / (len(SAYING) + 2))
+    assert len(small.table.contexts) - len(small.short_table.contexts) <= 2**max_table_bits
+    assert add_model_scores(docs_of(spark, []), small).isEmpty()
+
+
 def test_grams_that_collide_in_the_memo_keep_their_own_values(model):
     # These grams scramble to values that differ in one bit at most.
     inverse = pow(int(language_model._GRAM_MULTIPLIER) >> 8, -1, 2**56)

@@ -6,20 +6,28 @@ the bit was 0 and 1. A mixer adds up their log-odds with weights chosen by a gat
 probability map corrects the sum.
 
 A *gram* is a byte and the bytes before it as one integer, the predicted byte lowest. A table slot
-serves one context and half a byte: entry 0 is a check value, and entries 1 to 15 are the nodes of
-a binary tree, each holding a count level for 0 and one for 1.
+serves one context and half a byte: entry 0 is unused, and entries 1 to 15 are the nodes of a
+binary tree, each holding a count level for 0 and one for 1.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 
 from tillstar.llm.additive_model import logistic
-from tillstar.llm.words import LOW_BYTES, Words, bounds_of, mix, sum_per_text
+from tillstar.llm.words import LOW_BYTES, Words, bounds_of, sum_per_text
 
 # The numbers of preceding bytes that the predictors look at.
-ORDERS = (0, 1, 2, 3, 4, 6)
+# The alphabet bounds the number of short contexts; the long ones grow with the corpus.
+SHORT_ORDERS, LONG_ORDERS = (0, 1, 2), (3, 4, 6)
+ORDERS = SHORT_ORDERS + LONG_ORDERS
+
+# Scrambles 56 bits one to one: an odd number, moved past the byte that they leave unused.
+SCRAMBLER = np.uint64(0x9E3779B97F4A7D << 8)
+_CONTEXT_BITS = 56
+_CONTEXTS_PER_STEP = 2**12
 
 # A count is stored as one of 256 levels: exact up to 32, and then in steps of a tenth.
 _LEVELS = np.concatenate([np.arange(32), 32 * 1.1 ** np.arange(224)]).astype(np.float32)
@@ -33,20 +41,63 @@ _MAP_POINTS = 2 * _MAP_RANGE + 1
 _LEARNING_RATE = 0.04
 
 
+@dataclass(frozen=True)
+class CountTable:
+    """Ascending ``contexts``, and the ``numbers`` of their ``slots``, shared if counts are equal.
+
+    A ``partial`` table lacks some rare long contexts, so an absent one may still have been seen.
+    """
+
+    contexts: np.ndarray
+    numbers: np.ndarray
+    slots: np.ndarray
+    partial: bool = False
+
+    def covers(self, grams: np.ndarray) -> np.ndarray:
+        """Whether the table has all the counts there are for each gram's contexts."""
+        if not self.partial:
+            return np.ones(len(grams), bool)
+        # No context of a gram is rarer than its longest one.
+        return self.find(half_byte_events(grams, ORDERS[-1:])[0, 1] >> 4)[1]
+
+    def find(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A slot for each context, and whether it is that context's own."""
+        if not len(self.contexts):
+            return np.zeros((*contexts.shape, 16), np.uint16), np.zeros(contexts.shape, bool)
+        (shift, starts), wanted, last = self._directory, contexts.ravel(), len(self.contexts) - 1
+        places = starts.take(wanted >> shift)
+        early = np.flatnonzero(self.contexts.take(places) < wanted)
+        while len(early := early[places[early] < last]):
+            places[early] += 1
+            early = early[self.contexts.take(places[early]) < wanted[early]]
+        places = places.reshape(contexts.shape)
+        slots = self.slots.take(self.numbers.take(places), axis=0)
+        return slots, self.contexts.take(places) == contexts
+
+    @cached_property
+    def _directory(self) -> tuple[int, np.ndarray]:
+        """A shift that leaves a context's first bits, and by those, where its search starts."""
+        shift = _CONTEXT_BITS + 1 - len(self.contexts).bit_length()
+        starts = np.searchsorted(self.contexts[:-1], np.arange(0, 2**_CONTEXT_BITS, 2**shift))
+        return shift, starts.astype(np.int32)
+
+
 @dataclass(frozen=True)
 class ContextModel:
     """The hash ``table`` of bit counts, and the ``parameters`` of the mixer and the map."""
 
-    table: np.ndarray
+    table: CountTable
     parameters: np.ndarray
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """The natural log of the probability of each gram's last byte."""
-        bits, partial_bytes = _bits(grams)
-        inputs, gates = self._inputs(grams, left_out=None)
+        """The natural log of the probability of each gram's last byte; NaN if it isn't covered."""
+        logs, covered = np.full(len(grams), np.nan), self.table.covers(grams)
+        bits, partial_bytes = _bits(grams[covered])
+        inputs, gates = self._inputs(grams[covered], left_out=None)
         refined = self._refine(self._mix(inputs, gates), partial_bytes)[0]
         surprise = np.log1p(np.exp(np.minimum(np.where(bits, -refined, refined), 80)))
-        return -surprise.sum(axis=0, dtype=np.float64)
+        logs[covered] = -surprise.sum(axis=0, dtype=np.float64)
+        return logs
 
     def learn(self, grams: np.ndarray, counts: np.ndarray, squares: np.ndarray) -> None:
         """Take one online step on grams that occur ``counts`` times.
@@ -80,12 +131,11 @@ class ContextModel:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The predictors' log-odds by order, bit and gram, and the gate by bit and gram."""
         events = half_byte_events(grams)
-        contexts = events >> 4
-        slots = self.table.take(contexts & (len(self.table) - 1), axis=0)
+        slots, seen = self.table.find(events >> 4)
         nodes = (events[0, :, None] & 15 | 16) >> np.arange(4, 0, -1)[:, None]
         nodes += 16 * np.arange(2 * len(grams)).reshape(2, 1, len(grams))
         found = slots.reshape(len(ORDERS), 32 * len(grams)).take(nodes, axis=1)
-        found *= (slots[..., 0] == _check_values(contexts))[:, :, None]
+        found *= seen[:, :, None]
         entries = found.reshape(len(ORDERS), 8, len(grams)).astype(np.int64)
         if left_out is not None:
             entries += (1 + left_out) << 16
@@ -129,24 +179,62 @@ def byte_grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return grams, bounds
 
 
-def half_byte_events(grams: np.ndarray) -> np.ndarray:
-    """By order, half and gram: a hash of the context, with the half byte as its last four bits."""
+def half_byte_events(grams: np.ndarray, orders: Sequence[int] = ORDERS) -> np.ndarray:
+    """By order, half and gram: the scrambled context, with the half byte as its last four bits."""
     high, low = (grams >> 4) & 15, grams & 15
-    contexts = np.stack([((grams >> 8) & LOW_BYTES[order]) << 8 | order << 5 for order in ORDERS])
-    hashes = mix(np.stack([contexts | 1, contexts | 16 | high], axis=1))
-    return (hashes >> 5 << 4 | np.stack([high, low])).view(np.int64)
-
-
-def pack_slots(contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The table entries for context hashes that each half byte followed ``counts`` times."""
-    sides = np.hstack([counts.reshape(len(counts), 2 << bit, 8 >> bit).sum(2) for bit in range(4)])
-    levels = np.searchsorted((_LEVELS[1:] + _LEVELS[:-1]) / 2, sides)
-    nodes = levels[:, ::2] | levels[:, 1::2] << 8
-    return np.column_stack([_check_values(contexts), nodes]).astype(np.uint16)
-
-
-def _check_values(contexts: np.ndarray) -> np.ndarray:
-    return contexts >> 43
+    contexts = np.stack([((grams >> 8) & LOW_BYTES[order]) << 8 | order << 5 for order in orders])
+    scrambled = np.stack([contexts | 1, contexts | 16 | high], axis=1) * SCRAMBLER
+    return (scrambled >> 4 | np.stack([high, low])).view(np.int64)
+
+
+def count_contexts(
+    grams: np.ndarray, counts: np.ndarray, orders: Sequence[int]
+) -> tuple[CountTable, np.ndarray]:
+    """All contexts of these orders in grams that occur ``counts`` times, and each one's total."""
+    tables, totals = zip(*(_count_order(grams, counts, order) for order in orders))
+    merged = merge_tables(tables)
+    return merged, np.concatenate(totals)[merged.numbers]
+
+
+def _count_order(
+    grams: np.ndarray, counts: np.ndarray, order: int
+) -> tuple[CountTable, np.ndarray]:
+    events = half_byte_events(grams, [order]).ravel()
+    ascending = np.argsort(events)
+    events = events[ascending]
+    firsts = np.flatnonzero(np.diff(events, prepend=-1))
+    events, counts = events[firsts], np.add.reduceat(counts.take(ascending, mode="wrap"), firsts)
+    bounds = np.append(np.flatnonzero(np.diff(events >> 4, prepend=-1)), len(events))
+    slots = np.empty((len(bounds) - 1, 16), np.uint16)
+    for start in range(0, len(slots), _CONTEXTS_PER_STEP):
+        edges = bounds[start : start + _CONTEXTS_PER_STEP + 1]
+        step, size = slice(edges[0], edges[-1]), len(edges) - 1
+        halves = np.zeros((16, size), np.int64)
+        halves[events[step] & 15, np.repeat(np.arange(size), np.diff(edges))] = counts[step]
+        slots[start : start + size] = _pack_slots(halves)
+    table = CountTable(events[bounds[:-1]] >> 4, np.arange(len(slots)), slots)
+    return table, sum_per_text(counts, bounds)
+
+
+def merge_tables(tables: Sequence[CountTable]) -> CountTable:
+    """One table out of several that share no context."""
+    contexts = np.concatenate([table.contexts for table in tables])
+    ascending = np.argsort(contexts, kind="stable")
+    offsets = bounds_of([len(table.slots) for table in tables])
+    numbers = np.concatenate([table.numbers + offset for table, offset in zip(tables, offsets)])
+    slots = np.concatenate([table.slots for table in tables])
+    partial = any(table.partial for table in tables)
+    return CountTable(contexts[ascending], numbers[ascending], slots, partial)
+
+
+def _pack_slots(halves: np.ndarray) -> np.ndarray:
+    """The slots for counts by half byte and context."""
+    sides = np.concatenate([np.zeros_like(halves), halves])
+    for node in range(15, 1, -1):
+        sides[node] = sides[2 * node] + sides[2 * node + 1]
+    levels, rounded = sides.astype(np.uint16), sides > 32
+    levels[rounded] = np.searchsorted((_LEVELS[1:] + _LEVELS[:-1]) / 2, sides[rounded])
+    return (levels[::2] | levels[1::2] << 8).T
 
 
 def _bits(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

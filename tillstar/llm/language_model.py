@@ -3,33 +3,42 @@
 Both models read a text as its words between ASCII white space, with A-Z lower-cased, and then one
 end mark. Both learn from every byte of every training text: tasks count what they read, and Spark
 adds the counts up, so a very frequent word or passage costs one row per task.
+
+Neither model drops a count. Frequent contexts and words are broadcast, and rare ones are joined.
+All long contexts of a gram end in the same three bytes, so a task that is dealt the grams by those
+bytes has these contexts' whole counts, and the join takes one row per gram.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.context_mixing import (
+    LONG_ORDERS,
+    SCRAMBLER,
+    SHORT_ORDERS,
     ContextModel,
+    CountTable,
     byte_grams,
-    half_byte_events,
+    count_contexts,
     initial_parameters,
-    pack_slots,
+    merge_tables,
 )
-from tillstar.llm.frames import free_name, text_of
+from tillstar.llm.frames import free_name, named, text_of
 from tillstar.llm.words import (
     Words,
     as_lists,
     bounds_of,
     factorize,
     find_sorted,
-    lists_as_rows,
+    mix,
     per_text,
     pieces,
-    rows_as_lists,
     sum_per_text,
 )
 from tillstar.operators.joins import lookup
@@ -39,55 +48,100 @@ _PIECE_BYTES = 2**22
 _KEYS_PER_TASK = 2**21
 _GRAMS_PER_STEP = 2**10
 _GRAMS_PER_LEARNER = 2**19
-_SLOTS_PER_GRAM = 8
 # A pair of the memo's slots tells 22 bits of a gram. Its other 34 and a value's 30 fill an entry.
 _MEMO_BITS = 23
 _FREE, _NO_VALUE = np.uint64(2**64 - 1), np.uint64(2**30 - 1)
-# An odd number, moved past the byte that a gram leaves unused.
-_GRAM_MULTIPLIER = np.uint64(0x9E3779B97F4A7D << 8)
+_GRAM_MULTIPLIER = SCRAMBLER
 # Stands for the end of a text among the hashes of words.
 _END_TOKEN = 0
 
 
+@dataclass(frozen=True)
+class CorpusModel(ContextModel):
+    """A model with the means to score the grams that its table doesn't cover.
+
+    ``grams`` has the ``count`` of each of the ``n_grams`` training grams, by ``key``, and
+    ``short_table`` is the part of the table with the short contexts.
+    """
+
+    short_table: CountTable
+    grams: DataFrame
+    n_grams: int
+
+
 def fit_context_model(
     training: DataFrame, *, max_table_bits: int = 21, text_column: str = "text"
-) -> ContextModel:
+) -> CorpusModel:
     """Count the contexts of all training texts, then train the mixer online on all of them.
 
-    The model's table has at most ``2 ** max_table_bits`` slots of 32 bytes. Of the contexts that
-    hash to one slot, the most frequent keeps it. A null text is empty, repeated rows count each
-    time, and without any rows every byte has a probability of 1 in 256.
+    The model's table, to be broadcast, has the short contexts and at most ``2 ** max_table_bits``
+    frequent long ones. Its size doesn't affect the scores: all counts stay in a scratch table, so
+    the model is good until the enclosing ``scratch_scope``, if any, ends.
+
+    A null text is empty, repeated rows count each time, and without any rows every byte has a
+    probability of 1 in 256.
     """
 
     def grams_of(texts: pa.Array) -> np.ndarray:
         return byte_grams(Words(texts))[0]
 
+    grams, measured = materialize_measured(_count_keys(training, text_column, grams_of))
+    endings = grams.groupBy(F.expr(f"key & {256 ** (max(SHORT_ORDERS) + 1) - 1} AS key"))
+    counted = endings.agg(F.sum("count").alias("count")).toArrow()
+    short_table, _ = count_contexts(*_gather(counted.to_batches()), SHORT_ORDERS)
     with scratch_scope():
-        grams, measured = materialize_measured(_count_keys(training, text_column, grams_of))
-        slots = 2 ** min((measured["rows"] * _SLOTS_PER_GRAM).bit_length(), max_table_bits)
-        table = _hash_table(grams, slots)
-        return ContextModel(table, _train_mixer(grams, measured["rows"], table))
+        trained = _train(grams, measured["rows"], short_table, 2**max_table_bits)
+    return CorpusModel(trained.table, trained.parameters, short_table, grams, measured["rows"])
 
 
-def add_model_scores(docs: DataFrame, model: ContextModel, text_column: str = "text") -> DataFrame:
+def add_model_scores(docs: DataFrame, model: CorpusModel, text_column: str = "text") -> DataFrame:
     """Add ``score``, the log10 probability of each whole text, and its ``bits_per_byte``.
 
     Each word counts with one space, and the end as one byte, so null and empty texts score their
     end alone. The model doesn't change while it scores, so equal texts score alike wherever they
-    stand. Columns of these two names are replaced, others pass through, and nothing is shuffled.
+    stand. Columns of these two names are replaced and others pass through.
+
+    Nothing is shuffled if the model's table has all contexts. Otherwise the rows are; to spare the
+    texts that, drop them between ``begin_model_scores`` and ``finish_model_scores``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_pack(model))
+    begun = free_name(docs, "scores")
+    rows = docs.withColumn(begun, begin_model_scores(model, text_column))
+    return finish_model_scores(rows, model, begun)
 
-    def score(texts: pa.Array) -> pa.Array:
-        grams, bounds = byte_grams(Words(texts))
-        totals = sum_per_text(_recall(grams, shared.value), bounds)
-        columns = [totals / np.log(10), -totals / np.log(2) / np.diff(bounds)]
-        return pa.StructArray.from_arrays(columns, ["score", "bits_per_byte"])
 
-    both = free_name(docs, "scores")
-    scores = per_text(score, "score double, bits_per_byte double", text_of(text_column))
-    fields = {name: F.col(both)[name] for name in ("score", "bits_per_byte")}
-    return docs.withColumn(both, scores).withColumns(fields).drop(both)
+def begin_model_scores(model: CorpusModel, text_column: str = "text") -> Column:
+    """A text's size, the log probability of the grams that the table covers, and the others."""
+    shared = model.grams.sparkSession.sparkContext.broadcast(_pack(model))
+
+    def score_common(texts: pa.Array) -> pa.Array:
+        grams, bounds = byte_grams(Words(texts))
+        logs = _recall(grams, shared.value)
+        uncovered = np.flatnonzero(np.isnan(logs))
+        logs[uncovered] = 0
+        rare = as_lists(grams[uncovered].view(np.int64), np.searchsorted(uncovered, bounds))
+        columns = [pa.array(np.diff(bounds)), pa.array(sum_per_text(logs, bounds)), rare]
+        return pa.StructArray.from_arrays(columns, ["n_bytes", "common_logs", "rare"])
+
+    schema = "n_bytes long, common_logs double, rare array<long>"
+    return per_text(score_common, schema, text_of(text_column))
+
+
+def finish_model_scores(rows: DataFrame, model: CorpusModel, begun_column: str) -> DataFrame:
+    """Replace a column from ``begin_model_scores`` by ``score`` and ``bits_per_byte``."""
+    begun, row, rest = named(begun_column), free_name(rows, "row"), free_name(rows, "rest")
+    total = begun["common_logs"]
+    if model.table.partial:
+        numbered = rows.withColumn(row, F.monotonically_increasing_id())
+        rows, measured = materialize_measured(numbered, rare=F.sum(F.size(begun["rare"])))
+        logs = _score_rare(rows.select(begun["rare"].alias("rare")), measured["rare"] or 0, model)
+        rare = rows.select(row, F.explode(begun["rare"]).alias("key"))
+        # Summed as decimals, the logs don't depend on the order in which they arrive.
+        summed = F.expr("double(sum(cast(log AS decimal(18, 14))))").alias(rest)
+        sums = lookup(rare, logs, "key", "inner").groupBy(row).agg(summed)
+        rows = rows.join(sums, row, "left")
+        total += F.coalesce(rest, F.lit(0.0))
+    scores = {"score": total / log(10), "bits_per_byte": -total / log(2) / begun["n_bytes"]}
+    return rows.withColumns(scores).drop(begun_column, row, rest)
 
 
 @stored_result
@@ -147,19 +201,42 @@ def unigram_scores(
 
 
 def _pack(model: ContextModel) -> dict:
-    """A model to broadcast. Its table is mostly zeros, and every executor keeps it on disk."""
-    table = pa.compress(pa.py_buffer(model.table), "zstd", asbytes=True)
-    return {"table": table, "table_bytes": model.table.nbytes, "parameters": model.parameters}
+    """A model to broadcast."""
+    return _pack_table(model.table) | {"parameters": model.parameters}
 
 
 def _unpack(memo: dict) -> ContextModel:
     """A worker process keeps its copy of a broadcast, and so whatever is added to the dict."""
     if "model" not in memo:
-        table = np.frombuffer(pa.decompress(memo["table"], memo["table_bytes"], "zstd"), np.uint16)
-        memo["model"] = ContextModel(table.reshape(-1, 16).copy(), memo["parameters"])
+        memo["model"] = ContextModel(_unpack_table(memo), memo["parameters"])
     return memo["model"]
 
 
+def _pack_table(table: CountTable) -> dict:
+    """A table to send. Many slots are equal, and the distinct ones are mostly zeros."""
+    used = pa.py_buffer(table.slots.take(table.numbers, axis=0).ravel())
+    slots = pa.Array.from_buffers(pa.binary(32), len(table.numbers), [None, used])
+    encoded = slots.dictionary_encode()
+    distinct = encoded.dictionary.buffers()[1][: 32 * len(encoded.dictionary)]
+    return {
+        "contexts": table.contexts.tobytes(),
+        "numbers": encoded.indices.to_numpy().tobytes(),
+        "slots": pa.compress(distinct, "zstd", asbytes=True),
+        "slot_bytes": len(distinct),
+        "partial": table.partial,
+    }
+
+
+def _unpack_table(packed: dict) -> CountTable:
+    slots = pa.decompress(packed["slots"], packed["slot_bytes"], "zstd", asbytes=True)
+    return CountTable(
+        np.frombuffer(packed["contexts"], np.int64),
+        np.frombuffer(packed["numbers"], np.int32),
+        np.frombuffer(slots, np.uint16).reshape(-1, 16),
+        packed["partial"],
+    )
+
+
 def _recall(grams: np.ndarray, memo: dict) -> np.ndarray:
     """The grams' log probabilities. Most come from a table of those that this worker has seen.
 
@@ -228,56 +305,75 @@ def _add_up(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.Recor
     yield pa.record_batch({"key": keys, "count": counts})
 
 
-def _hash_table(grams: DataFrame, slots: int) -> np.ndarray:
-    """The table of bit counts. One row per slot is collected, however many contexts there are."""
+def _deal(grams: DataFrame, rows: int) -> DataFrame:
+    """Divide about so many ``rows`` among tasks. Grams that share a long context stay together."""
+    latest_bytes = F.expr(f"key >> 8 & {256 ** min(LONG_ORDERS) - 1}")
+    return grams.repartition(rows // _GRAMS_PER_LEARNER + 1, latest_bytes)
 
-    def events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = half_byte_events(batch["key"].to_numpy().view(np.uint64))
-            distinct, places = factorize(keys.ravel())
-            counts = np.zeros(len(distinct), np.int64)
-            np.add.at(counts, places, np.resize(batch["count"].to_numpy(), keys.size))
-            yield pa.record_batch({"key": distinct, "count": counts})
 
-    def entries(contexts: pa.Array, counts: pa.Array) -> pa.Array:
-        filled = pack_slots(contexts.to_numpy(), lists_as_rows(counts, 16))
-        return rows_as_lists(filled.view(np.int16))
+def _gather(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """All the batches' grams and their counts."""
+    parts = [np.stack([batch["key"].to_numpy(), batch["count"].to_numpy()]) for batch in batches]
+    keys, counts = np.hstack([np.zeros((2, 0), np.int64), *parts])
+    return keys.view(np.uint64), counts
 
-    # In this order the grams of a batch share their shorter contexts, so few rows leave the task.
-    latest_first = [F.expr(f"key >> {8 * back} & 255") for back in range(1, 5)]
-    counted = grams.orderBy(*latest_first).mapInArrow(events, "key long, count long")
-    halves = [F.expr(f"sum(if(key & 15 = {half}, count, 0))") for half in range(16)]
-    contexts = counted.groupBy(F.expr("key >> 4 AS context")).agg(
-        F.sum("count").alias("total"), F.array(*halves).alias("counts")
-    )
-    winners = contexts.groupBy(F.expr(f"context & {slots - 1} AS slot")).agg(
-        F.max(F.struct("total", "context", "counts")).alias("winner")
-    )
-    packed = F.arrow_udf(entries, "array<short>")("winner.context", "winner.counts")
-    table = np.zeros((slots, 16), np.uint16)
-    for batch in winners.select(F.expr("int(slot)"), packed).toArrow().to_batches():
-        table[batch[0].to_numpy()] = lists_as_rows(batch[1], 16).view(np.uint16)
-    return table
 
+def _train(grams: DataFrame, rows: int, short_table: CountTable, max_common: int) -> ContextModel:
+    """Each task learns online from its share of the grams, and their parameters are averaged.
 
-def _train_mixer(grams: DataFrame, rows: int, table: np.ndarray) -> np.ndarray:
-    """Each task learns online from its share of the grams, and their parameters are averaged."""
-    parameters = initial_parameters()
-    shared = grams.sparkSession.sparkContext.broadcast(_pack(ContextModel(table, parameters)))
+    Each also hands in its most frequent long contexts, up to its share of ``max_common``.
+    """
+    shared = grams.sparkSession.sparkContext.broadcast(_pack_table(short_table))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = ContextModel(_unpack(shared.value).table, initial_parameters())
-        squares = np.zeros(len(model.parameters))
-        for batch in batches:
-            for start in range(0, len(batch), _GRAMS_PER_STEP):
-                keys, counts = batch.slice(start, _GRAMS_PER_STEP).columns
-                model.learn(keys.to_numpy().view(np.uint64), counts.to_numpy(), squares)
-        yield pa.record_batch({"place": np.arange(len(squares)), "value": model.parameters})
-
-    dealt = grams.repartition(rows // _GRAMS_PER_LEARNER + 1, "key")
-    shuffled = dealt.sortWithinPartitions(F.xxhash64("key"))
-    learned = shuffled.mapInArrow(learn, "place long, value float")
-    means = learned.groupBy("place").agg(F.avg("value").alias("value")).toArrow()
+        keys, counts = _gather(batches)
+        if not len(keys):
+            return
+        own, totals = count_contexts(keys, counts, LONG_ORDERS)
+        model = ContextModel(merge_tables([_unpack_table(shared.value), own]), initial_parameters())
+        squares, shuffled = np.zeros(len(model.parameters)), np.argsort(mix(keys))
+        for start in range(0, len(keys), _GRAMS_PER_STEP):
+            step = shuffled[start : start + _GRAMS_PER_STEP]
+            model.learn(keys[step], counts[step], squares)
+        # Equally frequent contexts stay or go together, which ``CountTable.covers`` relies on.
+        excess = len(totals) - max_common * len(keys) // rows
+        common = totals > (np.sort(totals)[excess - 1] if excess > 0 else 0)
+        table = CountTable(own.contexts[common], own.numbers[common], own.slots, partial=excess > 0)
+        yield pa.RecordBatch.from_pylist([_pack(ContextModel(table, model.parameters))])
+
+    packed = "contexts binary, numbers binary, slots binary, slot_bytes long, partial boolean"
+    schema = f"{packed}, parameters array<float>"
+    learned, learners = materialize_measured(_deal(grams, rows).mapInArrow(learn, schema))
     shared.destroy()
-    parameters[means["place"].to_numpy()] = means["value"].to_numpy()
-    return parameters
+    vectors = (np.array(row[0]) for row in learned.select("parameters").toLocalIterator())
+    parameters = np.float32(sum(vectors) / learners["rows"]) if rows else initial_parameters()
+    tables = map(_unpack_table, learned.drop("parameters").toArrow().to_pylist())
+    return ContextModel(merge_tables([short_table, *tables]), parameters)
+
+
+def _score_rare(lists: DataFrame, listed: int, model: CorpusModel) -> DataFrame:
+    """The ``log`` probability of each distinct ``key`` in a column of lists of grams.
+
+    The grams, ``listed`` in all, are dealt out with the training grams, marked by a count of 0.
+    """
+    short_model = ContextModel(model.short_table, model.parameters)
+    shared = lists.sparkSession.sparkContext.broadcast(_pack(short_model))
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (batch[0].flatten().to_numpy() for batch in batches)
+        return _add_up(np.unique(run, return_counts=True) for run in runs)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (keys, counts), short = _gather(batches), _unpack(shared.value)
+        wanted = factorize(keys[counts == 0])[0]
+        if not len(wanted):
+            return
+        own = count_contexts(keys[counts > 0], counts[counts > 0], LONG_ORDERS)[0]
+        whole = ContextModel(merge_tables([short.table, own]), short.parameters)
+        steps = np.array_split(wanted, len(wanted) // _GRAMS_PER_STEP + 1)
+        logs = np.concatenate(list(map(whole.log_probabilities, steps)))
+        yield pa.record_batch({"key": wanted.view(np.int64), "log": logs})
+
+    asked = lists.mapInArrow(distinct, "key long, count long").selectExpr("key", "0L AS count")
+    dealt = _deal(model.grams.unionByName(asked), model.n_grams + listed)
+    return dealt.mapInArrow(score, "key long, log double")

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.decontamination import find_benchmark_overlap
 from tillstar.llm.html_text import extract_main_text
-from tillstar.llm.language_model import add_model_scores, fit_context_model, unigram_scores
+from tillstar.llm.language_model import (
+    begin_model_scores,
+    finish_model_scores,
+    fit_context_model,
+    unigram_scores,
+)
 from tillstar.llm.minhash import MinHash
 from tillstar.llm.mixing import cyclic_weights, plan_copies
 from tillstar.llm.near_duplicates import near_duplicate_classes
@@ -22,6 +27,7 @@ from tillstar.llm.sharding import shard_rows
 from tillstar.llm.top_k import quantize, top_inner_products
 from tillstar.llm.toxicity import fit_toxicity_model, toxicity_score
 from tillstar.llm.url_filter import judge_urls
+from tillstar.sources.scratch import stored_result
 
 SHARDS = 16
 MIN_QUALITY = 0.3
@@ -107,12 +113,15 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
+@stored_result
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability under two models of those that are not held out."""
     held_out = (_fold(7) == 2).alias("held_out")
     docs = read_table(spark, folder, "documents").select("doc_id", held_out, "text")
     training = docs.where("held_out IS NOT TRUE")
-    scored = unigram_scores(add_model_scores(docs, fit_context_model(training)), training)
+    model = fit_context_model(training)
+    begun = unigram_scores(docs.withColumn("begun", begin_model_scores(model)), training)
+    scored = finish_model_scores(begun, model, "begun")
     counted = ["n_tokens", "n_known", "train_tokens", "base_score"]
     return scored.select("doc_id", "held_out", *counted, "score", "bits_per_byte")
 
