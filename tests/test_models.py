@@ -6,6 +6,8 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 
 from tests.support import (
     Extracts,
@@ -19,7 +21,7 @@ from tests.support import (
     sale,
     values_of,
 )
-from tillstar.models import churn, demand, late_delivery, recommendations, segments
+from tillstar.models import churn, clusters, demand, late_delivery, recommendations, segments
 from tillstar.plans.star import FeedStar
 from tillstar.queries import models
 
@@ -159,6 +161,27 @@ def test_the_ranking_equals_that_of_scoring_every_product(spark, monkeypatch, ra
     assert rows_of(recommendations.rank_new_products(bought, products, 3)) == expected
 
 
+@pytest.mark.parametrize("points_per_task", [2**15, 150])
+def test_many_clusters_need_few_centres_on_the_driver(spark, monkeypatch, points_per_task):
+    centres = []
+
+    def noting(k, **options):
+        centres.append(k)
+        return KMeans(k=k, **options)
+
+    monkeypatch.setattr(clusters, "KMeans", noting)
+    monkeypatch.setattr(clusters, "_CELLS", 2)
+    monkeypatch.setattr(clusters, "_POINTS_PER_TASK", points_per_task)
+    places = [(n, [n % 40 + n % 2 * 100.0, n / 1e5]) for n in range(400)]
+    points = frame(spark, "id int, place array<double>", places)
+    points = points.withColumn("features", array_to_vector("place"))
+    rows = rows_of(clusters.small_clusters(points, 400, 10))
+    assert centres == [2] and [point for point, _ in rows] == list(range(400))
+    assert 38 <= len({cluster for _, cluster in rows}) <= 42
+    spread = 0 if points_per_task >= 200 else 8
+    assert max(abs(point % 40 - cluster % 40) for point, cluster in rows) <= spread
+
+
 def test_recommendations_beat_the_best_sellers(spark, folder):
     recommended = models.recommend_products(spark, folder).toArrow()
     ((hits, popular_hits),) = Extracts(folder).ask(HITS, recommended)
