@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, plan_of, rows_of, settings
+from tests.support import frame, make_feeds, members, plan_of, rows_of, sale, settings
 from tillstar.operators import itemsets, similarity
 from tillstar.operators.joins import lookup, new_rows, sliced_join
 from tillstar.operators.ordering import top_rows_per_key
+from tillstar.plans.star import FeedStar
 from tillstar.queries import audit, quality, reports
 from tillstar.sources.scratch import scratch_scope
 
@@ -80,6 +81,19 @@ def test_the_dashboard_neither_copies_nor_expands_the_sales(spark, data_dir):
     assert not copies and "Expand" not in plan
 
 
+def test_the_dashboard_shuffles_no_totals_per_combination_of_slicers(spark, data_dir):
+    plan = plan_of(reports.dashboard_measures(spark, str(data_dir / "sf0.001")))
+    assert not re.search(r"hashpartitioning\(.*brand.*store_type", plan)
+
+
+def test_sales_get_their_labels_after_the_joins_that_need_none(spark):
+    with settings(spark, NO_BROADCASTS):
+        star = FeedStar(make_feeds(spark, **members(), sales=[sale()]))
+        plan = plan_of(star.sales("quantity", "brand", "store_type"))
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: (.*quantity.*)", plan)
+    assert [len(re.findall("brand|store_type", columns)) for columns in shuffled] == [0, 0, 1]
+
+
 def test_identical_baskets_are_paired_once_and_loners_not_again(spark, monkeypatch):
     paired, pair_up = [], itemsets._pair_up
 

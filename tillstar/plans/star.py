@@ -149,7 +149,7 @@ class Star(ABC):
         columns: Sequence[str],
         join: Callable[[DataFrame, DataFrame, str, str], DataFrame] = lookup,
     ) -> DataFrame:
-        for dimension in dimensions:
+        for dimension in sorted(dimensions, key=lambda dimension: _join_turn(dimension, columns)):
             if (parents := self._parents(dimension, columns)) is not None:
                 rows = join(rows, parents, self._link(dimension), "inner")
         return rows
@@ -287,6 +287,14 @@ def _labels_among(dimension: Dimension, columns: Sequence[str]) -> list[str]:
     return [column for column in columns if column in LABELS[dimension]]
 
 
+def _join_turn(dimension: Dimension, columns: Sequence[str]) -> int:
+    """Joins that only narrow the rows go first. The few stores' labels come after all shuffles."""
+    labels = _labels_among(dimension, columns)
+    if labels and dimension is STORE:
+        return 2
+    return 1 if labels or dimension.code in columns else 0
+
+
 def _labelled(
     dimension: Dimension, members: DataFrame, labels: Sequence[str], *more: str
 ) -> DataFrame:

@@ -59,11 +59,17 @@ def dashboard_measures(
     }
 
     def per_slice(rows: DataFrame, *sums: Column) -> DataFrame:
-        """Add the rows up at the finest grain first, so only those totals are repeated."""
-        grain = ["month_key", *slicers]
-        finest = rows.groupBy(*grain).agg(*sums)
-        sliced = finest.select("*", under_each(labels, *_SLICE)).groupBy(*_SLICE)
-        return sliced.agg(*(F.sum(name).alias(name) for name in finest.columns[len(grain) :]))
+        """Add up per month and per slicer, not per combination, so a task passes on few totals."""
+        values = F.array(F.col("month_key").cast("string"), *slicers)
+        grain = ["place", "value"]
+        totals = rows.select("*", F.posexplode(values).alias(*grain)).groupBy(*grain).agg(*sums)
+        month = {"month_key": F.expr("if(place = 0, int(value), NULL)")}
+        named = totals.withColumns(month | dict.fromkeys(slicers, F.col("value")))
+        # Years and the overall total aren't among the slicers, so they take the months' place, 0.
+        place = F.array_position(F.lit(list(slicers)).cast("array<string>"), F.col("slicer"))
+        sliced = named.select("*", under_each(labels, *_SLICE)).where(F.col("place") == place)
+        measures = totals.columns[len(grain) :]
+        return sliced.groupBy(*_SLICE).agg(*(F.sum(name).alias(name) for name in measures))
 
     sold = per_slice(sales, *sales_totals(), total("quantity * cost_price").alias("cost"))
     shipped = per_slice(
