@@ -14,7 +14,7 @@ from tillstar.jobs.runs import Counts, Run, record_run
 from tillstar.jobs.staging import note_reached
 from tillstar.operators.calendar import FIRST_DAY, LAST_DAY, missing_days
 from tillstar.operators.checks import refuse_violations
-from tillstar.operators.joins import new_rows, rows_cited_by
+from tillstar.operators.joins import lookup, rows_cited_by
 from tillstar.operators.ordering import assign_keys
 from tillstar.plans import dimensions, facts
 from tillstar.plans.cleansers import CLEANSERS, DELIVERY, SALE, Cleanser
@@ -35,6 +35,8 @@ DEFAULT_CALENDAR = (FIRST_DAY, LAST_DAY)
 SALES_BY_POSITION = Locator(FACT_SALES, "source_seq")
 DELIVERIES_BY_CODE = Locator(FACT_DELIVERIES, "delivery_code")
 
+_MAX_BROADCAST_ROWS = 2**19
+
 
 class Touched(NamedTuple):
     """The ``date_key`` of the days that a batch of sales touches, and the months of those days."""
@@ -160,7 +162,9 @@ def load_sales(
         if reprocess:
             deleted = delete_sales(draft, touched)
         else:
-            rows = new_rows(rows, stored_sales(draft, touched), facts.SALE_IDENTITY)
+            stored = stored_sales(draft, touched).select(*facts.SALE_IDENTITY)
+            stored = _merged_if_many(stored, row_count(draft, FACT_SALES))
+            rows = lookup(rows, stored, facts.SALE_IDENTITY, "left_anti")
     numbered = number_sales(draft, rows, in_source_order)
     counts = append_sales(run, numbered, facts.sales_rejects(numbered))
     run.steps[FACT_SALES.name] = replace(counts, deleted=deleted)
@@ -222,8 +226,7 @@ def load_deliveries(
         draft.set_mark(FACT_DELIVERIES, "row_count", 0)
 
     def store() -> int:
-        nearby = DELIVERIES_BY_CODE.read(draft, linked.select("delivery_code"))
-        known = rows_cited_by(nearby, linked, "delivery_code")
+        known = stored_deliveries(draft, linked)
         reports = facts.first_reports(linked).join(known, "delivery_code", "left_anti")
         return store_deliveries(run, reports)
 
@@ -234,6 +237,19 @@ def load_deliveries(
     run.steps[FACT_DELIVERIES.name] = Counts(**counts, deleted=deleted)
 
 
+def stored_deliveries(draft: Draft, reports: DataFrame) -> DataFrame:
+    """The stored deliveries to join reports with: those of their codes, and maybe others.
+
+    Many reports don't narrow them, since that would shuffle both sides once more.
+    """
+    if draft.is_empty(FACT_DELIVERIES):
+        return draft.read(FACT_DELIVERIES)
+    nearby = DELIVERIES_BY_CODE.read(draft, reports.select("delivery_code"))
+    if reports.count() > _MAX_BROADCAST_ROWS:
+        return _merged_if_many(nearby, row_count(draft, FACT_DELIVERIES))
+    return rows_cited_by(nearby, reports, "delivery_code")
+
+
 def link_to_stored_sales(
     draft: Draft, deliveries: DataFrame, link: facts.Link = "source_seq"
 ) -> DataFrame:
@@ -271,6 +287,11 @@ def check_star(draft: Draft) -> None:
     refuse_violations(star_violations(draft, sales, deliveries, reachable))
 
 
+def _merged_if_many(rows: DataFrame, at_most: int) -> DataFrame:
+    """Keep many rows from being broadcast just because their files compress well."""
+    return rows.hint("merge") if at_most > _MAX_BROADCAST_ROWS else rows
+
+
 def _append_facts(draft: Draft, fact: Table, rows: DataFrame) -> int:
     before = row_count(draft, fact)
     written = draft.append(fact, rows, last_position=F.max("source_seq"))

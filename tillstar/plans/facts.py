@@ -15,8 +15,11 @@ from tillstar.operators.grouping import first_per_key
 from tillstar.operators.joins import lookup, lookup_or_unknown
 from tillstar.plans.cleansers import INVALID_DATA, PARCEL_DEFAULTS
 from tillstar.plans.dimensions import (
+    CUSTOMER,
     DELIVERY_DIMENSIONS,
+    PRODUCT,
     SALE_DIMENSIONS,
+    STORE,
     Dimension,
     members_by_number,
 )
@@ -56,11 +59,11 @@ Link = Literal["source_seq", "sale_id"]
 
 def resolve_keys(sales: DataFrame, star: Snapshot) -> DataFrame:
     """Add each sale's date key and three surrogate keys; null where the parent is missing."""
-    rows = lookup_date_roles(sales, star.read(DIM_DATE), {"sale_date": "date_key"})
-    for dimension in SALE_DIMENSIONS:
+    # The large dimensions come first, so that their shuffles don't carry the small ones' keys.
+    for dimension in (PRODUCT, CUSTOMER, STORE):
         keys = star.read(dimension.table).selectExpr(dimension.code, dimension.key)
-        rows = lookup(rows, keys, dimension.code)
-    return rows
+        sales = lookup(sales, keys, dimension.code)
+    return lookup_date_roles(sales, star.read(DIM_DATE), {"sale_date": "date_key"})
 
 
 def is_resolved() -> Column:
