@@ -1,15 +1,19 @@
 """What a load shuffles and writes."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from tests.support import delivery, make_feeds, members, plan_of, sale, settings
 from tillstar.jobs import loading
-from tillstar.jobs.runs import Run, utc_now
+from tillstar.jobs.runs import Run, record_run, utc_now
 from tillstar.jobs.setup import open_warehouse
+from tillstar.jobs.staging import export_feeds, stage_feeds, staged_feeds
 from tillstar.plans import facts
 from tillstar.plans.cleansers import DELIVERY, SALE
+from tillstar.sources.scratch import materialize
+from tillstar.sources.warehouse import Table
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 DAYS = ["2020-01-01", "2020-02-01"] * 3
@@ -58,3 +62,24 @@ def test_offering_stored_rows_again_takes_few_and_narrow_shuffles(spark, run, mo
         lookups = plan_of(facts.resolve_keys(SALE.clean(feeds[SALE.feed]), run.draft))
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*quantity.*)", lookups)
     assert len(shuffled) == 3 and not re.search("date_key|store_id", "".join(shuffled))
+
+
+def test_neighbouring_keys_and_codes_take_under_a_byte_a_row(spark, warehouse):
+    table = Table("test", "coded", {"id": "bigint", "code": "string"})
+    rows = spark.range(0, 100_000, numPartitions=1).selectExpr("id", "'E' || id AS code")
+    with record_run(warehouse, "test") as run:
+        run.draft.create(table)
+        run.draft.append(table, rows)
+        for stored in (run.draft.read(table), materialize(rows)):
+            (path,) = stored.inputFiles()
+            assert Path(path.removeprefix("file://")).stat().st_size < 100_000
+            assert rows.exceptAll(stored).isEmpty()
+
+
+def test_a_compressed_export_keeps_commas_quotes_and_line_breaks(spark, warehouse, tmp_path):
+    name, drop = 'Ñandú, "doble"\nde pie', tmp_path / "drop"
+    feeds = make_feeds(spark, **members(), sales=[sale(product_name=name)], deliveries=PARCELS)
+    export_feeds(feeds, str(drop), gzip=True)
+    assert {path.suffix for path in drop.glob("*/part-*")} == {".gz"}
+    stage_feeds(warehouse, str(drop), exported=True)
+    assert staged_feeds(warehouse)[SALE.feed].first().product_name == name

@@ -259,6 +259,7 @@ def link_to_stored_sales(
     """
     locator = Locator(FACT_SALES, link)
     sales = locator.read(draft, deliveries.select("sale_ref")).selectExpr(*facts.INHERITED)
+    sales = _merged_if_many(sales, row_count(draft, FACT_SALES))
     linked = facts.link_deliveries(deliveries, sales, draft.read(DIM_DATE), link)
     tasks = {"linked": partial(materialize, linked), "locator": partial(locator.update, draft)}
     return concurrently(draft.spark, tasks)["linked"]

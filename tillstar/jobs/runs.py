@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.cleansing import add_defaults
-from tillstar.sources.scratch import scratch_scope
+from tillstar.sources.scratch import compact_scratch, scratch_scope
 from tillstar.sources.tables import COMPLETED, FAILED, REJECT_LOG, RUN_LOG, RUNNING
 from tillstar.sources.warehouse import Draft, Warehouse
 
@@ -114,7 +114,7 @@ def record_run(warehouse: Warehouse, process: str, batch_no: int | None = None)
         changes.publish()
 
     try:
-        with scratch_scope():
+        with scratch_scope(), compact_scratch():
             yield run
         close(draft, _completion(run))
     except BaseException as error:

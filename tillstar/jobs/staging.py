@@ -95,10 +95,10 @@ def stage_extracts(warehouse: Warehouse, feeds: Feeds) -> dict[str, int]:
         return _note_staged(draft, concurrently(warehouse.spark, writes))
 
 
-def export_feeds(feeds: Feeds, drop: str) -> None:
+def export_feeds(feeds: Feeds, drop: str, *, gzip: bool = False) -> None:
     """Write feeds as a new drop of CSV files, with batch and position as extra fields."""
     writes = {
-        feed: partial(export_feed, rows, feed, f"{drop}/{feed.file_name}")
+        feed: partial(export_feed, rows, feed, f"{drop}/{feed.file_name}", gzip=gzip)
         for feed, rows in _as_csv_feeds(feeds).items()
     }
     concurrently(feeds[SALES].sparkSession, writes)

@@ -37,7 +37,7 @@ def csv_to_star_full_run(spark: SparkSession, folder: str) -> DataFrame:
     """Load the feeds from CSV files into an empty star; control totals by month and store type."""
     with scratch_scope():
         drop = scratch_folder(spark, "drop")
-        export_feeds(Feeds.from_extracts(spark, folder), drop)
+        export_feeds(Feeds.from_extracts(spark, folder), drop, gzip=True)
         run = load_from_csv(spark, drop, new_folder(spark, "warehouse"), exported=True)
     return control_totals(StoredStar(run.draft.warehouse), "store_type")
 

@@ -22,6 +22,7 @@ from tillstar.sources.scratch import materialize_measured
 
 _PART_SUFFIX = r"/part=-?\d+/[^/]+$"
 _RECORDS_PER_EXPORTED_FILE = 2_000_000
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def find_feeds(spark: SparkSession, drop: str) -> dict[Feed, list[str]]:
@@ -111,10 +112,12 @@ def to_staging(
     )
 
 
-def export_feed(rows: DataFrame, feed: Feed, path: str) -> None:
+def export_feed(rows: DataFrame, feed: Feed, path: str, *, gzip: bool = False) -> None:
     """Write raw rows to a new folder of CSV files, with position and batch as extra fields."""
     fields = (f"{field} AS {header}" for field, header in feed.headers.items())
     writer = rows.selectExpr(feed.position, *fields, "batch_no").write
+    if gzip:
+        writer = writer.options(**_FAST_GZIP)
     writer.option("maxRecordsPerFile", _RECORDS_PER_EXPORTED_FILE).csv(
         path,
         header=True,

@@ -24,8 +24,15 @@ from tillstar.sources import files
 Arguments = ParamSpec("Arguments")
 
 MAX_BROADCAST_BYTES = 16 * 2**20
+# Parquet's second version stores keys and dates as differences, and codes without shared prefixes.
+COMPACT_PARQUET = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.writer.version": "PARQUET_2_0",
+}
 
 _scoped_folders: ContextVar[dict[str, SparkSession] | None] = ContextVar("folders", default=None)
+_compact: ContextVar[bool] = ContextVar("compact", default=False)
 _root_lock = threading.Lock()
 
 
@@ -84,12 +91,22 @@ def scratch_scope() -> Iterator[Collection[str]]:
             file_system.delete(location, True)
 
 
+@contextmanager
+def compact_scratch() -> Iterator[None]:
+    """Write the block's scratch tables in the form that suits keys, codes and dates."""
+    token = _compact.set(True)
+    try:
+        yield
+    finally:
+        _compact.reset(token)
+
+
 def _write_table(
     rows: DataFrame, spark: SparkSession, metrics: dict[str, Column]
 ) -> tuple[DataFrame, dict[str, Any]]:
     path = scratch_folder(spark, "table")
     observed, observation = measuring(rows, metrics)
-    observed.write.parquet(path)
+    observed.write.options(**(COMPACT_PARQUET if _compact.get() else {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path), observation.get
 
 
