@@ -13,6 +13,7 @@ from tillstar.jobs.staging import export_feeds, stage_feeds, staged_feeds
 from tillstar.plans import facts
 from tillstar.plans.cleansers import DELIVERY, SALE
 from tillstar.sources.scratch import materialize
+from tillstar.sources.tables import FACT_DELIVERIES
 from tillstar.sources.warehouse import Table
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -83,3 +84,16 @@ def test_a_compressed_export_keeps_commas_quotes_and_line_breaks(spark, warehous
     assert {path.suffix for path in drop.glob("*/part-*")} == {".gz"}
     stage_feeds(warehouse, str(drop), exported=True)
     assert staged_feeds(warehouse)[SALE.feed].first().product_name == name
+
+
+def test_a_reprocess_computes_its_extract_once(spark, run):
+    passed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            passed.add(len(batch))
+            yield batch
+
+    reports = DELIVERY.clean(make_feeds(spark, deliveries=PARCELS[:4])[DELIVERY.feed])
+    loading.load_deliveries(run, reports.mapInArrow(counting, reports.schema), reprocess=True)
+    assert passed.value == run.draft.read(FACT_DELIVERIES).count() == 4

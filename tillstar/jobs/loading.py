@@ -215,11 +215,11 @@ def load_deliveries(
 ) -> None:
     """Append one delivery per new code that has a sale, and log the rows without a sale or a date.
 
-    Stored deliveries never change. With ``reprocess``, they are all deleted first. Of both facts,
-    only the months that can hold a cited sale or a reported code are read.
+    Stored deliveries never change. With ``reprocess``, they are all deleted first. Otherwise, only
+    the months of both facts that can hold a cited sale or a reported code are read.
     """
     draft = run.draft
-    linked = link_to_stored_sales(draft, deliveries, link)
+    linked = link_to_stored_sales(draft, deliveries, link, whole_history=reprocess)
     deleted = row_count(draft, FACT_DELIVERIES) if reprocess else 0
     if reprocess:
         draft.replace(FACT_DELIVERIES, draft.read(FACT_DELIVERIES, partitions=[]))
@@ -251,15 +251,21 @@ def stored_deliveries(draft: Draft, reports: DataFrame) -> DataFrame:
 
 
 def link_to_stored_sales(
-    draft: Draft, deliveries: DataFrame, link: facts.Link = "source_seq"
+    draft: Draft,
+    deliveries: DataFrame,
+    link: facts.Link = "source_seq",
+    *,
+    whole_history: bool = False,
 ) -> DataFrame:
     """The clean deliveries with their date keys and their stored sales, computed once.
 
     Meanwhile the locator takes in the latest sales, so that later batches can pass over them.
+    The deliveries of the ``whole_history`` cite every month, so no pass is spent on finding which.
     """
     locator = Locator(FACT_SALES, link)
-    sales = locator.read(draft, deliveries.select("sale_ref")).selectExpr(*facts.INHERITED)
-    sales = _merged_if_many(sales, row_count(draft, FACT_SALES))
+    cited = deliveries.select("sale_ref")
+    sales = draft.read(FACT_SALES) if whole_history else locator.read(draft, cited)
+    sales = _merged_if_many(sales.selectExpr(*facts.INHERITED), row_count(draft, FACT_SALES))
     linked = facts.link_deliveries(deliveries, sales, draft.read(DIM_DATE), link)
     tasks = {"linked": partial(materialize, linked), "locator": partial(locator.update, draft)}
     return concurrently(draft.spark, tasks)["linked"]
