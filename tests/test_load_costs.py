@@ -5,13 +5,14 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import delivery, make_feeds, members, plan_of, sale, settings
-from tillstar.jobs import loading
+from tests.support import delivery, make_feeds, members, plan_of, rows_of, sale, settings
+from tillstar.jobs import delivery_updates, loading
 from tillstar.jobs.runs import Run, record_run, utc_now
 from tillstar.jobs.setup import open_warehouse
 from tillstar.jobs.staging import export_feeds, stage_feeds, staged_feeds
 from tillstar.plans import facts
 from tillstar.plans.cleansers import DELIVERY, SALE
+from tillstar.sources import warehouse as storage
 from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import FACT_DELIVERIES
 from tillstar.sources.warehouse import Table
@@ -97,3 +98,18 @@ def test_a_reprocess_computes_its_extract_once(spark, run):
     reports = DELIVERY.clean(make_feeds(spark, deliveries=PARCELS[:4])[DELIVERY.feed])
     loading.load_deliveries(run, reports.mapInArrow(counting, reports.schema), reprocess=True)
     assert passed.value == run.draft.read(FACT_DELIVERIES).count() == 4
+
+
+@pytest.mark.parametrize("few", [True, False])
+def test_only_many_changes_shuffle_the_stored_deliveries(spark, run, monkeypatch, few):
+    if not few:
+        monkeypatch.setattr(delivery_updates, "MAX_BROADCAST_BYTES", 0)
+        monkeypatch.setattr(loading, "_MAX_BROADCAST_ROWS", 0)
+    raw = make_feeds(spark, deliveries=[delivery("E3", 3, delivered="2020-01-09")])[DELIVERY.feed]
+    linked = loading.link_to_stored_sales(run.draft, DELIVERY.clean(raw))
+    written = note_calls(monkeypatch, storage, "measuring")
+    with settings(spark, NO_BROADCASTS):
+        assert delivery_updates._apply(run, linked) == {"inserted": 0, "updated": 1}
+        assert ("hashpartitioning" in plan_of(written[0][0])) != few
+    stored = rows_of(run.draft.read(FACT_DELIVERIES), "delivery_code", "delivery_date_key % 1000")
+    assert [day for _, day in stored] == [101, 201, 109, 201, 101, 201]

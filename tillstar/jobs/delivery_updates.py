@@ -5,22 +5,28 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.jobs.loading import DELIVERIES_BY_CODE, link_to_stored_sales, store_deliveries
+from tillstar.jobs.loading import (
+    DELIVERIES_BY_CODE,
+    link_to_stored_sales,
+    store_deliveries,
+    stored_deliveries,
+)
 from tillstar.jobs.runs import Counts, Run, record_run
 from tillstar.operators.grouping import last_per_key, union_all
-from tillstar.operators.joins import any_differs, rows_cited_by
+from tillstar.operators.joins import any_differs
 from tillstar.plans import facts
 from tillstar.plans.cleansers import DELIVERY
 from tillstar.plans.dimensions import STATUS
 from tillstar.session import concurrently
 from tillstar.sources.feeds import FEED_ORDER
-from tillstar.sources.scratch import materialize_measured
+from tillstar.sources.scratch import MAX_BROADCAST_BYTES, materialize_measured
 from tillstar.sources.tables import FACT_DELIVERIES
 from tillstar.sources.warehouse import Warehouse
 
 MERGING = "merge_deliveries"
 
 _TRACKED = ("status_id", "delivery_date_key")
+_TRACKED_BYTES = 12
 
 
 def merge_deliveries(warehouse: Warehouse, raw: DataFrame, batch_no: int | None = None) -> Run:
@@ -47,8 +53,7 @@ def merge_deliveries(warehouse: Warehouse, raw: DataFrame, batch_no: int | None
 
 def _apply(run: Run, reports: DataFrame) -> dict[str, int]:
     draft = run.draft
-    nearby = DELIVERIES_BY_CODE.read(draft, reports.select("delivery_code"))
-    stored = rows_cited_by(nearby, reports, "delivery_code").select(
+    stored = stored_deliveries(draft, reports).select(
         "delivery_code", F.struct("month_key", *_TRACKED).alias("old")
     )
     latest = last_per_key(reports, ["delivery_code"], FEED_ORDER).drop(*FEED_ORDER)
@@ -57,18 +62,23 @@ def _apply(run: Run, reports: DataFrame) -> dict[str, int]:
         facts.cite_member(latest, STATUS, draft).join(stored, "delivery_code", "left"),
         updated=F.count_if(differs),
         months=F.collect_set(F.when(differs, F.col("old.month_key"))),
+        size=F.sum(F.when(differs, F.octet_length("delivery_code") + _TRACKED_BYTES)),
     )
     if measured["updated"]:
-        _overwrite(run, matched.where(differs), measured["months"])
+        _overwrite(run, matched.where(differs), measured["months"], measured["size"])
     inserted = store_deliveries(run, matched.where("old IS NULL").drop("old", STATUS.key))
     DELIVERIES_BY_CODE.update(draft)
     return {"inserted": inserted, "updated": measured["updated"]}
 
 
-def _overwrite(run: Run, changes: DataFrame, months: list[int]) -> None:
+def _overwrite(run: Run, changes: DataFrame, months: list[int], size: int) -> None:
+    """Changes of a small ``size`` are broadcast, so that the stored rows are never shuffled."""
     news = changes.select("delivery_code", F.struct(*_TRACKED).alias("new"))
     values = {column: F.col(f"new.{column}") for column in _TRACKED}
     values |= {"updated_at": run.now, "updated_run_id": F.lit(run.run_id)}
+    write = run.draft.replace_partitions
+    if size <= MAX_BROADCAST_BYTES:
+        news, write = F.broadcast(news), run.draft.rewrite_partitions
     stored = run.draft.read(FACT_DELIVERIES, months).join(news, "delivery_code", "left")
     rows = stored.withColumns({name: F.nvl2("new", value, name) for name, value in values.items()})
-    run.draft.replace_partitions(FACT_DELIVERIES, months, rows)
+    write(FACT_DELIVERIES, months, rows)

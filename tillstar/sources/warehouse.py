@@ -229,6 +229,12 @@ class Draft(Snapshot):
         """Put ``rows`` in the place of the given partitions, even of those they leave empty."""
         return self._write(table, rows, self.folders(table, partitions), metrics)
 
+    def rewrite_partitions(
+        self, table: Table, partitions: Collection[int], rows: DataFrame, **metrics: Column
+    ) -> dict[str, Any]:
+        """Like ``replace_partitions``, without a shuffle, for rows that lie as they were read."""
+        return self._write(table, rows, self.folders(table, partitions), metrics, gather=False)
+
     def put_record(self, table: Table, record: dict[str, Any], replacing: str | None = None) -> str:
         """Add a single log record without a Spark job, so that it works when the cluster doesn't.
 
@@ -266,14 +272,19 @@ class Draft(Snapshot):
         self.version += 1
 
     def _write(
-        self, table: Table, rows: DataFrame, superseded: Collection[str], metrics: dict[str, Column]
+        self,
+        table: Table,
+        rows: DataFrame,
+        superseded: Collection[str],
+        metrics: dict[str, Column],
+        gather: bool = True,
     ) -> dict[str, Any]:
         table, write = self._entry(table).table, _new_write()
         if table.key:
             metrics = metrics | {"_last_key": F.max(table.key)}
         if table.partition:
             # A small partition becomes one file, and a large one is shared among many tasks.
-            rows = rows.hint("rebalance", table.partition)
+            rows = rows.hint("rebalance", table.partition) if gather else rows
             metrics = metrics | {"_partitions": F.collect_set(table.partition)}
         path = f"{self.warehouse.folder_of(table)}/{write}"
         observed, observation = measuring(rows, metrics)
