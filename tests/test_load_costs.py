@@ -113,3 +113,12 @@ def test_only_many_changes_shuffle_the_stored_deliveries(spark, run, monkeypatch
         assert ("hashpartitioning" in plan_of(written[0][0])) != few
     stored = rows_of(run.draft.read(FACT_DELIVERIES), "delivery_code", "delivery_date_key % 1000")
     assert [day for _, day in stored] == [101, 201, 109, 201, 101, 201]
+
+
+def test_a_later_batch_is_joined_only_with_the_sales_that_it_cites(spark, run, monkeypatch):
+    links = note_calls(monkeypatch, facts, "link_deliveries")
+    reports = [delivery(f"F{cited}", cited) for cited in (1, 6, 66, -62, None)]
+    raw = make_feeds(spark, deliveries=reports)[DELIVERY.feed]
+    loading.load_deliveries(run, DELIVERY.clean(raw))
+    assert rows_of(links[0][1], "source_seq") == [(1,), (6,)]
+    assert (run.total("inserted"), run.total("rejected")) == (2, 3)

@@ -23,7 +23,7 @@ from tillstar.plans.dimensions import DIMENSIONS, Dimension
 from tillstar.session import concurrently
 from tillstar.sources.feeds import Feeds
 from tillstar.sources.locator import Locator
-from tillstar.sources.scratch import materialize, materialize_measured
+from tillstar.sources.scratch import MAX_BROADCAST_BYTES, materialize, materialize_measured
 from tillstar.sources.tables import DIM_DATE, FACT_DELIVERIES, FACT_SALES, LOADING
 from tillstar.sources.warehouse import Draft, Table, Warehouse
 
@@ -36,6 +36,7 @@ SALES_BY_POSITION = Locator(FACT_SALES, "source_seq")
 DELIVERIES_BY_CODE = Locator(FACT_DELIVERIES, "delivery_code")
 
 _MAX_BROADCAST_ROWS = 2**19
+_BITMAP_BYTES = 16
 
 
 class Touched(NamedTuple):
@@ -265,6 +266,8 @@ def link_to_stored_sales(
     locator = Locator(FACT_SALES, link)
     cited = deliveries.select("sale_ref")
     sales = draft.read(FACT_SALES) if whole_history else locator.read(draft, cited)
+    if not whole_history and not draft.is_empty(FACT_DELIVERIES):
+        sales = _without_uncited(sales, cited, link)
     sales = _merged_if_many(sales.selectExpr(*facts.INHERITED), row_count(draft, FACT_SALES))
     linked = facts.link_deliveries(deliveries, sales, draft.read(DIM_DATE), link)
     tasks = {"linked": partial(materialize, linked), "locator": partial(locator.update, draft)}
@@ -294,6 +297,22 @@ def check_star(draft: Draft) -> None:
     refuse_violations(star_violations(draft, sales, deliveries, reachable))
 
 
+def _without_uncited(sales: DataFrame, cited: DataFrame, link: facts.Link) -> DataFrame:
+    """Drop the sales that no ``sale_ref`` cites, if that can be done before they are shuffled.
+
+    A later batch cites few sales, but in many months. They are broadcast as bitmaps of 64
+    neighbours; if even those are too many, the sales stay as they are.
+    """
+    blocks = cited.groupBy(F.shiftright("sale_ref", 6).alias("block"))
+    bitmaps, measured = materialize_measured(
+        blocks.agg(F.expr("bit_or(shiftleft(1L, int(sale_ref & 63))) AS bits"))
+    )
+    if measured["rows"] * _BITMAP_BYTES > MAX_BROADCAST_BYTES:
+        return sales
+    is_cited = F.expr(f"block = shiftright({link}, 6) AND getbit(bits, int({link} & 63)) = 1")
+    return sales.join(F.broadcast(bitmaps), is_cited, "left_semi")
+
+
 def _merged_if_many(rows: DataFrame, at_most: int) -> DataFrame:
     """Keep many rows from being broadcast just because their files compress well."""
     return rows.hint("merge") if at_most > _MAX_BROADCAST_ROWS else rows
