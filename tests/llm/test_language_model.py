@@ -126,3 +126,17 @@ def test_unigram_scores_are_exact_whatever_is_broadcast(spark, trained_on, max_c
     training = docs_of(spark, texts[:trained_on])
     scored = unigram_scores(docs_of(spark, texts), training, max_common=max_common)
     assert rows_of(scored.drop(*CLASHING)) == expected
+
+
+def test_long_texts_reach_a_worker_in_small_batches(spark, monkeypatch):
+    def bounded(texts, piece_bytes):
+        if texts.nbytes > piece_bytes:
+            raise MemoryError(f"a batch of {texts.nbytes} bytes")
+        return [slice(None)]
+
+    monkeypatch.setattr(language_model, "pieces", bounded)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    docs = spark.range(0, 100, numPartitions=1).selectExpr("repeat('word ', 20000) || id AS text")
+    assert fit_context_model(docs).grams.agg({"count": "sum"}).first()[0] == 10_000_390
+    assert spark.conf.get(setting) == before

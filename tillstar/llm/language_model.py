@@ -42,9 +42,10 @@ from tillstar.llm.words import (
     sum_per_text,
 )
 from tillstar.operators.joins import lookup
-from tillstar.sources.scratch import materialize, materialize_measured, scratch_scope, stored_result
+from tillstar.sources.scratch import materialize_measured, scratch_scope, stored_result
 
 _PIECE_BYTES = 2**22
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", _PIECE_BYTES * 7 // 8
 _KEYS_PER_TASK = 2**21
 _GRAMS_PER_STEP = 2**10
 _GRAMS_PER_LEARNER = 2**19
@@ -85,7 +86,7 @@ def fit_context_model(
     def grams_of(texts: pa.Array) -> np.ndarray:
         return byte_grams(Words(texts))[0]
 
-    grams, measured = materialize_measured(_count_keys(training, text_column, grams_of))
+    grams, measured = _store_in_batches(_count_keys(training, text_column, grams_of))
     endings = grams.groupBy(F.expr(f"key & {256 ** (max(SHORT_ORDERS) + 1) - 1} AS key"))
     counted = endings.agg(F.sum("count").alias("count")).toArrow()
     short_table, _ = count_contexts(*_gather(counted.to_batches()), SHORT_ORDERS)
@@ -132,7 +133,7 @@ def finish_model_scores(rows: DataFrame, model: CorpusModel, begun_column: str)
     total = begun["common_logs"]
     if model.table.partial:
         numbered = rows.withColumn(row, F.monotonically_increasing_id())
-        rows, measured = materialize_measured(numbered, rare=F.sum(F.size(begun["rare"])))
+        rows, measured = _store_in_batches(numbered, rare=F.sum(F.size(begun["rare"])))
         logs = _score_rare(rows.select(begun["rare"].alias("rare")), measured["rare"] or 0, model)
         rare = rows.select(row, F.explode(begun["rare"]).alias("key"))
         # Summed as decimals, the logs don't depend on the order in which they arrive.
@@ -158,7 +159,7 @@ def unigram_scores(
     Tokens that make up at least one in ``max_common`` of all, so no more than that many, are
     broadcast. The rare ones, which cannot be hot keys, are joined, with the same result.
     """
-    counts, measured = materialize_measured(
+    counts, measured = _store_in_batches(
         _count_keys(training, text_column, lambda texts: _tokens(texts)[0]), tokens=F.sum("count")
     )
     total = measured["tokens"] or 0
@@ -181,7 +182,7 @@ def unigram_scores(
     kept = docs.withColumn(free_name(docs, "partial"), partial).drop(text_column, *added)
     plain_names = [f"column{number}" for number in range(len(kept.columns) - 1)]
     opened = kept.toDF(*plain_names, "partial").select(*plain_names, "partial.*")
-    rows = materialize(opened.withColumn("row", F.monotonically_increasing_id()))
+    rows, _ = _store_in_batches(opened.withColumn("row", F.monotonically_increasing_id()))
 
     rare = rows.select("row", F.explode("rare").alias("key"))
     found = lookup(rare, counts.where(~is_common), "key", "inner").groupBy("row")
@@ -200,6 +201,36 @@ def unigram_scores(
     return scored.toDF(*kept.columns[:-1], *added)
 
 
+def _store_in_batches(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """Like ``materialize_measured``, while texts reach Python only a few megabytes at a time.
+
+    The JVM and the worker each hold several copies of a batch, all outside the heap.
+    """
+    settings = rows.sparkSession.conf
+    usual = settings.get(_BATCH_SETTING)
+    settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    try:
+        return materialize_measured(rows, **metrics)
+    finally:
+        settings.set(_BATCH_SETTING, usual)
+
+
+def _map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """Like ``mapInArrow``, but a worker that falls idle doesn't keep its task's working memory."""
+
+    def releasing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release_memory()
+
+    return rows.mapInArrow(releasing, schema)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system: that of Arrow, and that of NumPy."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _pack(model: ContextModel) -> dict:
     """A model to broadcast."""
     return _pack_table(model.table) | {"parameters": model.parameters}
@@ -209,6 +240,7 @@ def _unpack(memo: dict) -> ContextModel:
     """A worker process keeps its copy of a broadcast, and so whatever is added to the dict."""
     if "model" not in memo:
         memo["model"] = ContextModel(_unpack_table(memo), memo["parameters"])
+        _release_memory()
     return memo["model"]
 
 
@@ -286,7 +318,7 @@ def _count_keys(
         return _add_up(np.unique(keys_of(run).view(np.int64), return_counts=True) for run in runs)
 
     texts = docs.select(text_of(text_column).alias("text"))
-    partial = texts.mapInArrow(count, "key long, count long")
+    partial = _map_batches(texts, count, "key long, count long")
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
 
@@ -343,7 +375,7 @@ def _train(grams: DataFrame, rows: int, short_table: CountTable, max_common: int
 
     packed = "contexts binary, numbers binary, slots binary, slot_bytes long, partial boolean"
     schema = f"{packed}, parameters array<float>"
-    learned, learners = materialize_measured(_deal(grams, rows).mapInArrow(learn, schema))
+    learned, learners = materialize_measured(_map_batches(_deal(grams, rows), learn, schema))
     shared.destroy()
     vectors = (np.array(row[0]) for row in learned.select("parameters").toLocalIterator())
     parameters = np.float32(sum(vectors) / learners["rows"]) if rows else initial_parameters()
@@ -374,6 +406,6 @@ def _score_rare(lists: DataFrame, listed: int, model: CorpusModel) -> DataFrame:
         logs = np.concatenate(list(map(whole.log_probabilities, steps)))
         yield pa.record_batch({"key": wanted.view(np.int64), "log": logs})
 
-    asked = lists.mapInArrow(distinct, "key long, count long").selectExpr("key", "0L AS count")
+    asked = _map_batches(lists, distinct, "key long, count long").selectExpr("key", "0L AS count")
     dealt = _deal(model.grams.unionByName(asked), model.n_grams + listed)
-    return dealt.mapInArrow(score, "key long, log double")
+    return _map_batches(dealt, score, "key long, log double")
