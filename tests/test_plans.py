@@ -124,3 +124,19 @@ def test_a_crowd_of_short_names_is_paired_by_several_tasks(spark, monkeypatch):
     names = frame(spark, "k int, g int, t string", [(n, 0, chr(0x4E00 + n)) for n in range(800)])
     assert similarity.similar_pairs(names, "k", "g", "t", 1).count() == 800 * 799 // 2
     assert largest_shares and max(largest_shares) < 0.8
+
+
+def test_a_moderate_crowd_is_screened_and_not_divided_again(spark, monkeypatch):
+    divisions, divide = [], similarity._divide
+
+    def noting(rows, patterns):
+        divisions.append(patterns)
+        return divide(rows, patterns)
+
+    monkeypatch.setattr(similarity, "_divide", noting)
+    branch = "'supermercados unidos ' || conv(id * 37, 10, 16) AS t"
+    names = spark.range(400).selectExpr("id AS k", "0 AS g", branch)
+    pairs = similarity.similar_pairs(names, "k", "g", "t", 2)
+    compared = names.join(names.toDF("l", "g", "u"), "g").where("k < l AND levenshtein(t, u) <= 2")
+    assert rows_of(pairs) == rows_of(compared, "k", "l", "g", "levenshtein(t, u)")
+    assert len(divisions) == 2

@@ -6,21 +6,29 @@ listed under what is kept of it after leaving out any ``k`` segments, and asks f
 kept of each text no longer than itself. This extends the partition filter of Li et al., "Pass-Join"
 (2011), from one matching segment to all that must match.
 
-Many texts may agree on what is kept, as the branches of a chain share most of their name. Such a
-crowded bucket is not paired. It is divided in the same way by the parts that were left out.
+Many texts may agree on what is kept, as the branches of a chain share most of their name. The pairs
+of such a crowded bucket are screened by bitmaps of the parts that were left out, which moves no
+rows. A bucket too crowded even for that is divided in the same way by those parts.
 """
 
 from itertools import combinations, pairwise, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.grouping import union_all
 from tillstar.operators.joins import lookup, sliced_join, spread
-from tillstar.sources.scratch import materialize, materialize_measured, stored_result
+from tillstar.sources.scratch import (
+    MAX_BROADCAST_BYTES,
+    materialize,
+    materialize_measured,
+    stored_result,
+)
 
 CROWD = 64
 _KEPT_SEGMENTS = 2
+_BUCKET_BYTES = 17
+_GRAM_SIZES = (1, 2)
 
 # The segments that are left out, each with the number of characters by which it grew.
 Gaps = tuple[tuple[int, int], ...]
@@ -32,13 +40,15 @@ def similar_pairs(
 ) -> DataFrame:
     """``key_a < key_b``, ``group`` and ``distance`` of all rows within ``max_edits`` in a group.
 
-    A bucket of more than ``crowd`` texts is divided further. The result doesn't depend on that.
+    A bucket of more than ``crowd`` texts is screened, and one of more than its square is divided
+    further. The result doesn't depend on that.
     """
-    holders = materialize(rows.selectExpr(f"{key} AS key", f"{group} AS grp", f"{text} AS text"))
+    named = rows.selectExpr(f"{key} AS key", f"{group} AS grp", f"{text} AS text")
+    holders, measured = materialize_measured(named)
     texts = holders.groupBy("grp", "text").agg(F.count("*").alias("holders"))
     matches = texts.where("holders > 1").selectExpr("*", "text AS other", "0 AS distance")
     if max_edits:
-        matches = matches.unionByName(_near_texts(texts, max_edits, crowd))
+        matches = matches.unionByName(_near_texts(texts, measured["rows"], max_edits, crowd))
 
     # Copies of a text were compared once. Only now does each match become its pairs of keys.
     others = holders.selectExpr("grp", "text AS other", "key AS other_key")
@@ -53,7 +63,7 @@ def similar_pairs(
     )
 
 
-def _near_texts(texts: DataFrame, max_edits: int, crowd: int) -> DataFrame:
+def _near_texts(texts: DataFrame, count: int, max_edits: int, crowd: int) -> DataFrame:
     """Each pair of different texts once: ``text``, its ``holders``, ``other`` and ``distance``."""
     edited = _gap_patterns(max_edits)
     unchanged = [gaps for gaps in edited if not any(growth for _, growth in gaps)]
@@ -61,18 +71,22 @@ def _near_texts(texts: DataFrame, max_edits: int, crowd: int) -> DataFrame:
     candidates = []
     while True:
         listed, asking = _divide(listed, unchanged), _divide(asking, edited)
+        asking = _without_vain_asks(asking, listed, count)
         # Where no more than max_edits characters are left to differ, the whole crowd does match.
         sizes = listed.groupBy("bucket", F.expr(f"length(rest) > {max_edits} AS divisible")).count()
+        sizes = sizes.withColumn("divisible", F.expr(f"divisible AND count > {crowd**2}"))
         large, measured = materialize_measured(
             sizes.where(f"count > {crowd}"), divisible=F.count_if("divisible")
         )
+        if measured["rows"] * _BUCKET_BYTES <= MAX_BROADCAST_BYTES:
+            large = F.broadcast(large)
         crowded, others = large.where("divisible"), listed.selectExpr("bucket", "grp", "text other")
         few = lookup(others, large, "bucket", "left_anti")
         candidates.append(asking.join(few, ["bucket", "grp"]))
         if measured["rows"] > measured["divisible"]:
             matching = large.where("NOT divisible").drop("divisible")
-            sides = (lookup(side, matching, "bucket", "inner") for side in (others, asking))
-            candidates.append(sliced_join(*sides, ["bucket", "grp"], "count"))
+            sides = (lookup(side, matching, "bucket", "inner") for side in (listed, asking))
+            candidates.append(_screened_pairs(*sides, max_edits))
         if not measured["divisible"]:
             break
         listed = materialize(lookup(listed, crowded, "bucket", "left_semi"))
@@ -87,6 +101,48 @@ def _near_texts(texts: DataFrame, max_edits: int, crowd: int) -> DataFrame:
     )
 
 
+def _without_vain_asks(asking: DataFrame, listed: DataFrame, count: int) -> DataFrame:
+    """Drop most rows that ask for an empty bucket, before they are shuffled.
+
+    The buckets of ``count`` texts set bits in a bounded broadcast. A clash only lets a row through.
+    """
+    blocks = min(count + 1, MAX_BROADCAST_BYTES // _BUCKET_BYTES)
+    block = F.expr(f"pmod(shiftright(bucket, 6), {blocks})")
+    bit = F.expr("shiftleft(1L, int(bucket & 63))")
+    bitmaps = materialize(listed.groupBy(block.alias("block")).agg(F.bit_or(bit).alias("bits")))
+    is_set = (block == F.col("block")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return asking.join(F.broadcast(bitmaps), is_set, "left_semi")
+
+
+def _screened_pairs(listed: DataFrame, asking: DataFrame, max_edits: int) -> DataFrame:
+    """The pairs in each bucket whose ``rest`` can be within ``max_edits``.
+
+    An edit destroys at most ``n`` of a text's runs of ``n`` characters, so no match is lost.
+    """
+    others = listed.select(
+        "bucket",
+        "grp",
+        "count",
+        F.col("text").alias("other"),
+        *(_gram_bitmap(n).alias(f"has{n}") for n in _GRAM_SIZES),
+    )
+    asking = asking.withColumns({f"wants{n}": _gram_bitmap(n) for n in _GRAM_SIZES}).drop("rest")
+    few_lost = (
+        f"bit_count({one}{n} & ~{other}{n}) <= {n * max_edits}"
+        for n in _GRAM_SIZES
+        for one, other in (("has", "wants"), ("wants", "has"))
+    )
+    return sliced_join(others, asking, ["bucket", "grp"], "count").where(" AND ".join(few_lost))
+
+
+def _gram_bitmap(n: int) -> Column:
+    """One of 64 bits for each run of ``n`` characters in ``rest``, shorter ones at its end too."""
+    bit = f"shiftleft(1L, hash(substr(rest, place, {n})) & 63)"
+    bits = f"aggregate(sequence(1, length(rest) + 1), 0L, (bits, place) -> bits | {bit})"
+    # If it could be null, the planner would test that for every text, crowded or not.
+    return F.expr(f"coalesce({bits}, 0L)")
+
+
 def _gap_patterns(max_edits: int) -> list[Gaps]:
     """The ways in which ``max_edits`` edits can change a text's segments without shortening it."""
     patterns = []
