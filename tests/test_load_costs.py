@@ -4,17 +4,19 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import delivery, make_feeds, members, plan_of, rows_of, sale, settings
+from tests.support import customer, delivery, make_feeds, members, plan_of, rows_of, sale, settings
 from tillstar.jobs import delivery_updates, loading
 from tillstar.jobs.runs import Run, record_run, utc_now
 from tillstar.jobs.setup import open_warehouse
 from tillstar.jobs.staging import export_feeds, stage_feeds, staged_feeds
+from tillstar.operators import checks, layout
 from tillstar.plans import facts
 from tillstar.plans.cleansers import DELIVERY, SALE
 from tillstar.sources import warehouse as storage
-from tillstar.sources.scratch import materialize
-from tillstar.sources.tables import FACT_DELIVERIES
+from tillstar.sources.scratch import materialize, materialize_measured
+from tillstar.sources.tables import DIM_CUSTOMER, FACT_DELIVERIES, FACT_SALES
 from tillstar.sources.warehouse import Table
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -122,3 +124,67 @@ def test_a_later_batch_is_joined_only_with_the_sales_that_it_cites(spark, run, m
     loading.load_deliveries(run, DELIVERY.clean(raw))
     assert rows_of(links[0][1], "source_seq") == [(1,), (6,)]
     assert (run.total("inserted"), run.total("rejected")) == (2, 3)
+
+
+def test_new_facts_and_members_reach_their_files_without_a_shuffle(spark, warehouse, monkeypatch):
+    written = note_calls(monkeypatch, storage, "measuring")
+    feeds = make_feeds(spark, **members(), sales=SALES, deliveries=PARCELS)
+    loading.load_warehouse(warehouse, loading.cleaned_from(feeds))
+    plans = [plan_of(rows) for rows, metrics in written if "_partitions" in metrics]
+    assert len(plans) == 4 and "REBALANCE" not in "".join(plans)
+    for fact in (FACT_SALES, FACT_DELIVERIES):
+        assert rows_of(warehouse.read(fact), fact.key) == [(key,) for key in range(1, 7)]
+        assert len(warehouse.read(fact).inputFiles()) == 2
+
+
+@pytest.mark.parametrize("rows_per_task, tasks", [(1000, 2), (40, 3)])
+def test_scattered_months_are_each_read_by_few_tasks(spark, monkeypatch, rows_per_task, tasks):
+    monkeypatch.setattr(layout, "_ROWS_PER_TASK", rows_per_task)
+    rows = spark.range(0, 960, numPartitions=6).selectExpr("id", "id % 24 AS month")
+    grouped = layout.with_month_group(rows, F.col("month"), F.expr("id > 0"))
+    stored, _ = materialize_measured(grouped, layout.MONTH_GROUP)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        dealt = layout.group_by_group(stored, layout.group_sizes(stored))
+        placed = rows_of(dealt, "id", "month", "spark_partition_id()")
+    assert [row[0] for row in placed] == list(range(1, 960))
+    assert len({task for _, _, task in placed}) == 8 * tasks
+    assert len({(month, task) for _, month, task in placed}) == 24 * tasks
+
+
+@pytest.mark.parametrize("few", [True, False])
+def test_untouched_members_are_shuffled_only_in_a_huge_dimension(spark, run, monkeypatch, few):
+    def upsert(*customers):
+        clean = loading.cleaned_from(make_feeds(spark, customers=customers))
+        loading.upsert_dimension(run, facts.CUSTOMER, clean(facts.CUSTOMER.cleanser))
+
+    if not few:
+        monkeypatch.setattr(loading, "MAX_BROADCAST_BYTES", 0)
+    upsert(customer("2"))
+    written = note_calls(monkeypatch, storage, "measuring")
+    with settings(spark, NO_BROADCASTS):
+        upsert(customer("2", customer_name="Eva Sol"), customer("3"))
+        assert ("SortMergeJoin" in plan_of(written[0][0])) != few
+    stored = rows_of(run.draft.read(DIM_CUSTOMER), "customer_id", "customer_code", "customer_name")
+    assert stored == [(1, "1", "Ana Paz"), (2, "2", "Eva Sol"), (3, "3", "Ana Paz")]
+
+
+def test_sales_keep_a_tax_that_is_not_the_usual_one(spark, run):
+    sales = SALE.clean(make_feeds(spark, sales=SALES[:3])[SALE.feed])
+    taxed = sales.withColumn("vat_amount", F.expr("decode(source_seq, 1, vat_amount, 2, 1.05)"))
+    stored = rows_of(facts.sale_facts(taxed, run.draft), "source_seq", "string(vat_amount)")
+    assert stored == [(1, "2.10"), (2, "1.05"), (3, None)]
+
+
+def test_only_citations_outside_a_gapless_range_of_keys_are_shuffled(spark):
+    dense = spark.sql("SELECT explode(concat(array(-1), sequence(1, 200))) AS dense")
+    gapped = spark.sql("SELECT explode(array(1, 1, 3)) AS gapped")
+    gapless = checks.gapless_ranges({"dense": dense, "gapped": gapped})
+    assert gapless == {"dense": (1, 200)}
+    citing = spark.range(-1, 202).selectExpr("id", "if(id = 2, id, NULL) AS other")
+    tables = [
+        checks.KeyColumns(dense, ["dense"]),
+        checks.KeyColumns(gapped, ["gapped"]),
+        checks.KeyColumns(citing, [], {"id": "dense", "other": "gapped"}),
+    ]
+    assert rows_of(checks.check_keys(tables, gapless)) == [("dense", 0, 2), ("gapped", 1, 1)]
+    assert checks._key_values(tables[2], ["dense", "gapped"], gapless).count() == 4

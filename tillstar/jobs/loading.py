@@ -1,20 +1,24 @@
 """From the clean layer to the star. Each step works in a run's draft and notes its counts there."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.dates import month_of_key
 from tillstar.jobs.runs import Counts, Run, record_run
 from tillstar.jobs.staging import note_reached
+from tillstar.operators.bitmaps import as_bitmaps, join_bitmaps
 from tillstar.operators.calendar import FIRST_DAY, LAST_DAY, missing_days
 from tillstar.operators.checks import refuse_violations
+from tillstar.operators.grouping import union_all
 from tillstar.operators.joins import lookup, rows_cited_by
+from tillstar.operators.layout import MONTH_GROUP, group_by_group, group_sizes, with_month_group
 from tillstar.operators.ordering import assign_keys
 from tillstar.plans import dimensions, facts
 from tillstar.plans.cleansers import CLEANSERS, DELIVERY, SALE, Cleanser
@@ -37,6 +41,7 @@ DELIVERIES_BY_CODE = Locator(FACT_DELIVERIES, "delivery_code")
 
 _MAX_BROADCAST_ROWS = 2**19
 _BITMAP_BYTES = 16
+_DATED_BY = {FACT_SALES: "date_key", FACT_DELIVERIES: "ship_date_key"}
 
 
 class Touched(NamedTuple):
@@ -118,8 +123,8 @@ def upsert_dimension(
     the batch's codes are read, and only those that do, or that gain members, are rewritten.
     """
     draft, table, code = run.draft, dimension.table, dimension.code
-    locator, write = Locator(table, code), partial(draft.replace, table)
-    partitioned = len(draft.partitions(table)) > 1
+    locator, touched = Locator(table, code), draft.partitions(table)
+    partitioned = len(touched) > 1
     stored = locator.read(draft, cleaned.select(code)) if partitioned else draft.read(table)
     brought = dimensions.upsert(
         dimension,
@@ -133,8 +138,12 @@ def upsert_dimension(
     if partitioned:
         (touched,) = brought.agg(F.collect_set(table.partition)).first()
         stored = draft.read(table, touched)
-        write = partial(draft.replace_partitions, table, touched)
-    rows = stored.join(brought, code, "left_anti").unionByName(brought)
+    if table.partition:
+        rows = _members_by_key_range(draft, table, stored, brought)
+        write = partial(draft.rewrite_partitions, table, touched)
+    else:
+        rows = stored.join(brought, code, "left_anti").unionByName(brought)
+        write = partial(draft.replace, table)
     if dimension.number and draft.is_empty(table):
         rows = rows.unionByName(dimensions.unknown_member(draft.spark, dimension, run.now))
     action = dimensions.action_of_run(run.run_id)
@@ -167,7 +176,8 @@ def load_sales(
             stored = _merged_if_many(stored, row_count(draft, FACT_SALES))
             rows = lookup(rows, stored, facts.SALE_IDENTITY, "left_anti")
     numbered = number_sales(draft, rows, in_source_order)
-    counts = append_sales(run, numbered, facts.sales_rejects(numbered))
+    orphans = numbered.where(F.isnull(MONTH_GROUP))
+    counts = append_sales(run, numbered, facts.sales_rejects(orphans))
     run.steps[FACT_SALES.name] = replace(counts, deleted=deleted)
 
 
@@ -196,17 +206,19 @@ def delete_sales(draft: Draft, touched: Touched) -> int:
 def number_sales(draft: Draft, rows: DataFrame, in_source_order: bool = False) -> DataFrame:
     """Give the resolved rows the next sale ids. Orphans stay, so that the lookups run only once."""
     order = ["source_seq"] if in_source_order else []
-    after = draft.last_key(FACT_SALES)
-    return assign_keys(rows, FACT_SALES.key, after, where=facts.is_resolved(), order_by=order)
+    return _number_facts(
+        rows, FACT_SALES, draft.last_key(FACT_SALES), facts.is_resolved(), order_by=order
+    )
 
 
 def append_sales(run: Run, numbered: DataFrame, rejects: DataFrame) -> Counts:
     """Append the rows that ``number_sales`` gave an id, and log the rejects at the same time."""
-    rows = run.stamp(numbered.where(F.isnotnull(FACT_SALES.key)), "loaded_at")
-    writes = {
-        "inserted": partial(_append_facts, run.draft, FACT_SALES, rows),
-        "rejected": partial(run.log_rejects, rejects),
-    }
+
+    def append() -> int:
+        rows = group_by_group(numbered, group_sizes(numbered))
+        return _append_facts(run.draft, FACT_SALES, run.stamp(rows, "loaded_at"))
+
+    writes = {"inserted": append, "rejected": partial(run.log_rejects, rejects)}
     written = concurrently(run.draft.spark, writes)
     return Counts(inserted=written["inserted"], rejected=written["rejected"]["rows"])
 
@@ -276,10 +288,9 @@ def link_to_stored_sales(
 
 def store_deliveries(run: Run, reports: DataFrame) -> int:
     """Append one delivery per linked report under the next keys, and return their number."""
-    numbered = assign_keys(reports, FACT_DELIVERIES.key, run.draft.last_key(FACT_DELIVERIES))
-    rows = run.stamp(facts.delivery_facts(numbered, run.draft), "loaded_at")
-    unchanged = rows.withColumns({"updated_at": run.now, "updated_run_id": F.lit(None)})
-    return _append_facts(run.draft, FACT_DELIVERIES, unchanged)
+    after = run.draft.last_key(FACT_DELIVERIES)
+    numbered = _number_facts(reports, FACT_DELIVERIES, after, F.lit(True))
+    return _append_deliveries(run, group_by_group(numbered, group_sizes(numbered)))
 
 
 def row_count(draft: Draft, fact: Table) -> int:
@@ -297,20 +308,35 @@ def check_star(draft: Draft) -> None:
     refuse_violations(star_violations(draft, sales, deliveries, reachable))
 
 
+def _members_by_key_range(
+    draft: Draft, table: Table, stored: DataFrame, brought: DataFrame
+) -> DataFrame:
+    """The brought members and the other stored ones, in tasks that each hold few ranges of keys.
+
+    Stored members lie that way, and so do new ones, whose keys are consecutive. Neither is shuffled
+    as long as the dimension's keys, which are dense, fit a broadcast as bitmaps.
+    """
+    is_new = F.col("last_action") == dimensions.INSERTED
+    new, matched = brought.where(is_new), brought.where(~is_new)
+    if draft.is_empty(table):
+        return new
+    if draft.last_key(table) // 64 * _BITMAP_BYTES < MAX_BROADCAST_BYTES:
+        kept = join_bitmaps(stored, as_bitmaps(matched, table.key), table.key, "left_anti")
+    else:
+        kept = stored.join(matched, table.key, "left_anti").hint("rebalance", table.partition)
+    return union_all([kept, new, matched.hint("rebalance", table.partition)])
+
+
 def _without_uncited(sales: DataFrame, cited: DataFrame, link: facts.Link) -> DataFrame:
     """Drop the sales that no ``sale_ref`` cites, if that can be done before they are shuffled.
 
     A later batch cites few sales, but in many months. They are broadcast as bitmaps of 64
     neighbours; if even those are too many, the sales stay as they are.
     """
-    blocks = cited.groupBy(F.shiftright("sale_ref", 6).alias("block"))
-    bitmaps, measured = materialize_measured(
-        blocks.agg(F.expr("bit_or(shiftleft(1L, int(sale_ref & 63))) AS bits"))
-    )
+    bitmaps, measured = materialize_measured(as_bitmaps(cited, "sale_ref"))
     if measured["rows"] * _BITMAP_BYTES > MAX_BROADCAST_BYTES:
         return sales
-    is_cited = F.expr(f"block = shiftright({link}, 6) AND getbit(bits, int({link} & 63)) = 1")
-    return sales.join(F.broadcast(bitmaps), is_cited, "left_semi")
+    return join_bitmaps(sales, bitmaps, link, "left_semi")
 
 
 def _merged_if_many(rows: DataFrame, at_most: int) -> DataFrame:
@@ -318,9 +344,24 @@ def _merged_if_many(rows: DataFrame, at_most: int) -> DataFrame:
     return rows.hint("merge") if at_most > _MAX_BROADCAST_ROWS else rows
 
 
+def _number_facts(
+    rows: DataFrame, fact: Table, after: int, where: Column, order_by: Sequence[str] = ()
+) -> DataFrame:
+    grouped = with_month_group(rows, month_of_key(_DATED_BY[fact]), where)
+    return assign_keys(
+        grouped, fact.key, after, where=where, order_by=order_by, stored_by=MONTH_GROUP
+    )
+
+
+def _append_deliveries(run: Run, numbered: DataFrame) -> int:
+    rows = run.stamp(facts.delivery_facts(numbered, run.draft), "loaded_at")
+    unchanged = rows.withColumns({"updated_at": run.now, "updated_run_id": F.lit(None)})
+    return _append_facts(run.draft, FACT_DELIVERIES, unchanged)
+
+
 def _append_facts(draft: Draft, fact: Table, rows: DataFrame) -> int:
     before = row_count(draft, fact)
-    written = draft.append(fact, rows, last_position=F.max("source_seq"))
+    written = draft.append_in_place(fact, rows, last_position=F.max("source_seq"))
     draft.set_mark(fact, "row_count", before + written["rows"])
     # Sales that bypass staging take up their positions too.
     note_reached(draft, last_position=written["last_position"])

@@ -1,13 +1,16 @@
 """Constraints as queries. Parquet enforces none, so loads run these before they publish."""
 
 from collections.abc import Mapping, Sequence
+from itertools import starmap
 from types import MappingProxyType
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.grouping import union_all
+from tillstar.operators.grouping import union_all, union_feeds
+
+_BIT = "shiftleft(1L, int(value & 63))"
 
 
 class ConstraintViolation(ValueError):
@@ -104,23 +107,43 @@ def check_references(rows: DataFrame, references: Mapping[str, Reference]) -> Da
     )
 
 
-def check_keys(tables: Sequence[KeyColumns]) -> DataFrame:
+def gapless_ranges(tables: Mapping[str, DataFrame]) -> dict[str, tuple[int, int]]:
+    """The least and greatest positive value of each key whose table lacks none between them."""
+    values = union_feeds({k: rows.selectExpr(f"{k} AS value") for k, rows in tables.items()}, "key")
+    blocks = (
+        values.where("value > 0")
+        .groupBy("key", F.shiftright("value", 6))
+        .agg(
+            F.expr("min(value) AS low"),
+            F.expr("max(value) AS high"),
+            F.expr(f"bit_count(bit_or({_BIT})) AS held"),
+        )
+    )
+    ranges = blocks.groupBy("key").agg(
+        F.expr("min(low) AS low"), F.expr("max(high) AS high"), F.expr("sum(held) AS held")
+    )
+    gapless = ranges.where("held = high - low + 1").collect()
+    return {row.key: (row.low, row.high) for row in gapless}
+
+
+def check_keys(
+    tables: Sequence[KeyColumns], gapless: Mapping[str, tuple[int, int]] = MappingProxyType({})
+) -> DataFrame:
     """Test the integer primary and foreign keys of several tables, with one scan of each.
 
     One row per ``key``: the definitions that are ``repeated``, and the values that are cited but
     ``missing``. Values travel as bitmaps of 64 neighbours, which each task merges first. So dense
     keys make a small shuffle, and a value that many rows cite costs no more than any other.
+    A citation within its key's ``gapless_ranges`` cannot be missing, and doesn't travel at all.
     """
     keys = sorted({key for table in tables for key in (*table.defines, *table.cites.values())})
-    bit = "shiftleft(1L, int(value & 63))"
     bitmaps = (
-        union_all(_key_values(table, keys) for table in tables)
-        .where("value IS NOT NULL")
-        .groupBy("key_no", F.shiftright("value", 6))
+        union_all(_key_values(table, keys, gapless) for table in tables)
+        .groupBy("key_no", "block")
         .agg(
             F.expr("count_if(defines) AS definitions"),
-            F.expr(f"bit_or(if(defines, {bit}, 0)) AS defined"),
-            F.expr(f"bit_or(if(defines, 0, {bit})) AS cited"),
+            F.expr("bit_or(if(defines, bit, 0)) AS defined"),
+            F.expr("bit_or(if(defines, 0, bit)) AS cited"),
         )
     )
     return bitmaps.groupBy(F.get(F.lit(keys), "key_no").alias("key")).agg(
@@ -129,8 +152,19 @@ def check_keys(tables: Sequence[KeyColumns]) -> DataFrame:
     )
 
 
-def _key_values(table: KeyColumns, keys: list[str]) -> DataFrame:
-    values = [f"{keys.index(key)}, bigint({key}), true" for key in table.defines]
-    values += [f"{keys.index(key)}, bigint({column}), false" for column, key in table.cites.items()]
-    stacked = f"stack({len(values)}, {', '.join(values)})"
-    return table.rows.selectExpr(f"{stacked} AS (key_no, value, defines)")
+def _key_values(
+    table: KeyColumns, keys: list[str], gapless: Mapping[str, tuple[int, int]]
+) -> DataFrame:
+    def doubtful(column: str, key: str) -> str:
+        low, high = gapless.get(key, (1, 0))
+        return f"if({column} >= {low} AND {column} <= {high}, NULL, {column})"
+
+    values = ", ".join([*table.defines, *starmap(doubtful, table.cites.items())])
+    numbers = ", ".join(str(keys.index(key)) for key in (*table.defines, *table.cites.values()))
+    listed = table.rows.selectExpr(f"posexplode(array({values})) AS (place, value)")
+    return listed.where("value IS NOT NULL").selectExpr(
+        f"array({numbers})[place] AS key_no",
+        f"place < {len(table.defines)} AS defines",
+        "shiftright(bigint(value), 6) AS block",
+        f"{_BIT} AS bit",
+    )

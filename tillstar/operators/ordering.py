@@ -30,14 +30,16 @@ def assign_keys(
     *,
     where: Column | None = None,
     order_by: Sequence[Column | str] = (),
+    stored_by: str | None = None,
 ) -> DataFrame:
     """Add the column ``key``, which numbers the rows from ``after + 1`` without gaps.
 
     With ``where``, only the rows that meet it are numbered and the others get null. With
     ``order_by``, the keys follow that order; otherwise they come in any order and nothing is
-    shuffled. The result is stored, so using it several times doesn't compute ``rows`` again.
+    shuffled. The result is stored, so using it several times doesn't compute ``rows`` again, and a
+    filter on the column ``stored_by`` reads only the files of its values.
     """
-    blocks, single = _in_blocks(rows, order_by, where)
+    blocks, single = _in_blocks(rows, order_by, where, stored_by)
     number = F.expr(f"_place % {_BLOCK_SPAN} + {after + 1}")
     if not single:
         blocks = _with_carry(blocks, [], {key: F.expr("nvl2(_place, 1, 0)")})
@@ -104,13 +106,16 @@ def top_rows_per_key(
 
 
 def _in_blocks(
-    rows: DataFrame, order_by: Sequence[Column | str], where: Column | None = None
+    rows: DataFrame,
+    order_by: Sequence[Column | str],
+    where: Column | None = None,
+    stored_by: str | None = None,
 ) -> tuple[DataFrame, bool]:
     """The stored rows with ``_place`` and ``_block``, and whether all are in the first block."""
     ordered = rows.orderBy(*order_by) if order_by else rows
     place = F.monotonically_increasing_id()
     placed = ordered.withColumn("_place", place if where is None else F.when(where, place))
-    stored, measured = materialize_measured(placed, last_place=F.max("_place"))
+    stored, measured = materialize_measured(placed, stored_by, last_place=F.max("_place"))
     blocks = stored.selectExpr("*", f"_place div {_BLOCK_SPAN} AS _block")
     return blocks, (measured["last_place"] or 0) < _BLOCK_SPAN
 

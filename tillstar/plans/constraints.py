@@ -11,6 +11,7 @@ from tillstar.operators.checks import (
     check_keys,
     check_rows,
     check_unique,
+    gapless_ranges,
     max_width,
     not_null,
     satisfies,
@@ -133,14 +134,15 @@ def star_violations(
 def _broken_keys(
     star: Snapshot, sales: DataFrame, deliveries: DataFrame, reachable_sales: DataFrame
 ) -> DataFrame:
+    members = {dimension.key: star.read(dimension.table) for dimension in DIMENSIONS}
     tables = [
         KeyColumns(star.read(DIM_DATE), ["date_key"]),
-        *(KeyColumns(star.read(dimension.table), [dimension.key]) for dimension in DIMENSIONS),
+        *(KeyColumns(rows, [key]) for key, rows in members.items()),
         KeyColumns(reachable_sales, ["sale_id", "source_seq"]),
         KeyColumns(sales, [], SALE_REFERENCES),
         KeyColumns(deliveries, ["delivery_id"], DELIVERY_REFERENCES),
     ]
-    return check_keys(tables).selectExpr(
+    return check_keys(tables, gapless_ranges(members)).selectExpr(
         "stack(2, 'unique ' || key, repeated, 'reference to ' || key, missing)"
         " AS (constraint_name, violations)"
     )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import date_of_key, month_of_key
+from tillstar.functions.money import MONEY, net_amount, vat_amount
 from tillstar.functions.parsing import parse_int
 from tillstar.functions.text import render
 from tillstar.operators.calendar import lookup_date_roles
@@ -81,8 +82,12 @@ def sale_facts(sales: DataFrame, star: Snapshot) -> DataFrame:
     is_orphan = _lacks_any(SALE_REASONS)
     natural_keys = ["sale_date", *(dimension.code for dimension in SALE_DIMENSIONS)]
     columns = {column: F.when(is_orphan, F.col(column)) for column in natural_keys}
-    rows = resolve_keys(sales.drop("net", "run_id", "processed_at"), star)
-    return rows.withColumns(columns | {"month_key": month_of_key("date_key")})
+    # The tax is shuffled as its difference from the usual one, which takes next to no room.
+    vat, usual = F.col("vat_amount"), F.coalesce(vat_amount(net_amount()), F.lit(0))
+    narrow = sales.withColumn("vat_amount", (vat - usual).cast(MONEY))
+    rows = resolve_keys(narrow.drop("net", "run_id", "processed_at"), star)
+    derived = {"vat_amount": (vat + usual).cast(MONEY), "month_key": month_of_key("date_key")}
+    return rows.withColumns(columns | derived)
 
 
 def sales_rejects(resolved: DataFrame) -> DataFrame:
@@ -116,8 +121,11 @@ def link_deliveries(
         .withColumns(numbers)
         .selectExpr(*FEED_ORDER, "delivery_code", "sale_ref", *roles.values(), *numbers)
     )
-    cited = sales.selectExpr("*", f"{link} AS sale_ref")
-    return lookup(reports, cited, "sale_ref").drop("sale_ref")
+    # The cited number is shuffled once, as the join key.
+    cited = sales.withColumnRenamed(link, "sale_ref").withColumn("has_sale", F.lit(True))
+    found = F.when(F.col("has_sale"), F.col("sale_ref"))
+    linked = lookup(reports, cited, "sale_ref").withColumn(link, found)
+    return linked.selectExpr(*reports.columns, *sales.columns).drop("sale_ref")
 
 
 def is_loadable() -> Column:

@@ -49,10 +49,10 @@ def concurrently(
 
     Every task has ended by the time the first failure is raised.
     """
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
+        # Spark notes the running query in a thread's properties, so each gets its own copy.
         futures = {
-            key: pool.submit(contextvars.copy_context().run, inherit(task))
+            key: pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(task))
             for key, task in tasks.items()
         }
     return {key: future.result() for key, future in futures.items()}

@@ -54,9 +54,14 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return _write_table(rows, spark or rows.sparkSession, {})[0]
 
 
-def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``materialize``; also return the count ``rows`` and ``metrics`` from the same pass."""
-    return _write_table(rows, rows.sparkSession, metrics)
+def materialize_measured(
+    rows: DataFrame, stored_by: str | None = None, **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``; also return the count ``rows`` and ``metrics`` from the same pass.
+
+    Each value of the column ``stored_by`` gets its own files, so that it can be read alone.
+    """
+    return _write_table(rows, rows.sparkSession, metrics, stored_by)
 
 
 def join_side(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
@@ -102,11 +107,12 @@ def compact_scratch() -> Iterator[None]:
 
 
 def _write_table(
-    rows: DataFrame, spark: SparkSession, metrics: dict[str, Column]
+    rows: DataFrame, spark: SparkSession, metrics: dict[str, Column], stored_by: str | None = None
 ) -> tuple[DataFrame, dict[str, Any]]:
     path = scratch_folder(spark, "table")
     observed, observation = measuring(rows, metrics)
-    observed.write.options(**(COMPACT_PARQUET if _compact.get() else {})).parquet(path)
+    writer = observed.write.options(**(COMPACT_PARQUET if _compact.get() else {}))
+    writer.parquet(path, partitionBy=stored_by)
     return spark.read.schema(rows.schema).parquet(path), observation.get
 
 

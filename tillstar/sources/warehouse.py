@@ -219,6 +219,10 @@ class Draft(Snapshot):
         """Add ``rows`` without touching the stored ones."""
         return self._write(table, rows, (), metrics)
 
+    def append_in_place(self, table: Table, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
+        """Like ``append``, without a shuffle, for rows whose tasks each hold few partitions."""
+        return self._write(table, rows, (), metrics, gather=False)
+
     def replace(self, table: Table, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
         """Make ``rows`` the table's contents. They may be derived from the table itself."""
         return self._write(table, rows, self.folders(table), metrics)
