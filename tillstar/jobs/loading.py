@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import month_of_key
 from tillstar.jobs.runs import Counts, Run, record_run
 from tillstar.jobs.staging import note_reached
-from tillstar.operators.bitmaps import as_bitmaps, join_bitmaps
+from tillstar.operators.bitmaps import as_bitmaps, join_bitmaps, mark_by_filter, repeat_filter
 from tillstar.operators.calendar import FIRST_DAY, LAST_DAY, missing_days
 from tillstar.operators.checks import refuse_violations
 from tillstar.operators.grouping import union_all
@@ -40,6 +40,8 @@ SALES_BY_POSITION = Locator(FACT_SALES, "source_seq")
 DELIVERIES_BY_CODE = Locator(FACT_DELIVERIES, "delivery_code")
 
 _MAX_BROADCAST_ROWS = 2**19
+# From this size on, a pass over the delivery codes costs less than the shuffle that it saves.
+_LARGE_STAR_SALES = 2**19
 _BITMAP_BYTES = 16
 _DATED_BY = {FACT_SALES: "date_key", FACT_DELIVERIES: "ship_date_key"}
 
@@ -232,16 +234,15 @@ def load_deliveries(
     the months of both facts that can hold a cited sale or a reported code are read.
     """
     draft = run.draft
-    linked = link_to_stored_sales(draft, deliveries, link, whole_history=reprocess)
     deleted = row_count(draft, FACT_DELIVERIES) if reprocess else 0
     if reprocess:
         draft.replace(FACT_DELIVERIES, draft.read(FACT_DELIVERIES, partitions=[]))
         draft.set_mark(FACT_DELIVERIES, "row_count", 0)
-
-    def store() -> int:
-        known = stored_deliveries(draft, linked)
-        reports = facts.first_reports(linked).join(known, "delivery_code", "left_anti")
-        return store_deliveries(run, reports)
+    if row_count(draft, FACT_SALES) > _LARGE_STAR_SALES:
+        linked, store = _link_with_rivals_apart(run, deliveries, link, reprocess)
+    else:
+        linked = link_to_stored_sales(draft, deliveries, link, whole_history=reprocess)
+        store = partial(_store_first_reports, run, linked)
 
     def log() -> int:
         return run.log_rejects(facts.delivery_rejects(linked))["rows"]
@@ -275,15 +276,8 @@ def link_to_stored_sales(
     Meanwhile the locator takes in the latest sales, so that later batches can pass over them.
     The deliveries of the ``whole_history`` cite every month, so no pass is spent on finding which.
     """
-    locator = Locator(FACT_SALES, link)
-    cited = deliveries.select("sale_ref")
-    sales = draft.read(FACT_SALES) if whole_history else locator.read(draft, cited)
-    if not whole_history and not draft.is_empty(FACT_DELIVERIES):
-        sales = _without_uncited(sales, cited, link)
-    sales = _merged_if_many(sales.selectExpr(*facts.INHERITED), row_count(draft, FACT_SALES))
-    linked = facts.link_deliveries(deliveries, sales, draft.read(DIM_DATE), link)
-    tasks = {"linked": partial(materialize, linked), "locator": partial(locator.update, draft)}
-    return concurrently(draft.spark, tasks)["linked"]
+    linked = _link(draft, deliveries, link, whole_history)
+    return _beside_locator(draft, link, partial(materialize, linked))
 
 
 def store_deliveries(run: Run, reports: DataFrame) -> int:
@@ -327,6 +321,62 @@ def _members_by_key_range(
     return union_all([kept, new, matched.hint("rebalance", table.partition)])
 
 
+def _link(draft: Draft, deliveries: DataFrame, link: facts.Link, whole_history: bool) -> DataFrame:
+    locator, cited = Locator(FACT_SALES, link), deliveries.select("sale_ref")
+    sales = draft.read(FACT_SALES) if whole_history else locator.read(draft, cited)
+    if not whole_history and not draft.is_empty(FACT_DELIVERIES):
+        sales = _without_uncited(sales, cited, link)
+    sales = _merged_if_many(sales.selectExpr(*facts.INHERITED), row_count(draft, FACT_SALES))
+    return facts.link_deliveries(deliveries, sales, draft.read(DIM_DATE), link)
+
+
+def _beside_locator(draft: Draft, link: facts.Link, job: Callable[[], DataFrame]) -> DataFrame:
+    tasks = {"job": job, "locator": partial(Locator(FACT_SALES, link).update, draft)}
+    return concurrently(draft.spark, tasks)["job"]
+
+
+def _store_first_reports(run: Run, linked: DataFrame) -> int:
+    return store_deliveries(run, _first_unknown(linked, stored_deliveries(run.draft, linked)))
+
+
+def _first_unknown(linked: DataFrame, known: DataFrame) -> DataFrame:
+    return facts.first_reports(linked).join(known, DELIVERY.code, "left_anti")
+
+
+def _link_with_rivals_apart(
+    run: Run, deliveries: DataFrame, link: facts.Link, whole_history: bool
+) -> tuple[DataFrame, Callable[[], int]]:
+    """The linked reports, and the job that stores the first of each new code.
+
+    A pass over the codes alone finds the reports that may have a rival, reported or stored. Only
+    those are shuffled by code. The others get their keys as they are linked.
+    """
+    draft, code = run.draft, DELIVERY.code
+    known, measured = draft.read(FACT_DELIVERIES).select(code), {"rows": 0}
+    if not draft.is_empty(FACT_DELIVERIES):
+        deliveries, measured = materialize_measured(deliveries.select(*facts.REPORTED))
+        codes = deliveries.select(code)
+        reported = _merged_if_many(codes.distinct(), measured["rows"])
+        nearby = DELIVERIES_BY_CODE.read(draft, codes).select(code)
+        known, measured = materialize_measured(nearby.join(reported, code, "left_semi"))
+    repeats = repeat_filter(deliveries.select(code).union(known), code)
+    linked = _link(draft, deliveries, link, whole_history)
+    marked = mark_by_filter(linked, repeats, code, "rivalled")
+    after, is_sole = draft.last_key(FACT_DELIVERIES), facts.is_loadable() & ~F.col("rivalled")
+    number = partial(_number_facts, marked, FACT_DELIVERIES, after, is_sole)
+    numbered = _beside_locator(draft, link, number)
+
+    def store() -> int:
+        sizes = group_sizes(numbered)
+        rivals = numbered.where(F.isnull(MONTH_GROUP)).drop(FACT_DELIVERIES.key, MONTH_GROUP)
+        first = _first_unknown(rivals.drop("rivalled"), _merged_if_many(known, measured["rows"]))
+        first = _number_facts(first, FACT_DELIVERIES, after + sizes.total(), F.lit(True))
+        rows = group_by_group(union_all([numbered, first]), sizes + group_sizes(first))
+        return _append_deliveries(run, rows)
+
+    return numbered, store
+
+
 def _without_uncited(sales: DataFrame, cited: DataFrame, link: facts.Link) -> DataFrame:
     """Drop the sales that no ``sale_ref`` cites, if that can be done before they are shuffled.
 

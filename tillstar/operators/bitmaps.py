@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A filter of codes has at most this many rows of 16 bytes, however many codes it holds.
+_FILTER_BLOCKS = 2**20
+
 
 def as_bitmaps(rows: DataFrame, number: str) -> DataFrame:
     """The values that a SQL integer takes in the rows."""
@@ -17,6 +20,43 @@ def join_bitmaps(rows: DataFrame, bitmaps: DataFrame, number: str, how: str) ->
     return rows.join(F.broadcast(bitmaps), is_set, how)
 
 
+def repeat_filter(rows: DataFrame, code: str) -> DataFrame:
+    """A filter of bounded size for all codes that several rows have. Others pass it by chance.
+
+    Codes that differ only in their last character are counted together, in one bitmap.
+    """
+    number = _code_number(code)
+    counted = (
+        rows.selectExpr(f"{number} AS number")
+        .groupBy(F.expr(f"{_block('number')} AS block"))
+        .agg(
+            F.expr("count(number) AS rows"),
+            F.expr(f"bit_or({_bit('number')}) AS seen"),
+            F.expr(f"bit_xor({_bit('number')}) AS odd"),
+        )
+    )
+    # If pairs don't account for all rows, any code of the block may be the one that has more.
+    repeated = "if(rows = 2 * bit_count(seen) - bit_count(odd), seen & ~odd, seen)"
+    return (
+        counted.where(f"{repeated} != 0")
+        .groupBy(F.expr(f"block & {_FILTER_BLOCKS - 1} AS block"))
+        .agg(F.expr(f"bit_or({repeated}) AS bits"))
+    )
+
+
+def mark_by_filter(rows: DataFrame, repeats: DataFrame, code: str, mark: str) -> DataFrame:
+    """Add ``mark``, which is true if the row's code passes a ``repeat_filter``."""
+    folded = rows.withColumn("_number", F.expr(f"{_code_number(code)} & {_FILTER_BLOCKS * 64 - 1}"))
+    joined = join_bitmaps(folded, repeats, "_number", "left")
+    return joined.selectExpr(*rows.columns, f"bits IS NOT NULL AS {mark}")
+
+
+def _code_number(code: str) -> str:
+    """Equal codes get equal numbers, and so do nulls."""
+    stem = f"shiftright(xxhash64(left({code}, length({code}) - 1)), 1)"
+    return f"({stem} + coalesce(ascii(right({code}, 1)), 0))"
+
+
 def _block(number: str) -> str:
     return f"shiftright({number}, 6)"
 

@@ -50,6 +50,15 @@ DELIVERY_REASONS = {
 
 # Sales have no natural key. They are identical if they agree in these columns.
 SALE_IDENTITY = ("date_key", "product_id", "customer_id", "store_id", "quantity", "unit_price")
+# What a load reads of a clean delivery.
+REPORTED = (
+    *FEED_ORDER,
+    "delivery_code",
+    "sale_ref",
+    "ship_date",
+    "delivery_date",
+    *DELIVERY_DIMENSIONS.values(),
+)
 # What a delivery takes over from its sale.
 INHERITED = ("sale_id", "source_seq", "date_key AS sale_date_key", "customer_id", "store_id")
 # The fact books no delivery cost, whatever the clean layer assumes.
