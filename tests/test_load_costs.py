@@ -3,6 +3,7 @@
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from tillstar.jobs import delivery_updates, loading
 from tillstar.jobs.runs import Run, record_run, utc_now
 from tillstar.jobs.setup import open_warehouse
 from tillstar.jobs.staging import export_feeds, stage_feeds, staged_feeds
-from tillstar.operators import bitmaps, checks, layout
+from tillstar.operators import bitmaps, checks, joins, layout
 from tillstar.plans import facts
 from tillstar.plans.cleansers import DELIVERY, SALE
 from tillstar.sources import warehouse as storage
@@ -225,3 +226,37 @@ def test_a_large_star_shuffles_by_code_only_reports_with_a_rival(
     assert load() == expected
     rivals = rows_of(shuffled[0][0].where(facts.is_loadable()), "delivery_code")
     assert rivals == [("A",), ("A",)] + [("E1",)] * (not reprocess)
+
+
+def test_large_lookups_sort_nothing_unless_they_would_not_fit_in_memory(spark, run, monkeypatch):
+    monkeypatch.setattr(joins, "_MIN_HASHED_MEMBERS", 0)
+    feeds = make_feeds(spark, sales=SALES, deliveries=PARCELS)
+    stored = note_calls(monkeypatch, loading, "materialize")
+    loading.load_deliveries(run, DELIVERY.clean(feeds[DELIVERY.feed]), reprocess=True)
+    resolved = facts.resolve_keys(SALE.clean(feeds[SALE.feed]), run.draft)
+    for plan in map(plan_of, (resolved, stored[0][0])):
+        assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert resolved.where(facts.is_resolved()).count() == run.total("inserted") == 6
+    huge = joins.hashed_if_fitting(spark.range(3), 10**10)
+    assert "SortMergeJoin" in plan_of(joins.lookup(spark.range(3), huge, "id"))
+
+
+def test_only_repeating_texts_are_written_with_a_dictionary(spark, warehouse):
+    table = Table("test", "labelled", {"amount": "bigint", "label": "string"})
+    rows = spark.range(0, 1000, numPartitions=1).selectExpr("id % 3 AS amount", "'a' AS label")
+    with record_run(warehouse, "test") as run:
+        run.draft.create(table)
+        run.draft.append(table, rows)
+        for stored in (run.draft.read(table), materialize(rows)):
+            (path,) = stored.inputFiles()
+            chunks = pq.read_metadata(path.removeprefix("file://")).row_group(0)
+            assert [chunks.column(n).has_dictionary_page for n in (0, 1)] == [False, True]
+
+
+def test_deleting_days_leaves_the_other_sales_unshuffled(spark, run, monkeypatch):
+    batch = SALE.clean(make_feeds(spark, sales=[sale("2020-01-05"), SALES[1]])[SALE.feed])
+    written = note_calls(monkeypatch, storage, "measuring")
+    loading.load_sales(run, batch, reprocess=True)
+    assert "REBALANCE" not in plan_of(written[0][0])
+    stored = rows_of(run.draft.read(FACT_SALES), "date_key % 1000")
+    assert stored == [(101,), (101,), (101,), (105,), (201,)]

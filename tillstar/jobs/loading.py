@@ -17,7 +17,7 @@ from tillstar.operators.bitmaps import as_bitmaps, join_bitmaps, mark_by_filter,
 from tillstar.operators.calendar import FIRST_DAY, LAST_DAY, missing_days
 from tillstar.operators.checks import refuse_violations
 from tillstar.operators.grouping import union_all
-from tillstar.operators.joins import lookup, rows_cited_by
+from tillstar.operators.joins import hashed_if_fitting, lookup, rows_cited_by
 from tillstar.operators.layout import MONTH_GROUP, group_by_group, group_sizes, with_month_group
 from tillstar.operators.ordering import assign_keys
 from tillstar.plans import dimensions, facts
@@ -198,7 +198,7 @@ def delete_sales(draft: Draft, touched: Touched) -> int:
     """Rewrite the touched months without the touched days. Return the number of sales deleted."""
     stored, total = draft.read(FACT_SALES, touched.months), row_count(draft, FACT_SALES)
     others = facts.rows_in_batch_dates(stored, touched.dates, inside=False)
-    rewrite = partial(draft.replace_partitions, FACT_SALES, touched.months, others)
+    rewrite = partial(draft.rewrite_partitions, FACT_SALES, touched.months, others)
     results = concurrently(draft.spark, {"before": stored.count, "after": rewrite})
     deleted = results["before"] - results["after"]["rows"]
     draft.set_mark(FACT_SALES, "row_count", total - deleted)
@@ -326,7 +326,7 @@ def _link(draft: Draft, deliveries: DataFrame, link: facts.Link, whole_history:
     sales = draft.read(FACT_SALES) if whole_history else locator.read(draft, cited)
     if not whole_history and not draft.is_empty(FACT_DELIVERIES):
         sales = _without_uncited(sales, cited, link)
-    sales = _merged_if_many(sales.selectExpr(*facts.INHERITED), row_count(draft, FACT_SALES))
+    sales = hashed_if_fitting(sales.selectExpr(*facts.INHERITED), row_count(draft, FACT_SALES))
     return facts.link_deliveries(deliveries, sales, draft.read(DIM_DATE), link)
 
 

@@ -9,7 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.session import fits_hash_join
+
 UNKNOWN_MEMBER = -1
+# Fewer members are left to Spark, which may broadcast them.
+_MIN_HASHED_MEMBERS = 2**19
 _ROWS_PER_SLICE = 256
 
 
@@ -29,6 +33,14 @@ def lookup(
     return rows.join(members.withColumns(detached), keys, how).withColumns(detached)
 
 
+def hashed_if_fitting(members: DataFrame, at_most: int) -> DataFrame:
+    """Have a lookup hash many narrow members with unique keys, so that neither side is sorted."""
+    if at_most <= _MIN_HASHED_MEMBERS:
+        return members
+    fitting = fits_hash_join(members.sparkSession, at_most)
+    return members.hint("shuffle_hash" if fitting else "merge")
+
+
 def lookup_or_unknown(rows: DataFrame, members: DataFrame, on: str, key: str) -> DataFrame:
     """Add the members' columns to the rows. On a miss, ``key`` is that of the unknown member."""
     return lookup(rows, members, on).withColumn(key, F.expr(f"coalesce({key}, {UNKNOWN_MEMBER})"))

@@ -13,7 +13,7 @@ from tillstar.functions.text import render
 from tillstar.operators.calendar import lookup_date_roles
 from tillstar.operators.cleansing import add_defaults, add_estimated_date
 from tillstar.operators.grouping import first_per_key
-from tillstar.operators.joins import lookup, lookup_or_unknown
+from tillstar.operators.joins import hashed_if_fitting, lookup, lookup_or_unknown
 from tillstar.plans.cleansers import INVALID_DATA, PARCEL_DEFAULTS
 from tillstar.plans.dimensions import (
     CUSTOMER,
@@ -72,6 +72,7 @@ def resolve_keys(sales: DataFrame, star: Snapshot) -> DataFrame:
     # The large dimensions come first, so that their shuffles don't carry the small ones' keys.
     for dimension in (PRODUCT, CUSTOMER, STORE):
         keys = star.read(dimension.table).selectExpr(dimension.code, dimension.key)
+        keys = hashed_if_fitting(keys, star.last_key(dimension.table))
         sales = lookup(sales, keys, dimension.code)
     return lookup_date_roles(sales, star.read(DIM_DATE), {"sale_date": "date_key"})
 

@@ -1,6 +1,7 @@
 """Creating a Spark session, measuring its jobs, and running independent ones side by side."""
 
 import contextvars
+import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -26,6 +27,13 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# A key with a few integers: at least this much in a shuffle, and at most this in a growing table.
+_SHUFFLED_ROW_BYTES = 20
+_HASHED_ROW_BYTES = 200
+# Hash tables may take this share of the heap beyond what Spark reserves.
+_HASHED_HEAP = 0.5
+_RESERVED_HEAP_BYTES = 300 * 2**20
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -35,6 +43,27 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def fits_hash_join(spark: SparkSession, rows: int) -> bool:
+    """True if every task of a shuffle can hash its share of so many narrow rows with unique keys.
+
+    Unlike a sort, a hash table cannot spill. A task gets one shuffle partition, or several that
+    adaptive execution merges up to its advisory size while that leaves no core idle.
+    """
+    context, setting = spark.sparkContext, spark.conf.get
+    all_cores = context.defaultParallelism
+    if re.fullmatch(r"local(\[.*\])?", context.master):
+        heap, cores = setting("spark.driver.memory", "1g"), all_cores
+    else:
+        heap = setting("spark.executor.memory", "1g")
+        cores = int(setting("spark.executor.cores", str(all_cores)))
+    advisory = _bytes(setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
+    merged = advisory / _SHUFFLED_ROW_BYTES
+    if setting("spark.sql.adaptive.coalescePartitions.parallelismFirst") == "true":
+        merged = min(merged, rows / all_cores)
+    share = max(rows / int(setting("spark.sql.shuffle.partitions")), merged)
+    return share * _HASHED_ROW_BYTES * cores <= (_bytes(heap) - _RESERVED_HEAP_BYTES) * _HASHED_HEAP
+
+
 def measuring(rows: DataFrame, metrics: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
     """The same rows, and where their count ``rows`` and ``metrics`` appear after an action."""
     observation = Observation()
@@ -56,3 +85,8 @@ def concurrently(
             for key, task in tasks.items()
         }
     return {key: future.result() for key, future in futures.items()}
+
+
+def _bytes(size: str) -> int:
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** ("bkmgtp".index(unit))

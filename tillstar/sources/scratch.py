@@ -30,6 +30,7 @@ COMPACT_PARQUET = {
     "parquet.compression.codec.zstd.level": "1",
     "parquet.writer.version": "PARQUET_2_0",
 }
+_AS_INTEGERS = ("int", "bigint", "decimal", "date", "timestamp")
 
 _scoped_folders: ContextVar[dict[str, SparkSession] | None] = ContextVar("folders", default=None)
 _compact: ContextVar[bool] = ContextVar("compact", default=False)
@@ -106,12 +107,21 @@ def compact_scratch() -> Iterator[None]:
         _compact.reset(token)
 
 
+def compact_parquet(rows: DataFrame, unique: str | None = None) -> dict[str, str]:
+    """``COMPACT_PARQUET``, without dictionaries for numbers, times and a ``unique`` text.
+
+    Differences store those in about as little room, and are quicker to write.
+    """
+    plain = [name for name, kind in rows.dtypes if kind.startswith(_AS_INTEGERS) or name == unique]
+    return COMPACT_PARQUET | {f"parquet.enable.dictionary#{name}": "false" for name in plain}
+
+
 def _write_table(
     rows: DataFrame, spark: SparkSession, metrics: dict[str, Column], stored_by: str | None = None
 ) -> tuple[DataFrame, dict[str, Any]]:
     path = scratch_folder(spark, "table")
     observed, observation = measuring(rows, metrics)
-    writer = observed.write.options(**(COMPACT_PARQUET if _compact.get() else {}))
+    writer = observed.write.options(**(compact_parquet(rows) if _compact.get() else {}))
     writer.parquet(path, partitionBy=stored_by)
     return spark.read.schema(rows.schema).parquet(path), observation.get
 

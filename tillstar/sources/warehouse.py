@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillstar.session import measuring
 from tillstar.sources import files
-from tillstar.sources.scratch import COMPACT_PARQUET
+from tillstar.sources.scratch import compact_parquet
 
 
 class MissingTable(LookupError):
@@ -295,7 +295,8 @@ class Draft(Snapshot):
         conformed = table.conform(observed)
         if table.partition and table.order:
             conformed = conformed.sortWithinPartitions(table.partition, table.order)
-        conformed.write.options(**COMPACT_PARQUET).parquet(path, partitionBy=table.partition)
+        writer = conformed.write.options(**compact_parquet(conformed, table.order))
+        writer.parquet(path, partitionBy=table.partition)
         measured = observation.get
         if table.partition:
             added = [f"{write}/{table.partition}={p}" for p in sorted(measured.pop("_partitions"))]
