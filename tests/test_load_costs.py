@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import customer, delivery, make_feeds, members, plan_of, rows_of, sale, settings
-from tillstar.jobs import delivery_updates, loading
+from tillstar.jobs import cleansing, delivery_updates, loading
 from tillstar.jobs.runs import Run, record_run, utc_now
 from tillstar.jobs.setup import open_warehouse
 from tillstar.jobs.staging import export_feeds, stage_feeds, staged_feeds
 from tillstar.operators import bitmaps, checks, joins, layout
-from tillstar.plans import facts
+from tillstar.plans import constraints, facts
 from tillstar.plans.cleansers import DELIVERY, SALE
 from tillstar.sources import warehouse as storage
 from tillstar.sources.scratch import materialize, materialize_measured
@@ -260,3 +260,24 @@ def test_deleting_days_leaves_the_other_sales_unshuffled(spark, run, monkeypatch
     assert "REBALANCE" not in plan_of(written[0][0])
     stored = rows_of(run.draft.read(FACT_SALES), "date_key % 1000")
     assert stored == [(101,), (101,), (101,), (105,), (201,)]
+
+
+def test_an_audit_cleans_and_compares_only_suspect_rows(spark, warehouse, monkeypatch):
+    # A made-up code of 17 letters, each of which becomes three in upper case.
+    widening = "\u0390" * 17
+    feeds = make_feeds(
+        spark,
+        customers=[customer("1"), customer("2"), customer("2", phone="5"), customer("3")],
+        sales=[*SALES, sale(store_code=widening), sale(store_code="x" * 50)],
+        deliveries=[*PARCELS, delivery("F", warehouse_code=None)],
+    )
+    checked = note_calls(monkeypatch, cleansing, "rule_violations")
+    compared = note_calls(monkeypatch, constraints, "check_unique")
+    cleansing.audit_feeds(warehouse, feeds)
+    assert [checked[0][0][cleanser].count() for cleanser in (SALE, DELIVERY)] == [2, 1]
+    assert rows_of(compared[0][0], "code") == [("2",), ("2",)]
+    assert rows_of(warehouse.read(cleansing.VIOLATIONS), "column_name", "row_count") == [
+        ("customer_code", 2),
+        ("store_code", 1),
+        ("warehouse_code", 1),
+    ]

@@ -19,7 +19,7 @@ from tillstar.plans.cleansers import (
     Cleanser,
     derive_carriers,
 )
-from tillstar.plans.constraints import key_violations, rule_violations
+from tillstar.plans.constraints import key_violations, rule_suspects, rule_violations
 from tillstar.session import concurrently
 from tillstar.sources.feeds import FEED_ORDER, Feeds
 from tillstar.sources.tables import CLEANSING, VIOLATIONS
@@ -54,9 +54,9 @@ def clean_all(
         run.draft.create_if_absent(VIOLATIONS)
         tasks = {"store": partial(store_clean, run, feeds, one_row_per_member(cleaned))}
         if strict:
-            _enforce_constraints(run, cleaned)
+            _enforce_constraints(run, feeds, cleaned)
         else:
-            tasks["report"] = partial(_report_violations, run, cleaned)
+            tasks["report"] = partial(_report_violations, run, feeds, cleaned)
         concurrently(warehouse.spark, tasks)
     return run
 
@@ -81,7 +81,7 @@ def audit_feeds(warehouse: Warehouse, feeds: Feeds) -> Run:
         run.draft.create_if_absent(VIOLATIONS)
         tasks = {
             "rejected": partial(_log_invalid, run, feeds, CLEANSERS),
-            "report": partial(_report_violations, run, cleanse(feeds)),
+            "report": partial(_report_violations, run, feeds, cleanse(feeds, MEMBER_CLEANSERS)),
         }
         rejected = concurrently(warehouse.spark, tasks)["rejected"]
         run.steps = {c.table.name: Counts(rejected=rejected[c.table.name]) for c in CLEANSERS}
@@ -131,22 +131,23 @@ def _batch_by_batch(cleanser: Cleanser, feeds: Feeds) -> DataFrame:
     return distinct_rows(rows) if cleanser in MEMBER_CLEANSERS else rows
 
 
-def _report_violations(run: Run, cleaned: Cleaned) -> None:
+def _report_violations(run: Run, feeds: Feeds, cleaned: Cleaned) -> None:
     members = {cleanser: cleaned[cleanser] for cleanser in MEMBER_CLEANSERS}
-    if broken := _store_violations(run, [_repeated_codes(members), _bad_values(cleaned)]):
+    if broken := _store_violations(run, [_repeated_codes(members), _bad_values(feeds)]):
         logger.warning("The batch breaks %s; see run %d in %s", broken, run.run_id, VIOLATIONS)
 
 
-def _enforce_constraints(run: Run, cleaned: Cleaned) -> None:
+def _enforce_constraints(run: Run, feeds: Feeds, cleaned: Cleaned) -> None:
     checked = {cleanser: cleaned[cleanser] for cleanser in FEED_CLEANSERS}
-    if broken := _store_violations(run, [_repeated_codes(checked), _bad_values(cleaned)]):
+    if broken := _store_violations(run, [_repeated_codes(checked), _bad_values(feeds)]):
         # The draft holds nothing but the violations, which must outlive the failed run.
         run.draft.publish()
         raise ConstraintViolation(f"The batch breaks {broken}")
 
 
-def _bad_values(cleaned: Cleaned) -> DataFrame:
-    broken = rule_violations({cleanser: cleaned[cleanser] for cleanser in FEED_CLEANSERS})
+def _bad_values(feeds: Feeds) -> DataFrame:
+    suspects = {c: c.clean(rule_suspects(c, feeds[c.feed])) for c in FEED_CLEANSERS}
+    broken = rule_violations(suspects)
     return broken.withColumnRenamed("violations", "row_count")
 
 

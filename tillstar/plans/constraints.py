@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.bitmaps import mark_by_filter, repeat_filter
 from tillstar.operators.calendar import calendar_coverage
 from tillstar.operators.checks import (
     KeyColumns,
@@ -49,6 +50,8 @@ WIDTHS = {
 NARROWER_WIDTHS = {cleansers.STATUS: {"description": 100}}
 # Fields that cleansing lets through as null although the clean layer needs a value.
 NOT_NULL = {cleansers.WAREHOUSE: ("location_text",), cleansers.DELIVERY: ("warehouse_code",)}
+# Feeds whose members are many and wide.
+_GROWING = tuple(dimension.cleanser for dimension in DIMENSIONS if dimension.table.partition)
 
 # The foreign keys of the facts: each column with the key that it cites.
 SALE_REFERENCES = {key: key for key in ("date_key", "product_id", "customer_id", "store_id")}
@@ -79,6 +82,8 @@ def key_violations(cleaned: Mapping[Cleanser, DataFrame]) -> DataFrame:
     """
     codes = []
     for cleanser, rows in cleaned.items():
+        if cleanser in _GROWING:
+            rows = _maybe_repeated(rows, f"concat_ws(' ', batch_no, {cleanser.code})")
         if cleanser.code:
             merged = rows if cleanser is cleansers.DELIVERY else rows.drop("row_no").distinct()
             feed_name = f"'{cleanser.feed.extract}' AS feed_name"
@@ -90,9 +95,7 @@ def rule_violations(cleaned: Mapping[Cleanser, DataFrame]) -> DataFrame:
     """Per feed, batch, column and rule, the number of cleaned rows that are too wide or null."""
     broken = {}
     for cleanser, rows in cleaned.items():
-        widths = WIDTHS | NARROWER_WIDTHS.get(cleanser, {})
-        stored = [field for field in cleanser.feed.fields if field in cleanser.table.columns]
-        rules = [max_width(field, widths[field]) for field in stored if field in widths]
+        rules = [max_width(field, width) for field, width in _widths(cleanser).items()]
         rules += map(not_null, NOT_NULL.get(cleanser, ()))
         broken[cleanser.feed.extract] = check_rows(rows, rules, keep=["batch_no"])
     return (
@@ -102,6 +105,16 @@ def rule_violations(cleaned: Mapping[Cleanser, DataFrame]) -> DataFrame:
     )
 
 
+def rule_suspects(cleanser: Cleanser, raw: DataFrame) -> DataFrame:
+    """The raw rows that could have ``rule_violations`` once cleaned. No others need cleaning.
+
+    Only a change of case lengthens a text, and at most from two bytes to three code points.
+    """
+    tests = [f"octet_length({f}) > {width * 2 // 3}" for f, width in _widths(cleanser).items()]
+    tests += [f"{field} IS NULL" for field in NOT_NULL.get(cleanser, ())]
+    return raw.where(" OR ".join(tests))
+
+
 def readiness(contents: Mapping[Table, DataFrame]) -> DataFrame:
     """Each table's ``row_count``, its range of dates if it has any, and whether it ``is_empty``."""
     dated = {
@@ -131,6 +144,17 @@ def star_violations(
     return union_all(found).where("violations > 0")
 
 
+def _widths(cleanser: Cleanser) -> dict[str, int]:
+    widths = WIDTHS | NARROWER_WIDTHS.get(cleanser, {})
+    stored = [field for field in cleanser.feed.fields if field in cleanser.table.columns]
+    return {field: widths[field] for field in stored if field in widths}
+
+
+def _maybe_repeated(rows: DataFrame, code: str) -> DataFrame:
+    marked = mark_by_filter(rows, repeat_filter(rows, code), code, "_suspect")
+    return marked.where("_suspect").drop("_suspect")
+
+
 def _broken_keys(
     star: Snapshot, sales: DataFrame, deliveries: DataFrame, reachable_sales: DataFrame
 ) -> DataFrame:
