@@ -1,6 +1,7 @@
 """What a load shuffles and writes."""
 
 import re
+from contextvars import ContextVar
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -27,11 +28,16 @@ PARCELS = [delivery(f"E{n}", n, day, day) for n, day in enumerate(DAYS, start=1)
 
 
 def note_calls(monkeypatch, owner, name):
-    """The list to which the arguments of each call of a function are added."""
-    calls, function = [], getattr(owner, name)
+    """The list to which the arguments of each call of a function are added.
+
+    Calls by the queries that run alongside the tests are not the test's own, and are left out.
+    """
+    calls, function, is_own = [], getattr(owner, name), ContextVar("is_own", default=False)
+    is_own.set(True)
 
     def noting(*arguments, **options):
-        calls.append(arguments)
+        if is_own.get():
+            calls.append(arguments)
         return function(*arguments, **options)
 
     monkeypatch.setattr(owner, name, noting)
